@@ -4,7 +4,7 @@ import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +43,9 @@ def cancellation_risk(orders: DataFrame, order_items: DataFrame, test_from: date
             _inputs().alias("inputs"),
         )
     )
-    examples = materialize(examples, "orders").withColumns(
-        {"features": array_to_vector("inputs"), "label": F.col("is_cancelled").cast("double")}
-    )
-    return _with_probability(examples).select("order_id", "is_cancelled", "data_role", "cancel_probability")
+    examples = materialize(examples, "orders")
+    probability = _fit_probability(examples.where("data_role = 'train'"))
+    return examples.select("order_id", "is_cancelled", "data_role", probability.alias("cancel_probability"))
 
 
 def _inputs() -> Column:
@@ -58,11 +57,19 @@ def _inputs() -> Column:
     )
 
 
-def _with_probability(examples: DataFrame) -> DataFrame:
-    training = examples.where("data_role = 'train'")
+def _fit_probability(training: DataFrame) -> Column:
+    """The fitted model as an expression over ``inputs``.
+
+    ``model.transform`` would ship the model's training summary, and the session with it, to the executors.
+    That fails in any session that has observed a metric, as the loads do.
+    """
     seen, cancelled = training.agg(F.count("*"), F.count_if("is_cancelled")).first()
     if cancelled in (0, seen):
         # With only one outcome there is nothing to tell apart; Laplace's rule gives the base rate.
-        return examples.withColumn("cancel_probability", F.lit((cancelled + 1) / (seen + 2)))
-    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
-    return model.transform(examples).withColumn("cancel_probability", vector_to_array("probability")[1])
+        return F.lit((cancelled + 1) / (seen + 2))
+    labelled = training.select(
+        array_to_vector("inputs").alias("features"), F.col("is_cancelled").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-4).fit(labelled)
+    terms = (F.col("inputs")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
