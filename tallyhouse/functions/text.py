@@ -1,11 +1,19 @@
 """Cleaning, coding and comparing text."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TextComparison = Callable[[Column], Column]
+
+class TextComparison(Enum):
+    """Which differences in text count as a change, as the SQL for what is compared. Null always equals ''."""
+
+    # Case and spaces count.
+    EXACT = "coalesce({}, '')"
+    # As in a case-insensitive database: case and trailing spaces are ignored, accents still count.
+    LOOSE = "lower(rtrim(coalesce({}, '')))"
 
 
 def fold(text: Column | str) -> Column:
@@ -37,13 +45,3 @@ def joined_labels(separator: str, conditions: Mapping[str, Column]) -> Column:
 def first_label(conditions: Mapping[str, Column]) -> Column:
     """The first label whose condition is true, null if there is none."""
     return F.coalesce(*(F.when(holds, label) for label, holds in conditions.items()))
-
-
-def exact_text(text: Column) -> Column:
-    """What change detection compares by default: case and spaces count, null equals ''."""
-    return F.coalesce(text, F.lit(""))
-
-
-def loose_text(text: Column) -> Column:
-    """What a case-insensitive database compares: trailing spaces are ignored, accents still count."""
-    return F.lower(F.rtrim(exact_text(text)))

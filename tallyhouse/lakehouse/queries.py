@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.lakehouse import bronze, gold, postings, reconciliation, silver, validation
+from tallyhouse.lakehouse.inputs import accepted_transactions, raw_transactions
 from tallyhouse.sources.archive import restore_deliveries
 from tallyhouse.sources.landing import RECORD_COLUMNS, Landing
 from tallyhouse.sources.scratch import materialize
@@ -15,14 +16,6 @@ from tallyhouse.sources.tables import SCHEMAS, read_table
 _TYPED_FIELDS = ["transaction_id", "account_id", "created_date", "amount", "raw_amount"]
 
 
-def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_transactions")
-
-
-def accepted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.accept(raw_transactions(spark, data_dir))
-
-
 def _loaded_silver(spark: SparkSession, data_dir: str) -> TableStore:
     store = TableStore.temporary(spark, "silver")
     silver.load_unpublished(store, raw_transactions(spark, data_dir))

@@ -11,11 +11,11 @@ from tallyhouse.lakehouse.validation import ACCEPTED, REJECTED, validate, with_d
 from tallyhouse.operators.groups import number_copies
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.snapshots import load_times
-from tallyhouse.sources.merged import MergedTable, keep_latest
+from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 SILVER = "silver"
-CURRENT = MergedTable("silver_current", keep_latest(["transaction_id"], "batch_date", ["first_batch_date"]))
+CURRENT = MergedTable("silver_current", ["transaction_id"], "batch_date", earliest=["first_batch_date"])
 
 # A task writes two files for every batch it meets, so a long backlog is worked off in several jobs.
 BATCHES_PER_JOB = 16

@@ -23,7 +23,7 @@ RULES = {
 FIELD_FLAGS = ("is_valid_date", "is_valid_amount", "is_valid_transaction_type")
 FIELDS_ARE_VALID = " AND ".join(FIELD_FLAGS)
 
-# An id must be unique within its batch. It comes first because Spark sorts on a prefix of the first key.
+# An id must be unique within its batch.
 ID_IN_BATCH = ("transaction_id", "batch_date")
 
 
@@ -87,12 +87,23 @@ def with_dataset(validated: DataFrame) -> DataFrame:
     return validated.withColumn("dataset", F.when(F.col("is_valid_record"), ACCEPTED).otherwise(REJECTED))
 
 
+def split_datasets(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected rows. Every row is in exactly one of the two."""
+    named = with_dataset(validated)
+    return named.where(F.col("dataset") == ACCEPTED), named.where(F.col("dataset") == REJECTED)
+
+
 def with_joined_reasons(validated: DataFrame) -> DataFrame:
     """Turn the list of reasons into one string for reports, '' for an accepted row."""
     return validated.withColumn("rejection_reasons", F.array_join("rejection_reasons", "|"))
 
 
 def accept(bronze: DataFrame) -> DataFrame:
-    """Only the rows that ``validate`` accepts, typed. Not explaining rejections saves a scan and a join."""
-    checked = check_fields(parse_values(unrepeated(identified(bronze), ID_IN_BATCH)))
-    return checked.where(FIELDS_ARE_VALID).select(*bronze.columns)
+    """Only the rows that ``validate`` accepts, typed. Not explaining rejections saves a scan and a join.
+
+    Rows are parsed first, which makes the shuffle narrower. Faulty ones still take part in it, because they
+    spoil a sound row that has the same id.
+    """
+    checked = check_fields(parse_values(identified(bronze)))
+    rows = checked.selectExpr(*bronze.columns, f"{FIELDS_ARE_VALID} AS is_sound")
+    return unrepeated(rows, ID_IN_BATCH).where("is_sound").drop("is_sound")

@@ -4,14 +4,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.lakehouse.queries import accepted_transactions
+from tallyhouse.lakehouse.inputs import accepted_transactions
 from tallyhouse.learning.cancellation import cancellation_risk
 from tallyhouse.learning.categories import suggest_categories
 from tallyhouse.learning.forecast import daily_units, fit_trend_and_weekdays
 from tallyhouse.learning.segments import segment_accounts
 from tallyhouse.operators.snapshots import latest_snapshot
 from tallyhouse.sources.tables import read_table
-from tallyhouse.warehouse.queries import latest_extract
+from tallyhouse.warehouse.model import latest_extract
 
 
 def _at_latest_orders(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.lakehouse.queries import accepted_transactions
+from tallyhouse.lakehouse.inputs import accepted_transactions
 from tallyhouse.ledger import entries
 from tallyhouse.ledger.overdraft import replay_without_overdraft
 from tallyhouse.operators.joins import with_match, without_match

@@ -17,20 +17,15 @@ EXAMPLES_IN_ERROR = 5
 
 
 def _violations(offenders: DataFrame, problem: str, keys: Sequence[str]) -> DataFrame:
-    values = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
-    return offenders.select(F.concat(F.lit(f"{problem} "), values).alias("violation"))
+    template = f"{problem} " + " and ".join(f"{key} %s" for key in keys)
+    values = ", ".join(f"string({key})" for key in keys)
+    return offenders.selectExpr(f"format_string('{template}', {values}) AS violation")
 
 
 def unique(rows: DataFrame, *keys: str) -> DataFrame:
     return _violations(repeated_keys(rows, keys), "more than one row has", keys)
 
 
-def not_null(rows: DataFrame, *columns: str) -> DataFrame:
-    null_names = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in columns)
-    lacking = rows.where(" OR ".join(f"{column} IS NULL" for column in columns))
-    return lacking.selectExpr(f"concat('a row lacks ', concat_ws(', ', {null_names})) AS violation")
-
-
 def foreign_key(rows: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
     """As in SQL, a null key points nowhere and passes."""
     orphans = rows.select(*keys).dropna().distinct().join(parents, list(keys), "left_anti")

@@ -4,6 +4,7 @@ A version is in force from ``effective_from`` up to but not including ``effectiv
 the version is open.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import moment
-from tallyhouse.functions.text import TextComparison, exact_text
+from tallyhouse.functions.text import TextComparison
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import next_key, number_rows
 from tallyhouse.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED, differs, revisions
@@ -44,7 +45,7 @@ def merge_history(
     incoming: DataFrame,
     dimension: Dimension,
     now: datetime,
-    text: TextComparison = exact_text,
+    text: TextComparison = TextComparison.EXACT,
 ) -> DataFrame:
     """The dimension after applying one row per entity, with a ``change`` column for each version.
 
@@ -69,20 +70,23 @@ def _revise_versions(
 ) -> DataFrame:
     entity = dimension.business_key
     news = incoming.select(entity, F.struct(*dimension.versioned, *dimension.overwritten).alias("_new"))
-    comes_in = F.col("_new").isNotNull()
-    corrected = comes_in & differs(stored.schema, dimension.overwritten, "", "_new.", text)
-    closed = comes_in & F.col("is_current") & differs(stored.schema, dimension.versioned, "", "_new.", text)
+
+    def comes_in_with_other(columns: Sequence[str]) -> str:
+        return f"(_new IS NOT NULL AND {differs(stored.schema, columns, '', '_new.', text)})"
+
+    corrected = comes_in_with_other(dimension.overwritten)
+    closed = f"(is_current AND {comes_in_with_other(dimension.versioned)})"
     changes = {
-        **{c: F.when(corrected, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in dimension.overwritten},
-        "effective_to": F.when(closed, moment(now)).otherwise(F.col("effective_to")),
-        "is_current": F.col("is_current") & ~closed,
-        CHANGE: F.when(corrected | closed, UPDATED).otherwise(UNCHANGED),
+        **{column: F.expr(f"if({corrected}, _new.{column}, {column})") for column in dimension.overwritten},
+        "effective_to": F.when(F.expr(closed), moment(now)).otherwise(F.col("effective_to")),
+        "is_current": F.expr(f"is_current AND NOT {closed}"),
+        CHANGE: F.expr(f"if({corrected} OR {closed}, '{UPDATED}', '{UNCHANGED}')"),
     }
     return lookup_join(stored, news, [entity], "left").withColumns(changes).drop("_new")
 
 
 def history_of(
-    observations: DataFrame, dimension: Dimension, time: str, text: TextComparison = exact_text
+    observations: DataFrame, dimension: Dimension, time: str, text: TextComparison = TextComparison.EXACT
 ) -> DataFrame:
     """The versions that merging the observations in time order would leave, computed in one shuffle.
 

@@ -1,39 +1,31 @@
 """Applying incoming rows to a keyed table, touching only the rows that changed."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyhouse.functions.text import TextComparison, exact_text
+from tallyhouse.functions.text import TextComparison
 
 CHANGE = "change"
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+INSERTED, UPDATED, UNCHANGED = CHANGES = ("inserted", "updated", "unchanged")
+# A second incoming row for one key. A table that has any must not be published.
+REPEATED = "repeated"
 
 
-def changed_columns(
-    schema: StructType, columns: Sequence[str], before: str, after: str, text: TextComparison = exact_text
-) -> dict[str, Column]:
-    """For each column, whether it differs between two rows. Never null.
+def differs(schema: StructType, columns: Sequence[str], before: str, after: str, text: TextComparison) -> str:
+    """SQL for whether any of the columns differs between two rows. It is never null.
 
     ``before`` and ``after`` are what precedes the column names of each row, such as ``"stored."`` or ``""``.
     """
 
-    def compared(prefix: str, column: str) -> Column:
-        value = F.col(prefix + column)
-        return text(value) if isinstance(schema[column].dataType, StringType) else value
+    def compared(prefix: str, column: str) -> str:
+        is_text = isinstance(schema[column].dataType, StringType)
+        return text.value.format(prefix + column) if is_text else prefix + column
 
-    return {column: ~compared(before, column).eqNullSafe(compared(after, column)) for column in columns}
-
-
-def differs(
-    schema: StructType, columns: Sequence[str], before: str, after: str, text: TextComparison = exact_text
-) -> Column:
-    """Whether any of the columns differs between two rows."""
-    return reduce(operator.or_, changed_columns(schema, columns, before, after, text).values())
+    same = " AND ".join(f"{compared(before, column)} <=> {compared(after, column)}" for column in columns)
+    return f"(NOT ({same}))"
 
 
 def upsert(
@@ -41,35 +33,39 @@ def upsert(
     incoming: DataFrame,
     key: str,
     not_compared: Sequence[str] = (),
-    text: TextComparison = exact_text,
+    text: TextComparison = TextComparison.EXACT,
 ) -> DataFrame:
     """The table after the load, with a ``change`` column saying what happened to each row.
 
     New keys are inserted. A stored row is replaced if it differs in a column other than ``not_compared``, and
     is kept as it is otherwise, also if its key does not come in. Columns that only the stored table has keep
-    their value and are null in new rows. One join on the unique key does all of this.
+    their value and are null in new rows. One join on the unique key does all of this, and the window that
+    spots a repeated key uses that join's shuffle and sort.
     """
-    incoming_columns = incoming.columns
-    compared = [column for column in incoming_columns if column != key and column not in not_compared]
-    stored_key, incoming_key = F.col(f"stored.{key}"), F.col(f"incoming.{key}")
+    compared = [column for column in incoming.columns if column != key and column not in not_compared]
     is_different = differs(incoming.schema, compared, "stored.", "incoming.", text)
-    change = (
-        F.when(stored_key.isNull(), INSERTED)
-        .when(incoming_key.isNotNull() & is_different, UPDATED)
-        .otherwise(UNCHANGED)
-    )
+    change = f"""CASE
+        WHEN _copy > 1 THEN '{REPEATED}'
+        WHEN stored.{key} IS NULL THEN '{INSERTED}'
+        WHEN _copy = 1 AND {is_different} THEN '{UPDATED}'
+        ELSE '{UNCHANGED}' END"""
     values = [
         f"if({CHANGE} = '{UNCHANGED}', stored.{column}, incoming.{column}) AS {column}"
-        if column in incoming_columns
+        if column in incoming.columns
         else f"stored.{column}"
         for column in stored.columns
     ]
-    paired = stored.alias("stored").join(incoming.alias("incoming"), stored_key == incoming_key, "full")
-    return paired.withColumn(CHANGE, change).selectExpr(*values, CHANGE)
+    copies = incoming.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {key}) AS _copy")
+    paired = stored.alias("stored").join(copies.alias("incoming"), F.expr(f"stored.{key} = incoming.{key}"), "full")
+    return paired.withColumn(CHANGE, F.expr(change)).selectExpr(*values, CHANGE)
 
 
 def revisions(
-    observations: DataFrame, key: str, time: str, compared: Sequence[str], text: TextComparison = exact_text
+    observations: DataFrame,
+    key: str,
+    time: str,
+    compared: Sequence[str],
+    text: TextComparison = TextComparison.EXACT,
 ) -> DataFrame:
     """The observations that upserting one after the other would store, each with its ``replaced_at``.
 
@@ -77,5 +73,18 @@ def revisions(
     """
     in_time = Window.partitionBy(key).orderBy(time)
     paired = observations.withColumn("_before", F.lag(F.struct(*compared)).over(in_time))
-    is_revision = F.col("_before").isNull() | differs(observations.schema, compared, "_before.", "", text)
+    is_revision = f"_before IS NULL OR {differs(observations.schema, compared, '_before.', '', text)}"
     return paired.where(is_revision).drop("_before").withColumn("replaced_at", F.lead(time).over(in_time))
+
+
+def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: str, earliest: Sequence[str] = ()) -> DataFrame:
+    """Per key, the row with the greatest ``order_by`` and the least value of each ``earliest`` column.
+
+    The result depends neither on the order in which rows come nor on how often. Each task reduces a key to one
+    row before the shuffle.
+    """
+    values = [column for column in rows.columns if column not in (*keys, *earliest)]
+    merged = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), order_by).alias("_latest"), *(F.min(column).alias(column) for column in earliest)
+    )
+    return merged.selectExpr(*(f"_latest.{column}" if column in values else column for column in rows.columns))

@@ -14,8 +14,8 @@ from tallyhouse.lakehouse.gold import BATCH_SUMMARY, batch_summary
 from tallyhouse.lakehouse.postings import is_deposit
 from tallyhouse.lakehouse.reconciliation import require_summary_covers, row_counts
 from tallyhouse.lakehouse.silver import SILVER, read_accepted, write_silver
+from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.sources.landing import Delivery
-from tallyhouse.sources.merged import keep_latest
 from tallyhouse.sources.run_log import Run, RunLog
 from tallyhouse.sources.store import TableStore
 
@@ -26,7 +26,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = TableStore(spark, root)
-        self.log = RunLog(self.store.root / "run_log")
+        self.log = RunLog(self.store.root)
 
     def run_batch(self, input_path: str, batch_date: date | str) -> Run:
         """Build each layer from the stored one before it, reconcile them, and publish all three together.
@@ -52,7 +52,7 @@ class Lakehouse:
 
     def status(self) -> DataFrame:
         """Per batch, the outcome of its latest run and what each layer holds of it."""
-        latest_runs = keep_latest(["subject"], "run_id")(self.log.read()).selectExpr(
+        latest_runs = keep_latest(self.log.read(), ["subject"], "run_id").selectExpr(
             "date(subject) AS batch_date",
             "run_status",
             "error_code AS failure",

@@ -10,7 +10,6 @@ from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse.model import Extracts
-from tallyhouse.warehouse.queries import loaded_warehouse
 from tallyhouse.warehouse.reports import sales_lines
 
 
@@ -30,7 +29,7 @@ def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse once per extract, and return the published facts with their dimensions."""
-    return sales_lines(loaded_warehouse(spark, data_dir).tables())
+    return sales_lines(Warehouse.loaded_from(spark, data_dir).tables())
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each warehouse run inserted, updated and left alone."""
-    return loaded_warehouse(spark, data_dir).audit()
+    return Warehouse.loaded_from(spark, data_dir).audit()
 
 
 def warehouse_failed_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The warehouse run: eight loads from one extract, checked, published together and logged."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime
 from functools import partial
 
@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.functions.text import TextComparison, exact_text
-from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED
+from tallyhouse.functions.text import TextComparison
+from tallyhouse.operators.upsert import CHANGES
 from tallyhouse.session import run_together
 from tallyhouse.sources.run_log import Run, RunLog, Status
-from tallyhouse.sources.store import TableStore
-from tallyhouse.warehouse.backfill import replay_extracts
+from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.store import Snapshot, TableStore
+from tallyhouse.warehouse.backfill import load_all_at_once
 from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, DIM_DATE, load_calendar
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from tallyhouse.warehouse.facts import FACT_SALES, check_facts, load_facts
@@ -28,6 +28,16 @@ LEVELS = (
     {DIM_CUSTOMER.name: DIM_CUSTOMER.load, DIM_PRODUCT.name: DIM_PRODUCT.load, DIM_DATE: load_calendar},
     {FACT_SALES: load_facts},
 )
+# What is checked on the written tables. Unique source ids and required values are checked while writing.
+CHECKS = {DIM_CUSTOMER.name: DIM_CUSTOMER.check, DIM_PRODUCT.name: DIM_PRODUCT.check, FACT_SALES: check_facts}
+
+_LOADED_EXTRACT = "extract_ts"
+
+
+def loaded_extract(snapshot: Snapshot) -> datetime | None:
+    """The time of the newest extract that these tables include."""
+    mark = snapshot.mark(_LOADED_EXTRACT)
+    return datetime.fromisoformat(mark) if mark else None
 
 
 class Warehouse:
@@ -42,16 +52,23 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         maintained: Collection[str] = WarehouseTables._fields,
-        text: TextComparison = exact_text,
+        text: TextComparison = TextComparison.EXACT,
     ):
         if unknown := set(maintained) - set(WarehouseTables._fields):
             raise ParameterError(f"The warehouse has no table named {', '.join(sorted(unknown))}")
         self.spark = spark
         self.store = TableStore(spark, root)
-        self.log = RunLog(self.store.root / "run_log")
+        self.log = RunLog(self.store.root)
         self._maintained = maintained
         self._text = text
 
+    @classmethod
+    def loaded_from(cls, spark: SparkSession, data_dir: str, *tables: str) -> "Warehouse":
+        """A warehouse in scratch space after one run per extract, of all tables or only of those named."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), tables or WarehouseTables._fields)
+        warehouse.catch_up(Extracts.read(spark, data_dir))
+        return warehouse
+
     def run(
         self,
         extracts: Extracts,
@@ -61,49 +78,37 @@ class Warehouse:
     ) -> Run:
         """Load one extract on top of the published state, with the calendar from start to end date.
 
-        Every load checks its table's constraints. If anything fails, nothing is published, the run is logged
-        as failed and the error is raised again. Repeating the last run changes only the log.
+        If a load or a check fails, nothing is published, the run is logged as failed and the error is raised
+        again. Repeating the last run changes only the log.
         """
         with self.log.run(extract_ts.isoformat()) as run, self.store.transaction() as transaction:
-            loaded = transaction.mark("extract_ts")
-            if loaded and extract_ts < datetime.fromisoformat(loaded):
+            loaded = loaded_extract(transaction)
+            if loaded and extract_ts < loaded:
                 raise ParameterError(f"The extract of {extract_ts} is older than the one loaded, {loaded}.")
             extract = extracts.at(extract_ts)
             context = LoadContext(transaction, extract, extract_ts, start_date, end_date, self._text, run.counts)
-            for level in LEVELS:
-                loads = [partial(load, context) for table, load in level.items() if table in self._maintained]
-                run_together(self.spark, loads)
-            transaction.set_mark("extract_ts", extract_ts.isoformat())
+            for loads in LEVELS:
+                self._for_each_table(loads, context)
+            self._for_each_table(CHECKS, transaction)
+            transaction.set_mark(_LOADED_EXTRACT, extract_ts.isoformat())
         return run
 
-    def catch_up(
-        self, extracts: Extracts, start_date: date = DEFAULT_START, end_date: date = DEFAULT_END
-    ) -> list[Run]:
+    def catch_up(self, extracts: Extracts, start_date: date = DEFAULT_START, end_date: date = DEFAULT_END) -> list[Run]:
         """Run each extract that is newer than the published state, oldest first. This is also how to restart."""
-        loaded = self.store.snapshot().mark("extract_ts")
-        pending = [time for time in extracts.times() if not loaded or time > datetime.fromisoformat(loaded)]
+        loaded = loaded_extract(self.store.snapshot())
+        sources = [table.source for table in STAGING_TABLES if table.name in self._maintained]
+        pending = [time for time in extracts.times(*sources) if not loaded or time > loaded]
         return [self.run(extracts, extract_ts, start_date, end_date) for extract_ts in pending]
 
     def backfill(self, extracts: Extracts, start_date: date = DEFAULT_START, end_date: date = DEFAULT_END) -> Run:
-        """Fill an empty warehouse from all extracts in one run. Later extracts continue with ``run``."""
+        """Fill all tables of an empty warehouse from all extracts in one run. Later ones continue with ``run``."""
         last = max(extracts.times(), default=datetime.min)
         with self.log.run(last.isoformat()) as run, self.store.transaction() as transaction:
             if transaction.version:
                 raise ParameterError("Only an empty warehouse can be backfilled.")
-            context = LoadContext(transaction, extracts, last, start_date, end_date, self._text, run.counts)
-            tables = replay_extracts(extracts, start_date, end_date, self._text)
-            facts = number_rows(tables.fact_sales, ["order_item_id"], "sales_key")
-            tables = tables._replace(fact_sales=facts.select("sales_key", *tables.fact_sales.columns))
-            writes = [
-                partial(context.write, name, rows.withColumn(CHANGE, F.lit(INSERTED)))
-                for name, rows in tables._asdict().items()
-            ]
-            run_together(self.spark, writes)
-            checked = (*STAGING_TABLES, DIM_CUSTOMER, DIM_PRODUCT)
-            checks = [partial(table.check, transaction.read(table.name)) for table in checked]
-            run_together(self.spark, [*checks, partial(check_facts, transaction)])
-            transaction.set_mark("calendar_loads", 1)
-            transaction.set_mark("extract_ts", last.isoformat())
+            load_all_at_once(LoadContext(transaction, extracts, last, start_date, end_date, self._text, run.counts))
+            self._for_each_table(CHECKS, transaction)
+            transaction.set_mark(_LOADED_EXTRACT, last.isoformat())
         return run
 
     def read(self, table: str) -> DataFrame:
@@ -115,12 +120,14 @@ class Warehouse:
 
     def audit(self) -> DataFrame:
         """How many rows each successful run inserted, updated and left alone in each table."""
-        kinds = (INSERTED, UPDATED, UNCHANGED)
         runs = self.log.read().where(F.col("run_status") == Status.SUCCESS.value)
         tables = runs.selectExpr("subject", "explode(counts) AS (table_name, changes)")
         return tables.selectExpr(
             "CAST(subject AS timestamp_ntz) AS extract_ts",
             "table_name",
-            *(f"changes['{kind}'] AS {kind}_rows" for kind in kinds),
-            " + ".join(f"changes['{kind}']" for kind in kinds) + " AS total_rows",
+            *(f"changes['{kind}'] AS {kind}_rows" for kind in CHANGES),
+            " + ".join(f"changes['{kind}']" for kind in CHANGES) + " AS total_rows",
         )
+
+    def _for_each_table(self, steps: Mapping[str, Callable], subject: LoadContext | Snapshot) -> None:
+        run_together(self.spark, [partial(step, subject) for table, step in steps.items() if table in self._maintained])

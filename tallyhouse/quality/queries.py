@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.lakehouse.queries import accepted_transactions, raw_transactions
+from tallyhouse.lakehouse.inputs import accepted_transactions, raw_transactions
 from tallyhouse.quality import deliveries, exceptions, expectations, integrity, monitoring
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER
-from tallyhouse.warehouse.queries import latest_extract
+from tallyhouse.warehouse.model import latest_extract
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

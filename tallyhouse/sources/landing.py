@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import HeaderError, HiddenFileError, NoCsvFilesError
 from tallyhouse.functions.parsing import matches_wholly
 from tallyhouse.sources.filesystem import Location, literal_path
-from tallyhouse.sources.tables import FILES_PER_MICRO_BATCH, local_table
+from tallyhouse.sources.tables import MICRO_BATCH_BYTES, local_table
 
 # The header that senders must deliver, in order, and the column that each field is stored in.
 HEADER_FIELDS = {
@@ -33,6 +33,11 @@ RECORD_SCHEMA = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
 
 CSV_SUFFIX = ".csv"
 
+# Spark budgets 4 MB for opening a file. Small deliveries would then make a task, and with it a Parquet file,
+# of every 32 files; they are packed by this cost instead.
+OPEN_COST_BYTES = 128 * 2**10
+_BYTES_PER_TASK = 64 * 2**20
+
 # Files and folders that Spark's readers skip without a word.
 _HIDDEN_NAME = r"/(\.[^/]*|_[^/=]*)(/|\z)"
 
@@ -58,14 +63,15 @@ class Landing:
         self._is_folder = location.is_folder()
 
     def files(self) -> DataFrame:
-        """The qualified ``source_file`` of each file that is there now, empty ones included."""
-        paths = [self.path]
+        """The qualified ``source_file`` and the ``size`` of each file that is there now, empty ones included."""
+        files, top = open_file_system(self.path)
         if self._is_folder:
-            files, folder = open_file_system(self.path)
-            found = files.get_file_info(arrow_fs.FileSelector(folder, recursive=True))
-            csv_files = (entry.path for entry in found if entry.is_file and entry.path.endswith(CSV_SUFFIX))
-            paths = sorted(self.path + path.removeprefix(folder) for path in csv_files)
-        return local_table(self.spark, ([path] for path in paths), "source_file string")
+            everything = files.get_file_info(arrow_fs.FileSelector(top, recursive=True))
+            found = [entry for entry in everything if entry.is_file and entry.path.endswith(CSV_SUFFIX)]
+        else:
+            found = [files.get_file_info(top)]
+        listed = sorted((self.path + entry.path.removeprefix(top), entry.size) for entry in found)
+        return local_table(self.spark, listed, "source_file string, size bigint")
 
     def with_headers(self, listed: DataFrame) -> DataFrame:
         """Add ``received_header``, ``is_valid`` and ``is_hidden``. Executors read one line of each file."""
@@ -84,8 +90,9 @@ class Landing:
 
         each_field_in_optional_quotes = ",".join(f'({name}|"{name}")' for name in HEADER_FIELDS)
         top = len(self.path) if self._is_folder else self.path.rindex("/")
-        return listed.mapInArrow(read_first_lines, "source_file string, line string").select(
+        return listed.mapInArrow(read_first_lines, "source_file string, size bigint, line string").select(
             "source_file",
+            "size",
             F.regexp_replace("line", r'(\A|,)"([^"]*)"(?=,|\z)', "$1$2").alias("received_header"),
             matches_wholly(F.col("line"), each_field_in_optional_quotes).alias("is_valid"),
             F.substr("source_file", F.lit(top + 1)).rlike(_HIDDEN_NAME).alias("is_hidden"),
@@ -95,9 +102,9 @@ class Landing:
         """Every non-blank line after a file's first as six untouched strings, plus ``source_file``."""
         return self._read(self.spark.read)
 
-    def stream_records(self, files_per_micro_batch: int = FILES_PER_MICRO_BATCH) -> DataFrame:
+    def stream_records(self, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
         """``records`` of the files in the folder and of those that land later."""
-        return self._read(self.spark.readStream.option("maxFilesPerTrigger", files_per_micro_batch))
+        return self._read(self.spark.readStream.option("maxBytesPerTrigger", max_bytes))
 
     def _read(self, reader) -> DataFrame:
         reader = reader.schema(RECORD_SCHEMA).options(header=True, escape='"', mode="PERMISSIVE")
@@ -119,6 +126,7 @@ class Delivery:
             landing.with_headers(landing.files())
             .selectExpr(
                 "count(*) AS files",
+                f"sum(size + {OPEN_COST_BYTES}) DIV {_BYTES_PER_TASK} AS tasks",
                 "count_if(NOT is_valid) AS faulty_files",
                 "min(struct(source_file, received_header)) FILTER (WHERE NOT is_valid) AS first_faulty",
                 "min(source_file) FILTER (WHERE is_hidden) AS first_hidden",
@@ -141,7 +149,8 @@ class Delivery:
             )
         if hidden := self._findings.first_hidden:
             raise HiddenFileError(f"{hidden} would be skipped: a name in its path starts with '.' or '_'")
-        return self._records
+        cores = self._records.sparkSession.sparkContext.defaultParallelism
+        return self._records.coalesce(max(self._findings.tasks, cores))
 
 
 def _decode_uri(uri: Column) -> Column:

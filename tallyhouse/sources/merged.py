@@ -1,45 +1,31 @@
 """Keyed tables that take frequent small upserts without being rewritten each time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.sources.store import Snapshot, Transaction
 
-Merge = Callable[[DataFrame], DataFrame]
-
-
-def keep_latest(keys: Sequence[str], order_by: str, earliest: Sequence[str] = ()) -> Merge:
-    """Per key, the row with the greatest ``order_by`` and the least value of each ``earliest`` column.
-
-    The result depends neither on the order in which rows come nor on how often.
-    """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in (*keys, *earliest)]
-        merged = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), order_by).alias("_latest"),
-            *(F.min(column).alias(column) for column in earliest),
-        )
-        return merged.selectExpr(*(f"_latest.{column}" if column in values else column for column in rows.columns))
-
-    return merge
-
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table whose changes are appended and merged when it is read.
+    """A stored table with one row per key, as ``keep_latest`` chooses it.
 
-    An upsert therefore costs as much as its own rows. After ``max_writes`` of them, one upsert folds all into
-    a single folder again. ``merge`` reduces rows to one per key and must accept its own output.
+    Changes are appended and merged when the table is read, so an upsert costs as much as its own rows. After
+    ``max_writes`` of them, one upsert folds all into a single folder again.
     """
 
     name: str
-    merge: Merge
+    keys: Sequence[str]
+    order_by: str
+    earliest: Sequence[str] = ()
     max_writes: int = 10
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, self.keys, self.order_by, self.earliest)
+
     def upsert(self, transaction: Transaction, changes: DataFrame) -> None:
         """Insert new keys and update known ones. ``changes`` has one row per key."""
         if len(transaction.folders(self.name)) < self.max_writes:

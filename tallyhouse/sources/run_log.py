@@ -43,8 +43,8 @@ class Run:
 class RunLog:
     """One small file when a run starts and one when it ends. A run that is killed stays 'Running'."""
 
-    def __init__(self, folder: Location):
-        self._folder = folder
+    def __init__(self, root: Location):
+        self._folder = root / "run_log"
 
     @contextmanager
     def run(self, subject: str) -> Iterator[Run]:

@@ -38,21 +38,20 @@ SCHEMAS = {
         creation_date timestamp_ntz""",
 }
 
-FILES_PER_MICRO_BATCH = 2000
+# A stream works off a backlog in micro-batches of about this size, so a failure repeats no more than that.
+MICRO_BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_micro_batch: int = FILES_PER_MICRO_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """The table as a stream: the files it has now, then those that are added to its folder."""
     table = Location(spark, f"{data_dir}/{name}.parquet")
     # A file source takes a folder or a glob, so a table that is one file is named by a glob.
     path = literal_path(table.path if table.is_folder() else table.path.removesuffix("parquet"))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_micro_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(path if table.is_folder() else path + "{parquet}")
 
 

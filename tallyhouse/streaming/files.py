@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.errors import HeaderError, HiddenFileError
 from tallyhouse.functions.text import first_label
@@ -10,16 +9,13 @@ from tallyhouse.lakehouse.bronze import BRONZE, batch_date_from_folder, with_lin
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.landing import RECORD_COLUMNS, Landing
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
-from tallyhouse.sources.tables import FILES_PER_MICRO_BATCH, SCHEMAS
-from tallyhouse.streaming.sinks import transactional_sink
+from tallyhouse.sources.tables import MICRO_BATCH_BYTES
+from tallyhouse.streaming.sinks import LiveTable, StreamJob
 
-FILE_REGISTER = "landed_files"
-_REGISTER_SCHEMA = "source_file string, batch_date date, received_header string, quarantine_reason string"
+FILE_REGISTER = LiveTable("landed_files", ["source_file"])
 
 
-def ingest_continuously(
-    landing: Landing, store: TableStore, files_per_micro_batch: int = FILES_PER_MICRO_BATCH
-) -> DataStreamWriter:
+def ingest_continuously(landing: Landing, store: TableStore, max_bytes: int = MICRO_BATCH_BYTES) -> StreamJob:
     """Append each file below ``<landing>/<batch date>/`` to Bronze once, unless it has to be quarantined.
 
     Every file is entered in a register with the header received. The register is filled from the folder's
@@ -27,15 +23,16 @@ def ingest_continuously(
     """
 
     def write(transaction: Transaction, records: DataFrame) -> None:
-        registered = transaction.read_or_empty(FILE_REGISTER, _REGISTER_SCHEMA)
+        # A file is entered only once, so the register can be read without merging.
+        registered = transaction.read_or_empty(FILE_REGISTER.name, "source_file string")
         new_files = landing.files().join(registered, "source_file", "left_anti")
-        transaction.append(FILE_REGISTER, _register_entries(landing, new_files))
+        FILE_REGISTER.upsert(transaction, _register_entries(landing, new_files))
 
-        quarantined = transaction.read(FILE_REGISTER).where("quarantine_reason IS NOT NULL")
+        quarantined = transaction.read(FILE_REGISTER.name).where("quarantine_reason IS NOT NULL")
         sound = lookup_join(records, quarantined.select("source_file"), ["source_file"], "left_anti")
         transaction.append(BRONZE, with_lineage(sound, batch_date_from_folder(landing)), by_batch=True)
 
-    return transactional_sink(landing.stream_records(files_per_micro_batch), store, BRONZE, write)
+    return StreamJob(landing.stream_records(max_bytes), store, BRONZE, write)
 
 
 def _register_entries(landing: Landing, files: DataFrame) -> DataFrame:
@@ -54,11 +51,11 @@ def file_report(snapshot: Snapshot) -> DataFrame:
     """Every file that has landed, with its stored records and those of them that lack a field."""
     is_incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in RECORD_COLUMNS))
     stored = (
-        snapshot.read_or_empty(BRONZE, SCHEMAS["raw_transactions"])
+        snapshot.read(BRONZE)
         .groupBy("source_file")
         .agg(F.count("*").alias("bronze_rows"), F.count_if(is_incomplete).alias("incomplete_rows"))
     )
-    files = snapshot.read_or_empty(FILE_REGISTER, _REGISTER_SCHEMA).selectExpr(
+    files = FILE_REGISTER.read(snapshot).selectExpr(
         "source_file", "batch_date", "quarantine_reason IS NOT NULL AS is_quarantined"
     )
     return files.join(stored, "source_file", "left").fillna(0)

@@ -2,25 +2,24 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.history import history_of
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.merged import MergedTable, keep_latest
+from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.store import TableStore, Transaction
-from tallyhouse.streaming.sinks import LiveTable, transactional_sink
+from tallyhouse.streaming.sinks import LiveTable, StreamJob
 from tallyhouse.warehouse.dimensions import DIM_PRODUCT
 from tallyhouse.warehouse.facts import line_amount
 from tallyhouse.warehouse.staging import valid_lines, with_std_category, with_std_status
 
-CURRENT_ORDERS = MergedTable("current_orders", keep_latest(["order_id"], "extract_ts", ["first_extract_ts"]))
-PRODUCT_OBSERVATIONS = "product_observations"
+CURRENT_ORDERS = MergedTable("current_orders", ["order_id"], "extract_ts", earliest=["first_extract_ts"])
+PRODUCT_OBSERVATIONS = LiveTable("product_observations", ["product_id", "extract_ts"])
 PRODUCT_HISTORY = LiveTable("product_history", ["product_id", "version_no"])
 ORDER_TOTALS = LiveTable("order_totals", ["order_id", "extract_ts"])
 
 
-def keep_current_orders(orders: DataFrame, store: TableStore) -> DataStreamWriter:
+def keep_current_orders(orders: DataFrame, store: TableStore) -> StreamJob:
     """Upsert each order's newest row. An older row that arrives late only moves ``first_extract_ts``."""
     rows = with_std_status(orders).selectExpr(
         "order_id",
@@ -35,10 +34,10 @@ def keep_current_orders(orders: DataFrame, store: TableStore) -> DataStreamWrite
     def write(transaction: Transaction, arrived: DataFrame) -> None:
         CURRENT_ORDERS.upsert(transaction, CURRENT_ORDERS.merge(arrived))
 
-    return transactional_sink(rows, store, CURRENT_ORDERS.name, write)
+    return StreamJob(rows, store, CURRENT_ORDERS.name, write)
 
 
-def keep_product_history(products: DataFrame, store: TableStore) -> DataStreamWriter:
+def keep_product_history(products: DataFrame, store: TableStore) -> StreamJob:
     """Keep the product versions current.
 
     A late row can fall between two known ones, so valid rows are stored and the history of each product that
@@ -48,15 +47,15 @@ def keep_product_history(products: DataFrame, store: TableStore) -> DataStreamWr
     valid = with_std_category(products).where(F.col("std_category").isNotNull())
     observations = valid.withColumn("category", F.col("std_category")).drop("std_category")
 
-    def write(transaction: Transaction, rows: DataFrame) -> None:
-        arrived = transaction.append(PRODUCT_OBSERVATIONS, rows)
-        touched = transaction.read(PRODUCT_OBSERVATIONS).join(arrived, "product_id", "left_semi")
+    def write(transaction: Transaction, arrived: DataFrame) -> None:
+        PRODUCT_OBSERVATIONS.upsert(transaction, arrived)
+        touched = PRODUCT_OBSERVATIONS.read(transaction).join(arrived, "product_id", "left_semi")
         PRODUCT_HISTORY.upsert(transaction, history_of(touched, DIM_PRODUCT, "extract_ts").drop("opened_at"))
 
-    return transactional_sink(observations, store, PRODUCT_HISTORY.name, write)
+    return StreamJob(observations, store, PRODUCT_HISTORY.name, write)
 
 
-def keep_order_totals(orders: DataFrame, order_items: DataFrame, store: TableStore) -> DataStreamWriter:
+def keep_order_totals(orders: DataFrame, order_items: DataFrame, store: TableStore) -> StreamJob:
     """Keep the total of each order in each extract current, whether the order or its lines come first.
 
     Both streams feed one aggregation. Its state is one row per order, where a join of the streams would have
@@ -76,4 +75,4 @@ def keep_order_totals(orders: DataFrame, order_items: DataFrame, store: TableSto
             total(line_amount()).alias("order_amount"),
         )
     )
-    return ORDER_TOTALS.sink(totals.where("order_date IS NOT NULL AND line_count > 0"), store)
+    return ORDER_TOTALS.kept_by(totals.where("order_date IS NOT NULL AND line_count > 0"), store)

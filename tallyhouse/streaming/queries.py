@@ -1,69 +1,62 @@
 """The streaming jobs, each drained from scratch over the input tables of one data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.archive import restore_deliveries
 from tallyhouse.sources.landing import Landing
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.streaming import files, orders, transactions
-from tallyhouse.streaming.sinks import drain
+from tallyhouse.streaming.sinks import StreamJob
+
+
+def _drained(spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], *tables: str) -> Snapshot:
+    streams = [stream_table(spark, data_dir, table) for table in tables]
+    return job(*streams, TableStore.temporary(spark, "stream")).drain()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered files as a stream, and report what became of each."""
     landing = restore_deliveries(read_table(spark, data_dir, "transaction_files"))
-    store = TableStore.temporary(spark, "stream")
-    drain(files.ingest_continuously(Landing(spark, landing.path), store))
-    report = files.file_report(store.snapshot())
+    job = files.ingest_continuously(Landing(spark, landing.path), TableStore.temporary(spark, "stream"))
+    report = files.file_report(job.drain())
     return report.select(landing.archived_path("source_file").alias("file_path"), "*").drop("source_file")
 
 
 def stream_silver_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows per batch and list of rejection reasons."""
-    store = TableStore.temporary(spark, "stream")
-    drain(transactions.count_verdicts(stream_table(spark, data_dir, "raw_transactions"), store))
-    return store.read(transactions.VERDICT_COUNTS)
+    """The live number of rows per batch and list of rejection reasons."""
+    return _drained(spark, data_dir, transactions.count_verdicts, "raw_transactions").read(transactions.VERDICT_COUNTS)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct transaction record, once."""
-    store = TableStore.temporary(spark, "stream")
-    drain(transactions.drop_resends(stream_table(spark, data_dir, "raw_transactions"), store))
-    return store.read(transactions.FIRST_SENDS)
+    """Each distinct transaction record, passed on once."""
+    return _drained(spark, data_dir, transactions.drop_resends, "raw_transactions").read(transactions.FIRST_SENDS)
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live balance of every ledger account."""
-    store = TableStore.temporary(spark, "stream")
-    drain(transactions.keep_balances(stream_table(spark, data_dir, "ledger_transactions"), store))
-    return transactions.BALANCES.read(store.snapshot())
+    return transactions.BALANCES.read(_drained(spark, data_dir, transactions.keep_balances, "ledger_transactions"))
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals that admit late rows for 30 days."""
-    store = TableStore.temporary(spark, "stream")
-    drain(transactions.keep_weekly_totals(stream_table(spark, data_dir, "raw_transactions"), store))
-    return transactions.WEEKLY_TOTALS.read(store.snapshot())
+    published = _drained(spark, data_dir, transactions.keep_weekly_totals, "raw_transactions")
+    return transactions.WEEKLY_TOTALS.read(published)
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest row of every order ever seen."""
-    store = TableStore.temporary(spark, "stream")
-    drain(orders.keep_current_orders(stream_table(spark, data_dir, "src_orders"), store))
-    return orders.CURRENT_ORDERS.read(store.snapshot())
+    return orders.CURRENT_ORDERS.read(_drained(spark, data_dir, orders.keep_current_orders, "src_orders"))
 
 
 def stream_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history, maintained from a stream."""
-    store = TableStore.temporary(spark, "stream")
-    drain(orders.keep_product_history(stream_table(spark, data_dir, "src_products"), store))
-    return orders.PRODUCT_HISTORY.read(store.snapshot())
+    return orders.PRODUCT_HISTORY.read(_drained(spark, data_dir, orders.keep_product_history, "src_products"))
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of each order, from one stream of orders and one of their lines."""
-    store = TableStore.temporary(spark, "stream")
-    heads, lines = stream_table(spark, data_dir, "src_orders"), stream_table(spark, data_dir, "src_order_items")
-    drain(orders.keep_order_totals(heads, lines, store))
-    return orders.ORDER_TOTALS.read(store.snapshot())
+    published = _drained(spark, data_dir, orders.keep_order_totals, "src_orders", "src_order_items")
+    return orders.ORDER_TOTALS.read(published)

@@ -1,59 +1,92 @@
 """Writing streams to published tables exactly once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.merged import MergedTable, keep_latest
+from tallyhouse.session import default_settings
+from tallyhouse.sources.landing import OPEN_COST_BYTES
+from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+from tallyhouse.sources.tables import local_table
 
-MicroBatchWriter = Callable[[Transaction, DataFrame], object]
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # The streams remember every key they have seen, which outgrows the executors' heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A file source looks up the files of each micro-batch again, by default with one task per file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+    }
 
-def transactional_sink(
-    stream: DataFrame, store: TableStore, name: str, write: MicroBatchWriter, output_mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that applies each micro-batch in one transaction; choose a trigger and start it.
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream whose micro-batches are each applied by ``write`` in one transaction.
 
     The micro-batch's number is published with its tables. If the job stops before Spark has recorded the
     micro-batch as done, Spark offers it again, and the number shows that it must not be applied twice.
     """
-    progress = f"stream {name}"
 
-    def apply(rows: DataFrame, micro_batch: int) -> None:
-        applied = store.snapshot().mark(progress)
+    rows: DataFrame
+    store: TableStore
+    name: str
+    write: Callable[[Transaction, DataFrame], object]
+    output_mode: str = "append"
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start, or resume where the job last stopped. The arguments are those of Spark's ``trigger``."""
+        spark = self.rows.sparkSession
+        checkpoint = self.store.root / f"_checkpoints/{self.name}"
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger)
+        # A stream takes its own copy of the session's settings when it starts.
+        with default_settings(spark, _stream_settings(spark)):
+            return writer.start(checkpointLocation=checkpoint.path)
+
+    def drain(self) -> Snapshot:
+        """Process what has arrived since the job last ran, then stop and return the published tables."""
+        self.start(availableNow=True).awaitTermination()
+        if self.store.snapshot().mark(self._progress) is None:
+            # No file has ever arrived. Readers still get their tables, without rows.
+            with self.store.transaction() as transaction:
+                self.write(transaction, local_table(self.store.spark, [], self.rows.schema))
+        return self.store.snapshot()
+
+    def apply(self, rows: DataFrame, micro_batch: int) -> None:
+        applied = self.store.snapshot().mark(self._progress)
         if applied is None or applied < micro_batch:
-            with store.transaction() as transaction:
-                write(transaction, rows)
-                transaction.set_mark(progress, micro_batch)
+            with self.store.transaction() as transaction:
+                self.write(transaction, rows)
+                transaction.set_mark(self._progress, micro_batch)
         else:
             # Stateful operators save their state only if their output is consumed.
             rows.write.format("noop").mode("overwrite").save()
 
-    checkpoint = store.root / "_checkpoints" / name
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path).foreachBatch(apply)
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process what has arrived since the stream last ran, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    @property
+    def _progress(self) -> str:
+        return f"stream {self.name}"
 
 
 class LiveTable:
-    """A stored table with the latest row per key, kept current by a stream."""
+    """A stored table with the row that was last written for each key, kept current by a stream."""
 
     def __init__(self, name: str, keys: Sequence[str]):
         self.name = name
-        self._table = MergedTable(name, keep_latest(keys, "store_version"))
+        self._table = MergedTable(name, keys, "store_version")
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
         self._table.upsert(transaction, rows.withColumn("store_version", F.lit(transaction.version).cast("bigint")))
 
-    def sink(self, aggregated: DataFrame, store: TableStore) -> DataStreamWriter:
-        """Upsert the groups of a streaming aggregation whenever they change."""
-        return transactional_sink(aggregated, store, self.name, self.upsert, "update")
+    def kept_by(self, aggregated: DataFrame, store: TableStore) -> StreamJob:
+        """The job that upserts the groups of a streaming aggregation whenever they change."""
+        return StreamJob(aggregated, store, self.name, self.upsert, "update")
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         return self._table.read(snapshot).drop("store_version")

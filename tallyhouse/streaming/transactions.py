@@ -1,8 +1,7 @@
 """Streams of Bronze transactions and ledger postings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.moments import week_start
 from tallyhouse.functions.money import total, total_if
@@ -17,13 +16,13 @@ from tallyhouse.lakehouse.validation import (
     parse_fields,
     with_joined_reasons,
 )
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.snapshots import load_times
 from tallyhouse.sources.landing import RECORD_COLUMNS
 from tallyhouse.sources.store import TableStore, Transaction
-from tallyhouse.streaming.sinks import LiveTable, transactional_sink
+from tallyhouse.streaming.sinks import LiveTable, StreamJob
 
-ID_TALLIES = "id_tallies"
+SEEN_IDS = "seen_ids"
 VERDICT_COUNTS = "verdict_counts"
 FIRST_SENDS = "first_sends"
 BALANCES = LiveTable("live_balances", ["account_id"])
@@ -31,51 +30,61 @@ WEEKLY_TOTALS = LiveTable("weekly_totals", ["week_start", "currency"])
 
 ALLOWED_LATENESS_DAYS = 30
 
+# The rules that a row passes or fails whatever else arrives.
+_OWN_FLAGS = (*FIELD_FLAGS, "is_valid_transaction_id")
 
-def count_verdicts(bronze: DataFrame, store: TableStore) -> DataStreamWriter:
+
+def count_verdicts(bronze: DataFrame, store: TableStore) -> StreamJob:
     """Keep the number of rows per batch and list of rejection reasons current.
 
-    A second copy of an id also withdraws the verdict on the first. So rows are tallied per id and field
-    flags, and each micro-batch judges the ids it touches again: their old verdicts are subtracted from the
-    counts and their new ones added. An id has at most eight tallies, however many rows bear it.
+    A second copy of an id also withdraws the verdict on the first. So every row's id and flags are stored by
+    batch, and each micro-batch looks up the ids it brings in the batches it touches.
     """
-    tally = [*ID_IN_BATCH, *FIELD_FLAGS, "is_valid_transaction_id"]
 
     def write(transaction: Transaction, rows: DataFrame) -> None:
         before = store.snapshot(transaction.version)
-        arrived = transaction.append(ID_TALLIES, rows.groupBy(*tally).agg(F.count("*").alias("size")))
-        touched = arrived.withColumn("known_size", F.lit(0))
-        if before.has(ID_TALLIES):
-            same_batches = before.read(ID_TALLIES).where(F.col("batch_date").isin(load_times(arrived, "batch_date")))
-            known = lookup_join(same_batches, arrived.select(*ID_IN_BATCH), ID_IN_BATCH, "left_semi")
-            touched = touched.unionByName(known.withColumn("known_size", F.col("size")))
-        sizes = touched.groupBy(*tally).agg(F.sum("size").alias("size"), F.sum("known_size").alias("known_size"))
-        changes = _verdict_changes(sizes)
+        arrived = transaction.append(SEEN_IDS, rows, by_batch=True)
+        known = arrived.limit(0)
+        if before.has(SEEN_IDS):
+            known = with_match(before.read(SEEN_IDS, load_times(arrived, "batch_date")), arrived, ID_IN_BATCH)
+        changes = _verdict_changes(arrived, known)
         counts = changes.unionByName(transaction.read_or_empty(VERDICT_COUNTS, changes.schema))
         counts = counts.groupBy("batch_date", "rejection_reasons").agg(F.sum("row_count").alias("row_count"))
         transaction.replace(VERDICT_COUNTS, counts.where("row_count > 0"))
 
-    return transactional_sink(check_fields(parse_fields(bronze)).select(*tally), store, VERDICT_COUNTS, write)
+    return StreamJob(check_fields(parse_fields(bronze)).select(*ID_IN_BATCH, *_OWN_FLAGS), store, VERDICT_COUNTS, write)
+
 
+def _verdict_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """By how much each count changes, given the ``known`` earlier copies of the ids that have arrived.
 
-def _verdict_changes(tallies: DataFrame) -> DataFrame:
-    """The rows of each tally under their new verdict, and negatively those known before under their old."""
-    same_id = Window.partitionBy(*ID_IN_BATCH)
-    counted = tallies.withColumns({"now": F.sum("size").over(same_id), "then": F.sum("known_size").over(same_id)})
-    entries = counted.selectExpr("*", "stack(2, now, size, then, -known_size) AS (transaction_id_count, row_count)")
-    verdicts = with_joined_reasons(add_verdict(entries.where("row_count <> 0")))
-    return verdicts.select("batch_date", "rejection_reasons", "row_count")
+    Every new row is booked as a duplicate. A row whose id stands alone is then moved over to the unique ones,
+    and one whose id stood alone until now is moved back.
+    """
+    copies = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    ids = copies.groupBy(*ID_IN_BATCH).agg(
+        F.expr("int(count(*) = 1) - int(count_if(NOT is_new) = 1) AS moved"),
+        *(F.min_by(flag, "is_new").alias(flag) for flag in _OWN_FLAGS),
+    )
+    verdict = ["batch_date", *_OWN_FLAGS]
+    booked = arrived.selectExpr(*verdict, "2 AS transaction_id_count", "1 AS row_count")
+    moves = ids.where("moved <> 0").selectExpr(
+        *verdict, "stack(2, 1, moved, 2, -moved) AS (transaction_id_count, row_count)"
+    )
+    entries = booked.unionByName(moves).groupBy(*verdict, "transaction_id_count")
+    changes = with_joined_reasons(add_verdict(entries.agg(F.sum("row_count").alias("row_count"))))
+    return changes.select("batch_date", "rejection_reasons", "row_count")
 
 
-def drop_resends(bronze: DataFrame, store: TableStore) -> DataStreamWriter:
+def drop_resends(bronze: DataFrame, store: TableStore) -> StreamJob:
     """Append each record when it is first seen, however much later its repeats come. Amendments pass."""
     records = identified(bronze).withColumn("transaction_type", F.trim("transaction_type")).select(*RECORD_COLUMNS)
-    return transactional_sink(
+    return StreamJob(
         records.dropDuplicates(), store, FIRST_SENDS, lambda transaction, rows: transaction.append(FIRST_SENDS, rows)
     )
 
 
-def keep_balances(ledger: DataFrame, store: TableStore) -> DataStreamWriter:
+def keep_balances(ledger: DataFrame, store: TableStore) -> StreamJob:
     """Keep each account's balance current. A posting that is delivered twice counts once."""
     amount = F.col("amount")
     balances = (
@@ -88,12 +97,12 @@ def keep_balances(ledger: DataFrame, store: TableStore) -> DataStreamWriter:
             total(amount).alias("balance"),
         )
     )
-    return BALANCES.sink(balances, store)
+    return BALANCES.kept_by(balances, store)
 
 
 def keep_weekly_totals(
     bronze: DataFrame, store: TableStore, allowed_lateness_days: int = ALLOWED_LATENESS_DAYS
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep totals per week of business date and currency current, for rows that pass the field rules.
 
     Lateness is measured against a row's own batch date. Rows that come too late are counted, not totalled.
@@ -106,4 +115,4 @@ def keep_weekly_totals(
         total_if(in_time & ~is_deposit(), "amount").alias("withdrawal_amount"),
         F.count_if(~in_time).alias("too_late_rows"),
     )
-    return WEEKLY_TOTALS.sink(weeks, store)
+    return WEEKLY_TOTALS.kept_by(weeks, store)

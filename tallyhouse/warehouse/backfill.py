@@ -11,25 +11,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import TextComparison, exact_text
+from tallyhouse.functions.text import TextComparison
+from tallyhouse.operators.constraints import enforce, unique
 from tallyhouse.operators.history import history_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.upsert import revisions
+from tallyhouse.operators.upsert import CHANGE, INSERTED, keep_latest, revisions
 from tallyhouse.session import run_together
-from tallyhouse.sources.merged import keep_latest
-from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, calendar_days
+from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, DIM_DATE, calendar_days, load_calendar
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DimensionTable
 from tallyhouse.warehouse.facts import FACT_COLUMNS, as_facts, with_date_key
+from tallyhouse.warehouse.loading import LoadContext
 from tallyhouse.warehouse.model import Extracts, WarehouseTables
 from tallyhouse.warehouse.staging import STAGING_TABLES, StagingTable
 
 
+def load_all_at_once(run: LoadContext) -> None:
+    """Write all eight tables of an empty warehouse from the run's stack of extracts."""
+    spark = run.transaction.spark
+    ids = [unique(getattr(run.extract, table.source), table.key, "extract_ts") for table in STAGING_TABLES]
+    enforce("extracts", *ids)
+    tables = replay_extracts(run.extract, run.start_date, run.end_date, run.text)
+    facts = number_rows(tables.fact_sales, ["order_item_id"], "sales_key")
+    tables = tables._replace(fact_sales=facts.select("sales_key", *tables.fact_sales.columns))
+    inserts = [
+        partial(run.write, name, rows.withColumn(CHANGE, F.lit(INSERTED)), key=rows.columns[0])
+        for name, rows in tables._asdict().items()
+        if name != DIM_DATE
+    ]
+    run_together(spark, [*inserts, partial(load_calendar, run)])
+
+
 def replay_extracts(
     extracts: Extracts,
     start_date: date = DEFAULT_START,
     end_date: date = DEFAULT_END,
-    text: TextComparison = exact_text,
+    text: TextComparison = TextComparison.EXACT,
 ) -> WarehouseTables:
     """The eight tables after the last extract. The facts have no ``sales_key`` yet."""
     spark = extracts.orders.sparkSession
@@ -72,12 +89,12 @@ def _facts(
     )
     periods = (
         lookup_join(items.where("is_valid"), orders, ["order_id"])
-        .withColumns({"since": F.greatest("staged_date", "order_since"), "until": F.least("replaced_at", "order_until")})
+        .selectExpr("*", "greatest(staged_date, order_since) AS since", "least(replaced_at, order_until) AS until")
         .where("until IS NULL OR since < until")
     )
     lines = _with_version_as_known(periods, customers, DIM_CUSTOMER)
     lines = _with_version_as_known(lines, products, DIM_PRODUCT)
-    return as_facts(keep_latest(["order_item_id"], "since")(lines.select(*FACT_COLUMNS, "since")))
+    return as_facts(keep_latest(lines.select(*FACT_COLUMNS, "since"), ["order_item_id"], "since"))
 
 
 def _with_version_as_known(periods: DataFrame, versions: DataFrame, dimension: DimensionTable) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import TextComparison, exact_text, first_label, fold, joined_labels, loose_text
+from tallyhouse.functions.text import TextComparison, first_label, fold, joined_labels
 from tallyhouse.operators.snapshots import compare_snapshots
-from tallyhouse.operators.upsert import changed_columns
+from tallyhouse.operators.upsert import differs
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER
 from tallyhouse.warehouse.staging import with_std_status
 
@@ -51,7 +51,7 @@ def status_transitions(orders: DataFrame) -> DataFrame:
 def cosmetic_changes(customers: DataFrame) -> DataFrame:
     """The changes that open a customer version, and whether a case-insensitive database would see them.
 
-    This shows what choosing ``loose_text`` for a warehouse would do to the history.
+    This shows what choosing ``TextComparison.LOOSE`` for a warehouse would do to the history.
     """
     in_time = Window.partitionBy("customer_id").orderBy("extract_ts")
     paired = customers.withColumn("email", fold("email")).withColumn(
@@ -59,7 +59,8 @@ def cosmetic_changes(customers: DataFrame) -> DataFrame:
     )
 
     def differing(text: TextComparison) -> Column:
-        return joined_labels("|", changed_columns(customers.schema, DIM_CUSTOMER.versioned, "before.", "", text))
+        changed = {name: differs(customers.schema, [name], "before.", "", text) for name in DIM_CUSTOMER.versioned}
+        return joined_labels("|", {name: F.expr(condition) for name, condition in changed.items()})
 
     return (
         paired.where(F.col("before").isNotNull())
@@ -67,8 +68,8 @@ def cosmetic_changes(customers: DataFrame) -> DataFrame:
             "customer_id",
             "extract_ts",
             F.col("before.extract_ts").alias("previous_extract_ts"),
-            differing(exact_text).alias("exact_columns"),
-            differing(loose_text).alias("loose_columns"),
+            differing(TextComparison.EXACT).alias("exact_columns"),
+            differing(TextComparison.LOOSE).alias("loose_columns"),
         )
         .where("exact_columns <> ''")
         .withColumn("is_cosmetic", F.col("loose_columns") == "")

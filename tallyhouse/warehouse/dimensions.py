@@ -9,7 +9,7 @@ from tallyhouse.errors import ParameterError
 from tallyhouse.operators.constraints import enforce, one_current, unique
 from tallyhouse.operators.history import Dimension, merge_history, start_history
 from tallyhouse.operators.upsert import CHANGE
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.warehouse.loading import LoadContext
 from tallyhouse.warehouse.staging import STG_CUSTOMERS, STG_PRODUCTS, StagingTable
 
@@ -32,9 +32,11 @@ class DimensionTable(Dimension):
         """Apply the valid staged rows. Invalid and missing entities stay as they are."""
         incoming = self.attributes_of(run.read(self.staging.name))
         merged = merge_history(run.read(self.name), incoming, self, run.now, run.text)
-        self.check(run.write(self.name, merged))
+        run.write(self.name, merged, self.surrogate_key)
 
-    def check(self, versions: DataFrame) -> None:
+    def check(self, tables: Snapshot) -> None:
+        """Fail unless the keys are unique and every entity has exactly one current version."""
+        versions = tables.read(self.name)
         enforce(self.name, unique(versions, self.surrogate_key), one_current(versions, self.business_key))
 
     def migrate(self, store: TableStore, flat: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ class DimensionTable(Dimension):
             raise ParameterError(f"{self.name} has history already; migrating it again would erase that.")
         with store.transaction() as transaction:
             versions = transaction.replace(self.name, start_history(flat, self))
-            self.check(versions)
+            self.check(transaction)
         return versions
 
     def merge_inherited(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, cast_or_fail
 from tallyhouse.functions.text import first_label
-from tallyhouse.operators.constraints import enforce, foreign_key, unique
+from tallyhouse.operators.constraints import enforce, foreign_key
 from tallyhouse.operators.intervals import join_as_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import fill_keys, next_key
@@ -56,8 +56,9 @@ def _resolve_keys(
 def load_facts(run: LoadContext) -> None:
     """Insert or overwrite the fact of every qualifying line, whatever the status of its order.
 
-    A line that no longer qualifies leaves its fact as it was. Only new and changed facts are sorted to hand
-    out keys, and a fact keeps its ``sales_key`` for good.
+    A line that no longer qualifies leaves its fact as it was. One that matches two overlapping versions comes
+    in twice, which fails the run. Only new and changed facts are sorted to hand out keys, and a fact keeps its
+    ``sales_key`` for good.
     """
     items, orders = (run.read(table.name).where("is_valid") for table in (STG_ORDER_ITEMS, STG_ORDERS))
     dimensions = map(run.read, (DIM_CUSTOMER.name, DIM_PRODUCT.name, DIM_DATE))
@@ -67,16 +68,14 @@ def load_facts(run: LoadContext) -> None:
     changed = upsert(stored, incoming, "order_item_id").where(F.col(CHANGE) != UNCHANGED)
     keyed = fill_keys(changed, "sales_key", ["order_item_id"], next_key(stored, "sales_key"))
     kept = stored.join(keyed, "order_item_id", "left_anti").withColumn(CHANGE, F.lit(UNCHANGED))
-    run.write(FACT_SALES, keyed.unionByName(kept))
-    check_facts(run.transaction)
+    run.write(FACT_SALES, keyed.unionByName(kept), "order_item_id")
 
 
 def check_facts(tables: Snapshot) -> None:
-    """A line that matched two overlapping versions shows here as a repeated ``order_item_id``."""
+    """Fail unless every fact finds its customer, its product and its day."""
     facts = tables.read(FACT_SALES)
     enforce(
         FACT_SALES,
-        unique(facts, "order_item_id"),
         foreign_key(facts, tables.read(DIM_CUSTOMER.name), "customer_key"),
         foreign_key(facts, tables.read(DIM_PRODUCT.name), "product_key"),
         foreign_key(facts, tables.read(DIM_DATE), "date_key"),

@@ -6,10 +6,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ConstraintError
 from tallyhouse.functions.text import TextComparison
-from tallyhouse.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED
+from tallyhouse.operators.upsert import CHANGE, CHANGES, REPEATED
 from tallyhouse.sources.store import Transaction
-from tallyhouse.warehouse.model import Extracts, stored_table
+from tallyhouse.warehouse.model import OPTIONAL_COLUMNS, Extracts, stored_table
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,20 @@ class LoadContext:
         """A table as this run has left it so far."""
         return stored_table(self.transaction, table)
 
-    def write(self, table: str, merged: DataFrame) -> DataFrame:
-        """Replace a table by rows with a ``change`` column, counting the changes as they are written."""
-        changes = Observation()
-        tallies = [F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in (INSERTED, UPDATED, UNCHANGED)]
-        stored = self.transaction.replace(table, merged.observe(changes, *tallies).drop(CHANGE))
-        self.counts[table] = changes.get
-        return stored
+    def write(self, table: str, merged: DataFrame, key: str) -> None:
+        """Replace a table by rows with a ``change`` column. A repeated key or a missing value fails the run.
+
+        Changes are counted and rows are checked on their way to the writer, which takes no further scan.
+        """
+        required = [column for column in merged.columns if column not in OPTIONAL_COLUMNS]
+        lacking = " ".join(f"WHEN {column} IS NULL THEN 'a row lacks {column}'" for column in required)
+        repeated = f"WHEN {CHANGE} = '{REPEATED}' THEN concat('more than one row has {key} ', {key})"
+        measures = [f"count_if({CHANGE} = '{kind}') AS {kind}" for kind in CHANGES]
+        measures.append(f"min(CASE {lacking} {repeated} END) AS violation")
+
+        observation = Observation()
+        self.transaction.replace(table, merged.observe(observation, *map(F.expr, measures)).drop(CHANGE))
+        observed = observation.get
+        if observed["violation"]:
+            raise ConstraintError(f"{table}: {observed['violation']}")
+        self.counts[table] = {kind: observed[kind] for kind in CHANGES}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import moment
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.snapshots import load_times
+from tallyhouse.operators.snapshots import latest_snapshot, load_times
 from tallyhouse.sources.store import Snapshot
 from tallyhouse.sources.tables import read_table
 
@@ -36,6 +36,14 @@ SCHEMAS = {
         date_key int, quantity int, unit_price decimal(10,2), sales_amount decimal(12,2)""",
 }
 
+# Every other column of every table is required.
+OPTIONAL_COLUMNS = {"first_name", "email", "std_category", "std_order_status", "validation_message", "effective_to"}
+
+
+def latest_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The newest extract of one source table."""
+    return latest_snapshot(read_table(spark, data_dir, table), "extract_ts")
+
 
 def stored_table(snapshot: Snapshot, name: str) -> DataFrame:
     """A warehouse table, which is empty until its first load."""
@@ -54,8 +62,10 @@ class Extracts(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> "Extracts":
         return cls(*(read_table(spark, data_dir, f"src_{name}") for name in cls._fields))
 
-    def times(self) -> list[datetime]:
-        return load_times(union_all(table.select("extract_ts") for table in self), "extract_ts")
+    def times(self, *sources: str) -> list[datetime]:
+        """When extracts were taken, oldest first, of any table or of the named ones."""
+        tables = (getattr(self, source) for source in sources or self._fields)
+        return load_times(union_all(table.select("extract_ts") for table in tables), "extract_ts")
 
     def at(self, extract_ts: datetime) -> "Extracts":
         is_meant = F.col("extract_ts") == moment(extract_ts)

@@ -13,35 +13,23 @@ from tallyhouse.functions.moments import moment
 from tallyhouse.operators.history import with_version_no
 from tallyhouse.operators.intervals import match_versions
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.snapshots import latest_snapshot, load_times
+from tallyhouse.operators.snapshots import load_times
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse import behaviour, calendar, changes, facts, reports, staging
 from tallyhouse.warehouse.backfill import replay_extracts
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DimensionTable
 from tallyhouse.warehouse.key_map import KeyMap
-from tallyhouse.warehouse.model import Extracts, WarehouseTables
-
-
-def loaded_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A new warehouse after one run per extract, of all tables or only of those named."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), tables or WarehouseTables._fields)
-    warehouse.catch_up(Extracts.read(spark, data_dir))
-    return warehouse
-
-
-def latest_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return latest_snapshot(read_table(spark, data_dir, table), "extract_ts")
+from tallyhouse.warehouse.model import Extracts, WarehouseTables, latest_extract
 
 
 def _staged(spark: SparkSession, data_dir: str, table: staging.StagingTable) -> DataFrame:
-    return loaded_warehouse(spark, data_dir, table.name).read(table.name)
+    return Warehouse.loaded_from(spark, data_dir, table.name).read(table.name)
 
 
 def _versions(spark: SparkSession, data_dir: str, dimension: DimensionTable) -> DataFrame:
-    warehouse = loaded_warehouse(spark, data_dir, dimension.staging.name, dimension.name)
+    warehouse = Warehouse.loaded_from(spark, data_dir, dimension.staging.name, dimension.name)
     return with_version_no(warehouse.read(dimension.name), dimension)
 
 
@@ -103,7 +91,7 @@ def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all extracts, naming the customer and product version behind each key."""
-    tables = loaded_warehouse(spark, data_dir).tables()
+    tables = Warehouse.loaded_from(spark, data_dir).tables()
     sales, version_columns = tables.fact_sales, []
     for dimension, versions in ((DIM_CUSTOMER, tables.dim_customer), (DIM_PRODUCT, tables.dim_product)):
         key, entity = dimension.surrogate_key, dimension.business_key

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold, joined_labels, standardize
-from tallyhouse.operators.constraints import enforce, not_null, unique
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.warehouse.loading import LoadContext
@@ -25,6 +24,8 @@ ORDER_STATUSES = {"done": COMPLETED, "pend": PENDING, "pending": PENDING, "cance
 
 
 class Rule(NamedTuple):
+    """``broken_when`` is SQL over a prepared row. Reports use the code; a staged row carries the message."""
+
     code: str
     message: str
     broken_when: str
@@ -32,15 +33,21 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class StagingTable:
-    """``prepare`` yields the key, the ``columns``, ``extract_ts`` and whatever else the rules look at."""
+    """The staged copy of one ``source`` among the ``Extracts``.
+
+    ``prepare`` yields the key, the ``columns``, ``extract_ts`` and whatever else the rules look at.
+    """
 
-    name: str
+    source: str
     key: str
     columns: tuple[str, ...]
-    nullable: tuple[str, ...]
     prepare: Callable[[Extracts], DataFrame]
     rules: tuple[Rule, ...]
 
+    @property
+    def name(self) -> str:
+        return f"stg_{self.source}"
+
     def validate(self, extracts: Extracts) -> DataFrame:
         """The source rows as they would be staged, each dated by its extract."""
         messages = joined_labels("; ", {rule.message: F.expr(rule.broken_when) for rule in self.rules})
@@ -59,11 +66,7 @@ class StagingTable:
     def load(self, run: LoadContext) -> None:
         """Upsert the run's extract. An unchanged row keeps its ``staged_date``; a repeated id fails."""
         merged = upsert(run.read(self.name), self.validate(run.extract), self.key, ["staged_date"], run.text)
-        self.check(run.write(self.name, merged))
-
-    def check(self, staged: DataFrame) -> None:
-        required = [column for column in self.columns if column not in self.nullable]
-        enforce(self.name, unique(staged, self.key), not_null(staged, self.key, *required))
+        run.write(self.name, merged, self.key)
 
 
 def with_first_order(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -104,10 +107,9 @@ def _prepare_orders(extracts: Extracts) -> DataFrame:
 
 
 STG_CUSTOMERS = StagingTable(
-    name="stg_customers",
+    source="customers",
     key="customer_id",
     columns=("first_name", "last_name", "email", "created_date"),
-    nullable=("first_name", "email"),
     prepare=_prepare_customers,
     rules=(
         Rule("EMAIL_MISSING", "Email is missing", "email IS NULL"),
@@ -120,19 +122,17 @@ STG_CUSTOMERS = StagingTable(
 )
 
 STG_PRODUCTS = StagingTable(
-    name="stg_products",
+    source="products",
     key="product_id",
     columns=("product_name", "category", "price", "creation_date", "std_category"),
-    nullable=("std_category",),
     prepare=lambda extracts: with_std_category(extracts.products),
     rules=(Rule("UNKNOWN_CATEGORY", "Unknown Product Category", "std_category IS NULL"),),
 )
 
 STG_ORDERS = StagingTable(
-    name="stg_orders",
+    source="orders",
     key="order_id",
     columns=("customer_id", "order_date", "order_status", "std_order_status"),
-    nullable=("std_order_status",),
     prepare=_prepare_orders,
     rules=(
         Rule("UNKNOWN_STATUS", "Unknown Order Status", "std_order_status IS NULL"),
@@ -145,10 +145,9 @@ STG_ORDERS = StagingTable(
 )
 
 STG_ORDER_ITEMS = StagingTable(
-    name="stg_order_items",
+    source="order_items",
     key="order_item_id",
     columns=("order_id", "product_id", "quantity", "unit_price"),
-    nullable=(),
     prepare=lambda extracts: extracts.order_items,
     rules=(
         Rule("BAD_QUANTITY", "Quantity must be greater than 0", "quantity <= 0"),
