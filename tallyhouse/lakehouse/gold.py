@@ -5,6 +5,7 @@ one row per day or month.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,18 @@ from tallyhouse.errors import ParameterError
 from tallyhouse.functions.moments import month_start
 from tallyhouse.functions.money import TOTAL, as_total, total, total_if
 from tallyhouse.lakehouse.postings import account_postings, is_deposit, normalize_currency, signed_amount
+from tallyhouse.lakehouse.silver import SILVER, read_accepted
 from tallyhouse.lakehouse.validation import RULES
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.store import Snapshot, TableStore
+from tallyhouse.session import run_together
+from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 BATCH_SUMMARY = "gold_batch_summary"
 RUNNING_TOTALS = "gold_running_totals"
+DAILY_SUMMARY = "gold_daily_summary"
+ACCOUNT_BALANCES = "gold_account_balances"
+MONTH_OVER_MONTH = "gold_month_over_month"
+EXCEPTION_REPORT = "gold_exception_report"
 
 
 def batch_summary(accepted: DataFrame) -> DataFrame:
@@ -95,11 +102,16 @@ def month_over_month(accepted: DataFrame) -> DataFrame:
     )
 
 
-def monthly_statements(accepted: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """A statement per account, currency and month of the period, quiet months included."""
+def _month_starts(first_month: date, last_month: date) -> tuple[date, date]:
     first, last = first_month.replace(day=1), last_month.replace(day=1)
     if first > last:
-        raise ParameterError("The first month of the statements is after their last.")
+        raise ParameterError("The first month of the period is after its last.")
+    return first, last
+
+
+def monthly_statements(accepted: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """A statement per account, currency and month of the period, quiet months included."""
+    first, last = _month_starts(first_month, last_month)
 
     # All that is older than the period is brought forward as one month just before it.
     brought_forward = F.add_months(F.lit(first), -1)
@@ -135,6 +147,37 @@ def monthly_statements(accepted: DataFrame, first_month: date, last_month: date)
     ).where(F.col("month_start") >= first)
 
 
+def average_daily_balances(accepted: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """The basis for interest and overdraft fees: each month's mean and lowest end-of-day balance.
+
+    A balance is weighted by the days until the next one, so quiet days are never spelled out. An account starts
+    in the month of its first transaction, with a balance of 0 on the days before it.
+    """
+    first, last = _month_starts(first_month, last_month)
+    in_order = Window.partitionBy("account_id", "currency").orderBy("created_date")
+    spans = account_balances(accepted).select(
+        "account_id",
+        "currency",
+        F.col("closing_balance").alias("balance"),
+        F.greatest("created_date", F.lit(first)).alias("since"),
+        F.least(F.lead("created_date").over(in_order) - 1, F.last_day(F.lit(last))).alias("through"),
+    )
+    months = F.explode(F.sequence(month_start("since"), "through", F.expr("INTERVAL 1 MONTH")))
+    days_held = F.expr("datediff(least(through, last_day(month_start)), greatest(since, month_start)) + 1")
+    days_in_month = F.dayofmonth(F.last_day("month_start"))
+    return (
+        spans.where("since <= through")
+        .withColumn("month_start", months)
+        .withColumn("days", days_held)
+        .groupBy("account_id", "currency", "month_start")
+        .agg(
+            F.round(F.sum(F.col("balance") * F.col("days")) / days_in_month, 2).cast(TOTAL).alias("average_balance"),
+            F.least(F.min("balance"), F.when(F.sum("days") < days_in_month, 0)).alias("lowest_balance"),
+            F.sum(F.expr("if(balance < 0, days, 0)")).alias("overdrawn_days"),
+        )
+    )
+
+
 def customer_positions(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
     """Balances per customer and currency. A joint account counts in full for each of its holders."""
     balances = account_postings(accepted).groupBy("account_id", "currency").agg(total(signed_amount()).alias("net"))
@@ -151,6 +194,18 @@ def customer_positions(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def write_reports(transaction: Transaction) -> None:
+    """Rebuild the four standing Gold datasets from the Silver batches that are published."""
+    accepted = read_accepted(transaction)
+    reports = {
+        DAILY_SUMMARY: daily_summary(accepted),
+        ACCOUNT_BALANCES: account_balances(accepted),
+        MONTH_OVER_MONTH: month_over_month(accepted),
+        EXCEPTION_REPORT: exception_report(transaction.read(SILVER)),
+    }
+    run_together(transaction.spark, [partial(transaction.replace, name, rows) for name, rows in reports.items()])
+
+
 def refresh_running_totals(store: TableStore, accepted_batch: DataFrame, batch_date: date) -> None:
     """Apply one batch to the stored daily totals, without reading any earlier transaction.
 

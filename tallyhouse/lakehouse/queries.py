@@ -122,23 +122,23 @@ def currency_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summary per business day and currency."""
-    return _published_gold("gold_daily_summary", gold.daily_summary(accepted_transactions(spark, data_dir)))
+    return _published_gold(gold.DAILY_SUMMARY, gold.daily_summary(accepted_transactions(spark, data_dir)))
 
 
 def gold_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every account's end-of-day balances."""
-    return _published_gold("gold_account_balances", gold.account_balances(accepted_transactions(spark, data_dir)))
+    return _published_gold(gold.ACCOUNT_BALANCES, gold.account_balances(accepted_transactions(spark, data_dir)))
 
 
 def gold_exception_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rejections per batch, file and reason."""
     validated = validation.validate(raw_transactions(spark, data_dir))
-    return _published_gold("gold_exception_report", gold.exception_report(validated))
+    return _published_gold(gold.EXCEPTION_REPORT, gold.exception_report(validated))
 
 
 def gold_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each month's totals against the month before."""
-    return _published_gold("gold_month_over_month", gold.month_over_month(accepted_transactions(spark, data_dir)))
+    return _published_gold(gold.MONTH_OVER_MONTH, gold.month_over_month(accepted_transactions(spark, data_dir)))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +158,13 @@ def gold_monthly_statements(
     return gold.monthly_statements(accepted_transactions(spark, data_dir), first_month, last_month)
 
 
+def gold_average_daily_balance(
+    spark: SparkSession, data_dir: str, first_month: date = date(2026, 3, 1), last_month: date = date(2026, 8, 1)
+) -> DataFrame:
+    """Every account's mean and lowest end-of-day balance per month, and its days in the red."""
+    return gold.average_daily_balances(accepted_transactions(spark, data_dir), first_month, last_month)
+
+
 def gold_customer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account balances rolled up to the customers who hold the accounts."""
     return gold.customer_positions(accepted_transactions(spark, data_dir), read_table(spark, data_dir, "accounts"))

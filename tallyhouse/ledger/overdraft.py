@@ -2,8 +2,8 @@
 
 Each refusal changes what later withdrawals can draw on, so no running sum gives the answer: an account is
 folded step by step. A step is a run of consecutive transactions, known only by its totals. It can be decided
-as a whole if the balance covers all of its withdrawals or none of them, which for a single transaction is
-always so.
+as a whole if the balance carries it through its lowest point or covers none of its withdrawals, which for a
+single transaction is always so.
 
 An ordinary account is folded from its single transactions in one task. An account that is too large for that
 is cut into chunks, which are summed in parallel. It is then folded from the chunk totals, and only a chunk
@@ -11,7 +11,7 @@ that cannot be decided as a whole is opened. Deposits come first in a day, so th
 day when the money runs out, and none on other days, however many transactions the days have.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, total_if
@@ -30,7 +30,7 @@ _OPENING_STATE = f"""named_struct(
 
 _SINGLE_STEP = """named_struct(
     'deposited', if(is_withdrawal, 0, amount), 'withdrawn', if(is_withdrawal, amount, 0),
-    'withdrawals', if(is_withdrawal, 1L, 0L), 'smallest_withdrawal', amount,
+    'withdrawals', if(is_withdrawal, 1L, 0L), 'smallest_withdrawal', amount, 'needed', if(is_withdrawal, amount, 0),
     'first_withdrawal_date', created_date, 'chunk', CAST(NULL AS BIGINT))"""
 
 
@@ -68,7 +68,7 @@ def _advance(state: Column, entry: Column) -> Column:
     )
     return (
         F.when(state["stuck_at"].isNotNull(), state)
-        .when(step["withdrawn"] <= state["balance"], posted)
+        .when(step["needed"] <= state["balance"], posted)
         .when(step["smallest_withdrawal"] > credited, declined)
         .otherwise(state.withField("stuck_at", step["chunk"]))
     )
@@ -101,12 +101,16 @@ def _replay_in_chunks(postings: DataFrame, chunk_rows: int) -> DataFrame:
 
 
 def _chunk_totals(rows: DataFrame) -> DataFrame:
+    """Each chunk as one step. ``needed`` is the least balance with which nothing in it is declined."""
     is_withdrawal = F.col("is_withdrawal")
+    so_far = Window.partitionBy(*_ACCOUNT, "chunk").orderBy("position")
+    rows = rows.withColumn("drawn", F.sum(F.expr("if(is_withdrawal, amount, -amount)")).over(so_far))
     step = F.struct(
         total_if(~is_withdrawal, "amount").alias("deposited"),
         total_if(is_withdrawal, "amount").alias("withdrawn"),
         F.count_if(is_withdrawal).alias("withdrawals"),
         F.min(F.when(is_withdrawal, F.col("amount"))).alias("smallest_withdrawal"),
+        F.max("drawn").alias("needed"),
         F.min(F.when(is_withdrawal, F.col("created_date"))).alias("first_withdrawal_date"),
         F.col("chunk"),
     )

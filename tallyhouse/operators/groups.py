@@ -52,16 +52,17 @@ def number_copies(rows: DataFrame, name: str, max_rows: int = MAX_GROUP_ROWS) ->
     return spread.select(*rows.columns, F.explode(F.sequence("_first", last)).alias(name))
 
 
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], max_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``max_rows`` rows, and those of larger groups (None without any)."""
+def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``max_rows`` rows, and those of larger groups (None without any).
+
+    The large groups are stored, because working on them without gathering them takes several passes.
+    """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    oversized = sizes.where(F.col("_size") > max_rows).select(*keys)
+    oversized = materialize(sizes.where(F.col("_size") > max_rows).select(*keys), "large-keys")
     if oversized.isEmpty():
         return rows, None
-    oversized = materialize(oversized, "large-groups")
-    return lookup_join(rows, oversized, keys, "left_anti"), lookup_join(rows, oversized, keys, "left_semi")
+    large = materialize(lookup_join(rows, oversized, keys, "left_semi"), "large-groups")
+    return lookup_join(rows, oversized, keys, "left_anti"), large
 
 
 def by_group_size(

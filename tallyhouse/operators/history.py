@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import moment
 from tallyhouse.functions.text import TextComparison
+from tallyhouse.operators.intervals import with_next_value
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import next_key, number_rows
 from tallyhouse.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED, differs, revisions
@@ -110,6 +111,22 @@ def history_of(
     )
 
 
+def repair_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Make each version end where the next one starts, and leave only the last one open and current.
+
+    Starts and keys are trusted and stay, so existing facts remain valid. Afterwards every moment from an
+    entity's first version on matches exactly one version. ``is_repaired`` marks the versions that changed.
+    """
+    in_order = ["effective_from", dimension.surrogate_key]
+    followed = with_next_value(versions, dimension.business_key, in_order, "effective_from", "_next_from")
+    repairs = {
+        "effective_to": F.col("_next_from"),
+        "is_current": F.col("_next_from").isNull(),
+        "is_repaired": F.expr("NOT (effective_to <=> _next_from AND is_current = (_next_from IS NULL))"),
+    }
+    return followed.withColumns(repairs).drop("_next_from")
+
+
 def with_version_no(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Number each entity's versions from 1 as they were created. A load adds at most one per entity."""
     key, entity = dimension.surrogate_key, dimension.business_key

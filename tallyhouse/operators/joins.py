@@ -13,16 +13,20 @@ def lookup_join(
     """Join skewed ``rows`` to a ``lookup`` with few rows per key. Null keys match each other.
 
     Adaptive execution splits a hot key over many tasks only if both inputs of the join come straight from a
-    shuffle. A lookup that was just grouped by the join keys keeps its partitioning instead, and a plain
-    equi-join then sends every row of the hot key to one task. Null-safe keys are hashed differently, which
-    gives the join shuffles of its own and makes it splittable. Spark still broadcasts a lookup that it
-    measures as small.
+    shuffle, and nothing after the join relies on its partitioning. A plain equi-join next to a grouping or
+    another join on the same keys shares their partitioning, and then sends every row of the hot key to one
+    task. Joining also on a hash that exists only for this join gives it shuffles of its own. Spark still
+    broadcasts a lookup that it measures as small.
     """
+    # Hashed as text, an int and a bigint of the same value still meet.
+    key_hash = f"hash({', '.join(f'string({key})' for key in keys)})"
     renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    if where is not None:
-        condition &= where
-    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    probe = rows.selectExpr("*", f"{key_hash} AS _hash")
+    build = lookup.selectExpr("*", f"{key_hash} AS _lookup_hash").withColumnsRenamed(renamed)
+    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    condition = F.expr(f"_hash = _lookup_hash AND {same_key}")
+    joined = probe.join(build, condition if where is None else condition & where, how)
+    return joined.drop("_hash", "_lookup_hash", *renamed.values())
 
 
 def with_match(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,8 +9,8 @@ from tallyhouse.operators.groups import MAX_GROUP_ROWS, by_group_size
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
-# A 63-bit value is pinned down in three passes, so a group's histogram never exceeds 2**21 rows.
-_BITS_LEFT_AFTER_PASS = (42, 21, 0)
+# Each pass over a large group pins down this many bits of its median, from at most 65,536 bins.
+_BITS_PER_PASS = 16
 
 
 def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
@@ -26,45 +26,47 @@ def percentile_of_ranked(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("last_rank") * 100 >= F.col("group_rows") * percent, F.col(value)))
 
 
-def median_and_deviation(
+def with_median_and_deviation(
     rows: DataFrame, keys: Sequence[str], value: str, max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """``row_count``, ``median`` and median absolute ``deviation`` of a non-negative bigint, per group.
+    """Add each group's ``row_count``, and the ``median`` and median absolute ``deviation`` of a bigint >= 0.
 
     Groups that fit a task are sorted in place. Larger ones are never gathered, but narrowed down with
     histograms. The rows are read several times, so they should be stored.
     """
+    distance = F.abs(F.col(value) - F.col("median"))
 
     def sorted_in_place(small: DataFrame) -> DataFrame:
-        def middle(values: Column) -> Column:
-            return F.element_at(F.sort_array(values), F.ceil(F.col("row_count") / 2).cast("int"))
-
-        groups = small.groupBy(*keys).agg(F.count("*").alias("row_count"), F.collect_list(value).alias("_all"))
-        centred = groups.withColumn("median", middle(F.col("_all")))
-        distances = F.transform("_all", lambda each: F.abs(each - F.col("median")))
-        return centred.withColumn("deviation", middle(distances)).drop("_all")
+        group = Window.partitionBy(*keys)
+        measured = small
+        for name, measure in (("median", F.col(value)), ("deviation", distance)):
+            upper_half = F.when(F.cume_dist().over(group.orderBy(measure)) >= 0.5, measure)
+            measured = measured.withColumn(name, upper_half).withColumn(name, F.min(name).over(group))
+        return measured.withColumn("row_count", F.count("*").over(group))
 
     def narrowed_down(large: DataFrame) -> DataFrame:
-        medians = _select_median(large, keys, value)
-        distances = lookup_join(large, medians, keys).selectExpr(*keys, f"abs({value} - median) AS {value}")
-        deviations = _select_median(distances, keys, value).selectExpr(*keys, "median AS deviation")
-        return lookup_join(medians, deviations, keys)
+        values = materialize(large.groupBy(*keys, value).agg(F.count("*").alias("_size")), "values")
+        medians = _select_median(values, keys, value)
+        distances = lookup_join(values, medians, keys).select(*keys, distance.alias(value), "_size")
+        deviations = _select_median(materialize(distances, "values"), keys, value)
+        measures = lookup_join(medians, deviations.selectExpr(*keys, "median AS deviation"), keys)
+        return lookup_join(large, measures, keys)
 
-    return by_group_size(rows.select(*keys, value), keys, max_rows, sorted_in_place, narrowed_down)
+    return by_group_size(rows, keys, max_rows, sorted_in_place, narrowed_down)
 
 
-def _select_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _select_median(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Radix selection: each pass counts the values by their next bits and keeps the bin with the median."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    sizes = histogram.groupBy(*keys).agg(F.sum("_size").alias("row_count"))
     found = sizes.selectExpr(*keys, "row_count", "0L AS median", "(row_count + 1) DIV 2 AS _rank")
-    unknown_bits = 63
-    for bits_left in _BITS_LEFT_AFTER_PASS:
-        in_bin = F.shiftright(value, unknown_bits) == F.col("median")
-        candidates = lookup_join(rows, materialize(found, "median"), keys, where=in_bin)
-        bins = candidates.groupBy(*keys, "row_count", "_rank", F.shiftright(value, bits_left).alias("median"))
-        ranked = with_ranks(bins.agg(F.count("*").alias("_size")), keys, "median", "_size")
-        found = ranked.where("last_rank - _size < _rank AND _rank <= last_rank").selectExpr(
-            *keys, "row_count", "median", "_rank - (last_rank - _size) AS _rank"
+    value_bits = histogram.agg(F.max(value)).first()[0].bit_length()
+    for unknown_bits in range(value_bits, 0, -_BITS_PER_PASS):
+        candidates = lookup_join(histogram, found, keys, where=F.shiftright(value, unknown_bits) == F.col("median"))
+        next_bits = F.shiftright(value, max(unknown_bits - _BITS_PER_PASS, 0)).alias("median")
+        bins = candidates.groupBy(*keys, "row_count", "_rank", next_bits).agg(F.sum("_size").alias("_size"))
+        found = (
+            with_ranks(bins, keys, "median", "_size")
+            .where("last_rank - _size < _rank AND _rank <= last_rank")
+            .selectExpr(*keys, "row_count", "median", "_rank - (last_rank - _size) AS _rank")
         )
-        unknown_bits = bits_left
-    return materialize(found.drop("_rank"), "median")
+    return materialize(found.drop("_rank"), "medians")

@@ -7,6 +7,8 @@ transactions themselves.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import joined_labels
+from tallyhouse.lakehouse.postings import signed_amount
 from tallyhouse.lakehouse.validation import (
     FIELDS_ARE_VALID,
     ID_IN_BATCH,
@@ -80,6 +82,27 @@ def duplicates_across_batches(bronze: DataFrame) -> DataFrame:
     ).where(F.col("previous_batch_date").isNotNull())
 
 
+def amendments(accepted: DataFrame) -> DataFrame:
+    """Each accepted row that supersedes one accepted earlier, what it changed, and the amount counted twice.
+
+    Gold totals every accepted row, so ``superseded_amount`` is what has to come off them, with its sign.
+    """
+    superseded = F.struct("batch_date", *CONTENT, signed_amount().alias("signed_amount"))
+    in_time = Window.partitionBy("transaction_id").orderBy("batch_date")
+    changed = joined_labels("|", {name: F.expr(f"NOT before.{name} <=> {name}") for name in CONTENT})
+    return (
+        accepted.withColumn("before", F.lag(superseded).over(in_time))
+        .where(F.col("before").isNotNull())
+        .select(
+            *ID_IN_BATCH,
+            F.col("before.batch_date").alias("superseded_batch_date"),
+            changed.alias("changed_columns"),
+            F.col("before.currency").alias("superseded_currency"),
+            F.col("before.signed_amount").alias("superseded_amount"),
+        )
+    )
+
+
 def corrections(bronze: DataFrame) -> DataFrame:
     """For each id that was ever rejected, the first later batch that accepted it, if any."""
     is_accepted = (F.count("*") == 1) & F.bool_and(F.expr(FIELDS_ARE_VALID))

@@ -1,4 +1,4 @@
-"""Single transactions that somebody should look at, beyond those that the Silver rules reject."""
+"""Transactions and accounts that somebody should look at, beyond the rows that the Silver rules reject."""
 
 from decimal import Decimal
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.text import first_label
-from tallyhouse.lakehouse.postings import account_postings, is_deposit
+from tallyhouse.lakehouse.postings import account_postings, is_deposit, with_account
 from tallyhouse.lakehouse.validation import TRANSACTION_TYPES, parse_fields, trim_ids
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.medians import median_and_deviation
+from tallyhouse.operators.medians import with_median_and_deviation
 from tallyhouse.sources.scratch import materialize
 
 
@@ -56,16 +56,27 @@ def amount_outliers(accepted: DataFrame, min_rows: int = 20, deviations: int = 1
     account = ["account_id", "currency"]
     listed = ["batch_date", "transaction_id", *account]
     rows = account_postings(accepted).selectExpr(*listed, "bigint(amount * 100) AS cents")
-    rows = materialize(rows, "postings")
-    usual = median_and_deviation(rows, account, "cents").where(F.col("row_count") >= min_rows)
+    measured = with_median_and_deviation(materialize(rows, "postings"), account, "cents")
 
     def amount(cents: str) -> Column:
         return (F.col(cents) * F.lit(Decimal("0.01"))).cast(AMOUNT)
 
     is_far_above = F.col("cents") - F.col("median") > F.try_multiply("deviation", F.lit(deviations))
-    return lookup_join(rows, usual, account, where=is_far_above).select(
+    return measured.where((F.col("row_count") >= min_rows) & is_far_above).select(
         *listed,
         amount("cents").alias("amount"),
         amount("median").alias("median_amount"),
         amount("deviation").alias("median_deviation"),
     )
+
+
+def dormant_accounts(accepted: DataFrame, accounts: DataFrame, as_of: Column, quiet_days: int = 90) -> DataFrame:
+    """The known accounts that have had no accepted transaction for more than ``quiet_days``, or none at all."""
+    activity = with_account(accepted).groupBy("account_id").agg(F.max("created_date").alias("last_activity_date"))
+    return (
+        accounts.groupBy("account_id")
+        .agg(F.count_distinct("customer_id").alias("holders"))
+        .join(activity, "account_id", "left")
+        .withColumn("quiet_days", F.datediff(as_of, "last_activity_date"))
+        .where(F.col("quiet_days").isNull() | (F.col("quiet_days") > quiet_days))
+    )

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.lakehouse.inputs import accepted_transactions, raw_transactions
 from tallyhouse.quality import deliveries, exceptions, expectations, integrity, monitoring
@@ -61,6 +62,11 @@ def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.duplicates_across_batches(raw_transactions(spark, data_dir))
 
 
+def transaction_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted transactions that supersede an earlier acceptance, and what Gold counts twice for them."""
+    return deliveries.amendments(accepted_transactions(spark, data_dir))
+
+
 def rejected_then_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how soon rejected transactions were repaired."""
     return deliveries.corrections(raw_transactions(spark, data_dir))
@@ -87,6 +93,13 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exceptions.amount_outliers(accepted_transactions(spark, data_dir))
 
 
+def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known accounts that have been quiet for more than 90 days as of the newest batch."""
+    newest_batch = raw_transactions(spark, data_dir).select(F.max("batch_date")).scalar()
+    accounts = read_table(spark, data_dir, "accounts")
+    return exceptions.dormant_accounts(accepted_transactions(spark, data_dir), accounts, newest_batch)
+
+
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct accounts and transaction ids."""
     return monitoring.distinct_counts(raw_transactions(spark, data_dir))

@@ -1,6 +1,7 @@
 """Folders and small control files, on whichever file system Spark is configured to reach."""
 
 import json
+import posixpath
 import re
 import threading
 import uuid
@@ -39,7 +40,10 @@ class Location:
         """The sorted names directly in this folder, none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Fetched as one string, since every call into the JVM takes longer than listing a file does.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = getattr(self.spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)

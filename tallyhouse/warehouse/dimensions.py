@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.errors import ParameterError
 from tallyhouse.operators.constraints import enforce, one_current, unique
-from tallyhouse.operators.history import Dimension, merge_history, start_history
+from tallyhouse.operators.history import Dimension, merge_history, repair_history, start_history
 from tallyhouse.operators.upsert import CHANGE
 from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.warehouse.loading import LoadContext
@@ -43,20 +43,27 @@ class DimensionTable(Dimension):
         """Publish a flat dimension as one with history. Its keys stay, so existing facts remain valid."""
         if "effective_from" in flat.columns:
             raise ParameterError(f"{self.name} has history already; migrating it again would erase that.")
-        with store.transaction() as transaction:
-            versions = transaction.replace(self.name, start_history(flat, self))
-            self.check(transaction)
-        return versions
+        return self._take_over(store, start_history(flat, self))
+
+    def adopt(self, store: TableStore, inherited: DataFrame) -> DataFrame:
+        """Publish another system's history with its intervals repaired, so that runs can continue from it."""
+        return self._take_over(store, repair_history(inherited, self).drop("is_repaired"))
 
-    def merge_inherited(
-        self, store: TableStore, inherited: DataFrame, staged: DataFrame, now: datetime
-    ) -> DataFrame:
+    def merge_inherited(self, store: TableStore, inherited: DataFrame, staged: DataFrame, now: datetime) -> DataFrame:
         """Publish a dimension from another system with staged rows applied to it, continuing its keys.
 
         Faults in the inherited history are carried along, not raised; the interval audit lists them.
         """
         return store.replace(self.name, merge_history(inherited, self.attributes_of(staged), self, now).drop(CHANGE))
 
+    def _take_over(self, store: TableStore, versions: DataFrame) -> DataFrame:
+        with store.transaction() as transaction:
+            if transaction.has(self.name) and "effective_from" in transaction.read(self.name).columns:
+                raise ParameterError(f"{store.root.path} holds a history of {self.name} already.")
+            stored = transaction.replace(self.name, versions)
+            self.check(transaction)
+        return stored
+
 
 DIM_CUSTOMER = DimensionTable(
     name="dim_customer",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, cast_or_fail
+from tallyhouse.functions.money import TOTAL, cast_or_fail, total
 from tallyhouse.functions.text import first_label
 from tallyhouse.operators.constraints import enforce, foreign_key
 from tallyhouse.operators.intervals import join_as_of
@@ -116,3 +116,19 @@ def stale_facts(tables: WarehouseTables, source_items: DataFrame) -> DataFrame:
         .select("order_item_id", "order_id", "date_key", "sales_amount", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def control_totals(tables: WarehouseTables) -> DataFrame:
+    """Where the money of the staged lines went: into facts, or nowhere and for what reason.
+
+    Among the lines that qualify, ``staged_amount`` and ``fact_amount`` are equal. Any fact in another row is
+    left over from an earlier run.
+    """
+    loaded = tables.fact_sales.select("order_item_id", "sales_amount")
+    lines = _diagnose_lines(tables).join(loaded, "order_item_id", "left")
+    return lines.groupBy(F.coalesce("reason", F.lit("QUALIFIES")).alias("line_status")).agg(
+        F.count("*").alias("staged_lines"),
+        total(line_amount()).alias("staged_amount"),
+        F.count("sales_amount").alias("fact_rows"),
+        total("sales_amount").alias("fact_amount"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import moment
-from tallyhouse.operators.history import with_version_no
+from tallyhouse.operators.history import repair_history, with_version_no
 from tallyhouse.operators.intervals import match_versions
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.snapshots import load_times
@@ -122,6 +122,11 @@ def dim_customer_merge_existing(spark: SparkSession, data_dir: str) -> DataFrame
     return merged.select(key, prior_key, *merged.drop("customer_key").columns)
 
 
+def dim_customer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inherited customer history without its overlaps, gaps and wrong flags."""
+    return repair_history(read_table(spark, data_dir, "legacy_dim_customer"), DIM_CUSTOMER)
+
+
 def asof_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inherited customer versions in force at each current order, showing gaps and overlaps."""
     orders = latest_extract(spark, data_dir, "src_orders").select("order_id", "customer_id", "order_date")
@@ -165,6 +170,11 @@ def fact_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.stale_facts(_final_state(spark, data_dir), latest_extract(spark, data_dir, "src_order_items"))
 
 
+def fact_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged order lines reconciled with the facts, in rows and in money."""
+    return facts.control_totals(_final_state(spark, data_dir))
+
+
 def sales_by_period_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category by month, quarter, year and overall."""
     return reports.sales_by_period(_final_state(spark, data_dir))
