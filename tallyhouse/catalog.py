@@ -1,4 +1,4 @@
-"""Every query of the library by name. A query takes a session and a folder that holds the input tables."""
+"""Queries and published tables by name. A query takes a session and a folder that holds the input tables."""
 
 import inspect
 from collections.abc import Callable
@@ -6,10 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.lakehouse import queries as lakehouse
+from tallyhouse.lakehouse import silver
 from tallyhouse.learning import queries as learning
 from tallyhouse.ledger import queries as ledger
 from tallyhouse.plans import queries as plans
 from tallyhouse.quality import queries as quality
+from tallyhouse.sources.store import Snapshot
+from tallyhouse.streaming import files, orders, transactions
 from tallyhouse.streaming import queries as streaming
 from tallyhouse.warehouse import queries as warehouse
 
@@ -19,3 +22,29 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The tables that are stored as a series of changes, which have to be merged to give one row per key.
+_MERGED_TABLES = {
+    table.name: table
+    for table in (
+        silver.CURRENT,
+        files.FILE_REGISTER,
+        transactions.BALANCES,
+        transactions.WEEKLY_TOTALS,
+        orders.CURRENT_ORDERS,
+        orders.PRODUCT_OBSERVATIONS,
+        orders.PRODUCT_HISTORY,
+        orders.ORDER_TOTALS,
+    )
+}
+
+
+def read_published(snapshot: Snapshot, name: str) -> DataFrame:
+    """Any table that a job of this library publishes, as its readers should see it."""
+    return _MERGED_TABLES[name].read(snapshot) if name in _MERGED_TABLES else snapshot.read(name)
+
+
+def create_views(snapshot: Snapshot) -> None:
+    """Let the session's SQL see every table under its name, all as of the same version."""
+    for name in snapshot.tables():
+        read_published(snapshot, name).createOrReplaceTempView(name)

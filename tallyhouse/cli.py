@@ -13,9 +13,9 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import QUERIES
+from tallyhouse.catalog import QUERIES, create_views, read_published
 from tallyhouse.errors import TallyhouseError
-from tallyhouse.functions.moments import strict_date
+from tallyhouse.functions.moments import strict_date, utc_now
 from tallyhouse.functions.text import TextComparison
 from tallyhouse.lakehouse import bronze, gold, silver
 from tallyhouse.plans.lakehouse import Lakehouse
@@ -65,13 +65,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
-    """Validate the Bronze batches that Silver lacks, or one batch again."""
+    """Validate the Bronze batches that are new or have changed, or one batch again."""
     store = TableStore(spark, args.root)
-    published = store.snapshot()
-    pending = set(published.batch_dates(bronze.BRONZE)) - set(published.batch_dates(silver.SILVER))
-    batch_dates = [args.batch_date] if args.batch_date else sorted(pending)
-    silver.load_batches(store, bronze.read_batches(published, batch_dates), batch_dates)
-    print(json.dumps({"loaded": batch_dates}, default=str))
+    if args.batch_date:
+        with store.transaction() as transaction:
+            silver.write_from_stored_bronze(transaction, [args.batch_date])
+    loaded = [args.batch_date] if args.batch_date else silver.catch_up(store)
+    print(json.dumps({"loaded": loaded}, default=str))
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -92,9 +92,10 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Load the extracts that are newer than the warehouse."""
+    """Load the extracts that are newer than the warehouse, or take a new one from the order system."""
     warehouse = Warehouse(spark, args.root, text=TextComparison.LOOSE if args.ignore_case else TextComparison.EXACT)
-    load = (Extracts.read(spark, args.input), args.start_date, args.end_date)
+    extracts = Extracts.read(spark, args.input) if args.input else Extracts.take(spark, args.source_schema, utc_now())
+    load = (extracts, args.start_date, args.end_date)
     for run in [warehouse.backfill(*load)] if args.backfill else warehouse.catch_up(*load):
         print(json.dumps(asdict(run)))
 
@@ -120,14 +121,26 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job = files.ingest_continuously(Landing(spark, args.input), store)
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        with job.running(processingTime=args.every) as query:
+            query.awaitTermination()
     else:
         job.drain()
 
 
 def _table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a published table, as it is now or as of an earlier version."""
-    return TableStore(spark, args.root).snapshot(args.version).read(args.name)
+    return read_published(TableStore(spark, args.root).snapshot(args.version), args.name)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the published tables."""
+    create_views(TableStore(spark, args.root).snapshot(args.version))
+    return spark.sql(args.statement)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the many small files that a stream has appended to a table."""
+    TableStore(spark, args.root).compact(args.name)
 
 
 def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -155,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     source = shared("--input", required=True, help="file or folder to read")
     root = shared("--root", required=True, help="folder of the published tables")
     batch = shared("--batch-date", required=True, type=strict_date, metavar="YYYY-MM-DD")
+    version = shared("--version", type=int, help="an earlier version of the tables; the first one published is 1")
     output = shared("--output", help="new folder for the whole result as Parquet; otherwise its start is shown")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
@@ -171,7 +185,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("batch", _batch, source, root, batch)
     command("inspect", _inspect, root, batch, output)
 
-    warehouse = command("warehouse", _warehouse, source, root)
+    warehouse = command("warehouse", _warehouse, root)
+    origin = warehouse.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--input", help="folder of stacked extracts")
+    origin.add_argument("--source-schema", help="catalog schema with Customers, Products, Orders and OrderItems")
     warehouse.add_argument("--start-date", type=strict_date, default=DEFAULT_START, help="first day of the calendar")
     warehouse.add_argument("--end-date", type=strict_date, default=DEFAULT_END, help="last day of the calendar")
     warehouse.add_argument("--backfill", action="store_true", help="fill an empty warehouse in a single run")
@@ -183,9 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=["files", *TABLE_STREAMS])
     stream.add_argument("--every", help="keep running, with a trigger interval such as '30 seconds'")
 
-    table = command("table", _table, root, output)
-    table.add_argument("name")
-    table.add_argument("--version", type=int)
+    command("table", _table, root, version, output).add_argument("name")
+    command("sql", _sql, root, version, output).add_argument("statement")
+    command("compact", _compact, root).add_argument("name")
     command("runs", _runs, root, output)
     command("superseded", _superseded, root).add_argument("--keep-versions", type=int, default=10)
 

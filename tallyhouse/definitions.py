@@ -10,6 +10,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement, with everything that it needs as common table expressions."""
     steps: dict[str, str] = {}

@@ -34,7 +34,8 @@ def standardize(text: Column | str, names: Mapping[str, str]) -> Column:
 
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+    # array_compact is interpreted, and would take the whole projection out of code generation.
+    return F.array_remove(F.array(*(F.when(holds, label).otherwise("") for label, holds in conditions.items())), "")
 
 
 def joined_labels(separator: str, conditions: Mapping[str, Column]) -> Column:

@@ -1,8 +1,12 @@
 """The transactions of a data folder, for the jobs that run straight on the input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.lakehouse.validation import accept
+from tallyhouse.lakehouse.validation import ACCEPTED, accept
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 
 
@@ -14,3 +18,17 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What Silver would accept of them. On a live lakehouse, ``silver.read_accepted`` gives the same rows."""
     return accept(raw_transactions(spark, data_dir))
+
+
+def accepted_batches(spark: SparkSession, data_dir: str, *columns: str) -> list[tuple[date, DataFrame]]:
+    """Each batch date with these columns of its accepted rows, in the order in which the batches arrived.
+
+    The rows are judged once and stored by batch, so reading one batch does not scan the others. An input without
+    rows counts as one empty batch, which gives the tables that are loaded from it their schema.
+    """
+    raw = raw_transactions(spark, data_dir)
+    arrivals = raw.groupBy("batch_date").agg(F.min("ingested_at_utc").alias("arrived")).select("arrived", "batch_date")
+    batch_dates = [batch_date for _, batch_date in sorted(arrivals.collect())] or [date.min]
+    with TableStore.temporary(spark, ACCEPTED).transaction() as stored:
+        stored.replace_batches(ACCEPTED, accept(raw).select(*columns, "batch_date"), batch_dates)
+    return [(batch_date, stored.read(ACCEPTED, [batch_date])) for batch_date in batch_dates]

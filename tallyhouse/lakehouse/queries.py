@@ -3,10 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.lakehouse import bronze, gold, postings, reconciliation, silver, validation
-from tallyhouse.lakehouse.inputs import accepted_transactions, raw_transactions
+from tallyhouse.lakehouse.inputs import accepted_batches, accepted_transactions, raw_transactions
 from tallyhouse.sources.archive import restore_deliveries
 from tallyhouse.sources.landing import RECORD_COLUMNS, Landing
 from tallyhouse.sources.scratch import materialize
@@ -101,17 +100,11 @@ def silver_inspect_batch(spark: SparkSession, data_dir: str, batch_date: date =
     return silver.inspect_batch(silver.select_batches(raw_transactions(spark, data_dir), [batch_date]))
 
 
-def _in_order_of_arrival(raw: DataFrame) -> list[date]:
-    arrivals = raw.groupBy("batch_date").agg(F.min("ingested_at_utc").alias("arrived")).collect()
-    return [batch_date for _, batch_date in sorted((row.arrived, row.batch_date) for row in arrivals)]
-
-
 def silver_merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accepted batches, in the order they arrived, into one current row per transaction."""
-    store = _loaded_silver(spark, data_dir)
-    loaded = store.snapshot()
-    for batch_date in _in_order_of_arrival(raw_transactions(spark, data_dir)) or [date.min]:
-        silver.merge_batch(store, silver.read_accepted(loaded, [batch_date]))
+    store = TableStore.temporary(spark, "silver")
+    for _, accepted in accepted_batches(spark, data_dir, *RECORD_COLUMNS):
+        silver.merge_batch(store, accepted)
     return silver.CURRENT.read(store.snapshot())
 
 
@@ -143,11 +136,10 @@ def gold_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals current as the batches arrive. The last batch is applied twice, as after a retry."""
-    store = _loaded_silver(spark, data_dir)
-    loaded = store.snapshot()
-    arrivals = _in_order_of_arrival(raw_transactions(spark, data_dir)) or [date.min]
-    for batch_date in [*arrivals, arrivals[-1]]:
-        gold.refresh_running_totals(store, silver.read_accepted(loaded, [batch_date]), batch_date)
+    store = TableStore.temporary(spark, "gold")
+    batches = accepted_batches(spark, data_dir, "created_date", "amount", "currency", "transaction_type")
+    for batch_date, accepted in [*batches, batches[-1]]:
+        gold.refresh_running_totals(store, accepted, batch_date)
     return gold.read_running_totals(store.snapshot())
 
 

@@ -6,16 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.lakehouse.bronze import BRONZE, read_batches
 from tallyhouse.lakehouse.reconciliation import require_rows_add_up, row_counts
 from tallyhouse.lakehouse.validation import ACCEPTED, REJECTED, validate, with_dataset, with_joined_reasons
 from tallyhouse.operators.groups import number_copies
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.snapshots import load_times
+from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 SILVER = "silver"
-CURRENT = MergedTable("silver_current", ["transaction_id"], "batch_date", earliest=["first_batch_date"])
+CURRENT = MergedTable(
+    "silver_current", lambda rows: keep_latest(rows, ["transaction_id"], "batch_date", earliest=["first_batch_date"])
+)
 
 # A task writes two files for every batch it meets, so a long backlog is worked off in several jobs.
 BATCHES_PER_JOB = 16
@@ -37,12 +41,38 @@ def write_silver(transaction: Transaction, bronze: DataFrame, batch_dates: Seque
     require_rows_add_up(row_counts(batches, stored))
 
 
+def write_from_stored_bronze(transaction: Transaction, batch_dates: Sequence[date]) -> None:
+    """``write_silver`` from the same store's Bronze, noting which state of each batch was validated."""
+    write_silver(transaction, read_batches(transaction, batch_dates), batch_dates)
+    for batch_date in batch_dates:
+        transaction.set_mark(_validated(batch_date), transaction.last_write(BRONZE, batch_date))
+
+
+def catch_up(store: TableStore) -> list[date]:
+    """Validate the store's Bronze batches that are new, redelivered or added to, and return their dates."""
+    published = store.snapshot()
+    ingested = published.batch_dates(BRONZE)
+    pending = [day for day in ingested if published.mark(_validated(day)) != published.last_write(BRONZE, day)]
+    for batch_dates in _in_jobs(pending):
+        with store.transaction() as transaction:
+            write_from_stored_bronze(transaction, batch_dates)
+    return pending
+
+
+def _validated(batch_date: date) -> str:
+    return f"validated {batch_date}"
+
+
+def _in_jobs(batch_dates: Sequence[date]) -> list[Sequence[date]]:
+    return [batch_dates[first : first + BATCHES_PER_JOB] for first in range(0, len(batch_dates), BATCHES_PER_JOB)]
+
+
 def load_batches(store: TableStore, bronze: DataFrame, batch_dates: Sequence[date]) -> None:
-    """Validate and publish the batches. A batch's two datasets become visible together or not at all."""
+    """Validate and publish batches of any Bronze table. Both datasets become visible together or not at all."""
     # An empty list is loaded too, which publishes the table's schema.
-    for first in range(0, max(len(batch_dates), 1), BATCHES_PER_JOB):
+    for job_dates in _in_jobs(batch_dates) or [[]]:
         with store.transaction() as transaction:
-            write_silver(transaction, bronze, batch_dates[first : first + BATCHES_PER_JOB])
+            write_silver(transaction, bronze, job_dates)
 
 
 def load_unpublished(store: TableStore, bronze: DataFrame) -> list[date]:

@@ -26,7 +26,8 @@ def cancellation_risk(orders: DataFrame, order_items: DataFrame, test_from: date
     The model learns from the completed and cancelled orders that were placed before ``test_from``.
     """
     status = F.col("std_order_status")
-    role = first_label({"open": status == PENDING, "train": F.col("order_date") < moment(test_from), "test": F.lit(True)})
+    is_early = F.col("order_date") < moment(test_from)
+    role = first_label({"open": status == PENDING, "train": is_early, "test": F.lit(True)})
     sizes = (
         valid_lines(order_items)
         .groupBy("order_id")

@@ -49,4 +49,6 @@ def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment").fit(points)
+    # Spark's block solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    return k_means.setPredictionCol("segment").fit(points)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.moments import moment
 from tallyhouse.functions.text import TextComparison
 from tallyhouse.operators.intervals import with_next_value
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.numbering import next_key, number_rows
+from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED, differs, revisions
 
 
@@ -51,19 +50,18 @@ def merge_history(
     """The dimension after applying one row per entity, with a ``change`` column for each version.
 
     Overwritten columns change on every version. A current version whose versioned columns differ is closed.
-    An incoming entity that is left without a current version gets one under the next free key: from ``now``
-    if it is known, from its creation if it is new. Entities that do not come in stay as they are.
+    An incoming entity that is left without a current version gets one, whose surrogate key is still null: from
+    ``now`` if it is known, from its creation if it is new. Entities that do not come in stay as they are.
     """
-    key, entity = dimension.surrogate_key, dimension.business_key
+    entity = dimension.business_key
     incoming = incoming.select(*dimension.attributes)
     revised = _revise_versions(stored, incoming, dimension, now, text)
 
     known = revised.groupBy(entity).agg(F.bool_or("is_current").alias("_has_current"))
     lacking = incoming.join(known, entity, "left").where("_has_current IS NOT TRUE")
     since = F.when(F.col("_has_current").isNull(), F.col(dimension.born)).otherwise(moment(now))
-    opened = start_history(lacking, dimension).withColumn("effective_from", since).drop("_has_current")
-    keyed = number_rows(opened, [entity], key, next_key(stored, key))
-    return revised.unionByName(keyed.withColumn(CHANGE, F.lit(INSERTED)))
+    opened = start_history(lacking, dimension).withColumns({"effective_from": since, CHANGE: F.lit(INSERTED)})
+    return union_all([revised, opened.drop("_has_current")])
 
 
 def _revise_versions(

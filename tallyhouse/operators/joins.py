@@ -18,8 +18,9 @@ def lookup_join(
     task. Joining also on a hash that exists only for this join gives it shuffles of its own. Spark still
     broadcasts a lookup that it measures as small.
     """
-    # Hashed as text, an int and a bigint of the same value still meet.
-    key_hash = f"hash({', '.join(f'string({key})' for key in keys)})"
+    # Keys of different types, such as int and bigint, are hashed as text, so that equal values still meet.
+    typed_alike = {name for name, _ in set(rows.dtypes) & set(lookup.dtypes)}
+    key_hash = f"hash({', '.join(key if key in typed_alike else f'string({key})' for key in keys)})"
     renamed = {key: f"_lookup_{key}" for key in keys}
     probe = rows.selectExpr("*", f"{key_hash} AS _hash")
     build = lookup.selectExpr("*", f"{key_hash} AS _lookup_hash").withColumnsRenamed(renamed)

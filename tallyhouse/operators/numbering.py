@@ -3,20 +3,27 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.groups import MAX_GROUP_ROWS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import local_table
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1, row_count: int | None = None
+) -> DataFrame:
     """Number the rows consecutively in the given order, which should tell all rows apart.
 
     Rows are range-partitioned, counted off within each range and stored, which fixes the ranges for good.
     Each range is then shifted by the rows before it. Only those offsets, one per shuffle partition, are
-    collected and broadcast.
+    collected and broadcast. If a measured ``row_count`` shows that one range will do, nothing has to be stored.
     """
+    if row_count is not None and row_count <= MAX_GROUP_ROWS:
+        one_range = rows.coalesce(1).sortWithinPartitions(*order_by)
+        return one_range.withColumn(name, F.monotonically_increasing_id() + start)
+
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     counted_off = ordered.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     stored = materialize(counted_off, "numbering")
@@ -26,14 +33,3 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
     shifts = [(number, first - lowest) for (number, lowest, _), first in zip(ranges, first_numbers)]
     offsets = local_table(rows.sparkSession, shifts, "_range int, _shift bigint")
     return stored.join(F.broadcast(offsets), "_range").selectExpr(*rows.columns, f"{name} + _shift AS {name}")
-
-
-def next_key(stored: DataFrame, key: str) -> int:
-    """The first surrogate key that has not been given yet."""
-    return (stored.agg(F.max(key)).first()[0] or 0) + 1
-
-
-def fill_keys(rows: DataFrame, key: str, order_by: Sequence[str], start: int) -> DataFrame:
-    """Give consecutive keys from ``start`` to the rows whose key is null; the others keep theirs."""
-    numbered = number_rows(rows, [F.col(key).isNotNull(), *order_by], "_fresh_key", start)
-    return numbered.withColumn(key, F.coalesce(key, "_fresh_key")).drop("_fresh_key")

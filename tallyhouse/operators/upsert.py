@@ -77,14 +77,21 @@ def revisions(
     return paired.where(is_revision).drop("_before").withColumn("replaced_at", F.lead(time).over(in_time))
 
 
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with every other column summed in the type that it has."""
+    sums = [F.sum(column).cast(kind).alias(column) for column, kind in rows.dtypes if column not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: str, earliest: Sequence[str] = ()) -> DataFrame:
     """Per key, the row with the greatest ``order_by`` and the least value of each ``earliest`` column.
 
     The result depends neither on the order in which rows come nor on how often. Each task reduces a key to one
     row before the shuffle.
     """
-    values = [column for column in rows.columns if column not in (*keys, *earliest)]
-    merged = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), order_by).alias("_latest"), *(F.min(column).alias(column) for column in earliest)
-    )
-    return merged.selectExpr(*(f"_latest.{column}" if column in values else column for column in rows.columns))
+    chosen = [
+        F.expr(f"min({column}) AS {column}" if column in earliest else f"max_by({column}, {order_by}) AS {column}")
+        for column in rows.columns
+        if column not in keys
+    ]
+    return rows.groupBy(*keys).agg(*chosen).selectExpr(*rows.columns)

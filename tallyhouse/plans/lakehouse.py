@@ -13,7 +13,7 @@ from tallyhouse.lakehouse.bronze import BRONZE, attempt_each, write_bronze
 from tallyhouse.lakehouse.gold import BATCH_SUMMARY, batch_summary
 from tallyhouse.lakehouse.postings import is_deposit
 from tallyhouse.lakehouse.reconciliation import require_summary_covers, row_counts
-from tallyhouse.lakehouse.silver import SILVER, read_accepted, write_silver
+from tallyhouse.lakehouse.silver import SILVER, read_accepted, write_from_stored_bronze
 from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.sources.landing import Delivery
 from tallyhouse.sources.run_log import Run, RunLog
@@ -39,7 +39,7 @@ class Lakehouse:
             delivery = Delivery(self.spark, input_path)
             run.counts["delivery"] = {"csv_files": delivery.file_count}
             run.counts[BRONZE] = {"rows": write_bronze(transaction, delivery, batch_date).written_rows}
-            write_silver(transaction, transaction.read(BRONZE, batch), batch)
+            write_from_stored_bronze(transaction, batch)
             accepted = read_accepted(transaction, batch)
             summary = transaction.replace_batches(BATCH_SUMMARY, batch_summary(accepted), batch)
             require_summary_covers(accepted, summary)

@@ -1,6 +1,6 @@
 """The warehouse run: eight loads from one extract, checked, published together and logged."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
 
@@ -20,15 +20,22 @@ from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from tallyhouse.warehouse.facts import FACT_SALES, check_facts, load_facts
 from tallyhouse.warehouse.loading import LoadContext
 from tallyhouse.warehouse.model import Extracts, WarehouseTables, stored_table
-from tallyhouse.warehouse.staging import STAGING_TABLES
-
-# Parents before children. The loads of one level do not depend on each other and run side by side.
-LEVELS = (
-    {table.name: table.load for table in STAGING_TABLES},
-    {DIM_CUSTOMER.name: DIM_CUSTOMER.load, DIM_PRODUCT.name: DIM_PRODUCT.load, DIM_DATE: load_calendar},
-    {FACT_SALES: load_facts},
+from tallyhouse.warehouse.staging import STAGING_TABLES, STG_CUSTOMERS, STG_ORDER_ITEMS, STG_ORDERS, STG_PRODUCTS
+
+LOADS = {
+    **{table.name: table.load for table in (*STAGING_TABLES, DIM_CUSTOMER, DIM_PRODUCT)},
+    DIM_DATE: load_calendar,
+    FACT_SALES: load_facts,
+}
+# What the facts are made from, parents before children. No chain needs another, so they run side by side.
+CHAINS = (
+    (STG_CUSTOMERS.name, DIM_CUSTOMER.name),
+    (STG_PRODUCTS.name, DIM_PRODUCT.name),
+    (STG_ORDERS.name,),
+    (STG_ORDER_ITEMS.name,),
+    (DIM_DATE,),
 )
-# What is checked on the written tables. Unique source ids and required values are checked while writing.
+# What is checked on a written table. Unique source ids and required values are checked while writing.
 CHECKS = {DIM_CUSTOMER.name: DIM_CUSTOMER.check, DIM_PRODUCT.name: DIM_PRODUCT.check, FACT_SALES: check_facts}
 
 _LOADED_EXTRACT = "extract_ts"
@@ -87,9 +94,9 @@ class Warehouse:
                 raise ParameterError(f"The extract of {extract_ts} is older than the one loaded, {loaded}.")
             extract = extracts.at(extract_ts)
             context = LoadContext(transaction, extract, extract_ts, start_date, end_date, self._text, run.counts)
-            for loads in LEVELS:
-                self._for_each_table(loads, context)
-            self._for_each_table(CHECKS, transaction)
+            run_together(self.spark, [partial(self._load, context, *chain) for chain in CHAINS])
+            self._load(context, FACT_SALES)
+            self._check(transaction)
             transaction.set_mark(_LOADED_EXTRACT, extract_ts.isoformat())
         return run
 
@@ -107,7 +114,7 @@ class Warehouse:
             if transaction.version:
                 raise ParameterError("Only an empty warehouse can be backfilled.")
             load_all_at_once(LoadContext(transaction, extracts, last, start_date, end_date, self._text, run.counts))
-            self._for_each_table(CHECKS, transaction)
+            self._check(transaction)
             transaction.set_mark(_LOADED_EXTRACT, last.isoformat())
         return run
 
@@ -129,5 +136,10 @@ class Warehouse:
             " + ".join(f"changes['{kind}']" for kind in CHANGES) + " AS total_rows",
         )
 
-    def _for_each_table(self, steps: Mapping[str, Callable], subject: LoadContext | Snapshot) -> None:
-        run_together(self.spark, [partial(step, subject) for table, step in steps.items() if table in self._maintained])
+    def _load(self, context: LoadContext, *tables: str) -> None:
+        for table in tables:
+            if table in self._maintained:
+                LOADS[table](context)
+
+    def _check(self, tables: Snapshot) -> None:
+        run_together(self.spark, [partial(CHECKS[table], tables) for table in CHECKS if table in self._maintained])

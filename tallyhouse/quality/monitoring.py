@@ -70,8 +70,10 @@ def heavy_accounts(bronze: DataFrame, share: float = 0.005) -> DataFrame:
     # Cutting halfway between the two bounds leaves room for the sketch's error on either side.
     cut = 0.75 * share
     top = f"approx_top_k_estimate(approx_top_k_combine(top, {TRACKED_ACCOUNTS}), {math.ceil(2 / share)})"
+    # Grouping by a constant gives no row for an empty input, where Spark would fail to combine no sketches.
     return (
-        shards.selectExpr(f"{top} AS top", "sum(size) AS total_rows")
+        shards.groupBy(F.lit(True))
+        .agg(F.expr(top).alias("top"), F.sum("size").alias("total_rows"))
         .selectExpr("inline(top) AS (account_id, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * cut)
     )

@@ -1,5 +1,6 @@
 """Folders and small control files, on whichever file system Spark is configured to reach."""
 
+import copy
 import json
 import re
 import threading
@@ -27,7 +28,10 @@ class Location:
         self.path = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._path = self._new_path(child.path)
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -71,16 +75,18 @@ class Location:
         return created
 
 
-class OwnFolder(Location):
+class OwnFolder:
     """A folder under a fresh random name. Nothing else can be in it, so only this kind can be removed."""
 
     def __init__(self, parent: Location, prefix: str):
         self.name = f"{prefix}{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        self.location = parent / self.name
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def remove(self, subfolder: str | None = None) -> None:
+        target = self.location / subfolder if subfolder else self.location
+        target._files.delete(target._path, True)
 
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends. It must exist by now."""
-        self._files.deleteOnExit(self._path)
+    def create_until_exit(self) -> None:
+        """Make the folder now and remove it when the application ends."""
+        self.location.create_folder()
+        self.location._files.deleteOnExit(self.location._path)

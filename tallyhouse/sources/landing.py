@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import HeaderError, HiddenFileError, NoCsvFilesError
 from tallyhouse.functions.parsing import matches_wholly
+from tallyhouse.session import OPEN_COST_BYTES
 from tallyhouse.sources.filesystem import Location, literal_path
 from tallyhouse.sources.tables import MICRO_BATCH_BYTES, local_table
 
@@ -33,10 +34,9 @@ RECORD_SCHEMA = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
 
 CSV_SUFFIX = ".csv"
 
-# Spark budgets 4 MB for opening a file. Small deliveries would then make a task, and with it a Parquet file,
-# of every 32 files; they are packed by this cost instead.
-OPEN_COST_BYTES = 128 * 2**10
 _BYTES_PER_TASK = 64 * 2**20
+# Reading fewer headers than this takes less time than starting a Python task does.
+_HEADERS_PER_TASK = 200
 
 # Files and folders that Spark's readers skip without a word.
 _HIDDEN_NAME = r"/(\.[^/]*|_[^/=]*)(/|\z)"
@@ -71,7 +71,8 @@ class Landing:
         else:
             found = [files.get_file_info(top)]
         listed = sorted((self.path + entry.path.removeprefix(top), entry.size) for entry in found)
-        return local_table(self.spark, listed, "source_file string, size bigint")
+        tasks = len(listed) // _HEADERS_PER_TASK + 1
+        return local_table(self.spark, listed, "source_file string, size bigint").coalesce(tasks)
 
     def with_headers(self, listed: DataFrame) -> DataFrame:
         """Add ``received_header``, ``is_valid`` and ``is_hidden``. Executors read one line of each file."""

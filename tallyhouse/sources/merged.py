@@ -1,38 +1,39 @@
 """Keyed tables that take frequent small upserts without being rewritten each time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.sources.store import Snapshot, Transaction
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table with one row per key, as ``keep_latest`` chooses it.
+    """A stored table with one row per key. ``merge`` folds the rows of each key into one, in any order.
 
     Changes are appended and merged when the table is read, so an upsert costs as much as its own rows. After
     ``max_writes`` of them, one upsert folds all into a single folder again.
     """
 
     name: str
-    keys: Sequence[str]
-    order_by: str
-    earliest: Sequence[str] = ()
+    merge: Callable[[DataFrame], DataFrame]
     max_writes: int = 10
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, self.keys, self.order_by, self.earliest)
-
     def upsert(self, transaction: Transaction, changes: DataFrame) -> None:
         """Insert new keys and update known ones. ``changes`` has one row per key."""
-        if len(transaction.folders(self.name)) < self.max_writes:
+        writes = self._writes(transaction) + 1
+        if writes <= self.max_writes:
             transaction.append(self.name, changes)
         else:
             transaction.replace(self.name, self.merge(transaction.read(self.name).unionByName(changes)))
+            writes = 1
+        transaction.set_mark(f"writes {self.name}", writes)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         rows = snapshot.read(self.name)
-        return self.merge(rows) if len(snapshot.folders(self.name)) > 1 else rows
+        return self.merge(rows) if self._writes(snapshot) > 1 else rows
+
+    def _writes(self, snapshot: Snapshot) -> int:
+        """Counted apart from the folders, since compacting those does not merge any rows."""
+        return snapshot.mark(f"writes {self.name}") or 0

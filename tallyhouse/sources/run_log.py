@@ -68,8 +68,8 @@ class RunLog:
         return entries.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
     def _start(self, subject: str) -> Run:
-        started = sum(name.endswith("-start.json") for name in self._folder.names())
-        run = Run(started + 1, subject, utc_now().isoformat())
+        given = [int(name.partition("-")[0]) for name in self._folder.names() if name.endswith("-start.json")]
+        run = Run(max(given, default=0) + 1, subject, utc_now().isoformat())
         while not self._store(run, "start"):
             run.run_id += 1
         return run

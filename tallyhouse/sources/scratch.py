@@ -22,9 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder in shared storage, removed when the application ends."""
     folder = Location(spark, shared_folder(spark)).new_folder(f"tallyhouse-{label}-")
-    folder.create_folder()
-    folder.remove_at_exit()
-    return folder.path
+    folder.create_until_exit()
+    return folder.location.path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total
 from tallyhouse.operators.history import history_of
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.streaming.sinks import LiveTable, StreamJob
@@ -13,7 +14,9 @@ from tallyhouse.warehouse.dimensions import DIM_PRODUCT
 from tallyhouse.warehouse.facts import line_amount
 from tallyhouse.warehouse.staging import valid_lines, with_std_category, with_std_status
 
-CURRENT_ORDERS = MergedTable("current_orders", ["order_id"], "extract_ts", earliest=["first_extract_ts"])
+CURRENT_ORDERS = MergedTable(
+    "current_orders", lambda rows: keep_latest(rows, ["order_id"], "extract_ts", earliest=["first_extract_ts"])
+)
 PRODUCT_OBSERVATIONS = LiveTable("product_observations", ["product_id", "extract_ts"])
 PRODUCT_HISTORY = LiveTable("product_history", ["product_id", "version_no"])
 ORDER_TOTALS = LiveTable("order_totals", ["order_id", "extract_ts"])

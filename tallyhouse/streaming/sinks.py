@@ -1,14 +1,15 @@
 """Writing streams to published tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import default_settings
-from tallyhouse.sources.landing import OPEN_COST_BYTES
+from tallyhouse.operators.upsert import keep_latest
+from tallyhouse.session import OPEN_COST_BYTES, default_settings
 from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 from tallyhouse.sources.tables import local_table
@@ -41,18 +42,24 @@ class StreamJob:
     write: Callable[[Transaction, DataFrame], object]
     output_mode: str = "append"
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start, or resume where the job last stopped. The arguments are those of Spark's ``trigger``."""
+    @contextmanager
+    def running(self, **trigger: str | bool) -> Iterator[StreamingQuery]:
+        """Run during the block, from where the job last stopped. The arguments are those of Spark's ``trigger``."""
         spark = self.rows.sparkSession
         checkpoint = self.store.root / f"_checkpoints/{self.name}"
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger)
-        # A stream takes its own copy of the session's settings when it starts.
+        # A file source goes on reading the settings of the session that it was defined in.
         with default_settings(spark, _stream_settings(spark)):
-            return writer.start(checkpointLocation=checkpoint.path)
+            query = writer.start(checkpointLocation=checkpoint.path)
+            try:
+                yield query
+            finally:
+                query.stop()
 
     def drain(self) -> Snapshot:
         """Process what has arrived since the job last ran, then stop and return the published tables."""
-        self.start(availableNow=True).awaitTermination()
+        with self.running(availableNow=True) as query:
+            query.awaitTermination()
         if self.store.snapshot().mark(self._progress) is None:
             # No file has ever arrived. Readers still get their tables, without rows.
             with self.store.transaction() as transaction:
@@ -79,7 +86,7 @@ class LiveTable:
 
     def __init__(self, name: str, keys: Sequence[str]):
         self.name = name
-        self._table = MergedTable(name, keys, "store_version")
+        self._table = MergedTable(name, lambda rows: keep_latest(rows, keys, "store_version"))
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
         self._table.upsert(transaction, rows.withColumn("store_version", F.lit(transaction.version).cast("bigint")))

@@ -18,14 +18,16 @@ from tallyhouse.lakehouse.validation import (
 )
 from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.snapshots import load_times
+from tallyhouse.operators.upsert import add_up
 from tallyhouse.sources.landing import RECORD_COLUMNS
+from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.streaming.sinks import LiveTable, StreamJob
 
 SEEN_IDS = "seen_ids"
 VERDICT_COUNTS = "verdict_counts"
 FIRST_SENDS = "first_sends"
-BALANCES = LiveTable("live_balances", ["account_id"])
+BALANCES = MergedTable("live_balances", lambda rows: add_up(rows, ["account_id"]))
 WEEKLY_TOTALS = LiveTable("weekly_totals", ["week_start", "currency"])
 
 ALLOWED_LATENESS_DAYS = 30
@@ -49,8 +51,7 @@ def count_verdicts(bronze: DataFrame, store: TableStore) -> StreamJob:
             known = with_match(before.read(SEEN_IDS, load_times(arrived, "batch_date")), arrived, ID_IN_BATCH)
         changes = _verdict_changes(arrived, known)
         counts = changes.unionByName(transaction.read_or_empty(VERDICT_COUNTS, changes.schema))
-        counts = counts.groupBy("batch_date", "rejection_reasons").agg(F.sum("row_count").alias("row_count"))
-        transaction.replace(VERDICT_COUNTS, counts.where("row_count > 0"))
+        transaction.replace(VERDICT_COUNTS, add_up(counts, ["batch_date", "rejection_reasons"]).where("row_count > 0"))
 
     return StreamJob(check_fields(parse_fields(bronze)).select(*ID_IN_BATCH, *_OWN_FLAGS), store, VERDICT_COUNTS, write)
 
@@ -76,28 +77,41 @@ def _verdict_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
     return changes.select("batch_date", "rejection_reasons", "row_count")
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in the micro-batch that first brings it, for the output mode 'update'.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation reduces them before the
+    shuffle. The clock of a stream stands still during a micro-batch, and shows the same time if that is redone.
+    """
+    seen = rows.withColumn("_arrival", F.current_timestamp()).groupBy(*rows.columns)
+    return seen.agg(F.expr("min(_arrival) = max(_arrival) AS _is_new")).where("_is_new").drop("_is_new")
+
+
 def drop_resends(bronze: DataFrame, store: TableStore) -> StreamJob:
     """Append each record when it is first seen, however much later its repeats come. Amendments pass."""
     records = identified(bronze).withColumn("transaction_type", F.trim("transaction_type")).select(*RECORD_COLUMNS)
-    return StreamJob(
-        records.dropDuplicates(), store, FIRST_SENDS, lambda transaction, rows: transaction.append(FIRST_SENDS, rows)
-    )
+
+    def write(transaction: Transaction, new_records: DataFrame) -> None:
+        transaction.append(FIRST_SENDS, new_records)
+
+    return StreamJob(_first_sightings(records), store, FIRST_SENDS, write, "update")
 
 
 def keep_balances(ledger: DataFrame, store: TableStore) -> StreamJob:
     """Keep each account's balance current. A posting that is delivered twice counts once."""
     amount = F.col("amount")
-    balances = (
-        ledger.dropDuplicates(["transaction_id", "account_id", "amount"])
-        .groupBy("account_id")
-        .agg(
+
+    def write(transaction: Transaction, new_postings: DataFrame) -> None:
+        movements = new_postings.groupBy("account_id").agg(
             F.count("*").alias("posting_count"),
             total_if(amount > 0, amount).alias("inflow"),
             total_if(amount < 0, -amount).alias("outflow"),
             total(amount).alias("balance"),
         )
-    )
-    return BALANCES.kept_by(balances, store)
+        BALANCES.upsert(transaction, movements)
+
+    postings = _first_sightings(ledger.select("transaction_id", "account_id", "amount"))
+    return StreamJob(postings, store, BALANCES.name, write, "update")
 
 
 def keep_weekly_totals(

@@ -5,6 +5,7 @@ anything is published, only needs the outcome. The rules are those of the single
 except that facts are keyed in the order of their lines.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -18,9 +19,10 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.upsert import CHANGE, INSERTED, keep_latest, revisions
 from tallyhouse.session import run_together
-from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, DIM_DATE, calendar_days, load_calendar
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, calendar_days, load_calendar
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DimensionTable
-from tallyhouse.warehouse.facts import FACT_COLUMNS, as_facts, with_date_key
+from tallyhouse.warehouse.facts import FACT_COLUMNS, FACT_SALES, as_facts, with_date_key
 from tallyhouse.warehouse.loading import LoadContext
 from tallyhouse.warehouse.model import Extracts, WarehouseTables
 from tallyhouse.warehouse.staging import STAGING_TABLES, StagingTable
@@ -28,18 +30,20 @@ from tallyhouse.warehouse.staging import STAGING_TABLES, StagingTable
 
 def load_all_at_once(run: LoadContext) -> None:
     """Write all eight tables of an empty warehouse from the run's stack of extracts."""
-    spark = run.transaction.spark
     ids = [unique(getattr(run.extract, table.source), table.key, "extract_ts") for table in STAGING_TABLES]
     enforce("extracts", *ids)
-    tables = replay_extracts(run.extract, run.start_date, run.end_date, run.text)
-    facts = number_rows(tables.fact_sales, ["order_item_id"], "sales_key")
-    tables = tables._replace(fact_sales=facts.select("sales_key", *tables.fact_sales.columns))
-    inserts = [
-        partial(run.write, name, rows.withColumn(CHANGE, F.lit(INSERTED)), key=rows.columns[0])
-        for name, rows in tables._asdict().items()
-        if name != DIM_DATE
+    tables = _replay(run.extract, run.start_date, run.end_date, run.text, _with_dense_keys)._asdict()
+
+    def insert(name: str, key: str, surrogate_key: str | None = None) -> None:
+        run.write(name, tables[name].withColumn(CHANGE, F.lit(INSERTED)), key, surrogate_key)
+
+    loads = [
+        *(partial(insert, table.name, table.key) for table in STAGING_TABLES),
+        *(partial(insert, table.name, table.surrogate_key) for table in (DIM_CUSTOMER, DIM_PRODUCT)),
+        partial(load_calendar, run),
+        partial(insert, FACT_SALES, "order_item_id", "sales_key"),
     ]
-    run_together(spark, [*inserts, partial(load_calendar, run)])
+    run_together(run.transaction.spark, loads)
 
 
 def replay_extracts(
@@ -48,19 +52,37 @@ def replay_extracts(
     end_date: date = DEFAULT_END,
     text: TextComparison = TextComparison.EXACT,
 ) -> WarehouseTables:
-    """The eight tables after the last extract. The facts have no ``sales_key`` yet."""
+    """The eight tables after the last extract, for reports that show no surrogate key.
+
+    That spares all sorting: the versions have keys that are merely unique, and ``sales_key`` is null.
+    """
+    return _replay(extracts, start_date, end_date, text, _with_unique_keys)
+
+
+def _replay(
+    extracts: Extracts,
+    start_date: date,
+    end_date: date,
+    text: TextComparison,
+    with_keys: Callable[[DataFrame, DimensionTable], DataFrame],
+) -> WarehouseTables:
+    def versions_of(dimension: DimensionTable, staged: DataFrame) -> DataFrame:
+        versions = history_of(dimension.attributes_of(staged), dimension, "staged_date", text).drop("version_no")
+        return with_keys(versions, dimension).selectExpr(dimension.surrogate_key, *versions.columns)
+
     spark = extracts.orders.sparkSession
     calendar = calendar_days(spark, start_date, end_date)
     customers, products, orders, items = (_staged_over_time(table, extracts, text) for table in STAGING_TABLES)
     customer_versions, product_versions = run_together(
-        spark, [partial(_versions, DIM_CUSTOMER, customers, text), partial(_versions, DIM_PRODUCT, products, text)]
+        spark, [partial(versions_of, DIM_CUSTOMER, customers), partial(versions_of, DIM_PRODUCT, products)]
     )
+    facts = _facts(items, orders, customer_versions, product_versions, calendar)
     return WarehouseTables(
         *(staged.where("replaced_at IS NULL").drop("replaced_at") for staged in (customers, products, orders, items)),
         customer_versions.drop("opened_at"),
         product_versions.drop("opened_at"),
         calendar,
-        _facts(items, orders, customer_versions, product_versions, calendar),
+        facts.selectExpr("bigint(NULL) AS sales_key", "*"),
     )
 
 
@@ -70,10 +92,12 @@ def _staged_over_time(table: StagingTable, extracts: Extracts, text: TextCompari
     return revisions(table.validate(extracts), table.key, "staged_date", compared, text)
 
 
-def _versions(dimension: DimensionTable, staged: DataFrame, text: TextComparison) -> DataFrame:
-    versions = history_of(dimension.attributes_of(staged), dimension, "staged_date", text).drop("version_no")
-    keyed = number_rows(versions, ["opened_at", dimension.business_key], dimension.surrogate_key)
-    return keyed.select(dimension.surrogate_key, *versions.columns)
+def _with_dense_keys(versions: DataFrame, dimension: DimensionTable) -> DataFrame:
+    return number_rows(versions, ["opened_at", dimension.business_key], dimension.surrogate_key)
+
+
+def _with_unique_keys(versions: DataFrame, dimension: DimensionTable) -> DataFrame:
+    return materialize(versions.withColumn(dimension.surrogate_key, F.monotonically_increasing_id()), "versions")
 
 
 def _facts(

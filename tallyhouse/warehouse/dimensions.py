@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.errors import ParameterError
 from tallyhouse.operators.constraints import enforce, one_current, unique
 from tallyhouse.operators.history import Dimension, merge_history, repair_history, start_history
-from tallyhouse.operators.upsert import CHANGE
 from tallyhouse.sources.store import Snapshot, TableStore
-from tallyhouse.warehouse.loading import LoadContext
+from tallyhouse.warehouse.loading import LoadContext, write_changes
 from tallyhouse.warehouse.staging import STG_CUSTOMERS, STG_PRODUCTS, StagingTable
 
 
@@ -32,7 +31,7 @@ class DimensionTable(Dimension):
         """Apply the valid staged rows. Invalid and missing entities stay as they are."""
         incoming = self.attributes_of(run.read(self.staging.name))
         merged = merge_history(run.read(self.name), incoming, self, run.now, run.text)
-        run.write(self.name, merged, self.surrogate_key)
+        run.write(self.name, merged, self.business_key, self.surrogate_key)
 
     def check(self, tables: Snapshot) -> None:
         """Fail unless the keys are unique and every entity has exactly one current version."""
@@ -54,7 +53,10 @@ class DimensionTable(Dimension):
 
         Faults in the inherited history are carried along, not raised; the interval audit lists them.
         """
-        return store.replace(self.name, merge_history(inherited, self.attributes_of(staged), self, now).drop(CHANGE))
+        merged = merge_history(inherited, self.attributes_of(staged), self, now)
+        with store.transaction() as transaction:
+            write_changes(transaction, self.name, merged, self.business_key, self.surrogate_key)
+        return transaction.read(self.name)
 
     def _take_over(self, store: TableStore, versions: DataFrame) -> DataFrame:
         with store.transaction() as transaction:

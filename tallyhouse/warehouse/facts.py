@@ -8,8 +8,7 @@ from tallyhouse.functions.text import first_label
 from tallyhouse.operators.constraints import enforce, foreign_key
 from tallyhouse.operators.intervals import join_as_of
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.numbering import fill_keys, next_key
-from tallyhouse.operators.upsert import CHANGE, UNCHANGED, upsert
+from tallyhouse.operators.upsert import upsert
 from tallyhouse.sources.store import Snapshot
 from tallyhouse.warehouse.calendar import DIM_DATE
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
@@ -57,18 +56,12 @@ def load_facts(run: LoadContext) -> None:
     """Insert or overwrite the fact of every qualifying line, whatever the status of its order.
 
     A line that no longer qualifies leaves its fact as it was. One that matches two overlapping versions comes
-    in twice, which fails the run. Only new and changed facts are sorted to hand out keys, and a fact keeps its
-    ``sales_key`` for good.
+    in twice, which fails the run. A fact keeps its ``sales_key`` for good.
     """
     items, orders = (run.read(table.name).where("is_valid") for table in (STG_ORDER_ITEMS, STG_ORDERS))
     dimensions = map(run.read, (DIM_CUSTOMER.name, DIM_PRODUCT.name, DIM_DATE))
     incoming = as_facts(_resolve_keys(items, orders, *dimensions, how="inner"))
-    stored = run.read(FACT_SALES)
-
-    changed = upsert(stored, incoming, "order_item_id").where(F.col(CHANGE) != UNCHANGED)
-    keyed = fill_keys(changed, "sales_key", ["order_item_id"], next_key(stored, "sales_key"))
-    kept = stored.join(keyed, "order_item_id", "left_anti").withColumn(CHANGE, F.lit(UNCHANGED))
-    run.write(FACT_SALES, keyed.unionByName(kept), "order_item_id")
+    run.write(FACT_SALES, upsert(run.read(FACT_SALES), incoming, "order_item_id"), "order_item_id", "sales_key")
 
 
 def check_facts(tables: Snapshot) -> None:

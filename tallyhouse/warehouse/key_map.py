@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.moments import moment
-from tallyhouse.operators.numbering import next_key, number_rows
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.store import TableStore
 
 
@@ -23,7 +23,7 @@ class KeyMap:
         with self._store.transaction() as transaction:
             known = transaction.read_or_empty(self._table, self._schema)
             new = rows.select(self._id).distinct().join(known, self._id, "left_anti")
-            keyed = number_rows(new, [self._id], "surrogate_key", next_key(known, "surrogate_key"))
+            keyed = number_rows(new, [self._id], "surrogate_key", start=known.count() + 1)
             transaction.append(self._table, keyed.withColumn("first_extract_ts", moment(extract_ts)))
 
     def read(self) -> DataFrame:

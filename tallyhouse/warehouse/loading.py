@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
 from tallyhouse.functions.text import TextComparison
-from tallyhouse.operators.upsert import CHANGE, CHANGES, REPEATED
+from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.upsert import CHANGE, CHANGES, INSERTED, REPEATED
 from tallyhouse.sources.store import Transaction
 from tallyhouse.warehouse.model import OPTIONAL_COLUMNS, Extracts, stored_table
 
@@ -32,20 +33,47 @@ class LoadContext:
         """A table as this run has left it so far."""
         return stored_table(self.transaction, table)
 
-    def write(self, table: str, merged: DataFrame, key: str) -> None:
-        """Replace a table by rows with a ``change`` column. A repeated key or a missing value fails the run.
+    def write(self, table: str, merged: DataFrame, key: str, surrogate_key: str | None = None) -> None:
+        """``write_changes``, with the counts entered in the run's log."""
+        self.counts[table] = write_changes(self.transaction, table, merged, key, surrogate_key)
 
-        Changes are counted and rows are checked on their way to the writer, which takes no further scan.
-        """
-        required = [column for column in merged.columns if column not in OPTIONAL_COLUMNS]
-        lacking = " ".join(f"WHEN {column} IS NULL THEN 'a row lacks {column}'" for column in required)
-        repeated = f"WHEN {CHANGE} = '{REPEATED}' THEN concat('more than one row has {key} ', {key})"
-        measures = [f"count_if({CHANGE} = '{kind}') AS {kind}" for kind in CHANGES]
-        measures.append(f"min(CASE {lacking} {repeated} END) AS violation")
 
-        observation = Observation()
-        self.transaction.replace(table, merged.observe(observation, *map(F.expr, measures)).drop(CHANGE))
+def write_changes(
+    transaction: Transaction, table: str, merged: DataFrame, key: str, surrogate_key: str | None = None
+) -> dict[str, int]:
+    """Replace a table by rows with a ``change`` column, and count each kind of change.
+
+    A repeated key or a missing value fails the load. Rows without a ``surrogate_key`` get the next free ones,
+    in the order of ``key``. Counts, checks and the greatest key so far are all taken on the rows' way to the
+    writer, so the merge runs once, and only the new rows are sorted.
+    """
+    observation = Observation()
+    rows = merged.observe(observation, *map(F.expr, _measures(merged.columns, key, surrogate_key))).drop(CHANGE)
+    if surrogate_key is None:
+        transaction.replace(table, rows)
+        return _checked_counts(table, observation.get)
+
+    with transaction.replace_holding_back(table, rows, F.isnull(surrogate_key)) as new_rows:
         observed = observation.get
-        if observed["violation"]:
-            raise ConstraintError(f"{table}: {observed['violation']}")
-        self.counts[table] = {kind: observed[kind] for kind in CHANGES}
+        counts = _checked_counts(table, observed)
+        if inserted := counts[INSERTED]:
+            keyed = number_rows(new_rows.drop(surrogate_key), [key], surrogate_key, observed["next_key"], inserted)
+            transaction.append(table, keyed.selectExpr(*rows.columns))
+    return counts
+
+
+def _measures(columns: list[str], key: str, surrogate_key: str | None) -> list[str]:
+    required = [column for column in columns if column not in {*OPTIONAL_COLUMNS, surrogate_key}]
+    lacking = " ".join(f"WHEN {column} IS NULL THEN 'a row lacks {column}'" for column in required)
+    repeated = f"WHEN {CHANGE} = '{REPEATED}' THEN concat('more than one row has {key} ', {key})"
+    measures = [f"count_if({CHANGE} = '{kind}') AS {kind}" for kind in CHANGES]
+    measures.append(f"min(CASE {lacking} {repeated} END) AS violation")
+    if surrogate_key:
+        measures.append(f"coalesce(max({surrogate_key}), 0) + 1 AS next_key")
+    return measures
+
+
+def _checked_counts(table: str, observed: dict) -> dict[str, int]:
+    if observed["violation"]:
+        raise ConstraintError(f"{table}: {observed['violation']}")
+    return {kind: observed[kind] for kind in CHANGES}

@@ -1,15 +1,20 @@
 """What goes into the warehouse and what it holds."""
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.moments import moment
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.snapshots import latest_snapshot, load_times
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot
+from tallyhouse.sources.tables import SCHEMAS as INPUT_SCHEMAS
 from tallyhouse.sources.tables import read_table
 
 _STAGED = "staged_date timestamp_ntz, is_valid boolean, validation_message string"
@@ -62,6 +67,22 @@ class Extracts(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> "Extracts":
         return cls(*(read_table(spark, data_dir, f"src_{name}") for name in cls._fields))
 
+    @classmethod
+    def take(cls, spark: SparkSession, namespace: str, extract_ts: datetime) -> "Extracts":
+        """One extract of the order system's own tables in a schema of a Spark catalog, which may be a JDBC one.
+
+        There, names have no underscores, as in ``OrderItems.UnitPrice``. The rows are copied first, so that every
+        step of a run sees the same ones while the system goes on taking orders.
+        """
+
+        def copy(name: str) -> DataFrame:
+            fields = [field for field in StructType.fromDDL(INPUT_SCHEMAS[f"src_{name}"]) if field.name != "extract_ts"]
+            columns = [F.col(field.name.replace("_", "")).cast(field.dataType).alias(field.name) for field in fields]
+            table = spark.table(f"{namespace}.{name.title().replace('_', '')}")
+            return materialize(table.select(*columns, moment(extract_ts).alias("extract_ts")), "extract")
+
+        return cls(*run_together(spark, [partial(copy, name) for name in cls._fields]))
+
     def times(self, *sources: str) -> list[datetime]:
         """When extracts were taken, oldest first, of any table or of the named ones."""
         tables = (getattr(self, source) for source in sources or self._fields)
@@ -71,10 +92,6 @@ class Extracts(NamedTuple):
         is_meant = F.col("extract_ts") == moment(extract_ts)
         return Extracts(*(table.where(is_meant) for table in self))
 
-    def stamped(self, extract_ts: datetime) -> "Extracts":
-        """Make one extract of four plain source tables, such as those read over JDBC."""
-        return Extracts(*(table.withColumn("extract_ts", moment(extract_ts)) for table in self))
-
 
 class WarehouseTables(NamedTuple):
     """The eight tables, under the names they are published by."""

@@ -11,12 +11,11 @@ RELATIVE_TOLERANCE = 1e-9
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view of each input table that the folder has."""
-    database = duckdb.connect()
+    """An in-memory database with a view of each input table in the folder."""
+    database = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return database
 
 
