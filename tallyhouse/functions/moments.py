@@ -18,6 +18,11 @@ def moment(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
+def day_literal(value: date | None) -> Column:
+    """A date literal; ``lit`` fails on years before 1000 and moves the days that 1582 skipped."""
+    return F.lit(value and value.isoformat()).cast("date")
+
+
 def strict_date(text: str) -> date:
     """A date parameter. Only YYYY-MM-DD is taken, so that one batch cannot go by two names."""
     try:

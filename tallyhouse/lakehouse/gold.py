@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.functions.moments import month_start
+from tallyhouse.functions.moments import day_literal, month_start
 from tallyhouse.functions.money import TOTAL, as_total, total, total_if
 from tallyhouse.lakehouse.postings import account_postings, is_deposit, normalize_currency, signed_amount
 from tallyhouse.lakehouse.silver import SILVER, read_accepted
@@ -214,13 +214,13 @@ def refresh_running_totals(store: TableStore, accepted_batch: DataFrame, batch_d
     """
     shares = (
         normalize_currency(accepted_batch)
-        .groupBy("created_date", "currency", F.lit(batch_date).alias("batch_date"))
+        .groupBy("created_date", "currency", day_literal(batch_date).alias("batch_date"))
         .agg(F.count("*").alias("transaction_count"), total(signed_amount()).alias("net_amount"))
     )
     with store.transaction() as transaction:
         if transaction.has(RUNNING_TOTALS):
             stored = transaction.read(RUNNING_TOTALS).select("created_date", "currency", F.inline("shares"))
-            shares = shares.unionByName(stored.where(F.col("batch_date") != batch_date))
+            shares = shares.unionByName(stored.where(F.col("batch_date") != day_literal(batch_date)))
         totals = shares.groupBy("created_date", "currency").agg(
             F.sum("transaction_count").alias("transaction_count"),
             total("net_amount").alias("net_amount"),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.lakehouse import bronze, gold, postings, reconciliation, silver, validation
+from tallyhouse.lakehouse import bronze, gold, postings, reconciliation, repairs, silver, validation
 from tallyhouse.lakehouse.inputs import accepted_batches, accepted_transactions, raw_transactions
 from tallyhouse.sources.archive import restore_deliveries
 from tallyhouse.sources.landing import RECORD_COLUMNS, Landing
@@ -100,6 +100,12 @@ def silver_inspect_batch(spark: SparkSession, data_dir: str, batch_date: date =
     return silver.inspect_batch(silver.select_batches(raw_transactions(spark, data_dir), [batch_date]))
 
 
+def silver_recoverable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected transactions that can be repaired without asking the sender, and how."""
+    _, rejected = validation.split_datasets(validation.validate(raw_transactions(spark, data_dir)))
+    return repairs.recoverable(rejected)
+
+
 def silver_merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accepted batches, in the order they arrived, into one current row per transaction."""
     store = TableStore.temporary(spark, "silver")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.moments import day_literal
 from tallyhouse.lakehouse.bronze import BRONZE, read_batches
 from tallyhouse.lakehouse.reconciliation import require_rows_add_up, row_counts
 from tallyhouse.lakehouse.validation import ACCEPTED, REJECTED, validate, with_dataset, with_joined_reasons
@@ -26,7 +27,7 @@ BATCHES_PER_JOB = 16
 
 
 def select_batches(rows: DataFrame, batch_dates: Sequence[date]) -> DataFrame:
-    return rows.where(F.col("batch_date").isin(list(batch_dates)))
+    return rows.where(F.col("batch_date").isin([day_literal(day) for day in batch_dates]))
 
 
 def write_datasets(transaction: Transaction, validated: DataFrame, batch_dates: Sequence[date]) -> DataFrame:

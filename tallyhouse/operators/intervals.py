@@ -1,4 +1,4 @@
-"""Finding the versions in force at a point in time, and the version that follows another."""
+"""The versions in force at a point in time, the row that follows another, and the gaps in a series."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.groups import MAX_GROUP_ROWS, by_group_size, split_by_group_size
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.sources.scratch import materialize
 
 # Up to this many versions of one entity, comparing an event with each of them is the cheapest way.
 MAX_SCANNED_VERSIONS = 64
@@ -83,3 +84,23 @@ def with_next_value(
         return lookup_join(numbered, following, ["_position", key], "left").drop("_position")
 
     return by_group_size(rows, [key], max_rows, in_one_window, by_position)
+
+
+def missing_ranges(rows: DataFrame, key: str, number: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Per key, the ``first_missing`` and ``last_missing`` of each run of whole numbers that its rows skip.
+
+    The numbers themselves are never sorted. They are packed into 64-bit words before the shuffle, and only the
+    edges, where a bit differs from the one before it, are unpacked and put in order.
+    """
+    words = rows.groupBy(key, F.shiftright(number, 6).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS _bits")
+    )
+    # The bit before a word's first is the last one of the word before.
+    within, carried = "_word, _bits, _bits ^ shiftleft(_bits, 1)", "_word + 1, 0L, shiftrightunsigned(_bits, 63)"
+    parts = words.selectExpr(key, f"stack(2, {within}, {carried}) AS (_word, _bits, _flips)")
+    flips = parts.groupBy(key, "_word").agg(F.bit_or("_bits").alias("_bits"), F.bit_xor("_flips").alias("_flips"))
+    places = flips.withColumn("_place", F.expr("explode(filter(sequence(0, 63), place -> getbit(_flips, place) = 1))"))
+    edges = places.selectExpr(key, "_word * 64 + _place AS first_missing", "getbit(_bits, _place) = 0 AS _opens_gap")
+    followed = with_next_value(materialize(edges, "edges"), key, ["first_missing"], "first_missing", "_next", max_rows)
+    gaps = followed.where("_opens_gap AND _next IS NOT NULL")
+    return gaps.selectExpr(key, "first_missing", "_next - 1 AS last_missing")

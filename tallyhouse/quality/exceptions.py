@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.money import AMOUNT, TOTAL
 from tallyhouse.functions.text import first_label
 from tallyhouse.lakehouse.postings import account_postings, is_deposit, with_account
 from tallyhouse.lakehouse.validation import TRANSACTION_TYPES, parse_fields, trim_ids
@@ -70,6 +70,21 @@ def amount_outliers(accepted: DataFrame, min_rows: int = 20, deviations: int = 1
     )
 
 
+def double_postings(accepted: DataFrame) -> DataFrame:
+    """The same amount on the same account and day under several ids, which no check of ids can catch.
+
+    ``excess_amount`` is what was posted too much if they are really one transaction.
+    """
+    alike = account_postings(accepted).groupBy("account_id", "currency", "created_date", "transaction_type", "amount")
+    groups = alike.agg(
+        F.count_distinct("transaction_id").alias("transaction_ids"),
+        F.min("transaction_id").alias("first_transaction_id"),
+        F.max("transaction_id").alias("last_transaction_id"),
+    )
+    excess = F.col("amount") * (F.col("transaction_ids") - 1)
+    return groups.where("transaction_ids > 1").withColumn("excess_amount", excess.cast(TOTAL))
+
+
 def dormant_accounts(accepted: DataFrame, accounts: DataFrame, as_of: Column, quiet_days: int = 90) -> DataFrame:
     """The known accounts that have had no accepted transaction for more than ``quiet_days``, or none at all."""
     activity = with_account(accepted).groupBy("account_id").agg(F.max("created_date").alias("last_activity_date"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.moments import day_literal
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.text import trim_to_null
 from tallyhouse.lakehouse.postings import normalize_currency, with_account
@@ -84,7 +85,7 @@ def screen_newest_batch(bronze: DataFrame) -> DataFrame:
     sizes = dict(bronze.groupBy("batch_date").count().collect())
     newest = max(sizes, default=None)
     earlier_rows = sum(size for batch_date, size in sizes.items() if batch_date != newest)
-    rows = identified(bronze)
-    seen = BloomFilter.of(rows.where(F.col("batch_date") < newest), "transaction_id", earlier_rows)
-    ids = rows.where(F.col("batch_date") == newest).groupBy("transaction_id").agg(F.count("*").alias("row_count"))
+    rows, is_newest = identified(bronze), F.col("batch_date") == day_literal(newest)
+    seen = BloomFilter.of(rows.where(~is_newest), "transaction_id", earlier_rows)
+    ids = rows.where(is_newest).groupBy("transaction_id").agg(F.count("*").alias("row_count"))
     return seen.screen(ids, "transaction_id", "maybe_seen")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.lakehouse.inputs import accepted_transactions, raw_transactions
-from tallyhouse.quality import deliveries, exceptions, expectations, integrity, monitoring
+from tallyhouse.quality import completeness, deliveries, exceptions, expectations, integrity, monitoring
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER
 from tallyhouse.warehouse.model import latest_extract
@@ -77,6 +77,16 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(raw_transactions(spark, data_dir))
 
 
+def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of serial transaction numbers that were never delivered."""
+    return completeness.id_gaps(raw_transactions(spark, data_dir))
+
+
+def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each batch differs from the one before in currencies, types, sizes and ages."""
+    return completeness.drift(raw_transactions(spark, data_dir))
+
+
 def account_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose account is missing, unknown or without a current customer."""
     accounts, customers = read_table(spark, data_dir, "accounts"), latest_extract(spark, data_dir, "src_customers")
@@ -93,6 +103,11 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exceptions.amount_outliers(accepted_transactions(spark, data_dir))
 
 
+def suspected_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted transactions that are alike in everything but their id."""
+    return exceptions.double_postings(accepted_transactions(spark, data_dir))
+
+
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known accounts that have been quiet for more than 90 days as of the newest batch."""
     newest_batch = raw_transactions(spark, data_dir).select(F.max("batch_date")).scalar()

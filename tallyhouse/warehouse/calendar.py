@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.functions.moments import date_key
+from tallyhouse.functions.moments import date_key, day_literal
 from tallyhouse.operators.upsert import INSERTED, UNCHANGED, UPDATED
 from tallyhouse.sources.store import Transaction
 from tallyhouse.warehouse.loading import LoadContext
@@ -23,7 +23,7 @@ def calendar_days(spark: SparkSession, start_date: date, end_date: date, load_no
     if start_date > end_date:
         raise ParameterError("StartDate cannot be after EndDate.")
     offsets = spark.range((end_date - start_date).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(F.lit(start_date), F.col("id").cast("int")).alias("full_date"))
+    days = offsets.select(F.date_add(day_literal(start_date), F.col("id").cast("int")).alias("full_date"))
     return days.withColumn("date_key", date_key("full_date")).selectExpr(
         "date_key",
         "full_date",
@@ -40,7 +40,7 @@ def extend_calendar(transaction: Transaction, start_date: date, end_date: date)
     load_no = (transaction.mark("calendar_loads") or 0) + 1
     wanted = calendar_days(transaction.spark, start_date, end_date, load_no)
     stored = stored_table(transaction, DIM_DATE)
-    in_range = F.col("full_date").between(start_date, end_date)
+    in_range = F.col("full_date").between(day_literal(start_date), day_literal(end_date))
     stored_days, covered_days = stored.agg(F.count("*"), F.count_if(in_range)).first()
     missing_days = (end_date - start_date).days + 1 - covered_days
     if missing_days:

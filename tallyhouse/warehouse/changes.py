@@ -7,7 +7,7 @@ from tallyhouse.functions.text import TextComparison, first_label, fold, joined_
 from tallyhouse.operators.snapshots import compare_snapshots
 from tallyhouse.operators.upsert import differs
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER
-from tallyhouse.warehouse.staging import with_std_status
+from tallyhouse.warehouse.staging import CANCELLED, COMPLETED, PENDING, with_std_status
 
 
 def change_feed(extracted: DataFrame, key: str) -> DataFrame:
@@ -48,6 +48,28 @@ def status_transitions(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_lifecycles(orders: DataFrame) -> DataFrame:
+    """One row per order as last seen, with the first extract that showed it in each status.
+
+    Sales facts take no notice of the status, so this is where to see which of them were returned after
+    completion, and for how many days the open ones have been pending.
+    """
+    status = F.col("std_order_status")
+    reached = {"pending_ts": PENDING, "completed_ts": COMPLETED, "cancelled_ts": CANCELLED}
+    lifecycles = with_std_status(orders).groupBy("order_id").agg(
+        *(F.max_by(column, "extract_ts").alias(column) for column in ("customer_id", "order_date", "std_order_status")),
+        F.min("extract_ts").alias("first_seen_ts"),
+        F.max("extract_ts").alias("last_seen_ts"),
+        *(F.min(F.when(status == name, F.col("extract_ts"))).alias(column) for column, name in reached.items()),
+    )
+    return lifecycles.withColumns(
+        {
+            "is_returned": status.eqNullSafe(CANCELLED) & F.col("completed_ts").isNotNull(),
+            "days_pending": F.when(status == PENDING, F.datediff("last_seen_ts", "order_date")),
+        }
+    )
+
+
 def cosmetic_changes(customers: DataFrame) -> DataFrame:
     """The changes that open a customer version, and whether a case-insensitive database would see them.
 

@@ -155,6 +155,11 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_transitions(read_table(spark, data_dir, "src_orders"))
 
 
+def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each order was first seen pending, completed and cancelled, and where it stands now."""
+    return changes.order_lifecycles(read_table(spark, data_dir, "src_orders"))
+
+
 def customer_changes_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer changes are only a matter of case or trailing spaces."""
     return changes.cosmetic_changes(read_table(spark, data_dir, "src_customers"))

@@ -16,7 +16,8 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "tallyhouse tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # No test runs long enough for the JVM's optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

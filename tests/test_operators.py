@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 from statistics import median_low
 
@@ -11,7 +11,7 @@ import pytest
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import frequent_pairs
 from tallyhouse.operators.groups import number_copies, unrepeated, with_group_size
-from tallyhouse.operators.intervals import match_versions, with_next_value
+from tallyhouse.operators.intervals import match_versions, missing_ranges, with_next_value
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.medians import with_median_and_deviation
 from tallyhouse.operators.numbering import number_rows
@@ -99,6 +99,19 @@ def test_the_next_value_stays_within_its_key(spark, random):
     )
 
 
+def test_missing_ranges_are_found_within_and_across_words(spark, random):
+    series = {
+        "complete": [*range(60, 200)] * 2,
+        "at the seams": [-65, -64, -1, 0, 62, 63, 65, 127, 128, 191, 256, 10**17],
+        "scattered": [random.randrange(700) for _ in range(400)],
+        "single": [5],
+    }
+    rows = local_table(spark, [(key, number) for key in series for number in series[key]], "key string, n bigint")
+    assert rows_of(missing_ranges(rows, "key", "n", max_rows=50)) == in_order(
+        (key, low + 1, high - 1) for key in series for low, high in pairwise(sorted(series[key])) if high > low + 1
+    )
+
+
 def test_medians_and_deviations_are_exact(spark, random):
     groups = {
         "single": [7],

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.lakehouse.inputs import raw_transactions
+from tallyhouse.lakehouse.repairs import recoverable
 from tallyhouse.lakehouse.validation import RULES, accept, parse_fields, split_datasets, validate
 from tallyhouse.sources.tables import local_table
 from tests.rows import MONDAY, TUESDAY, bronze_table, record, rows_of, values_of
@@ -91,6 +92,25 @@ def test_a_row_without_a_verdict_is_rejected(spark):
     assert (values_of(accepted, "id"), values_of(rejected, "id")) == ([1], [2, 3])
 
 
+def test_only_rejections_that_leave_no_doubt_are_repaired(spark):
+    bronze = bronze_table(
+        spark,
+        record("sound"),
+        record("padded", amount=" +10.00 "),
+        record("signed", amount="-10", kind="WITHDRAWAL\t"),
+        *(record("twice", amount=amount) for amount in ("10.00", "10")),
+        *(record("conflicting", amount=amount) for amount in ("10.00", "11.00")),
+        record("negative deposit", amount="-10"),
+        record("one or a thousand", amount="1.000"),
+    )
+    _, rejected = split_datasets(validate(bronze))
+    assert rows_of(recoverable(rejected), "transaction_id", "transaction_type", "amount", "repairs") == [
+        ("padded", "Deposit", 10, "AMOUNT_FORMAT"),
+        ("signed", "Withdrawal", 10, "WITHDRAWAL_SIGN|TYPE_SPELLING"),
+        ("twice", "Deposit", 10, "COPIES_DROPPED"),
+    ]
+
+
 def test_the_shortcut_accepts_what_full_validation_does(spark, awkward_dir):
     bronze = raw_transactions(spark, awkward_dir).repartition(5)
     expected = rows_of(validate(bronze).where("is_valid_record"), *bronze.columns)

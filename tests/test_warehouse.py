@@ -243,6 +243,6 @@ def test_the_key_map_never_changes_or_repeats_a_key(spark, store):
 
 
 def test_the_calendar_has_every_day_of_a_long_range(spark):
-    days = calendar_days(spark, date(1900, 1, 1), date(2299, 12, 31))
-    assert days.select("date_key").distinct().count() == 400 * 365 + 97
+    days = calendar_days(spark, date(1, 1, 1), date(2400, 12, 31))
+    assert days.select("date_key").distinct().count() == 6 * (400 * 365 + 97)
     assert rows_of(days.where("date_key = 20240229")) == [(20240229, date(2024, 2, 29), 2024, 2, "February", 1, 1)]
