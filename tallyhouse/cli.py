@@ -11,6 +11,7 @@ from argparse import Namespace
 from collections.abc import Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import QUERIES, create_views, read_published
@@ -80,6 +81,14 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
         gold.write_reports(transaction)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Apply one Silver batch to the running daily totals and to the table of current transactions."""
+    store = TableStore(spark, args.root)
+    accepted = silver.read_accepted(store.snapshot(), [args.batch_date])
+    gold.refresh_running_totals(store, accepted, args.batch_date)
+    silver.merge_batch(store, accepted)
+
+
 def _batch(spark: SparkSession, args: Namespace) -> None:
     """Take one delivery through Bronze, Silver and its Gold summary, all or nothing."""
     print(json.dumps(asdict(Lakehouse(spark, args.root).run_batch(args.input, args.batch_date))))
@@ -182,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, source, root, batch)
     command("silver", _silver, root).add_argument("--batch-date", type=strict_date, metavar="YYYY-MM-DD")
     command("gold", _gold, root)
+    command("refresh", _refresh, root, batch)
     command("batch", _batch, source, root, batch)
     command("inspect", _inspect, root, batch, output)
 
@@ -218,11 +228,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"tallyhouse {args.command}")
     try:
         result = args.run(spark, args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(truncate=60)
     except TallyhouseError as error:
         log.error("%s: %s", error.code, error)
         return 1
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(truncate=60)
+    except AnalysisException as error:
+        log.error("%s", error)
+        return 1
     return 0

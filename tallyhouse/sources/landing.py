@@ -30,7 +30,7 @@ HEADER_FIELDS = {
 }
 EXPECTED_HEADER = ",".join(HEADER_FIELDS)
 RECORD_COLUMNS = list(HEADER_FIELDS.values())
-RECORD_SCHEMA = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
+CSV_SCHEMA = ", ".join(f"{name} string" for name in HEADER_FIELDS)
 
 CSV_SUFFIX = ".csv"
 
@@ -63,7 +63,10 @@ class Landing:
         self._is_folder = location.is_folder()
 
     def files(self) -> DataFrame:
-        """The qualified ``source_file`` and the ``size`` of each file that is there now, empty ones included."""
+        """The qualified ``source_file`` and the ``size`` of each file that is there now, empty ones included.
+
+        No file is opened for this, and the list is no longer than the one that Spark's reader keeps itself.
+        """
         files, top = open_file_system(self.path)
         if self._is_folder:
             everything = files.get_file_info(arrow_fs.FileSelector(top, recursive=True))
@@ -108,11 +111,11 @@ class Landing:
         return self._read(self.spark.readStream.option("maxBytesPerTrigger", max_bytes))
 
     def _read(self, reader) -> DataFrame:
-        reader = reader.schema(RECORD_SCHEMA).options(header=True, escape='"', mode="PERMISSIVE")
+        reader = reader.schema(CSV_SCHEMA).options(header=True, escape='"', mode="PERMISSIVE")
         if self._is_folder:
             reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
-        source_file = _decode_uri(F.col("_metadata.file_path"))
-        return reader.csv(literal_path(self.path)).withColumn("source_file", source_file)
+        records = reader.csv(literal_path(self.path)).select("*", _decode_uri(F.col("_metadata.file_path")))
+        return records.toDF(*RECORD_COLUMNS, "source_file")
 
 
 class Delivery:

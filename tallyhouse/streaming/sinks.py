@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.errors import ReconciliationError
 from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.session import OPEN_COST_BYTES, default_settings
 from tallyhouse.sources.merged import MergedTable
@@ -72,9 +73,13 @@ class StreamJob:
             with self.store.transaction() as transaction:
                 self.write(transaction, rows)
                 transaction.set_mark(self._progress, micro_batch)
-        else:
+        elif applied == micro_batch:
             # Stateful operators save their state only if their output is consumed.
             rows.write.format("noop").mode("overwrite").save()
+        else:
+            raise ReconciliationError(
+                f"{self.name} holds micro-batch {applied}, but its checkpoint is at {micro_batch}: was that removed?"
+            )
 
     @property
     def _progress(self) -> str:

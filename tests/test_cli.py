@@ -26,7 +26,9 @@ def test_a_delivery_goes_through_the_layers_command_by_command(tmp_path, root, r
     assert main(["silver", "--root", root]) == 0
     assert json.loads(capsys.readouterr().out) == {"loaded": ["2026-06-01"]}
     assert main(["gold", "--root", root]) == 0
+    assert main(["refresh", "--root", root, "--batch-date", "2026-06-01"]) == 0
 
+    assert result_of("sql", "--root", root, "SELECT transaction_id FROM silver_current") == [("T1",)]
     assert result_of("sql", "--root", root, "SELECT deposit_count, net_amount FROM gold_daily_summary") == [(1, 10)]
     verdicts = result_of("inspect", "--root", root, "--batch-date", "2026-06-01")
     assert [row[-1] for row in verdicts] == ["", "DUPLICATE_TRANSACTION_ID", "DUPLICATE_TRANSACTION_ID"]
