@@ -12,7 +12,7 @@ from tallyhouse.ledger import queries as ledger
 from tallyhouse.plans import queries as plans
 from tallyhouse.quality import queries as quality
 from tallyhouse.sources.store import Snapshot
-from tallyhouse.streaming import files, orders, transactions
+from tallyhouse.streaming import orders, transactions
 from tallyhouse.streaming import queries as streaming
 from tallyhouse.warehouse import queries as warehouse
 
@@ -23,12 +23,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# The tables that are stored as a series of changes, which have to be merged to give one row per key.
+# The tables whose latest changes are stored apart, and have to be merged in when they are read.
 _MERGED_TABLES = {
     table.name: table
     for table in (
         silver.CURRENT,
-        files.FILE_REGISTER,
         transactions.BALANCES,
         transactions.WEEKLY_TOTALS,
         orders.CURRENT_ORDERS,

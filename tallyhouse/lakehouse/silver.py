@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 SILVER = "silver"
 CURRENT = MergedTable(
-    "silver_current", lambda rows: keep_latest(rows, ["transaction_id"], "batch_date", earliest=["first_batch_date"])
+    "silver_current", ["transaction_id"], partial(keep_latest, order_by="batch_date", earliest=["first_batch_date"])
 )
 
 # A task writes two files for every batch it meets, so a long backlog is worked off in several jobs.

@@ -75,9 +75,10 @@ def double_postings(accepted: DataFrame) -> DataFrame:
 
     ``excess_amount`` is what was posted too much if they are really one transaction.
     """
-    alike = account_postings(accepted).groupBy("account_id", "currency", "created_date", "transaction_type", "amount")
-    groups = alike.agg(
-        F.count_distinct("transaction_id").alias("transaction_ids"),
+    alike = ["account_id", "currency", "created_date", "transaction_type", "amount"]
+    sent_once = account_postings(accepted).select(*alike, "transaction_id").distinct()
+    groups = sent_once.groupBy(*alike).agg(
+        F.count("*").alias("transaction_ids"),
         F.min("transaction_id").alias("first_transaction_id"),
         F.max("transaction_id").alias("last_transaction_id"),
     )

@@ -1,39 +1,46 @@
 """Keyed tables that take frequent small upserts without being rewritten each time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import with_match, without_match
 from tallyhouse.sources.store import Snapshot, Transaction
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table with one row per key. ``merge`` folds the rows of each key into one, in any order.
+    """A stored table with one row per key. ``fold(rows, keys)`` makes one row of each key's rows, in any order.
 
-    Changes are appended and merged when the table is read, so an upsert costs as much as its own rows. After
-    ``max_writes`` of them, one upsert folds all into a single folder again.
+    Upserts are appended to a table of pending changes, so each costs as much as its own rows. Readers merge only
+    the keys that have changed; while those are few enough to broadcast, the others are not shuffled at all. Every
+    ``max_pending`` upserts, the changes are written into the table itself.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
-    max_writes: int = 10
+    keys: Sequence[str]
+    fold: Callable[[DataFrame, Sequence[str]], DataFrame]
+    max_pending: int = 10
+
+    @property
+    def pending_name(self) -> str:
+        return f"{self.name}_pending"
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows, self.keys)
 
     def upsert(self, transaction: Transaction, changes: DataFrame) -> None:
         """Insert new keys and update known ones. ``changes`` has one row per key."""
-        writes = self._writes(transaction) + 1
-        if writes <= self.max_writes:
-            transaction.append(self.name, changes)
-        else:
-            transaction.replace(self.name, self.merge(transaction.read(self.name).unionByName(changes)))
-            writes = 1
-        transaction.set_mark(f"writes {self.name}", writes)
+        transaction.append(self.pending_name if transaction.has(self.name) else self.name, changes)
+        if len(transaction.folders(self.pending_name)) >= self.max_pending:
+            transaction.replace(self.name, self.read(transaction))
+            transaction.clear(self.pending_name)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        rows = snapshot.read(self.name)
-        return self.merge(rows) if self._writes(snapshot) > 1 else rows
-
-    def _writes(self, snapshot: Snapshot) -> int:
-        """Counted apart from the folders, since compacting those does not merge any rows."""
-        return snapshot.mark(f"writes {self.name}") or 0
+        settled = snapshot.read(self.name)
+        if not snapshot.folders(self.pending_name):
+            return settled
+        pending = snapshot.read(self.pending_name)
+        changed = self.merge(with_match(settled, pending, self.keys).unionByName(pending))
+        return without_match(settled, pending, self.keys).unionByName(changed)

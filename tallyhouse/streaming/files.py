@@ -10,9 +10,9 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.landing import RECORD_COLUMNS, Landing
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 from tallyhouse.sources.tables import MICRO_BATCH_BYTES
-from tallyhouse.streaming.sinks import LiveTable, StreamJob
+from tallyhouse.streaming.sinks import StreamJob
 
-FILE_REGISTER = LiveTable("landed_files", ["source_file"])
+FILE_REGISTER = "landed_files"
 
 
 def ingest_continuously(landing: Landing, store: TableStore, max_bytes: int = MICRO_BATCH_BYTES) -> StreamJob:
@@ -23,12 +23,11 @@ def ingest_continuously(landing: Landing, store: TableStore, max_bytes: int = MI
     """
 
     def write(transaction: Transaction, records: DataFrame) -> None:
-        # A file is entered only once, so the register can be read without merging.
-        registered = transaction.read_or_empty(FILE_REGISTER.name, "source_file string")
+        registered = transaction.read_or_empty(FILE_REGISTER, "source_file string")
         new_files = landing.files().join(registered, "source_file", "left_anti")
-        FILE_REGISTER.upsert(transaction, _register_entries(landing, new_files))
+        transaction.append(FILE_REGISTER, _register_entries(landing, new_files))
 
-        quarantined = transaction.read(FILE_REGISTER.name).where("quarantine_reason IS NOT NULL")
+        quarantined = transaction.read(FILE_REGISTER).where("quarantine_reason IS NOT NULL")
         sound = lookup_join(records, quarantined.select("source_file"), ["source_file"], "left_anti")
         transaction.append(BRONZE, with_lineage(sound, batch_date_from_folder(landing)), by_batch=True)
 
@@ -55,7 +54,7 @@ def file_report(snapshot: Snapshot) -> DataFrame:
         .groupBy("source_file")
         .agg(F.count("*").alias("bronze_rows"), F.count_if(is_incomplete).alias("incomplete_rows"))
     )
-    files = FILE_REGISTER.read(snapshot).selectExpr(
+    files = snapshot.read(FILE_REGISTER).selectExpr(
         "source_file", "batch_date", "quarantine_reason IS NOT NULL AS is_quarantined"
     )
     return files.join(stored, "source_file", "left").fillna(0)

@@ -1,5 +1,7 @@
 """Streams of rows extracted from the order system. ``extract_ts``, not arrival, says which row is newer."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tallyhouse.warehouse.facts import line_amount
 from tallyhouse.warehouse.staging import valid_lines, with_std_category, with_std_status
 
 CURRENT_ORDERS = MergedTable(
-    "current_orders", lambda rows: keep_latest(rows, ["order_id"], "extract_ts", earliest=["first_extract_ts"])
+    "current_orders", ["order_id"], partial(keep_latest, order_by="extract_ts", earliest=["first_extract_ts"])
 )
 PRODUCT_OBSERVATIONS = LiveTable("product_observations", ["product_id", "extract_ts"])
 PRODUCT_HISTORY = LiveTable("product_history", ["product_id", "version_no"])

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows of the state for a metric would double its lookups.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # A file source looks up the files of each micro-batch again, by default with one task per file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
@@ -91,7 +94,7 @@ class LiveTable:
 
     def __init__(self, name: str, keys: Sequence[str]):
         self.name = name
-        self._table = MergedTable(name, lambda rows: keep_latest(rows, keys, "store_version"))
+        self._table = MergedTable(name, keys, partial(keep_latest, order_by="store_version"))
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
         self._table.upsert(transaction, rows.withColumn("store_version", F.lit(transaction.version).cast("bigint")))

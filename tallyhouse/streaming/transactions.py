@@ -27,7 +27,7 @@ from tallyhouse.streaming.sinks import LiveTable, StreamJob
 SEEN_IDS = "seen_ids"
 VERDICT_COUNTS = "verdict_counts"
 FIRST_SENDS = "first_sends"
-BALANCES = MergedTable("live_balances", lambda rows: add_up(rows, ["account_id"]))
+BALANCES = MergedTable("live_balances", ["account_id"], add_up)
 WEEKLY_TOTALS = LiveTable("weekly_totals", ["week_start", "currency"])
 
 ALLOWED_LATENESS_DAYS = 30

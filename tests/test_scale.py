@@ -12,7 +12,8 @@ from tallyhouse.lakehouse import silver
 from tallyhouse.operators.groups import MAX_GROUP_ROWS, with_group_size
 from tallyhouse.operators.intervals import join_as_of
 from tallyhouse.operators.joins import with_match
-from tallyhouse.operators.upsert import upsert
+from tallyhouse.operators.upsert import add_up, upsert
+from tallyhouse.sources.merged import MergedTable
 from tallyhouse.warehouse.loading import write_changes
 from tests.rows import TUESDAY, bronze_table, record
 
@@ -85,6 +86,14 @@ def test_an_upsert_shuffles_and_sorts_each_side_once(cluster, plan_of):
     assert (count_steps(plan, "Exchange"), count_steps(plan, "Sort")) == (2, 2)
 
 
+def test_a_few_pending_changes_do_not_shuffle_the_rest_of_a_merged_table(spark, store, plan_of):
+    table = MergedTable("a", ["key"], add_up)
+    for size in (1000, 1):
+        with store.transaction() as transaction:
+            table.upsert(transaction, spark.range(size).selectExpr("id AS key", "1 AS count"))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(table.read(store.snapshot()))
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["account_positive_totals"](spark, sample_dir))
     assert "GreaterThan(amount,0.00)" in plan

@@ -1,5 +1,6 @@
 """Published tables, the run log and scratch space."""
 
+from collections import Counter
 from functools import partial
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from tallyhouse.sources.run_log import RunLog
 from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import local_table
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, rows_of, values_of, write_file
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, in_order, rows_of, values_of, write_file
 
 
 def batches(spark, *batch_dates):
@@ -97,14 +98,14 @@ def test_compacting_keeps_the_rows_and_supersedes_only_scattered_folders(spark,
 
 
 def test_a_merged_table_reads_the_same_before_and_after_it_is_folded(spark, store):
-    table = MergedTable("a", lambda rows: add_up(rows, ["key"]), max_writes=2)
-    for writes in range(1, 5):
+    table = MergedTable("a", ["key"], add_up, max_pending=2)
+    expected = Counter()
+    for keys in (["a", "b", None], ["a"], ["a", "c"], [None, "d"]):
         with store.transaction() as transaction:
-            table.upsert(transaction, local_table(spark, [("k", 1)], "key string, count int"))
-        assert rows_of(table.read(store.snapshot())) == [("k", writes)]
-        assert len(store.snapshot().folders("a")) <= 2
-    store.compact("a")
-    assert rows_of(table.read(store.snapshot())) == [("k", 4)]
+            table.upsert(transaction, local_table(spark, [(key, 1) for key in keys], "key string, count int"))
+        expected.update(keys)
+        assert rows_of(table.read(store.snapshot())) == in_order(expected.items())
+        assert len(store.snapshot().folders(table.pending_name)) < 2
 
 
 def test_a_run_is_logged_before_it_works_and_its_error_is_cut_and_raised(store):
