@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.lakehouse.silver import in_jobs, select_batches
 from tallyhouse.lakehouse.validation import ACCEPTED, accept
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
@@ -30,5 +31,7 @@ def accepted_batches(spark: SparkSession, data_dir: str, *columns: str) -> list[
     arrivals = raw.groupBy("batch_date").agg(F.min("ingested_at_utc").alias("arrived")).select("arrived", "batch_date")
     batch_dates = [batch_date for _, batch_date in sorted(arrivals.collect())] or [date.min]
     with TableStore.temporary(spark, ACCEPTED).transaction() as stored:
-        stored.replace_batches(ACCEPTED, accept(raw).select(*columns, "batch_date"), batch_dates)
+        for job_dates in in_jobs(batch_dates):
+            accepted = accept(select_batches(raw, job_dates))
+            stored.replace_batches(ACCEPTED, accepted.select(*columns, "batch_date"), job_dates)
     return [(batch_date, stored.read(ACCEPTED, [batch_date])) for batch_date in batch_dates]

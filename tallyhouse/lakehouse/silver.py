@@ -55,7 +55,7 @@ def catch_up(store: TableStore) -> list[date]:
     published = store.snapshot()
     ingested = published.batch_dates(BRONZE)
     pending = [day for day in ingested if published.mark(_validated(day)) != published.last_write(BRONZE, day)]
-    for batch_dates in _in_jobs(pending):
+    for batch_dates in in_jobs(pending):
         with store.transaction() as transaction:
             write_from_stored_bronze(transaction, batch_dates)
     return pending
@@ -65,14 +65,15 @@ def _validated(batch_date: date) -> str:
     return f"validated {batch_date}"
 
 
-def _in_jobs(batch_dates: Sequence[date]) -> list[Sequence[date]]:
+def in_jobs(batch_dates: Sequence[date]) -> list[Sequence[date]]:
+    """The batches in groups that one job can write."""
     return [batch_dates[first : first + BATCHES_PER_JOB] for first in range(0, len(batch_dates), BATCHES_PER_JOB)]
 
 
 def load_batches(store: TableStore, bronze: DataFrame, batch_dates: Sequence[date]) -> None:
     """Validate and publish batches of any Bronze table. Both datasets become visible together or not at all."""
     # An empty list is loaded too, which publishes the table's schema.
-    for job_dates in _in_jobs(batch_dates) or [[]]:
+    for job_dates in in_jobs(batch_dates) or [[]]:
         with store.transaction() as transaction:
             write_silver(transaction, bronze, job_dates)
 

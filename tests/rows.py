@@ -1,4 +1,4 @@
-"""Small tables to and from plain Python rows."""
+"""Small tables to and from plain Python rows. The transactions are made up for the tests."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime

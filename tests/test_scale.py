@@ -15,7 +15,8 @@ from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.upsert import add_up, upsert
 from tallyhouse.sources.merged import MergedTable
 from tallyhouse.warehouse.loading import write_changes
-from tests.rows import TUESDAY, bronze_table, record
+from tallyhouse.warehouse.model import Extracts
+from tests.rows import TUESDAY, bronze_table, record, rows_of
 
 ROWS = 90_000
 
@@ -107,6 +108,16 @@ def test_stored_batches_and_datasets_are_pruned_by_folder(spark, store, plan_of)
     assert "= accepted" in folder_filters and "= 2026-06-02" in folder_filters
 
 
+def test_a_run_reads_only_the_folder_of_its_extract(spark, sample_dir, tmp_path, plan_of):
+    for name, rows in Extracts.read(spark, sample_dir)._asdict().items():
+        rows.write.partitionBy("extract_ts").parquet(str(tmp_path / f"src_{name}.parquet"))
+    extracts = Extracts.read(spark, str(tmp_path))
+    first = extracts.times()[0]
+
+    assert re.search("PartitionFilters: .*extract_ts", plan_of(extracts.at(first).orders))
+    assert rows_of(extracts.at(first).orders) == rows_of(Extracts.read(spark, sample_dir).at(first).orders)
+
+
 @pytest.mark.parametrize(
     "name", ["silver_validate", "gold_customer_positions", "check_foreign_keys", "asof_customer_key"]
 )

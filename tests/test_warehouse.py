@@ -1,3 +1,5 @@
+"""Warehouse runs, their failures and migrations. All customers are made up for the tests."""
+
 from datetime import date, datetime
 from decimal import Decimal
 
