@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.catalog import QUERIES
+from tallyhouse.definitions import sql_definition
 from tallyhouse.sources.tables import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-9
@@ -42,3 +44,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             ORDER BY coalesce(a.nth, e.nth) LIMIT 3"""
         ).fetchall()
         assert not differences, "\n".join(f"got      {got}\nexpected {expected}" for got, expected in differences)
+
+
+def assert_query_matches_its_sql(spark: SparkSession, name: str, data_dir: str, settings: dict[str, str]) -> None:
+    """The query runs in a session of its own, so that several can be compared at the same time."""
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    assert_matches_sql(QUERIES[name](session, data_dir), sql_definition(name), data_dir)

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
+from tests.comparison import assert_query_matches_its_sql
 from tests.rows import write_table
 
 
@@ -59,6 +61,26 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def _is_compared_in_background(test: pytest.Item) -> bool:
+    return test.get_closest_marker("compared_in_background") is not None
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_is_compared_in_background)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, spark) -> Iterator[dict[pytest.Item, Future]]:
+    """The selected comparisons with SQL, started at once and awaited last. On small tables, a query uses one core."""
+    pool = ThreadPoolExecutor(4)
+
+    def start(name: str, folder: str, settings: dict[str, str]) -> Future:
+        return pool.submit(assert_query_matches_its_sql, spark, name, request.getfixturevalue(folder), settings)
+
+    yield {test: start(**test.callspec.params) for test in request.session.items if _is_compared_in_background(test)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     """Where a test publishes its tables. The name would trip a reader that takes it for a glob or a URL."""

@@ -11,9 +11,9 @@ from tallyhouse.errors import (
     ReconciliationError,
 )
 from tallyhouse.functions.moments import strict_date, utc_now
-from tallyhouse.lakehouse.bronze import BRONZE, ingest_batch, ingest_batches, read_batches
-from tallyhouse.sources.landing import EXPECTED_HEADER, RECORD_COLUMNS
-from tallyhouse.sources.store import Transaction
+from tallyhouse.lakehouse.bronze import BRONZE, ingest_batch, ingest_batches, read_batches, write_bronze
+from tallyhouse.sources.landing import EXPECTED_HEADER, RECORD_COLUMNS, Delivery
+from tests.faults import lossy_store
 from tests.rows import MONDAY, TUESDAY, WEDNESDAY, deliver, rows_of, values_of, write_file
 
 SWAPPED_HEADER = EXPECTED_HEADER.replace("TransactionId,AccountId", "AccountId,TransactionId")
@@ -94,11 +94,10 @@ def test_a_refused_batch_does_not_stop_the_others(spark, tmp_path, root, store):
         read_batches(store.snapshot(), [MONDAY, TUESDAY])
 
 
-def test_rows_that_do_not_read_back_fail_the_batch(spark, tmp_path, root, store, monkeypatch):
-    write = Transaction.replace_batches
-    monkeypatch.setattr(Transaction, "replace_batches", lambda *arguments: write(*arguments).limit(1))
-    with pytest.raises(ReconciliationError, match="2 rows were delivered, but 1"):
-        ingest_batch(spark, deliver(tmp_path / "a.csv", "T1", "T2"), root, MONDAY)
+def test_rows_that_do_not_read_back_fail_the_batch(spark, tmp_path, root):
+    store = lossy_store(spark, root, BRONZE, "transaction_id = 'T2'")
+    with pytest.raises(ReconciliationError, match="2 rows were delivered, but 1"), store.transaction() as transaction:
+        write_bronze(transaction, Delivery(spark, deliver(tmp_path / "a.csv", "T1", "T2")), MONDAY)
     assert store.snapshot().tables() == []
 
 

@@ -10,6 +10,7 @@ from tallyhouse.lakehouse import gold, reconciliation, silver
 from tallyhouse.lakehouse.bronze import ingest_batch
 from tallyhouse.lakehouse.validation import accept, validate, with_dataset
 from tallyhouse.plans.lakehouse import Lakehouse
+from tests.faults import lossy_store
 from tests.rows import MONDAY, TUESDAY, WEDNESDAY, bronze_table, deliver, record, rows_of, values_of
 
 
@@ -39,8 +40,8 @@ def test_silver_catches_up_with_a_redelivered_bronze_batch(spark, tmp_path, root
     assert values_of(store.read(silver.SILVER), "transaction_id") == ["T2", "T3"]
 
 
-def test_a_lost_row_fails_the_batch_with_all_three_counts(spark, store, monkeypatch):
-    monkeypatch.setattr(silver, "validate", lambda rows: validate(rows).where("transaction_id <> 'T2'"))
+def test_a_lost_row_fails_the_batch_with_all_three_counts(spark, root):
+    store = lossy_store(spark, root, silver.SILVER, "transaction_id = 'T2'")
     with pytest.raises(ReconciliationError, match="3 input rows, but 1 accepted and 1 rejected"):
         silver.load_unpublished(store, bronze_table(spark, record("T1"), record("T2"), record("T3", kind=None)))
     assert store.snapshot().tables() == []
@@ -108,13 +109,10 @@ def test_a_restart_redoes_only_unfinished_batches(spark, tmp_path, root):
     ]
 
 
-def test_a_run_that_fails_at_gold_leaves_no_layer_behind(spark, tmp_path, root, monkeypatch):
-    def short_summary(accepted):
-        return gold.batch_summary(accepted.where("transaction_id = 'T1'"))
-
-    monkeypatch.setattr("tallyhouse.plans.lakehouse.batch_summary", short_summary)
+def test_a_run_that_fails_at_gold_leaves_no_layer_behind(spark, tmp_path, root):
     lakehouse = Lakehouse(spark, root)
-    with pytest.raises(ReconciliationError, match="short of Silver by 1 rows"):
+    lakehouse.store = lossy_store(spark, root, gold.BATCH_SUMMARY, "currency = 'USD'")
+    with pytest.raises(ReconciliationError, match="short of Silver by 2 rows and an amount of 20.00"):
         lakehouse.run_batch(deliver(tmp_path / "a.csv", "T1", "T2"), MONDAY)
 
     assert lakehouse.store.snapshot().tables() == []

@@ -1,49 +1,28 @@
 """Every query that SQL can state returns exactly what its SQL does, on usual, awkward and empty tables."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
-from pyspark.sql import SparkSession
 
 from tallyhouse.catalog import QUERIES
-from tallyhouse.definitions import has_sql_definition, sql_definition
-from tests.comparison import assert_matches_sql
-
-# The awkward tables also get a session with another time zone, in which no table is small enough to broadcast.
-SETTINGS_BY_FOLDER = {
-    "sample_dir": {},
-    "awkward_dir": {"spark.sql.session.timeZone": "Europe/Berlin", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    "empty_dir": {},
-}
+from tallyhouse.definitions import has_sql_definition
+
 STATED = [name for name in QUERIES if has_sql_definition(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
-
-def compare(spark: SparkSession, name: str, data_dir: str, settings: dict[str, str]) -> None:
-    session = spark.newSession()
-    for setting, value in settings.items():
-        session.conf.set(setting, value)
-    assert_matches_sql(QUERIES[name](session, data_dir), sql_definition(name), data_dir)
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, run side by side. On small tables, each keeps only one core busy."""
-    tests = [item for item in request.session.items if item.function is test_query_matches_its_sql]
-    selected = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder), SETTINGS_BY_FOLDER[folder])
-        for name, folder in selected
-    }
-    pool.shutdown(cancel_futures=True)
+OTHER_ZONE_WITHOUT_BROADCASTS = {
+    "spark.sql.session.timeZone": "Europe/Berlin",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("folder", SETTINGS_BY_FOLDER)
-def test_query_matches_its_sql(comparisons, name, folder):
-    comparisons[name, folder].result()
+@pytest.mark.parametrize(
+    "folder, settings",
+    [("sample_dir", {}), ("awkward_dir", OTHER_ZONE_WITHOUT_BROADCASTS), ("empty_dir", {})],
+    ids=["sample", "awkward", "empty"],
+)
+@pytest.mark.compared_in_background
+def test_query_matches_its_sql(request, comparisons, name, folder, settings):
+    comparisons[request.node].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)
