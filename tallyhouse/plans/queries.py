@@ -44,6 +44,11 @@ def warehouse_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.loaded_from(spark, data_dir).audit()
 
 
+def sales_restatement_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each warehouse run changed the sales of months that were already closed."""
+    return Warehouse.loaded_from(spark, data_dir).restatements()
+
+
 def warehouse_failed_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that a run which fails midway publishes nothing, and can be restarted and repeated."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

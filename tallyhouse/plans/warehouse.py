@@ -3,12 +3,15 @@
 from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
+from tallyhouse.functions.moments import moment
 from tallyhouse.functions.text import TextComparison
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.upsert import CHANGES
 from tallyhouse.session import run_together
 from tallyhouse.sources.run_log import Run, RunLog, Status
@@ -20,6 +23,7 @@ from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from tallyhouse.warehouse.facts import FACT_SALES, check_facts, load_facts
 from tallyhouse.warehouse.loading import LoadContext
 from tallyhouse.warehouse.model import Extracts, WarehouseTables, stored_table
+from tallyhouse.warehouse.reports import restated_months
 from tallyhouse.warehouse.staging import STAGING_TABLES, STG_CUSTOMERS, STG_ORDER_ITEMS, STG_ORDERS, STG_PRODUCTS
 
 LOADS = {
@@ -136,6 +140,18 @@ class Warehouse:
             " + ".join(f"changes['{kind}']" for kind in CHANGES) + " AS total_rows",
         )
 
+    def restatements(self, since_version: int = 0) -> DataFrame:
+        """What each run after a version changed in the sales of months that had ended by the run before it."""
+
+        def between(before: Snapshot, after: Snapshot) -> DataFrame:
+            reported, facts = stored_table(before, FACT_SALES), stored_table(after, FACT_SALES)
+            months = restated_months(reported, facts, loaded_extract(before) or datetime.min)
+            return months.select(moment(loaded_extract(after)).alias("extract_ts"), "*")
+
+        newest = self.store.snapshot()
+        steps = list(pairwise(map(self.store.snapshot, range(since_version, newest.version + 1))))
+        return union_all(between(*step) for step in steps or [(newest, newest)])
+
     def _load(self, context: LoadContext, *tables: str) -> None:
         for table in tables:
             if table in self._maintained:

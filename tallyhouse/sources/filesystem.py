@@ -79,7 +79,8 @@ class OwnFolder:
     """A folder under a fresh random name. Nothing else can be in it, so only this kind can be removed."""
 
     def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
+        # With its dashes, the id can never be taken for a number when Spark reads it as a partition value.
+        self.name = f"{prefix}{uuid.uuid4()}"
         self.location = parent / self.name
 
     def remove(self, subfolder: str | None = None) -> None:

@@ -1,9 +1,12 @@
 """Reports on the star schema. Facts count whatever the status of their order, unless a report says not."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, total
+from tallyhouse.functions.moments import date_key, moment, month_start
+from tallyhouse.functions.money import TOTAL, total, total_if
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.warehouse.model import WarehouseTables
 from tallyhouse.warehouse.staging import COMPLETED
@@ -84,6 +87,24 @@ def sales_restated(tables: WarehouseTables) -> DataFrame:
     )
 
 
+def restated_months(reported: DataFrame, facts: DataFrame, reported_at: datetime) -> DataFrame:
+    """The months that had ended when the ``reported`` facts were published, and whose sales have changed since."""
+    both = reported.withColumn("is_new", F.lit(False)).unionByName(facts.withColumn("is_new", F.lit(True)))
+    is_new = F.col("is_new")
+    return (
+        both.where(F.col("date_key") < date_key(month_start(moment(reported_at))))
+        .groupBy(F.expr("make_date(int(date_key DIV 10000), int(date_key DIV 100 % 100), 1) AS month_start"))
+        .agg(
+            F.count_if(~is_new).alias("reported_lines"),
+            F.count_if(is_new).alias("restated_lines"),
+            total_if(~is_new, "sales_amount").alias("reported_amount"),
+            total_if(is_new, "sales_amount").alias("restated_amount"),
+        )
+        .withColumn("change_amount", (F.col("restated_amount") - F.col("reported_amount")).cast(TOTAL))
+        .where("change_amount <> 0 OR restated_lines <> reported_lines")
+    )
+
+
 def top_products(tables: WarehouseTables, places: int = 10) -> DataFrame:
     """The best-selling products of each quarter and category, under their current names.
 
