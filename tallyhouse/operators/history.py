@@ -4,15 +4,17 @@ A version is in force from ``effective_from`` up to but not including ``effectiv
 the version is open.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import moment
 from tallyhouse.functions.text import TextComparison
+from tallyhouse.operators.groups import MAX_GROUP_ROWS, by_group_size
 from tallyhouse.operators.intervals import with_next_value
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED, differs, revisions
@@ -46,32 +48,46 @@ def merge_history(
     dimension: Dimension,
     now: datetime,
     text: TextComparison = TextComparison.EXACT,
+    max_rows: int | None = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """The dimension after applying one row per entity, with a ``change`` column for each version.
 
     Overwritten columns change on every version. A current version whose versioned columns differ is closed.
     An incoming entity that is left without a current version gets one, whose surrogate key is still null: from
     ``now`` if it is known, from its creation if it is new. Entities that do not come in stay as they are.
+
+    Each incoming row joins its entity's versions as a candidate for the next one, and one shuffle settles them
+    all. Entities with more than ``max_rows`` versions are not gathered, but aggregated and joined back. Pass None
+    to skip looking for those, if histories only grow by one version per load.
     """
     entity = dimension.business_key
-    incoming = incoming.select(*dimension.attributes)
-    revised = _revise_versions(stored, incoming, dimension, now, text)
 
-    known = revised.groupBy(entity).agg(F.bool_or("is_current").alias("_has_current"))
-    lacking = incoming.join(known, entity, "left").where("_has_current IS NOT TRUE")
-    since = F.when(F.col("_has_current").isNull(), F.col(dimension.born)).otherwise(moment(now))
-    opened = start_history(lacking, dimension).withColumns({"effective_from": since, CHANGE: F.lit(INSERTED)})
-    return union_all([revised, opened.drop("_has_current")])
+    def in_window(rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
+        return rows.withColumn(name, aggregate.over(Window.partitionBy(entity)))
 
+    def joined_back(rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
+        return lookup_join(rows, rows.groupBy(entity).agg(aggregate.alias(name)), [entity])
+
+    def settle(per_entity: Callable[[DataFrame, str, Column], DataFrame], rows: DataFrame) -> DataFrame:
+        news = F.when(F.col("_is_candidate"), F.struct(*dimension.versioned, *dimension.overwritten))
+        revised = _revise_versions(per_entity(rows, "_new", F.max(news)), dimension, now, text)
+        has_current = F.expr("bool_or(if(_is_candidate, NULL, is_current))")
+        return _admit_candidates(per_entity(revised, "_has_current", has_current), now)
+
+    candidates = start_history(incoming.select(*dimension.attributes), dimension)
+    rows = union_all(
+        [stored.withColumn("_is_candidate", F.lit(False)), candidates.withColumn("_is_candidate", F.lit(True))]
+    )
+    if max_rows is None:
+        return settle(in_window, rows)
+    return by_group_size(rows, [entity], max_rows, partial(settle, in_window), partial(settle, joined_back))
 
-def _revise_versions(
-    stored: DataFrame, incoming: DataFrame, dimension: Dimension, now: datetime, text: TextComparison
-) -> DataFrame:
-    entity = dimension.business_key
-    news = incoming.select(entity, F.struct(*dimension.versioned, *dimension.overwritten).alias("_new"))
+
+def _revise_versions(versions: DataFrame, dimension: Dimension, now: datetime, text: TextComparison) -> DataFrame:
+    """Correct and close versions by ``_new``, the values that came in for their entity, if any did."""
 
     def comes_in_with_other(columns: Sequence[str]) -> str:
-        return f"(_new IS NOT NULL AND {differs(stored.schema, columns, '', '_new.', text)})"
+        return f"(_new IS NOT NULL AND {differs(versions.schema, columns, '', '_new.', text)})"
 
     corrected = comes_in_with_other(dimension.overwritten)
     closed = f"(is_current AND {comes_in_with_other(dimension.versioned)})"
@@ -81,7 +97,18 @@ def _revise_versions(
         "is_current": F.expr(f"is_current AND NOT {closed}"),
         CHANGE: F.expr(f"if({corrected} OR {closed}, '{UPDATED}', '{UNCHANGED}')"),
     }
-    return lookup_join(stored, news, [entity], "left").withColumns(changes).drop("_new")
+    return versions.withColumns(changes).drop("_new")
+
+
+def _admit_candidates(versions: DataFrame, now: datetime) -> DataFrame:
+    """Keep the candidates whose entity has no current version. ``_has_current`` is null if it has none at all."""
+    is_successor = F.expr("_is_candidate AND _has_current IS NOT NULL")
+    changes = {
+        "effective_from": F.when(is_successor, moment(now)).otherwise(F.col("effective_from")),
+        CHANGE: F.expr(f"if(_is_candidate, '{INSERTED}', {CHANGE})"),
+    }
+    admitted = versions.where("NOT _is_candidate OR _has_current IS NOT TRUE")
+    return admitted.withColumns(changes).drop("_is_candidate", "_has_current")
 
 
 def history_of(

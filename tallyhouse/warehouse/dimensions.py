@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.errors import ParameterError
 from tallyhouse.operators.constraints import enforce, one_current, unique
+from tallyhouse.operators.groups import MAX_GROUP_ROWS
 from tallyhouse.operators.history import Dimension, merge_history, repair_history, start_history
 from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.warehouse.loading import LoadContext, write_changes
@@ -30,7 +31,8 @@ class DimensionTable(Dimension):
     def load(self, run: LoadContext) -> None:
         """Apply the valid staged rows. Invalid and missing entities stay as they are."""
         incoming = self.attributes_of(run.read(self.staging.name))
-        merged = merge_history(run.read(self.name), incoming, self, run.now, run.text)
+        max_rows = MAX_GROUP_ROWS if run.transaction.mark(self._inherited) else None
+        merged = merge_history(run.read(self.name), incoming, self, run.now, run.text, max_rows)
         run.write(self.name, merged, self.business_key, self.surrogate_key)
 
     def check(self, tables: Snapshot) -> None:
@@ -56,13 +58,20 @@ class DimensionTable(Dimension):
         merged = merge_history(inherited, self.attributes_of(staged), self, now)
         with store.transaction() as transaction:
             write_changes(transaction, self.name, merged, self.business_key, self.surrogate_key)
+            transaction.set_mark(self._inherited, True)
         return transaction.read(self.name)
 
+    @property
+    def _inherited(self) -> str:
+        """The mark of a dimension that began in another system, whose histories may be of any length."""
+        return f"inherited {self.name}"
+
     def _take_over(self, store: TableStore, versions: DataFrame) -> DataFrame:
         with store.transaction() as transaction:
             if transaction.has(self.name) and "effective_from" in transaction.read(self.name).columns:
                 raise ParameterError(f"{store.root.path} holds a history of {self.name} already.")
             stored = transaction.replace(self.name, versions)
+            transaction.set_mark(self._inherited, True)
             self.check(transaction)
         return stored
 

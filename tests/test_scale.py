@@ -1,6 +1,7 @@
 """What decides whether the jobs hold up on a cluster: their plans, hot keys and tasks that have to run twice."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import QUERIES
 from tallyhouse.lakehouse import silver
 from tallyhouse.operators.groups import MAX_GROUP_ROWS, with_group_size
+from tallyhouse.operators.history import merge_history
 from tallyhouse.operators.intervals import join_as_of
 from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.upsert import add_up, upsert
 from tallyhouse.sources.merged import MergedTable
+from tallyhouse.sources.tables import read_table
+from tallyhouse.warehouse.dimensions import DIM_CUSTOMER
 from tallyhouse.warehouse.loading import write_changes
 from tallyhouse.warehouse.model import Extracts
+from tests.awkward import EXTRACTS
 from tests.rows import TUESDAY, bronze_table, record, rows_of
 
 ROWS = 90_000
@@ -87,6 +92,16 @@ def test_an_upsert_shuffles_and_sorts_each_side_once(cluster, plan_of):
     assert (count_steps(plan, "Exchange"), count_steps(plan, "Sort")) == (2, 2)
 
 
+def test_a_history_merge_takes_one_shuffle_and_agrees_with_its_path_for_long_histories(cluster, awkward_dir, plan_of):
+    stored = read_table(cluster, awkward_dir, "legacy_dim_customer")
+    incoming = Extracts.read(cluster, awkward_dir).at(EXTRACTS[0]).customers
+    merge = partial(merge_history, stored, incoming, DIM_CUSTOMER, EXTRACTS[0])
+
+    plan = plan_of(merge(max_rows=None))
+    assert (count_steps(plan, "Scan"), count_steps(plan, "Exchange"), count_steps(plan, "Sort")) == (2, 1, 1)
+    assert rows_of(merge(max_rows=3)) == rows_of(merge(max_rows=None))
+
+
 def test_a_few_pending_changes_do_not_shuffle_the_rest_of_a_merged_table(spark, store, plan_of):
     table = MergedTable("a", ["key"], add_up)
     for size in (1000, 1):
