@@ -59,11 +59,14 @@ class Location:
             stream.close()
 
     def create_json(self, document: dict) -> bool:
+        return self.create_file(json.dumps(document).encode())
+
+    def create_file(self, content: bytes) -> bool:
         """Make the file appear complete or not at all. Returns False if it is there already."""
         draft = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAME_LOCK:
