@@ -35,7 +35,7 @@ TIERS = (0.2, 0.4, 0.65)
 NEARBY_WORDS = 3
 
 FEATURE_NAMES = [
-    *(f"{unit}_density_{tier}" for unit in ("term", "stem") for tier in range(len(TIERS))),
+    *(f"tier_{tier}_density" for tier in range(len(TIERS))),
     "lexicon_density",
     "lexicon_hits",
     "insult_density",
@@ -78,10 +78,8 @@ def toxicity_features(texts: Texts, lexicon: Lexicon, folds: np.ndarray | None =
     n_terms = np.maximum(terms.sizes, 1)
 
     insult = _word_list(INSULTS).get_indexer(terms.values) >= 0
-    by_term = np.maximum(lexicon.strength(terms, folds), insult)
-    by_stem = np.maximum.reduce([by_term, *(lexicon.strength(stem, folds) for stem in stems)])
-    densities = [terms.total(strength >= tier) / n_terms for strength in (by_term, by_stem) for tier in TIERS]
-    hit = by_stem >= TIERS[1]
+    strength = np.maximum.reduce([insult, *(lexicon.strength(entries, folds) for entries in (terms, *stems))])
+    hit = strength >= TIERS[1]
 
     second_person = _word_list(SECOND_PERSON).get_indexer(terms.values) >= 0
     addressed = np.zeros(len(hit), bool)
@@ -96,8 +94,8 @@ def toxicity_features(texts: Texts, lexicon: Lexicon, folds: np.ndarray | None =
     masking = (points == ord("*")) & np.roll(letter, -1) & ~np.roll(flags == 0, 1)
     stretching = letter & (points == np.roll(points, 1)) & (points == np.roll(points, 2))
     return [
-        *densities,
-        terms.total(by_stem**3) / n_terms,
+        *(terms.total(strength >= tier) / n_terms for tier in TIERS),
+        terms.total(strength**3) / n_terms,
         terms.total(hit).astype(np.float64),
         *(terms.total(flag) / n_terms for flag in (insult, second_person, hit & addressed)),
         characters.total(flags & CAPITAL > 0) / np.maximum(characters.total(letter), 1),
