@@ -33,7 +33,7 @@ PSEUDO_COUNT = 0.5
 MAX_HOT_WORDS = 500_000
 
 # The passes over the corpus start from a model of so many openings of texts, instead of from a random one.
-_OPENINGS, _OPENING_SYMBOLS, _OPENING_PASSES = 1000, 256, 25
+_OPENINGS, _OPENING_SYMBOLS, _OPENING_PASSES = 1000, 192, 20
 _SYMBOL_TYPE = np.dtype("<u2")
 _RARE = 0
 
@@ -163,9 +163,15 @@ def _starting_point(sequences: DataFrame, states: int, background: np.ndarray) -
     sample = bounded_sample(sequences.select(opening), _OPENINGS).toArrow()["symbols"].combine_chunks()
     openings = Ragged.from_binary(sample, _SYMBOL_TYPE)
 
-    emissions = background[:, None] * np.random.default_rng(0).gamma(2, size=(len(background), states))
-    tend_to_stay = (np.eye(states) + 1 / states) / 2
-    chain = HiddenMarkov(np.full(states, 1 / states), tend_to_stay, emissions / emissions.sum(axis=0))
-    for _ in range(_OPENING_PASSES):
-        chain = HiddenMarkov.from_counts(chain.expected_counts(openings), background)
-    return chain
+    draw = np.random.default_rng(0)
+
+    def fitted(transitions: np.ndarray) -> HiddenMarkov:
+        emissions = background[:, None] * draw.exponential(size=(len(background), states))
+        chain = HiddenMarkov(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
+        for _ in range(_OPENING_PASSES):
+            chain = HiddenMarkov.from_counts(chain.expected_counts(openings), background)
+        return chain
+
+    # States that tend to stay become languages and topics, those that tend to move on become places in a phrase.
+    starts = (0.8 * np.roll(np.eye(states), step, axis=1) + 0.2 / states for step in (0, 1))
+    return max(map(fitted, starts), key=lambda chain: chain.log10_likelihoods(openings).sum())
