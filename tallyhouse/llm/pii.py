@@ -101,7 +101,7 @@ def redact_personal_data(documents: DataFrame, model: SpanModel, min_probability
             done = max(done, end)
         return "".join(parts) + text[done:]
 
-    return map_texts(id_and_text(documents), lambda texts: [list(map(redact, texts.strings.to_pylist()))], "text string")
+    return map_texts(id_and_text(documents), lambda some: [list(map(redact, some.strings.to_pylist()))], "text string")
 
 
 def _count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

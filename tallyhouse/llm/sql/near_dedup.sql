@@ -4,7 +4,8 @@ WITH RECURSIVE shingles AS (
     UNION SELECT doc_id, lower_words[1] FROM document_words WHERE len(lower_words) = 1),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 80 * (x.n + y.n - common)),

@@ -3,12 +3,14 @@
 WITH folds AS (
     -- CRC-32 of the id as text: each character is folded in and followed by eight shifts, written as -1.
     SELECT doc_id, xor(4294967295, list_reduce(
-        flatten(list_transform(string_split(doc_id::VARCHAR, ''), lambda sign: [ascii(sign)::BIGINT] || repeat([-1], 8))),
+        flatten(list_transform(string_split(doc_id::VARCHAR, ''),
+                               lambda sign: [ascii(sign)::BIGINT] || repeat([-1], 8))),
         lambda crc, step: if(step < 0, xor(crc >> 1, (crc & 1) * 3988292384), xor(crc, step)),
         4294967295)) % 5 = 1 AS held_out
     FROM documents),
 tokens AS (
-    SELECT doc_id, held_out, unnest(list_append(lower_words, '')) AS token FROM document_words JOIN folds USING (doc_id)),
+    SELECT doc_id, held_out, unnest(list_append(lower_words, '')) AS token
+    FROM document_words JOIN folds USING (doc_id)),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
