@@ -1,26 +1,30 @@
 """Replaying accounts under a rule that declines any withdrawal above the balance.
 
-Each refusal changes what later withdrawals can draw on, so no running sum gives the answer: an account is
-folded step by step. A step is a run of consecutive transactions, known only by its totals. It can be decided
-as a whole if the balance carries it through its lowest point or covers none of its withdrawals, which for a
-single transaction is always so.
-
-An ordinary account is folded from its single transactions in one task. An account that is too large for that
-is cut into chunks, which are summed in parallel. It is then folded from the chunk totals, and only a chunk
-that cannot be decided as a whole is opened. Deposits come first in a day, so that takes a chunk or two on a
-day when the money runs out, and none on other days, however many transactions the days have.
+Each refusal changes what later withdrawals can draw on, so no running sum gives the answer: an account is folded
+transaction by transaction. An account that is too large for one task is cut into chunks. Each day of each chunk is
+summarized in parallel, as its deposits and its withdrawals by power of two, and the summaries are folded instead.
+
+Deposits come first in a day, and from then on the balance only falls. So a class of withdrawals whose smallest is
+above the balance is declined whole, and if the balance covers all other classes, they are posted whole. Only where
+it does not is a chunk opened, which takes a pass. Either the money runs out there, or the balance has fallen among
+the amounts of one class, and the first of them that is posted halves it. The passes therefore follow the days on
+which the account runs dry and the logarithm of its balance, not its number of transactions. The exception is a day
+on which chunk after chunk has a withdrawal that misses the falling balance by less than that chunk's other ones.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, total_if
+from tallyhouse.functions.money import TOTAL, total, total_if
 from tallyhouse.lakehouse.postings import account_postings, is_deposit
 from tallyhouse.operators.groups import MAX_GROUP_ROWS, by_group_size
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.scratch import materialize
 
+# One pass folds the summaries of so many chunks of an account at most, which bounds the memory of its task.
+CHUNKS_PER_PASS = 10_000
+
 _ACCOUNT = ["account_id", "currency"]
 _REPLAY_ORDER = ["created_date", "is_withdrawal", "transaction_id", "batch_date"]
 
@@ -28,11 +32,6 @@ _OPENING_STATE = f"""named_struct(
     'balance', CAST(0 AS {TOTAL}), 'declined_count', 0L, 'declined_amount', CAST(0 AS {TOTAL}),
     'first_declined_date', CAST(NULL AS DATE), 'stuck_at', CAST(NULL AS BIGINT))"""
 
-_SINGLE_STEP = """named_struct(
-    'deposited', if(is_withdrawal, 0, amount), 'withdrawn', if(is_withdrawal, amount, 0),
-    'withdrawals', if(is_withdrawal, 1L, 0L), 'smallest_withdrawal', amount, 'needed', if(is_withdrawal, amount, 0),
-    'first_withdrawal_date', created_date, 'chunk', CAST(NULL AS BIGINT))"""
-
 
 def replay_without_overdraft(accepted: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per account and currency, what is posted and what is declined, starting from a balance of 0.
@@ -54,88 +53,108 @@ def replay_without_overdraft(accepted: DataFrame, max_rows: int = MAX_GROUP_ROWS
     )
 
 
-def _advance(state: Column, entry: Column) -> Column:
-    """The state after one more step. At a chunk that has to be opened, the fold gets stuck."""
-    step = entry["step"]
-    credited = state["balance"] + step["deposited"]
-    posted = state.withField("balance", (credited - step["withdrawn"]).cast(TOTAL))
-    declined = F.struct(
-        credited.cast(TOTAL).alias("balance"),
-        (state["declined_count"] + step["withdrawals"]).alias("declined_count"),
-        (state["declined_amount"] + step["withdrawn"]).cast(TOTAL).alias("declined_amount"),
-        F.coalesce(state["first_declined_date"], step["first_withdrawal_date"]).alias("first_declined_date"),
+def _with_balance(state: Column, balance: Column) -> Column:
+    return state.withField("balance", balance.cast(TOTAL))
+
+
+def _with_declined(state: Column, balance: Column, count: Column | int, amount: Column, day: Column) -> Column:
+    return F.struct(
+        balance.cast(TOTAL).alias("balance"),
+        (state["declined_count"] + count).alias("declined_count"),
+        (state["declined_amount"] + amount).cast(TOTAL).alias("declined_amount"),
+        F.coalesce(state["first_declined_date"], F.when(amount > 0, day)).alias("first_declined_date"),
         state["stuck_at"].alias("stuck_at"),
     )
+
+
+def _after_transaction(state: Column, row: Column) -> Column:
+    balance, amount = state["balance"], row["amount"]
+    return (
+        F.when(~row["is_withdrawal"], _with_balance(state, balance + amount))
+        .when(amount <= balance, _with_balance(state, balance - amount))
+        .otherwise(_with_declined(state, balance, 1, amount, row["created_date"]))
+    )
+
+
+def _after_summary(state: Column, day: Column) -> Column:
+    """The state after one day of one chunk. Where the order of the withdrawals matters, the fold gets stuck."""
+
+    def summed(classes: Column, field: str, kind: str) -> Column:
+        return F.aggregate(classes, F.lit(0).cast(kind), lambda so_far, each: (so_far + each[field]).cast(kind))
+
+    credited = state["balance"] + day["deposited"]
+    too_large = F.filter(day["classes"], lambda each: each["smallest"] > credited)
+    posted = summed(F.filter(day["classes"], lambda each: each["smallest"] <= credited), "amount", TOTAL)
+    declined = summed(too_large, "row_count", "bigint"), summed(too_large, "amount", TOTAL)
     return (
         F.when(state["stuck_at"].isNotNull(), state)
-        .when(step["needed"] <= state["balance"], posted)
-        .when(step["smallest_withdrawal"] > credited, declined)
-        .otherwise(state.withField("stuck_at", step["chunk"]))
+        .when(posted <= credited, _with_declined(state, credited - posted, *declined, day["created_date"]))
+        .otherwise(state.withField("stuck_at", day["position"]))
     )
 
 
-def _in_order(*order_by: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*order_by, "step"))).alias("steps")
+def _in_order(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns)))
 
 
 def _replay_whole(postings: DataFrame) -> DataFrame:
-    steps = postings.withColumn("step", F.expr(_SINGLE_STEP))
-    accounts = steps.groupBy(*_ACCOUNT).agg(F.count("*").alias("row_count"), _in_order(*_REPLAY_ORDER))
-    return accounts.withColumn("state", F.aggregate("steps", F.expr(_OPENING_STATE), _advance)).drop("steps")
+    state = F.aggregate(_in_order(*_REPLAY_ORDER, "amount"), F.expr(_OPENING_STATE), _after_transaction)
+    return postings.groupBy(*_ACCOUNT).agg(F.count("*").alias("row_count"), state.alias("state"))
 
 
 def _replay_in_chunks(postings: DataFrame, chunk_rows: int) -> DataFrame:
-    """Each pass opens the chunk that an account is stuck at and goes on from there by chunk totals."""
     numbered = number_rows(postings, [*_ACCOUNT, *_REPLAY_ORDER], "position")
     rows = materialize(numbered.withColumn("chunk", F.expr(f"position DIV {chunk_rows}")), "chunked")
-    chunks = materialize(_chunk_totals(rows), "chunk-totals")
-    accounts = chunks.groupBy(*_ACCOUNT).agg(
+    summaries = materialize(_summarize(rows), "summaries")
+    accounts = summaries.groupBy(*_ACCOUNT).agg(
         F.sum("row_count").alias("row_count"),
         F.max("chunk").alias("last_chunk"),
-        F.expr(_OPENING_STATE).withField("stuck_at", F.min("chunk")).alias("state"),
+        F.expr(_OPENING_STATE).withField("stuck_at", F.min("position")).alias("state"),
     )
     accounts = materialize(accounts, "replay")
     while not accounts.where("state.stuck_at IS NOT NULL").isEmpty():
-        accounts = materialize(_resume(accounts, rows, chunks, look_ahead=chunk_rows), "replay")
+        accounts = materialize(_resume(accounts, rows, summaries, chunk_rows), "replay")
     return accounts.drop("last_chunk")
 
 
-def _chunk_totals(rows: DataFrame) -> DataFrame:
-    """Each chunk as one step. ``needed`` is the least balance with which nothing in it is declined."""
+def _summarize(rows: DataFrame) -> DataFrame:
+    day = [*_ACCOUNT, "chunk", "created_date"]
     is_withdrawal = F.col("is_withdrawal")
-    so_far = Window.partitionBy(*_ACCOUNT, "chunk").orderBy("position")
-    rows = rows.withColumn("drawn", F.sum(F.expr("if(is_withdrawal, amount, -amount)")).over(so_far))
-    step = F.struct(
-        total_if(~is_withdrawal, "amount").alias("deposited"),
-        total_if(is_withdrawal, "amount").alias("withdrawn"),
-        F.count_if(is_withdrawal).alias("withdrawals"),
-        F.min(F.when(is_withdrawal, F.col("amount"))).alias("smallest_withdrawal"),
-        F.max("drawn").alias("needed"),
-        F.min(F.when(is_withdrawal, F.col("created_date"))).alias("first_withdrawal_date"),
-        F.col("chunk"),
+    classes = rows.groupBy(*day, is_withdrawal, F.when(is_withdrawal, F.floor(F.log2("amount")))).agg(
+        F.count("*").alias("row_count"),
+        F.min("position").alias("position"),
+        total("amount").alias("amount"),
+        F.min("amount").alias("smallest"),
     )
-    return rows.groupBy(*_ACCOUNT, "chunk").agg(
-        F.count("*").alias("row_count"), F.min("position").alias("position"), step.alias("step")
+    return classes.groupBy(*day).agg(
+        F.collect_list(F.when(is_withdrawal, F.struct("smallest", "row_count", "amount"))).alias("classes"),
+        F.sum("row_count").alias("row_count"),
+        F.min("position").alias("position"),
+        total_if(~is_withdrawal, "amount").alias("deposited"),
     )
 
 
-def _resume(accounts: DataFrame, rows: DataFrame, chunks: DataFrame, look_ahead: int) -> DataFrame:
-    stuck = accounts.where("state.stuck_at IS NOT NULL").select(*_ACCOUNT, "state.stuck_at")
+def _resume(accounts: DataFrame, rows: DataFrame, summaries: DataFrame, chunk_rows: int) -> DataFrame:
+    """One pass: fold the rest of the chunk that each account is stuck in, and then the summaries after it."""
+    stuck_in = F.expr(f"state.stuck_at DIV {chunk_rows}")
+    stuck = accounts.select(*_ACCOUNT, "state.stuck_at", stuck_in.alias("stuck_in")).dropna()
     # The rows are stored in order, so this range lets the scan skip all row groups outside of it.
-    in_reach = F.col("chunk").between(*stuck.agg(F.min("stuck_at"), F.max("stuck_at")).first())
-    opened = rows.where(in_reach).join(stuck.withColumnRenamed("stuck_at", "chunk"), [*_ACCOUNT, "chunk"])
-    is_ahead = (F.col("chunk") - F.col("stuck_at")).between(1, look_ahead)
-    ahead = lookup_join(chunks, stuck, _ACCOUNT, where=is_ahead)
-    steps = opened.selectExpr(*_ACCOUNT, "position", f"{_SINGLE_STEP} AS step").unionByName(
-        ahead.select(*_ACCOUNT, "position", "step")
-    )
+    in_reach = F.col("chunk").between(*stuck.agg(F.min("stuck_in"), F.max("stuck_in")).first())
+    opened = rows.where(in_reach).join(stuck.withColumnRenamed("stuck_in", "chunk"), [*_ACCOUNT, "chunk"])
+    opened = opened.where("position >= stuck_at").groupBy(*_ACCOUNT)
+    opened = opened.agg(_in_order("position", "created_date", "is_withdrawal", "amount").alias("opened"))
+    is_ahead = (F.col("chunk") - F.col("stuck_in")).between(1, CHUNKS_PER_PASS)
+    ahead = lookup_join(summaries, stuck, _ACCOUNT, where=is_ahead).groupBy(*_ACCOUNT)
+    ahead = ahead.agg(_in_order("position", "created_date", "deposited", "classes").alias("ahead"))
 
     freed = F.col("state").withField("stuck_at", F.lit(None).cast("bigint"))
-    unseen = F.col("state.stuck_at") + look_ahead + 1
-    next_stop = F.coalesce("folded.stuck_at", F.when(unseen <= F.col("last_chunk"), unseen))
+    unseen = stuck_in + CHUNKS_PER_PASS + 1
+    next_stop = F.coalesce("folded.stuck_at", F.when(unseen <= F.col("last_chunk"), unseen * chunk_rows))
     return (
-        accounts.join(steps.groupBy(*_ACCOUNT).agg(_in_order("position")), _ACCOUNT, "left")
-        .withColumn("folded", F.coalesce(F.aggregate("steps", freed, _advance), "state"))
+        accounts.join(opened, _ACCOUNT, "left")
+        .join(ahead, _ACCOUNT, "left")
+        .withColumn("folded", F.coalesce(F.aggregate("opened", freed, _after_transaction), "state"))
+        .withColumn("folded", F.coalesce(F.aggregate("ahead", F.col("folded"), _after_summary), "folded"))
         .withColumn("state", F.col("folded").withField("stuck_at", next_stop))
-        .drop("steps", "folded")
+        .drop("opened", "ahead", "folded")
     )

@@ -1,11 +1,13 @@
 from collections import defaultdict
 from decimal import Decimal
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tallyhouse.lakehouse.inputs import accepted_transactions
 from tallyhouse.lakehouse.validation import accept
+from tallyhouse.ledger import overdraft
 from tallyhouse.ledger.overdraft import replay_without_overdraft
 from tallyhouse.ledger.queries import overdraft_replay
 from tests.rows import bronze_table, in_order, record, rows_of
@@ -64,3 +66,15 @@ def test_accounts_too_large_for_one_task_give_the_same_result(spark):
     ]
     accepted = accept(bronze_table(spark, *records, record("alone", "SMALL")))
     assert rows_of(replay_without_overdraft(accepted, max_rows=8)) == replayed_one_by_one(accepted)
+
+
+@pytest.mark.parametrize("chunks", [5, 60])
+def test_a_huge_withdrawal_in_every_chunk_does_not_cost_a_pass_each(spark, monkeypatch, chunks):
+    resume = Mock(wraps=overdraft._resume)
+    monkeypatch.setattr(overdraft, "_resume", resume)
+    amounts = ["9000000000", "1", "2", "1", "5", "1", "0.10", "1", "3", "1"] * chunks
+    withdrawals = (record(f"W{number:04}", amount=amount, kind="Withdrawal") for number, amount in enumerate(amounts))
+    accepted = accept(bronze_table(spark, record("D", amount=str(10 * chunks)), *withdrawals))
+
+    assert rows_of(replay_without_overdraft(accepted, max_rows=10)) == replayed_one_by_one(accepted)
+    assert resume.call_count <= 3
