@@ -90,17 +90,17 @@ def missing_ranges(rows: DataFrame, key: str, number: str, max_rows: int = MAX_G
     """Per key, the ``first_missing`` and ``last_missing`` of each run of whole numbers that its rows skip.
 
     The numbers themselves are never sorted. They are packed into 64-bit words before the shuffle, and only the
-    edges, where a bit differs from the one before it, are unpacked and put in order.
+    edges, where a bit differs from the one before it, are unpacked and put in order. They may be decimals.
     """
-    words = rows.groupBy(key, F.shiftright(number, 6).alias("_word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS _bits")
+    words = rows.groupBy(key, F.expr(f"{number} - pmod({number}, 64) AS _word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int(pmod({number}, 64)))) AS _bits")
     )
     # The bit before a word's first is the last one of the word before.
-    within, carried = "_word, _bits, _bits ^ shiftleft(_bits, 1)", "_word + 1, 0L, shiftrightunsigned(_bits, 63)"
+    within, carried = "_word, _bits, _bits ^ shiftleft(_bits, 1)", "_word + 64, 0L, shiftrightunsigned(_bits, 63)"
     parts = words.selectExpr(key, f"stack(2, {within}, {carried}) AS (_word, _bits, _flips)")
     flips = parts.groupBy(key, "_word").agg(F.bit_or("_bits").alias("_bits"), F.bit_xor("_flips").alias("_flips"))
     places = flips.withColumn("_place", F.expr("explode(filter(sequence(0, 63), place -> getbit(_flips, place) = 1))"))
-    edges = places.selectExpr(key, "_word * 64 + _place AS first_missing", "getbit(_bits, _place) = 0 AS _opens_gap")
+    edges = places.selectExpr(key, "_word + _place AS first_missing", "getbit(_bits, _place) = 0 AS _opens_gap")
     followed = with_next_value(materialize(edges, "edges"), key, ["first_missing"], "first_missing", "_next", max_rows)
     gaps = followed.where("_opens_gap AND _next IS NOT NULL")
     return gaps.selectExpr(key, "first_missing", "_next - 1 AS last_missing")

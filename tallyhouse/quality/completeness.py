@@ -12,20 +12,23 @@ from tallyhouse.operators.intervals import missing_ranges
 from tallyhouse.sources.tables import local_table
 
 # A serially numbered id: the letters of its series, then its number.
-SERIAL_ID = "([A-Za-z]*)([0-9]{1,18})"
+SERIAL_ID = "([A-Za-z]*)([0-9]+)"
 
-# Rows that are this many weeks old or older fall in one class.
-OLDEST_WEEK = 13
+# Numbers are counted in so many digits. Any digits before those, other than zeros, belong to the series.
+NUMBER_DIGITS = 36
+_NUMBER = "decimal(38,0)"
 
 
 def id_gaps(bronze: DataFrame) -> DataFrame:
     """The runs of serial numbers that no batch has delivered, valid or not. A long one points to a lost file."""
+    letters, digits = (F.regexp_extract("transaction_id", SERIAL_ID, group) for group in (1, 2))
+    leading_digits = F.ltrim(F.left(digits, F.length(digits) - NUMBER_DIGITS), F.lit("0"))
     serials = (
         identified(bronze)
         .where(matches_wholly(F.col("transaction_id"), SERIAL_ID))
         .select(
-            F.upper(F.regexp_extract("transaction_id", SERIAL_ID, 1)).alias("series"),
-            F.regexp_extract("transaction_id", SERIAL_ID, 2).try_cast("bigint").alias("number"),
+            F.concat(F.upper(letters), leading_digits).alias("series"),
+            F.right(digits, F.lit(NUMBER_DIGITS)).try_cast(_NUMBER).alias("number"),
         )
     )
     gaps = missing_ranges(serials, "series", "number")
@@ -36,15 +39,16 @@ def drift(bronze: DataFrame) -> DataFrame:
     """How far each batch's mix of currencies, types, sizes and ages is from that of the batch before.
 
     ``distance`` is the share of rows that would have to change class to make the two mixes equal (total
-    variation). Amounts sent in cents, or a region left out, show here and in no rule on single rows.
+    variation). Amounts sent in cents, or a region left out, show here and in no rule on single rows. Sizes and ages
+    have classes without an upper end: the digits of the amount, and the greatest power of two in the days.
     """
     kind = F.col("transaction_type")
-    age = F.floor(F.datediff("batch_date", "created_date") / 7)
+    age = F.datediff("batch_date", "created_date")
     features = {
         "currency": F.col("currency"),
         "transaction_type": F.when(kind.isin(*TRANSACTION_TYPES), kind),
         "amount_digits": F.length(F.floor(F.abs("amount")).cast("string")),
-        "age_in_weeks": F.when(age >= 0, F.least(age, F.lit(OLDEST_WEEK))),
+        "age_in_days": F.when(age == 0, 0).when(age > 0, F.pow(2, F.length(F.bin(age)) - 1).cast("int")),
     }
     classes = [
         F.struct(F.lit(name).alias("feature"), F.coalesce(value.cast("string"), F.lit("invalid")).alias("class"))

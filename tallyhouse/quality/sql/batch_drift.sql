@@ -1,10 +1,11 @@
 -- The total variation distance between each batch and the one before it, feature by feature.
 -- needs: verdicts
 WITH classed AS (
-    SELECT batch_date, unnest(['currency', 'transaction_type', 'amount_digits', 'age_in_weeks']) AS feature,
+    SELECT batch_date, unnest(['currency', 'transaction_type', 'amount_digits', 'age_in_days']) AS feature,
            unnest([clean_currency, if(is_valid_transaction_type, transaction_type, 'invalid'),
                    coalesce(length(floor(abs(amount))::BIGINT::VARCHAR)::VARCHAR, 'invalid'),
-                   if(is_valid_date, least((batch_date - created_date) // 7, 13)::VARCHAR, 'invalid')]) AS class
+                   CASE WHEN NOT is_valid_date THEN 'invalid' WHEN batch_date = created_date THEN '0'
+                        ELSE (1 << floor(log2(batch_date - created_date))::INTEGER)::VARCHAR END]) AS class
     FROM verdicts
 ), batches AS (
     SELECT batch_date, lag(batch_date) OVER in_time AS previous_batch_date, count(*) AS size,
