@@ -2,7 +2,7 @@
 -- needs: parsed_rows
 WITH flagged AS (
     SELECT *, (created_date <= batch_date) IS TRUE AS is_valid_date,
-           (amount > 0 AND regexp_full_match(raw_amount, '[0-9]+(\.[0-9]{1,2})?')) IS TRUE AS is_valid_amount,
+           (amount > 0 AND regexp_full_match(raw_amount, '[0-9]+(\.[0-9]{1,2})?\r?\n?')) IS TRUE AS is_valid_amount,
            (transaction_type IN ('Deposit', 'Withdrawal')) IS TRUE AS is_valid_transaction_type,
            count(*) OVER (PARTITION BY origin, batch_date, transaction_id) AS transaction_id_count,
            (transaction_id <> '') IS TRUE AS is_valid_transaction_id

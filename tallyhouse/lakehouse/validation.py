@@ -26,6 +26,9 @@ FIELDS_ARE_VALID = " AND ".join(FIELD_FLAGS)
 # An id must be unique within its batch.
 ID_IN_BATCH = ("transaction_id", "batch_date")
 
+# The last field of a sender's line may keep its line end.
+_VALID_AMOUNT = rf"{PLAIN_AMOUNT}\r?\n?"
+
 
 def trim_ids(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("transaction_id", F.trim("transaction_id"))
@@ -56,7 +59,7 @@ def check_fields(parsed: DataFrame) -> DataFrame:
     """Add the flags of the rules that need only the row itself. A null field fails its rule."""
     rules = {
         "is_valid_date": F.col("created_date") <= F.col("batch_date"),
-        "is_valid_amount": (F.col("amount") > 0) & matches_wholly(F.col("raw_amount"), PLAIN_AMOUNT),
+        "is_valid_amount": (F.col("amount") > 0) & matches_wholly(F.col("raw_amount"), _VALID_AMOUNT),
         "is_valid_transaction_type": F.col("transaction_type").isin(*TRANSACTION_TYPES),
         "is_valid_transaction_id": F.col("transaction_id") != "",
     }

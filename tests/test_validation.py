@@ -37,8 +37,8 @@ def test_dates_may_be_partial_or_carry_a_time(spark):
 
 
 def test_an_amount_must_be_sent_plain_and_positive(spark):
-    valid = ["25", "25.0", "25.00", "0.01"]
-    invalid = ["25.000", "25.005", "0.00", "-25.00", "+25", " 25.00", "25.00\n", "2.5e1", None]
+    valid = ["25", "25.0", "25.00", "0.01", "25\n", "25\r", "25\r\n"]
+    invalid = ["25.000", "25.005", "0.00", "-25.00", "+25", " 25.00", "25\n\n", "25\n\r", "2.5e1", None]
     judged = validate(bronze_table(spark, *(record("T1", amount=text) for text in valid + invalid)))
     assert dict(rows_of(judged, "raw_amount", "is_valid_amount")) == {text: text in valid for text in valid + invalid}
 
