@@ -52,7 +52,8 @@ def order_lifecycles(orders: DataFrame) -> DataFrame:
     """One row per order as last seen, with the first extract that showed it in each status.
 
     Sales facts take no notice of the status, so this is where to see which of them were returned after
-    completion, and for how many days the open ones have been pending.
+    completion, and for how many days the open ones have been pending. An order that has left the source, or is dated
+    after the extract that last showed it, is flagged as such and has no age.
     """
     status = F.col("std_order_status")
     reached = {"pending_ts": PENDING, "completed_ts": COMPLETED, "cancelled_ts": CANCELLED}
@@ -62,10 +63,15 @@ def order_lifecycles(orders: DataFrame) -> DataFrame:
         F.max("extract_ts").alias("last_seen_ts"),
         *(F.min(F.when(status == name, F.col("extract_ts"))).alias(column) for column, name in reached.items()),
     )
+    is_gone = F.col("last_seen_ts") < orders.select(F.max("extract_ts")).scalar()
+    is_future_dated = F.col("order_date") > F.col("last_seen_ts")
+    is_waiting = (status == PENDING) & ~is_gone & ~is_future_dated
     return lifecycles.withColumns(
         {
             "is_returned": status.eqNullSafe(CANCELLED) & F.col("completed_ts").isNotNull(),
-            "days_pending": F.when(status == PENDING, F.datediff("last_seen_ts", "order_date")),
+            "is_gone": is_gone,
+            "is_future_dated": is_future_dated,
+            "days_pending": F.when(is_waiting, F.datediff("last_seen_ts", "order_date")),
         }
     )
 
