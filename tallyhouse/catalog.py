@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.lakehouse import queries as lakehouse
-from tallyhouse.lakehouse import silver
+from tallyhouse.lakehouse.current import CURRENT
 from tallyhouse.learning import queries as learning
 from tallyhouse.ledger import queries as ledger
 from tallyhouse.plans import queries as plans
@@ -15,6 +15,8 @@ from tallyhouse.sources.store import Snapshot
 from tallyhouse.streaming import orders, transactions
 from tallyhouse.streaming import queries as streaming
 from tallyhouse.warehouse import queries as warehouse
+from tallyhouse.warehouse.model import SCHEMAS as WAREHOUSE_SCHEMAS
+from tallyhouse.warehouse.model import stored_table
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -27,11 +29,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 _MERGED_TABLES = {
     table.name: table
     for table in (
-        silver.CURRENT,
+        CURRENT,
         transactions.BALANCES,
         transactions.WEEKLY_TOTALS,
         orders.CURRENT_ORDERS,
-        orders.PRODUCT_OBSERVATIONS,
         orders.PRODUCT_HISTORY,
         orders.ORDER_TOTALS,
     )
@@ -40,6 +41,8 @@ _MERGED_TABLES = {
 
 def read_published(snapshot: Snapshot, name: str) -> DataFrame:
     """Any table that a job of this library publishes, as its readers should see it."""
+    if name in WAREHOUSE_SCHEMAS and snapshot.has(name):
+        return stored_table(snapshot, name)
     return _MERGED_TABLES[name].read(snapshot) if name in _MERGED_TABLES else snapshot.read(name)
 
 

@@ -18,8 +18,8 @@ from tallyhouse.catalog import QUERIES, create_views, read_published
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.moments import strict_date, utc_now
 from tallyhouse.functions.text import TextComparison
-from tallyhouse.lakehouse import bronze, gold, silver
-from tallyhouse.plans.lakehouse import Lakehouse
+from tallyhouse.lakehouse import audit, bronze, gold, silver
+from tallyhouse.plans.lakehouse import Lakehouse, refresh_running_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.filesystem import literal_path
@@ -31,7 +31,9 @@ from tallyhouse.streaming import files, orders, transactions
 from tallyhouse.warehouse import facts, reports
 from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
-from tallyhouse.warehouse.model import Extracts
+from tallyhouse.warehouse.journal import SALES_JOURNAL
+from tallyhouse.warehouse.model import Extracts, WarehouseTables
+from tallyhouse.warehouse.unknown_members import FACT_SALES_COMPLETE
 
 log = logging.getLogger(__name__)
 
@@ -83,15 +85,18 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply one Silver batch to the running daily totals and to the table of current transactions."""
-    store = TableStore(spark, args.root)
-    accepted = silver.read_accepted(store.snapshot(), [args.batch_date])
-    gold.refresh_running_totals(store, accepted, args.batch_date)
-    silver.merge_batch(store, accepted)
+    with TableStore(spark, args.root).transaction() as transaction:
+        refresh_running_tables(transaction, args.batch_date)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare Silver with Bronze row by row, and rebuild the batches that differ."""
+    return audit.repair_silver(TableStore(spark, args.root)).orderBy("batch_date", "dataset")
 
 
 def _batch(spark: SparkSession, args: Namespace) -> None:
     """Take one delivery through Bronze, Silver and its Gold summary, all or nothing."""
-    print(json.dumps(asdict(Lakehouse(spark, args.root).run_batch(args.input, args.batch_date))))
+    print(json.dumps(asdict(Lakehouse(spark, args.root).run_batch(args.input, args.batch_date, args.refresh))))
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -102,13 +107,19 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
     """Load the extracts that are newer than the warehouse, or take a new one from the order system."""
-    warehouse = Warehouse(spark, args.root, text=TextComparison.LOOSE if args.ignore_case else TextComparison.EXACT)
+    text = TextComparison.LOOSE if args.ignore_case else TextComparison.EXACT
+    warehouse = Warehouse(spark, args.root, [*WarehouseTables._fields, *args.also], text, args.enforce_lengths)
     extracts = Extracts.read(spark, args.input) if args.input else Extracts.take(spark, args.source_schema, utc_now())
     load = (extracts, args.start_date, args.end_date)
     for run in [warehouse.backfill(*load)] if args.backfill else warehouse.catch_up(*load):
         print(json.dumps(asdict(run)))
 
 
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the rows of a warehouse table that runs have inserted or updated."""
+    return Warehouse(spark, args.root).changes(args.name, args.since_version)
+
+
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Take over an older warehouse's dimension: give a flat one history, or repair the history it has."""
     dimension, rows = DIMENSIONS[args.name], spark.read.parquet(literal_path(args.input))
@@ -192,7 +203,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("silver", _silver, root).add_argument("--batch-date", type=strict_date, metavar="YYYY-MM-DD")
     command("gold", _gold, root)
     command("refresh", _refresh, root, batch)
-    command("batch", _batch, source, root, batch)
+    whole_batch = command("batch", _batch, source, root, batch)
+    whole_batch.add_argument("--refresh", action="store_true", help="include what the command refresh does")
+    command("repair", _repair, root, output)
     command("inspect", _inspect, root, batch, output)
 
     warehouse = command("warehouse", _warehouse, root)
@@ -203,6 +216,12 @@ def build_parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--end-date", type=strict_date, default=DEFAULT_END, help="last day of the calendar")
     warehouse.add_argument("--backfill", action="store_true", help="fill an empty warehouse in a single run")
     warehouse.add_argument("--ignore-case", action="store_true", help="case and trailing spaces are no change")
+    warehouse.add_argument("--enforce-lengths", action="store_true", help="text beyond its declared length fails a run")
+    further = [FACT_SALES_COMPLETE, SALES_JOURNAL]
+    warehouse.add_argument("--also", nargs="*", default=[], choices=further, help="further tables for runs to load")
+    changes = command("changes", _changes, root, output)
+    changes.add_argument("name", choices=WarehouseTables._fields)
+    changes.add_argument("--since-version", type=int, default=0, help="the version that the reader has already")
     command("migrate", _migrate, source, root).add_argument("name", choices=DIMENSIONS)
     command("sales", _sales, root, output).add_argument("name", choices=SALES_REPORTS)
 

@@ -32,10 +32,14 @@ class ReconciliationError(TallyhouseError):
 
 
 class ConstraintError(TallyhouseError):
-    """A table breaks a key, a required column or a foreign key."""
+    """A table breaks a key, a required column, a foreign key or a length. ``rows`` is in how many, if counted."""
 
     code = "CONSTRAINT_VIOLATED"
 
+    def __init__(self, message: str, rows: int | None = None):
+        super().__init__(message)
+        self.rows = rows
+
 
 class ConcurrentWriteError(TallyhouseError):
     """Another writer published the same table or batch first."""

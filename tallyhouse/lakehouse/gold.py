@@ -18,7 +18,8 @@ from tallyhouse.lakehouse.silver import SILVER, read_accepted
 from tallyhouse.lakehouse.validation import RULES
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import run_together
-from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import Snapshot, Transaction
 
 BATCH_SUMMARY = "gold_batch_summary"
 RUNNING_TOTALS = "gold_running_totals"
@@ -147,27 +148,35 @@ def monthly_statements(accepted: DataFrame, first_month: date, last_month: date)
     ).where(F.col("month_start") >= first)
 
 
-def average_daily_balances(accepted: DataFrame, first_month: date, last_month: date) -> DataFrame:
+def average_daily_balances(
+    accepted: DataFrame, first_month: date = date.min, last_month: date | None = None
+) -> DataFrame:
     """The basis for interest and overdraft fees: each month's mean and lowest end-of-day balance.
 
     A balance is weighted by the days until the next one, so quiet days are never spelled out. An account starts
-    in the month of its first transaction, with a balance of 0 on the days before it.
+    in the month of its first transaction, with a balance of 0 on the days before it. Unless a period is given,
+    all accounts are reported up to the month of the newest transaction.
     """
-    first, last = _month_starts(first_month, last_month)
+    balances = account_balances(accepted)
+    if last_month is None:
+        balances = materialize(balances, "balances")
+        last_month = max(balances.agg(F.max("created_date")).first()[0] or first_month, first_month)
+    first, last = map(day_literal, _month_starts(first_month, last_month))
     in_order = Window.partitionBy("account_id", "currency").orderBy("created_date")
-    spans = account_balances(accepted).select(
+    spans = balances.select(
         "account_id",
         "currency",
         F.col("closing_balance").alias("balance"),
-        F.greatest("created_date", F.lit(first)).alias("since"),
-        F.least(F.lead("created_date").over(in_order) - 1, F.last_day(F.lit(last))).alias("through"),
+        F.greatest("created_date", first).alias("since"),
+        F.least(F.lead("created_date").over(in_order) - 1, F.last_day(last)).alias("through"),
     )
-    months = F.explode(F.sequence(month_start("since"), "through", F.expr("INTERVAL 1 MONTH")))
+    further_months = F.expr("12 * (year(through) - year(since)) + month(through) - month(since)")
     days_held = F.expr("datediff(least(through, last_day(month_start)), greatest(since, month_start)) + 1")
     days_in_month = F.dayofmonth(F.last_day("month_start"))
     return (
         spans.where("since <= through")
-        .withColumn("month_start", months)
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), further_months)))
+        .withColumn("month_start", F.add_months(month_start("since"), "months_on"))
         .withColumn("days", days_held)
         .groupBy("account_id", "currency", "month_start")
         .agg(
@@ -206,7 +215,7 @@ def write_reports(transaction: Transaction) -> None:
     run_together(transaction.spark, [partial(transaction.replace, name, rows) for name, rows in reports.items()])
 
 
-def refresh_running_totals(store: TableStore, accepted_batch: DataFrame, batch_date: date) -> None:
+def refresh_running_totals(transaction: Transaction, accepted_batch: DataFrame, batch_date: date) -> None:
     """Apply one batch to the stored daily totals, without reading any earlier transaction.
 
     Each day keeps the share of every batch that touched it. The batch's old shares are taken out before its
@@ -217,18 +226,17 @@ def refresh_running_totals(store: TableStore, accepted_batch: DataFrame, batch_d
         .groupBy("created_date", "currency", day_literal(batch_date).alias("batch_date"))
         .agg(F.count("*").alias("transaction_count"), total(signed_amount()).alias("net_amount"))
     )
-    with store.transaction() as transaction:
-        if transaction.has(RUNNING_TOTALS):
-            stored = transaction.read(RUNNING_TOTALS).select("created_date", "currency", F.inline("shares"))
-            shares = shares.unionByName(stored.where(F.col("batch_date") != day_literal(batch_date)))
-        totals = shares.groupBy("created_date", "currency").agg(
-            F.sum("transaction_count").alias("transaction_count"),
-            total("net_amount").alias("net_amount"),
-            F.count("*").alias("contributing_batches"),
-            F.max("batch_date").alias("last_batch_date"),
-            F.collect_list(F.struct("batch_date", "transaction_count", "net_amount")).alias("shares"),
-        )
-        transaction.replace(RUNNING_TOTALS, totals)
+    if transaction.has(RUNNING_TOTALS):
+        stored = transaction.read(RUNNING_TOTALS).select("created_date", "currency", F.inline("shares"))
+        shares = shares.unionByName(stored.where(F.col("batch_date") != day_literal(batch_date)))
+    totals = shares.groupBy("created_date", "currency").agg(
+        F.sum("transaction_count").alias("transaction_count"),
+        total("net_amount").alias("net_amount"),
+        F.count("*").alias("contributing_batches"),
+        F.max("batch_date").alias("last_batch_date"),
+        F.collect_list(F.struct("batch_date", "transaction_count", "net_amount")).alias("shares"),
+    )
+    transaction.replace(RUNNING_TOTALS, totals)
 
 
 def read_running_totals(snapshot: Snapshot) -> DataFrame:

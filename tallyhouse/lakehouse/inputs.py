@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.lakehouse.silver import in_jobs, select_batches
-from tallyhouse.lakehouse.validation import ACCEPTED, accept
+from tallyhouse.lakehouse.bronze import BRONZE
+from tallyhouse.lakehouse.silver import in_jobs, select_batches, store_by_batch
+from tallyhouse.lakehouse.validation import accept
+from tallyhouse.operators.snapshots import load_times
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 
@@ -30,8 +32,13 @@ def accepted_batches(spark: SparkSession, data_dir: str, *columns: str) -> list[
     raw = raw_transactions(spark, data_dir)
     arrivals = raw.groupBy("batch_date").agg(F.min("ingested_at_utc").alias("arrived")).select("arrived", "batch_date")
     batch_dates = [batch_date for _, batch_date in sorted(arrivals.collect())] or [date.min]
-    with TableStore.temporary(spark, ACCEPTED).transaction() as stored:
-        for job_dates in in_jobs(batch_dates):
-            accepted = accept(select_batches(raw, job_dates))
-            stored.replace_batches(ACCEPTED, accepted.select(*columns, "batch_date"), job_dates)
-    return [(batch_date, stored.read(ACCEPTED, [batch_date])) for batch_date in batch_dates]
+    return list(store_by_batch(raw, batch_dates, lambda rows: accept(rows).select(*columns, "batch_date")).items())
+
+
+def stored_bronze(spark: SparkSession, data_dir: str) -> TableStore:
+    """A store in scratch space whose Bronze holds all batches."""
+    raw, store = raw_transactions(spark, data_dir), TableStore.temporary(spark, "bronze")
+    with store.transaction() as transaction:
+        for job_dates in in_jobs(load_times(raw, "batch_date")):
+            transaction.replace_batches(BRONZE, select_batches(raw, job_dates), job_dates)
+    return store

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.functions.text import first_label
 from tallyhouse.lakehouse.validation import DEPOSIT
+from tallyhouse.operators.joins import lookup_join
 
 
 def is_deposit() -> Column:
@@ -31,9 +32,28 @@ def account_postings(accepted: DataFrame) -> DataFrame:
     return normalize_currency(with_account(accepted))
 
 
-def convert_to_usd(accepted: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Each transaction's ``currency_status``, and its ``usd_amount`` if the currency is supported."""
-    rated = normalize_currency(accepted).join(currencies, F.col("currency") == F.col("currency_code"), "left")
+def with_account_problem(rows: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Trim the account id, and add an ``account_problem`` if it is missing, unknown or without a known holder."""
+    known_customers = customers.select("customer_id").distinct().withColumn("is_known", F.lit(True))
+    known_accounts = (
+        lookup_join(accounts, known_customers, ["customer_id"], "left")
+        .groupBy("account_id")
+        .agg((F.count("is_known") > 0).alias("has_known_holder"))
+    )
+    problem = first_label(
+        {
+            "MISSING_ACCOUNT_ID": F.expr("coalesce(account_id, '') = ''"),
+            "UNKNOWN_ACCOUNT": F.col("has_known_holder").isNull(),
+            "UNKNOWN_CUSTOMER": ~F.col("has_known_holder"),
+        }
+    )
+    matched = lookup_join(rows.withColumn("account_id", F.trim("account_id")), known_accounts, ["account_id"], "left")
+    return matched.withColumn("account_problem", problem).drop("has_known_holder")
+
+
+def with_currency_status(rows: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Normalize the currency, and add its ``currency_status`` and ``usd_rate``."""
+    rated = normalize_currency(rows).join(currencies, F.col("currency") == F.col("currency_code"), "left")
     status = first_label(
         {
             "MISSING": F.col("currency") == "",
@@ -42,8 +62,13 @@ def convert_to_usd(accepted: DataFrame, currencies: DataFrame) -> DataFrame:
             "UNSUPPORTED": ~F.col("is_supported"),
         }
     )
+    return rated.withColumn("currency_status", status).drop("currency_code", "is_supported")
+
+
+def convert_to_usd(accepted: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Each transaction's ``currency_status``, and its ``usd_amount`` if the currency is supported."""
     dollars = F.round(F.col("amount") * F.col("usd_rate"), 2).cast(TOTAL)
-    return rated.withColumn("currency_status", status).select(
+    return with_currency_status(accepted, currencies).select(
         "batch_date",
         "transaction_id",
         "amount",

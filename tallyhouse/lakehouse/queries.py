@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.lakehouse import bronze, gold, postings, reconciliation, repairs, silver, validation
-from tallyhouse.lakehouse.inputs import accepted_batches, accepted_transactions, raw_transactions
+from tallyhouse.lakehouse import bronze, current, gold, postings, reconciliation, release, repairs, silver, validation
+from tallyhouse.lakehouse.inputs import accepted_batches, accepted_transactions, raw_transactions, stored_bronze
 from tallyhouse.sources.archive import restore_deliveries
 from tallyhouse.sources.landing import RECORD_COLUMNS, Landing
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import SCHEMAS, read_table
+from tallyhouse.warehouse.model import latest_extract
 
 _TYPED_FIELDS = ["transaction_id", "account_id", "created_date", "amount", "raw_amount"]
 
@@ -31,19 +32,14 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.temporary(spark, "bronze")
     bronze.ingest_batches(spark, landing.deliveries(), store.root.path)
     stored = store.snapshot().read_or_empty(bronze.BRONZE, SCHEMAS["raw_transactions"])
-    return stored.select(*RECORD_COLUMNS, landing.archived_path("source_file").alias("source_file"), "batch_date")
+    return landing.with_file_path(stored).selectExpr(*RECORD_COLUMNS, "file_path AS source_file", "batch_date")
 
 
 def bronze_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header of every delivered CSV file without loading anything."""
     landing = restore_deliveries(read_table(spark, data_dir, "transaction_files"))
-    return bronze.check_headers(Landing(spark, landing.path)).select(
-        landing.archived_path("source_file").alias("file_path"),
-        "batch_date",
-        "received_header",
-        "is_valid",
-        "batch_is_loadable",
-    )
+    checked = landing.with_file_path(bronze.check_headers(Landing(spark, landing.path)))
+    return checked.select("file_path", "batch_date", "received_header", "is_valid", "batch_is_loadable")
 
 
 def silver_parse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +92,16 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_inspect_batch(spark: SparkSession, data_dir: str, batch_date: date = date(2026, 9, 1)) -> DataFrame:
-    """The verdicts on one batch in id order. The filter reaches the scan, so other batches are skipped."""
-    return silver.inspect_batch(silver.select_batches(raw_transactions(spark, data_dir), [batch_date]))
+    """The verdicts on one batch in id order. Of a Bronze with all batches, only its folder is read."""
+    return silver.inspect_batch(stored_bronze(spark, data_dir).read(bronze.BRONZE, [batch_date]))
+
+
+def silver_release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release each valid transaction once if its account and currency are known, and hold the others with reasons."""
+    store, customers = TableStore.temporary(spark, "releases"), latest_extract(spark, data_dir, "src_customers")
+    accounts, currencies = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "currencies")
+    release.release_batches(store, raw_transactions(spark, data_dir), accounts, customers, currencies)
+    return store.read(release.RELEASES)
 
 
 def silver_recoverable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +114,8 @@ def silver_merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accepted batches, in the order they arrived, into one current row per transaction."""
     store = TableStore.temporary(spark, "silver")
     for _, accepted in accepted_batches(spark, data_dir, *RECORD_COLUMNS):
-        silver.merge_batch(store, accepted)
-    return silver.CURRENT.read(store.snapshot())
+        current.merge_batch(store, accepted)
+    return current.CURRENT.read(store.snapshot())
 
 
 def currency_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +149,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.temporary(spark, "gold")
     batches = accepted_batches(spark, data_dir, "created_date", "amount", "currency", "transaction_type")
     for batch_date, accepted in [*batches, batches[-1]]:
-        gold.refresh_running_totals(store, accepted, batch_date)
+        with store.transaction() as transaction:
+            gold.refresh_running_totals(transaction, accepted, batch_date)
     return gold.read_running_totals(store.snapshot())
 
 
@@ -156,11 +161,9 @@ def gold_monthly_statements(
     return gold.monthly_statements(accepted_transactions(spark, data_dir), first_month, last_month)
 
 
-def gold_average_daily_balance(
-    spark: SparkSession, data_dir: str, first_month: date = date(2026, 3, 1), last_month: date = date(2026, 8, 1)
-) -> DataFrame:
+def gold_average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's mean and lowest end-of-day balance per month, and its days in the red."""
-    return gold.average_daily_balances(accepted_transactions(spark, data_dir), first_month, last_month)
+    return gold.average_daily_balances(accepted_transactions(spark, data_dir))
 
 
 def gold_customer_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,27 @@
-"""Silver: each batch's accepted and rejected rows, and one current row per transaction over all batches."""
+"""Silver: each batch's accepted and rejected rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ReconciliationError
 from tallyhouse.functions.moments import day_literal
 from tallyhouse.lakehouse.bronze import BRONZE, read_batches
-from tallyhouse.lakehouse.reconciliation import require_rows_add_up, row_counts
+from tallyhouse.lakehouse.reconciliation import batch_sizes, require_rows_add_up, row_counts, unreconciled_batches
 from tallyhouse.lakehouse.validation import ACCEPTED, REJECTED, validate, with_dataset, with_joined_reasons
 from tallyhouse.operators.groups import number_copies
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.snapshots import load_times
-from tallyhouse.operators.upsert import keep_latest
-from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 SILVER = "silver"
-CURRENT = MergedTable(
-    "silver_current", ["transaction_id"], partial(keep_latest, order_by="batch_date", earliest=["first_batch_date"])
-)
+DATASETS = (ACCEPTED, REJECTED)
 
-# A task writes two files for every batch it meets, so a long backlog is worked off in several jobs.
+# A task writes two files for every batch it meets, so a long backlog is worked off in several jobs. Batches that
+# share a job still succeed or fail on their own.
 BATCHES_PER_JOB = 16
 
 
@@ -31,88 +29,73 @@ def select_batches(rows: DataFrame, batch_dates: Sequence[date]) -> DataFrame:
     return rows.where(F.col("batch_date").isin([day_literal(day) for day in batch_dates]))
 
 
-def write_datasets(transaction: Transaction, validated: DataFrame, batch_dates: Sequence[date]) -> DataFrame:
-    """Write ``batch=<date>/dataset=accepted`` and ``/dataset=rejected`` in one pass over the rows."""
-    return transaction.replace_batches(SILVER, with_dataset(validated), batch_dates, split_by=["dataset"])
+def in_jobs(batch_dates: Sequence[date]) -> list[Sequence[date]]:
+    """The batches in groups that one job can write. No batches make one group, which publishes a table's schema."""
+    return [batch_dates[first : first + BATCHES_PER_JOB] for first in range(0, len(batch_dates) or 1, BATCHES_PER_JOB)]
+
+
+def store_by_batch(
+    rows: DataFrame, batch_dates: Sequence[date], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[date, DataFrame]:
+    """What ``derive`` makes of each batch, kept in scratch space so that reading one batch scans no other."""
+    with TableStore.temporary(rows.sparkSession, "batches").transaction() as stored:
+        for job_dates in in_jobs(batch_dates):
+            stored.replace_batches("batches", derive(select_batches(rows, job_dates)), job_dates)
+    return {batch_date: stored.read("batches", [batch_date]) for batch_date in batch_dates}
 
 
-def write_silver(transaction: Transaction, bronze: DataFrame, batch_dates: Sequence[date]) -> None:
-    """Replace both datasets of the batches, and fail unless they hold every Bronze row when read back."""
-    batches = select_batches(bronze, batch_dates)
-    stored = write_datasets(transaction, validate(batches), batch_dates)
-    require_rows_add_up(row_counts(batches, stored))
+def write_datasets(transaction: Transaction, validated: DataFrame, batch_dates: Sequence[date]) -> DataFrame:
+    """Write ``BatchDate=<date>/accepted`` and ``/rejected`` in one pass over the rows."""
+    return transaction.replace_batches(SILVER, with_dataset(validated), batch_dates, DATASETS)
 
 
 def write_from_stored_bronze(transaction: Transaction, batch_dates: Sequence[date]) -> None:
-    """``write_silver`` from the same store's Bronze, noting which state of each batch was validated."""
-    write_silver(transaction, read_batches(transaction, batch_dates), batch_dates)
-    for batch_date in batch_dates:
-        transaction.set_mark(_validated(batch_date), transaction.last_write(BRONZE, batch_date))
+    """Replace batches from the same store's Bronze, and fail unless they hold every Bronze row when read back."""
+    _raise_any(_write_from_stored_bronze(transaction, batch_dates))
+
+
+def rebuild(store: TableStore, batch_dates: Sequence[date]) -> None:
+    """Validate and publish these batches of the store's Bronze, each on its own."""
+    if batch_dates:
+        _publish_each(store, batch_dates, _write_from_stored_bronze)
 
 
 def catch_up(store: TableStore) -> list[date]:
     """Validate the store's Bronze batches that are new, redelivered or added to, and return their dates."""
-    published = store.snapshot()
+    published = store.settle()
     ingested = published.batch_dates(BRONZE)
     pending = [day for day in ingested if published.mark(_validated(day)) != published.last_write(BRONZE, day)]
-    for batch_dates in in_jobs(pending):
-        with store.transaction() as transaction:
-            write_from_stored_bronze(transaction, batch_dates)
+    rebuild(store, pending)
     return pending
 
 
-def _validated(batch_date: date) -> str:
-    return f"validated {batch_date}"
+def load_batches(
+    store: TableStore, bronze: DataFrame, batch_dates: Sequence[date], sizes: Mapping[date, int] | None = None
+) -> None:
+    """Validate and publish batches of any Bronze table. Both datasets of a batch become visible together.
 
-
-def in_jobs(batch_dates: Sequence[date]) -> list[Sequence[date]]:
-    """The batches in groups that one job can write."""
-    return [batch_dates[first : first + BATCHES_PER_JOB] for first in range(0, len(batch_dates), BATCHES_PER_JOB)]
-
-
-def load_batches(store: TableStore, bronze: DataFrame, batch_dates: Sequence[date]) -> None:
-    """Validate and publish batches of any Bronze table. Both datasets become visible together or not at all."""
-    # An empty list is loaded too, which publishes the table's schema.
-    for job_dates in in_jobs(batch_dates) or [[]]:
-        with store.transaction() as transaction:
-            write_silver(transaction, bronze, job_dates)
+    A batch that fails is left as it was. Its error is raised once all others are published.
+    """
+    sizes = batch_sizes(select_batches(bronze, batch_dates)) if sizes is None else sizes
+    _publish_each(store, batch_dates, lambda transaction, job_dates: _write(transaction, bronze, job_dates, sizes))
 
 
 def load_unpublished(store: TableStore, bronze: DataFrame) -> list[date]:
     """Load the Bronze batches that Silver lacks and return their dates. This is also how to restart."""
-    snapshot = store.snapshot()
-    pending = sorted(set(load_times(bronze, "batch_date")) - set(snapshot.batch_dates(SILVER)))
+    snapshot, sizes = store.settle(), batch_sizes(bronze)
+    pending = sorted(set(sizes) - set(snapshot.batch_dates(SILVER)))
     if pending or not snapshot.has(SILVER):
-        load_batches(store, bronze, pending)
+        load_batches(store, bronze, pending, sizes)
     return pending
 
 
 def read_accepted(snapshot: Snapshot, batch_dates: Sequence[date] | None = None) -> DataFrame:
-    return snapshot.read(SILVER, batch_dates).where(F.col("dataset") == ACCEPTED)
+    return snapshot.read(SILVER, batch_dates, ACCEPTED)
 
 
 def read_rejected(snapshot: Snapshot, batch_dates: Sequence[date] | None = None) -> DataFrame:
     """The quarantine: rejected rows with their rule flags and list of reasons."""
-    return snapshot.read(SILVER, batch_dates).where(F.col("dataset") == REJECTED)
-
-
-def merge_batch(store: TableStore, accepted_batch: DataFrame) -> None:
-    """Upsert one batch's accepted rows into ``CURRENT``.
-
-    The greatest batch date wins, so an old batch that arrives late or twice never overwrites a newer row.
-    """
-    changes = accepted_batch.selectExpr(
-        "transaction_id",
-        "account_id",
-        "created_date",
-        "amount",
-        "currency",
-        "transaction_type",
-        "batch_date",
-        "batch_date AS first_batch_date",
-    )
-    with store.transaction() as transaction:
-        CURRENT.upsert(transaction, changes)
+    return snapshot.read(SILVER, batch_dates, REJECTED)
 
 
 def inspect_batch(batch: DataFrame) -> DataFrame:
@@ -129,3 +112,55 @@ def inspect_batch(batch: DataFrame) -> DataFrame:
     numbered = number_rows(verdicts, ["transaction_id", "rejection_reasons", "copy_no"], "row_no")
     require_rows_add_up(row_counts(batch, with_dataset(numbered)))
     return numbered.select("row_no", *listed)
+
+
+def _write(
+    transaction: Transaction, bronze: DataFrame, batch_dates: Sequence[date], sizes: Mapping[date, int]
+) -> dict[date, str]:
+    """Replace the batches whose rows add up when read back, and say what is wrong with the others."""
+    stored = write_datasets(transaction, validate(select_batches(bronze, batch_dates)), batch_dates)
+    problems = unreconciled_batches({day: sizes.get(day, 0) for day in batch_dates}, stored)
+    transaction.withdraw(SILVER, problems)
+    return problems
+
+
+def _write_from_stored_bronze(transaction: Transaction, batch_dates: Sequence[date]) -> dict[date, str]:
+    """``_write``, noting which state of each Bronze batch was validated."""
+    bronze = read_batches(transaction, batch_dates)
+    problems = _write(transaction, bronze, batch_dates, batch_sizes(bronze))
+    for batch_date in set(batch_dates) - set(problems):
+        transaction.set_mark(_validated(batch_date), transaction.last_write(BRONZE, batch_date))
+    return problems
+
+
+def _publish_each(
+    store: TableStore, batch_dates: Sequence[date], write: Callable[[Transaction, Sequence[date]], dict[date, str]]
+) -> None:
+    """If a shared job breaks off, for instance at an unreadable file, its batches are tried one by one."""
+    jobs, problems, errors = in_jobs(batch_dates), {}, []
+    while jobs:
+        job_dates = jobs.pop(0)
+        try:
+            with store.transaction() as transaction:
+                problems |= (found := write(transaction, job_dates))
+                if len(found) == len(job_dates):
+                    _raise_any(found)
+        except ReconciliationError:
+            continue
+        except (PySparkException, Py4JJavaError) as error:
+            if len(job_dates) > 1:
+                jobs += [[batch_date] for batch_date in job_dates]
+            else:
+                errors.append(error)
+    if errors:
+        raise errors[0]
+    _raise_any(problems)
+
+
+def _raise_any(problems: Mapping[date, str]) -> None:
+    if problems:
+        raise ReconciliationError("; ".join(problems[day] for day in sorted(problems)))
+
+
+def _validated(batch_date: date) -> str:
+    return f"validated {batch_date}"

@@ -1,8 +1,10 @@
--- Monthly figures from the end-of-day balance of every single day, March to August 2026.
+-- Monthly figures from the end-of-day balance of every single day, up to the month of the newest transaction.
 -- needs: gold_account_balances
 WITH days AS (
-    SELECT account_id, currency, min(created_date) AS opened,
-           unnest(generate_series(DATE '2026-03-01', DATE '2026-08-31', INTERVAL 1 DAY))::DATE AS day
+    SELECT account_id, currency,
+           unnest(generate_series(date_trunc('month', min(created_date)),
+                                  (SELECT last_day(max(created_date)) FROM gold_account_balances),
+                                  INTERVAL 1 DAY))::DATE AS day
     FROM gold_account_balances
     GROUP BY account_id, currency
 ), balances AS (
@@ -11,7 +13,6 @@ WITH days AS (
     FROM days d
     ASOF LEFT JOIN gold_account_balances b
         ON b.account_id = d.account_id AND b.currency = d.currency AND b.created_date <= day
-    WHERE last_day(day) >= opened
 )
 SELECT account_id, currency, month_start,
        ((sign(sum(balance)) * ((abs(sum(balance) * 200)::HUGEINT + count(*)) // (2 * count(*))))::DECIMAL(28, 0)

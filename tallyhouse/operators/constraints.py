@@ -4,22 +4,24 @@ Each function returns one ``violation`` message per offending key, and ``enforce
 Keys are grouped before they are joined or shuffled, so a hot key costs one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
+from tallyhouse.functions.text import first_label
 from tallyhouse.operators.groups import repeated_keys
 from tallyhouse.operators.joins import union_all
 
 EXAMPLES_IN_ERROR = 5
 
 
-def _violations(offenders: DataFrame, problem: str, keys: Sequence[str]) -> DataFrame:
+def _violations(offenders: DataFrame, problem: str, keys: Sequence[str], size: str = "row_count") -> DataFrame:
     template = f"{problem} " + " and ".join(f"{key} %s" for key in keys)
     values = ", ".join(f"string({key})" for key in keys)
-    return offenders.selectExpr(f"format_string('{template}', {values}) AS violation")
+    violation = f"format_string('{template}', {values}) AS violation"
+    return offenders.selectExpr(violation, f"'{template}' AS rule", f"{size} AS row_count")
 
 
 def unique(rows: DataFrame, *keys: str) -> DataFrame:
@@ -28,8 +30,15 @@ def unique(rows: DataFrame, *keys: str) -> DataFrame:
 
 def foreign_key(rows: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
     """As in SQL, a null key points nowhere and passes."""
-    orphans = rows.select(*keys).dropna().distinct().join(parents, list(keys), "left_anti")
-    return _violations(orphans, "no parent row has", keys)
+    used = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return _violations(used.join(parents, list(keys), "left_anti"), "no parent row has", keys)
+
+
+def within_lengths(rows: DataFrame, table: str, key: str, limits: Mapping[str, int]) -> DataFrame:
+    """Lengths count code points. A row that exceeds several is one violation."""
+    exceeded = {f"{table}.{name} is longer than {limit}": F.length(name) > limit for name, limit in limits.items()}
+    violation = F.concat(first_label(exceeded), F.lit(f" for {key} "), F.col(key).cast("string"))
+    return rows.select(violation.alias("violation")).dropna().selectExpr("*", "'length' AS rule", "1L AS row_count")
 
 
 def count_versions(versions: DataFrame, key: str) -> DataFrame:
@@ -41,7 +50,7 @@ def count_versions(versions: DataFrame, key: str) -> DataFrame:
 
 def one_current(versions: DataFrame, key: str) -> DataFrame:
     offenders = count_versions(versions, key).where("current_versions <> 1")
-    return _violations(offenders, "not exactly one current version has", [key])
+    return _violations(offenders, "not exactly one current version has", [key], "versions")
 
 
 def outside_domain(value: Column, allowed: Sequence[str]) -> Column:
@@ -50,7 +59,8 @@ def outside_domain(value: Column, allowed: Sequence[str]) -> Column:
 
 
 def enforce(table: str, *violations: DataFrame) -> None:
-    """Run all checks of a table as one job and fail with the first few findings."""
-    found = union_all(violations).orderBy("violation").take(EXAMPLES_IN_ERROR)
-    if found:
-        raise ConstraintError(f"{table}: " + "; ".join(row.violation for row in found))
+    """Run all checks of a table as one job. Fail with the first few findings and the rows that break the first rule."""
+    everything = union_all(violations)
+    if found := everything.orderBy("violation").take(EXAMPLES_IN_ERROR):
+        (rows,) = everything.where(F.col("rule") == found[0].rule).agg(F.sum("row_count")).first()
+        raise ConstraintError(f"{table}: " + "; ".join(row.violation for row in found), rows)

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import moment
-from tallyhouse.functions.text import TextComparison
+from tallyhouse.functions.text import TextComparison, joined_labels
 from tallyhouse.operators.groups import MAX_GROUP_ROWS, by_group_size
 from tallyhouse.operators.intervals import with_next_value
 from tallyhouse.operators.joins import lookup_join, union_all
-from tallyhouse.operators.upsert import CHANGE, INSERTED, UNCHANGED, UPDATED, differs, revisions
+from tallyhouse.operators.upsert import CHANGE, CHANGED_COLUMNS, INSERTED, UNCHANGED, UPDATED, differs, revisions
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def merge_history(
     text: TextComparison = TextComparison.EXACT,
     max_rows: int | None = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """The dimension after applying one row per entity, with a ``change`` column for each version.
+    """The dimension after applying one row per entity, with each version's ``change`` and ``changed_columns``.
 
     Overwritten columns change on every version. A current version whose versioned columns differ is closed.
     An incoming entity that is left without a current version gets one, whose surrogate key is still null: from
@@ -95,9 +95,10 @@ def _revise_versions(versions: DataFrame, dimension: Dimension, now: datetime, t
         **{column: F.expr(f"if({corrected}, _new.{column}, {column})") for column in dimension.overwritten},
         "effective_to": F.when(F.expr(closed), moment(now)).otherwise(F.col("effective_to")),
         "is_current": F.expr(f"is_current AND NOT {closed}"),
-        CHANGE: F.expr(f"if({corrected} OR {closed}, '{UPDATED}', '{UNCHANGED}')"),
     }
-    return versions.withColumns(changes).drop("_new")
+    differing = joined_labels("|", {column: ~value.eqNullSafe(F.col(column)) for column, value in changes.items()})
+    change = F.expr(f"if({corrected} OR {closed}, '{UPDATED}', '{UNCHANGED}')")
+    return versions.withColumns({**changes, CHANGE: change, CHANGED_COLUMNS: differing}).drop("_new")
 
 
 def _admit_candidates(versions: DataFrame, now: datetime) -> DataFrame:
@@ -112,23 +113,29 @@ def _admit_candidates(versions: DataFrame, now: datetime) -> DataFrame:
 
 
 def history_of(
-    observations: DataFrame, dimension: Dimension, time: str, text: TextComparison = TextComparison.EXACT
+    observations: DataFrame,
+    dimension: Dimension,
+    time: str,
+    text: TextComparison = TextComparison.EXACT,
+    last_time_as: str | None = None,
 ) -> DataFrame:
     """The versions that merging the observations in time order would leave, computed in one shuffle.
 
     They have ``version_no`` and ``opened_at``, the time of the observation that opened them, but no key.
+    ``last_time_as`` names a further column, with the time of the entity's last observation.
     """
     entity = dimension.business_key
     in_time = Window.partitionBy(entity).orderBy(time)
     all_time = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     observed = observations.select(*dimension.attributes, time, F.col(dimension.born).alias("_born_as_observed"))
-    corrected = observed.withColumns({column: F.last(column).over(all_time) for column in dimension.overwritten})
+    latest = {column: column for column in dimension.overwritten} | ({last_time_as: time} if last_time_as else {})
+    corrected = observed.withColumns({name: F.last(column).over(all_time) for name, column in latest.items()})
     versions = revisions(corrected, entity, time, dimension.versioned, text)
     return versions.withColumn("version_no", F.row_number().over(in_time)).selectExpr(
         entity,
         "version_no",
         *dimension.versioned,
-        *dimension.overwritten,
+        *latest,
         f"if(version_no = 1, _born_as_observed, {time}) AS effective_from",
         "replaced_at AS effective_to",
         "replaced_at IS NULL AS is_current",

@@ -12,6 +12,8 @@ CHANGE = "change"
 INSERTED, UPDATED, UNCHANGED = CHANGES = ("inserted", "updated", "unchanged")
 # A second incoming row for one key. A table that has any must not be published.
 REPEATED = "repeated"
+# In an updated row, the names of the columns whose stored value changes, joined by '|'.
+CHANGED_COLUMNS = "changed_columns"
 
 
 def differs(schema: StructType, columns: Sequence[str], before: str, after: str, text: TextComparison) -> str:
@@ -35,7 +37,7 @@ def upsert(
     not_compared: Sequence[str] = (),
     text: TextComparison = TextComparison.EXACT,
 ) -> DataFrame:
-    """The table after the load, with a ``change`` column saying what happened to each row.
+    """The table after the load, with each row's ``change`` and ``changed_columns``.
 
     New keys are inserted. A stored row is replaced if it differs in a column other than ``not_compared``, and
     is kept as it is otherwise, also if its key does not come in. Columns that only the stored table has keep
@@ -57,7 +59,10 @@ def upsert(
     ]
     copies = incoming.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {key}) AS _copy")
     paired = stored.alias("stored").join(copies.alias("incoming"), F.expr(f"stored.{key} = incoming.{key}"), "full")
-    return paired.withColumn(CHANGE, F.expr(change)).selectExpr(*values, CHANGE)
+    replaced = [column for column in stored.columns if column in incoming.columns]
+    names = ", ".join(f"if(stored.{column} <=> incoming.{column}, NULL, '{column}')" for column in replaced)
+    changed = f"if({CHANGE} = '{UPDATED}', concat_ws('|', {names}), '') AS {CHANGED_COLUMNS}"
+    return paired.withColumn(CHANGE, F.expr(change)).selectExpr(*values, CHANGE, changed)
 
 
 def revisions(

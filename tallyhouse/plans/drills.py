@@ -3,7 +3,9 @@
 They are worth running on an empty root whenever the tables move to another kind of storage.
 """
 
+from collections.abc import Mapping
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +13,16 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ParameterError
 from tallyhouse.functions.money import total
 from tallyhouse.lakehouse import silver
+from tallyhouse.lakehouse.bronze import BRONZE, ingest_batches
 from tallyhouse.lakehouse.validation import ACCEPTED, REJECTED, validate
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.snapshots import load_times
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.sources.tables import local_table
 from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START
-from tallyhouse.warehouse.model import Extracts
+from tallyhouse.warehouse.model import Extracts, stored_table
 
 # The published tables that the warehouse drill counts, and the name of each count.
 _COUNTED_TABLES = {
@@ -62,11 +66,32 @@ def interrupt_silver(store: TableStore, bronze: DataFrame) -> DataFrame:
     return rows.groupBy("phase", "batch_date").agg(*counts)
 
 
+def rerun_batches(store: TableStore, deliveries: Mapping[date, str]) -> DataFrame:
+    """Take the deliveries to Bronze and Silver twice, then count rows as a reader does who knows no manifest.
+
+    Returns ``layer``, ``folder``, ``batch_date``, ``source_file`` and ``row_count``.
+    """
+    for _ in ("run", "rerun"):
+        ingest_batches(store.spark, deliveries, store.root.path)
+        silver.catch_up(store)
+
+    def plain_read(layer: str) -> DataFrame:
+        (store.root / layer).create_folder()
+        reader = store.spark.read.schema("batch_date date, source_file string")
+        rows = reader.parquet(literal_path((store.root / layer).path), recursiveFileLookup=True)
+        folder = F.regexp_extract("_metadata.file_path", f".*/{layer}/(.*)/[^/]*$", 1).alias("folder")
+        return rows.select(F.lit(layer).alias("layer"), folder, "*")
+
+    rows = union_all(map(plain_read, (BRONZE, silver.SILVER)))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+
+
 def fail_warehouse_run(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
     """Load all extracts, but make the last one fail at the calendar, then restart it and repeat it.
 
     Returns the run log with the size of the published tables after each attempt.
     """
+    extracts = extracts.split()
     times = extracts.times()
     seen = []
     for extract_ts in times[:-1]:
@@ -93,7 +118,7 @@ def fail_warehouse_run(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
 
 
 def _counted_rows(run_id: int, snapshot: Snapshot) -> list[DataFrame]:
-    tables = {measure: snapshot.read(table) for table, measure in _COUNTED_TABLES.items() if snapshot.has(table)}
+    tables = {measure: stored_table(snapshot, table) for table, measure in _COUNTED_TABLES.items()}
     return [
         rows.selectExpr(f"{run_id}L AS run_id", f"'{measure}' AS measure", *{"sales_amount"} & {*rows.columns})
         for measure, rows in tables.items()

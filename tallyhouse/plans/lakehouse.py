@@ -2,22 +2,45 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DeliveryError
 from tallyhouse.functions.moments import strict_date
-from tallyhouse.functions.money import total_if
-from tallyhouse.lakehouse.bronze import BRONZE, attempt_each, write_bronze
-from tallyhouse.lakehouse.gold import BATCH_SUMMARY, batch_summary
-from tallyhouse.lakehouse.postings import is_deposit
+from tallyhouse.functions.money import total, total_if
+from tallyhouse.lakehouse.bronze import BRONZE, attempt_each, write_bronze, write_rows
+from tallyhouse.lakehouse.current import CURRENT, refresh_current
+from tallyhouse.lakehouse.gold import BATCH_SUMMARY, batch_summary, read_running_totals, refresh_running_totals
+from tallyhouse.lakehouse.postings import is_deposit, normalize_currency, signed_amount
 from tallyhouse.lakehouse.reconciliation import require_summary_covers, row_counts
 from tallyhouse.lakehouse.silver import SILVER, read_accepted, write_from_stored_bronze
 from tallyhouse.operators.upsert import keep_latest
+from tallyhouse.session import run_together
 from tallyhouse.sources.landing import Delivery
 from tallyhouse.sources.run_log import Run, RunLog
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+
+
+def refresh_running_tables(transaction: Transaction, batch_date: date) -> None:
+    """Apply a Silver batch to the daily totals and the current transactions, in place of any earlier delivery."""
+    totals = partial(refresh_running_totals, transaction, read_accepted(transaction, [batch_date]), batch_date)
+    run_together(transaction.spark, [totals, partial(refresh_current, transaction, batch_date)])
+
+
+def _write_summary(transaction: Transaction, batch_date: date) -> None:
+    accepted = read_accepted(transaction, [batch_date])
+    require_summary_covers(accepted, transaction.replace_batches(BATCH_SUMMARY, batch_summary(accepted), [batch_date]))
+
+
+def gold_beside_current(snapshot: Snapshot) -> DataFrame:
+    """Per business day and currency, the totals of all accepted rows beside those of each transaction's latest."""
+    day = ["created_date", "currency"]
+    gold = read_running_totals(snapshot).selectExpr(*day, "transaction_count AS gold_count", "net_amount AS gold_net")
+    current = normalize_currency(CURRENT.read(snapshot)).groupBy(*day)
+    current = current.agg(F.count("*").alias("current_count"), total(signed_amount()).alias("current_net"))
+    return gold.join(current, day, "full").fillna(0)
 
 
 class Lakehouse:
@@ -28,26 +51,30 @@ class Lakehouse:
         self.store = TableStore(spark, root)
         self.log = RunLog(self.store.root)
 
-    def run_batch(self, input_path: str, batch_date: date | str) -> Run:
-        """Build each layer from the stored one before it, reconcile them, and publish all three together.
+    def run_batch(self, delivered: str | DataFrame, batch_date: date | str, refresh: bool = False) -> Run:
+        """Build each layer from the stored one before it, reconcile them, and publish them together.
 
-        A rerun replaces its own batch. A run that fails stores nothing but its log entry.
+        ``delivered`` is a CSV file or folder, or Bronze rows. A redelivery replaces its own batch. A run that fails
+        stores nothing but its log entry. With ``refresh``, the run also updates the tables that span all batches,
+        so such runs have to follow one another.
         """
         batch_date = strict_date(str(batch_date))
-        batch = [batch_date]
         with self.log.run(batch_date.isoformat()) as run, self.store.transaction() as transaction:
-            delivery = Delivery(self.spark, input_path)
-            run.counts["delivery"] = {"csv_files": delivery.file_count}
-            run.counts[BRONZE] = {"rows": write_bronze(transaction, delivery, batch_date).written_rows}
-            write_from_stored_bronze(transaction, batch)
-            accepted = read_accepted(transaction, batch)
-            summary = transaction.replace_batches(BATCH_SUMMARY, batch_summary(accepted), batch)
-            require_summary_covers(accepted, summary)
+            if isinstance(delivered, DataFrame):
+                ingested = write_rows(transaction, delivered, batch_date)
+            else:
+                delivery = Delivery(self.spark, delivered)
+                run.counts["delivery"] = {"csv_files": delivery.file_count}
+                ingested = write_bronze(transaction, delivery, batch_date)
+            run.counts[BRONZE] = {"rows": ingested.written_rows}
+            write_from_stored_bronze(transaction, [batch_date])
+            steps = [_write_summary, refresh_running_tables] if refresh else [_write_summary]
+            run_together(self.spark, [partial(step, transaction, batch_date) for step in steps])
         return run
 
     def run_unfinished(self, deliveries: Mapping[date, str]) -> dict[date, DeliveryError]:
         """Run the deliveries that are not published yet, also after a stop; return those refused."""
-        pending = set(deliveries) - set(self.store.snapshot().batch_dates(BATCH_SUMMARY))
+        pending = set(deliveries) - set(self.store.settle().batch_dates(BATCH_SUMMARY))
         return attempt_each(self.spark, pending, lambda day: self.run_batch(deliveries[day], day))
 
     def status(self) -> DataFrame:

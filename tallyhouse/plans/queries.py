@@ -21,6 +21,13 @@ def lakehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse.status()
 
 
+def lakehouse_open_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that a plain Parquet reader of Bronze and Silver sees each row once, also after every batch was rerun."""
+    landing = restore_deliveries(read_table(spark, data_dir, "transaction_files"))
+    seen = landing.with_file_path(drills.rerun_batches(TableStore.temporary(spark, "lakehouse"), landing.deliveries()))
+    return seen.selectExpr("layer", "folder", "batch_date", "file_path AS source_file", "row_count")
+
+
 def silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that readers never see half of a Silver batch, and that a restart doubles nothing."""
     bronze = read_table(spark, data_dir, "raw_transactions")
@@ -44,6 +51,11 @@ def warehouse_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.loaded_from(spark, data_dir).audit()
 
 
+def warehouse_write_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each warehouse run stored: only those that it inserted or changed, with the changed columns."""
+    return Warehouse.loaded_from(spark, data_dir).change_log()
+
+
 def sales_restatement_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much each warehouse run changed the sales of months that were already closed."""
     return Warehouse.loaded_from(spark, data_dir).restatements()

@@ -19,17 +19,29 @@ from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.warehouse.backfill import load_all_at_once
 from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, DIM_DATE, load_calendar
+from tallyhouse.warehouse.change_log import changed_rows, name_changes
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from tallyhouse.warehouse.facts import FACT_SALES, check_facts, load_facts
-from tallyhouse.warehouse.loading import LoadContext
-from tallyhouse.warehouse.model import Extracts, WarehouseTables, stored_table
+from tallyhouse.warehouse.journal import SALES_JOURNAL, check_journal, load_journal
+from tallyhouse.warehouse.loading import LoadContext, rewrite
+from tallyhouse.warehouse.model import Extracts, WarehouseTables, stored_table, updates_of
 from tallyhouse.warehouse.reports import restated_months
-from tallyhouse.warehouse.staging import STAGING_TABLES, STG_CUSTOMERS, STG_ORDER_ITEMS, STG_ORDERS, STG_PRODUCTS
+from tallyhouse.warehouse.staging import (
+    STAGING_TABLES,
+    STG_CUSTOMERS,
+    STG_ORDER_ITEMS,
+    STG_ORDERS,
+    STG_PRODUCTS,
+    require_lengths,
+)
+from tallyhouse.warehouse.unknown_members import FACT_SALES_COMPLETE, load_complete_facts
 
 LOADS = {
     **{table.name: table.load for table in (*STAGING_TABLES, DIM_CUSTOMER, DIM_PRODUCT)},
     DIM_DATE: load_calendar,
     FACT_SALES: load_facts,
+    FACT_SALES_COMPLETE: load_complete_facts,
+    SALES_JOURNAL: load_journal,
 }
 # What the facts are made from, parents before children. No chain needs another, so they run side by side.
 CHAINS = (
@@ -40,7 +52,16 @@ CHAINS = (
     (DIM_DATE,),
 )
 # What is checked on a written table. Unique source ids and required values are checked while writing.
-CHECKS = {DIM_CUSTOMER.name: DIM_CUSTOMER.check, DIM_PRODUCT.name: DIM_PRODUCT.check, FACT_SALES: check_facts}
+CHECKS = {
+    DIM_CUSTOMER.name: DIM_CUSTOMER.check,
+    DIM_PRODUCT.name: DIM_PRODUCT.check,
+    FACT_SALES: check_facts,
+    FACT_SALES_COMPLETE: partial(check_facts, name=FACT_SALES_COMPLETE),
+    SALES_JOURNAL: check_journal,
+}
+
+# Readers apply the updates of so many runs at most. Then they are written into their table.
+MAX_PENDING_RUNS = 20
 
 _LOADED_EXTRACT = "extract_ts"
 
@@ -54,8 +75,9 @@ def loaded_extract(snapshot: Snapshot) -> datetime | None:
 class Warehouse:
     """The warehouse tables and their run log under one root.
 
-    ``maintained`` limits the runs to some tables, which must include those they are loaded from. ``text``
-    decides which differences in text count as a change.
+    ``maintained`` names the tables that runs load, which must include those they are loaded from. Beyond the usual
+    eight, there are ``fact_sales_complete`` and ``sales_journal``. ``text`` decides which differences in text count
+    as a change. With ``enforce_lengths``, text beyond its declared length fails a run.
     """
 
     def __init__(
@@ -64,14 +86,17 @@ class Warehouse:
         root: str,
         maintained: Collection[str] = WarehouseTables._fields,
         text: TextComparison = TextComparison.EXACT,
+        enforce_lengths: bool = False,
     ):
-        if unknown := set(maintained) - set(WarehouseTables._fields):
+        if unknown := set(maintained) - set(LOADS):
             raise ParameterError(f"The warehouse has no table named {', '.join(sorted(unknown))}")
         self.spark = spark
         self.store = TableStore(spark, root)
         self.log = RunLog(self.store.root)
         self._maintained = maintained
+        self._staged = [table for table in STAGING_TABLES if table.name in maintained]
         self._text = text
+        self._limited = self._staged if enforce_lengths else []
 
     @classmethod
     def loaded_from(cls, spark: SparkSession, data_dir: str, *tables: str) -> "Warehouse":
@@ -97,19 +122,21 @@ class Warehouse:
             if loaded and extract_ts < loaded:
                 raise ParameterError(f"The extract of {extract_ts} is older than the one loaded, {loaded}.")
             extract = extracts.at(extract_ts)
+            require_lengths(extract, self._limited)
             context = LoadContext(transaction, extract, extract_ts, start_date, end_date, self._text, run.counts)
             run_together(self.spark, [partial(self._load, context, *chain) for chain in CHAINS])
-            self._load(context, FACT_SALES)
+            self._load(context, FACT_SALES, FACT_SALES_COMPLETE, SALES_JOURNAL)
             self._check(transaction)
             transaction.set_mark(_LOADED_EXTRACT, extract_ts.isoformat())
+        self.compact(MAX_PENDING_RUNS)
         return run
 
     def catch_up(self, extracts: Extracts, start_date: date = DEFAULT_START, end_date: date = DEFAULT_END) -> list[Run]:
         """Run each extract that is newer than the published state, oldest first. This is also how to restart."""
-        loaded = loaded_extract(self.store.snapshot())
-        sources = [table.source for table in STAGING_TABLES if table.name in self._maintained]
-        pending = [time for time in extracts.times(*sources) if not loaded or time > loaded]
-        return [self.run(extracts, extract_ts, start_date, end_date) for extract_ts in pending]
+        needed = {source for table in self._staged for source in (table.source, *table.looks_up)}
+        pending = extracts.split(*needed, after=loaded_extract(self.store.snapshot()))
+        times = pending.times(*(table.source for table in self._staged))
+        return [self.run(pending, extract_ts, start_date, end_date) for extract_ts in times]
 
     def backfill(self, extracts: Extracts, start_date: date = DEFAULT_START, end_date: date = DEFAULT_END) -> Run:
         """Fill all tables of an empty warehouse from all extracts in one run. Later ones continue with ``run``."""
@@ -117,11 +144,20 @@ class Warehouse:
         with self.log.run(last.isoformat()) as run, self.store.transaction() as transaction:
             if transaction.version:
                 raise ParameterError("Only an empty warehouse can be backfilled.")
+            require_lengths(extracts, self._limited)
             load_all_at_once(LoadContext(transaction, extracts, last, start_date, end_date, self._text, run.counts))
             self._check(transaction)
             transaction.set_mark(_LOADED_EXTRACT, last.isoformat())
         return run
 
+    def compact(self, min_runs: int = 1) -> None:
+        """Rewrite the tables that so many runs have updated, which spares their readers the merging."""
+        published = self.store.snapshot()
+        if due := [table for table in LOADS if len(published.folders(updates_of(table))) >= min_runs]:
+            with self.store.transaction() as transaction:
+                for table in due:
+                    rewrite(transaction, table, stored_table(transaction, table))
+
     def read(self, table: str) -> DataFrame:
         return stored_table(self.store.snapshot(), table)
 
@@ -148,9 +184,24 @@ class Warehouse:
             months = restated_months(reported, facts, loaded_extract(before) or datetime.min)
             return months.select(moment(loaded_extract(after)).alias("extract_ts"), "*")
 
+        return union_all(between(*step) for step in self._steps(since_version))
+
+    def changes(self, table: str, since_version: int = 0) -> DataFrame:
+        """The rows of a table that each run after a version inserted or updated, with the run's ``extract_ts``."""
+        return union_all(
+            changed_rows(before, after, table).withColumn("extract_ts", moment(loaded_extract(after)))
+            for before, after in self._steps(since_version)
+        )
+
+    def change_log(self, since_version: int = 0) -> DataFrame:
+        """Which rows of the eight tables each run after a version inserted or updated, and in which columns."""
+        newest, tables = self.store.snapshot(), WarehouseTables._fields
+        return union_all(name_changes(self.changes(table, since_version), table, newest) for table in tables)
+
+    def _steps(self, since_version: int) -> list[tuple[Snapshot, Snapshot]]:
+        """Each version after this one with the one before it. Without any, one step that changes nothing."""
         newest = self.store.snapshot()
-        steps = list(pairwise(map(self.store.snapshot, range(since_version, newest.version + 1))))
-        return union_all(between(*step) for step in steps or [(newest, newest)])
+        return list(pairwise(map(self.store.snapshot, range(since_version, newest.version + 1)))) or [(newest, newest)]
 
     def _load(self, context: LoadContext, *tables: str) -> None:
         for table in tables:

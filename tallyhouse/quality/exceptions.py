@@ -7,34 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT, TOTAL
 from tallyhouse.functions.text import first_label
-from tallyhouse.lakehouse.postings import account_postings, is_deposit, with_account
+from tallyhouse.lakehouse.postings import account_postings, is_deposit, with_account, with_account_problem
 from tallyhouse.lakehouse.validation import TRANSACTION_TYPES, parse_fields, trim_ids
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.medians import with_median_and_deviation
 from tallyhouse.sources.scratch import materialize
 
 
 def unknown_accounts(bronze: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows that name no account, an unknown one, or one of which no holder is a known customer."""
-    known_customers = customers.select("customer_id").distinct().withColumn("is_known", F.lit(True))
-    known_accounts = (
-        lookup_join(accounts, known_customers, ["customer_id"], "left")
-        .groupBy("account_id")
-        .agg((F.count("is_known") > 0).alias("has_known_holder"))
-    )
-    rows = trim_ids(bronze).withColumn("account_id", F.trim("account_id"))
-    reason = first_label(
-        {
-            "MISSING_ACCOUNT_ID": F.expr("coalesce(account_id, '') = ''"),
-            "UNKNOWN_ACCOUNT": F.col("has_known_holder").isNull(),
-            "UNKNOWN_CUSTOMER": ~F.col("has_known_holder"),
-        }
-    )
-    return (
-        lookup_join(rows, known_accounts, ["account_id"], "left")
-        .select("batch_date", "source_file", "transaction_id", "account_id", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    rows = with_account_problem(trim_ids(bronze), accounts, customers).where("account_problem IS NOT NULL")
+    return rows.selectExpr("batch_date", "source_file", "transaction_id", "account_id", "account_problem AS reason")
 
 
 def sign_findings(bronze: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.functions.text import fold
 from tallyhouse.lakehouse.validation import TRANSACTION_TYPES
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality import integrity
+from tallyhouse.warehouse import model
 from tallyhouse.warehouse.staging import CATEGORIES, ORDER_STATUSES
 
 TableReader = Callable[[str], DataFrame]
@@ -59,15 +60,13 @@ DOMAINS = {
     "accounts": ("account_type", F.col, ("Checking", "Savings")),
 }
 
-# The declared lengths of the warehouse's text columns.
-_CUSTOMER_LENGTHS = {"first_name": 100, "last_name": 100, "email": 255}
-_PRODUCT_LENGTHS = {"product_name": 255, "category": 100}
+# The input tables whose text has to fit the warehouse's declared lengths.
 MAX_LENGTHS = {
-    "src_customers": _CUSTOMER_LENGTHS,
-    "legacy_dim_customer": _CUSTOMER_LENGTHS,
-    "src_products": _PRODUCT_LENGTHS,
-    "legacy_dim_product": _PRODUCT_LENGTHS,
-    "src_orders": {"order_status": 100},
+    "src_customers": model.MAX_LENGTHS["customers"],
+    "legacy_dim_customer": model.MAX_LENGTHS["customers"],
+    "src_products": model.MAX_LENGTHS["products"],
+    "legacy_dim_product": model.MAX_LENGTHS["products"],
+    "src_orders": model.MAX_LENGTHS["orders"],
 }
 
 

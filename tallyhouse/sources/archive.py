@@ -1,7 +1,6 @@
 """Deliveries that were archived as a table, one row per file, restored to a landing folder."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.landing import open_file_system
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.sources.landing import CSV_SUFFIX, open_file_system
 from tallyhouse.sources.scratch import scratch_folder
 
 
@@ -21,20 +21,22 @@ class RestoredLanding:
 
     path: str
     batch_dates: list[date]
+    archive: DataFrame
 
     def deliveries(self) -> dict[date, str]:
         return {day: f"{self.path}/{day.isoformat()}" for day in self.batch_dates}
 
-    def archived_path(self, source_file: Column | str) -> Column:
-        """The ``file_path`` that a restored file has in the archive."""
-        on_disk = F.substring(source_file, len(self.path) + len("/yyyy-mm-dd/") + 1, F.length(source_file))
-        return F.url_decode(F.replace(on_disk, F.lit("~")))
+    def with_file_path(self, rows: DataFrame) -> DataFrame:
+        """Add the ``file_path`` that each row's restored ``source_file`` has in the archive."""
+        names = self.archive.select(F.concat(F.lit(f"{self.path}/"), _name_on_disk()).alias("source_file"), "file_path")
+        return lookup_join(rows, names, ["source_file"])
 
 
-def _name_on_disk(file_path: Column) -> Column:
-    """Escape a path so that it stays inside its folder, and no part of it is a glob or a hidden name."""
-    escaped = F.regexp_replace(F.url_encode(file_path), re.escape("*"), "%2A")
-    return F.regexp_replace(F.regexp_replace(escaped, "%2F", "/"), r"(?<=\A|/)(?=[._/]|\z)", "~")
+def _name_on_disk() -> Column:
+    """A digest of the path, which no file system finds too long, hidden or outside its folder. CSV files stay so."""
+    digest = F.sha2("file_path", 224)
+    suffix = F.when(F.col("file_path").endswith(CSV_SUFFIX), CSV_SUFFIX).otherwise("")
+    return F.concat_ws("/", F.col("batch_date").cast("string"), F.left(digest, F.lit(1)), F.concat(digest, suffix))
 
 
 def restore_deliveries(archive: DataFrame) -> RestoredLanding:
@@ -56,10 +58,6 @@ def restore_deliveries(archive: DataFrame) -> RestoredLanding:
                 files.move(draft, path)
             yield batch.select(["batch_date"])
 
-    named = archive.select(
-        "batch_date",
-        F.concat_ws("/", F.col("batch_date").cast("string"), _name_on_disk(F.col("file_path"))).alias("name"),
-        F.col("file_text").cast("binary").alias("content"),
-    )
+    named = archive.select("batch_date", _name_on_disk().alias("name"), F.expr("binary(file_text) AS content"))
     written = named.mapInArrow(write_files, "batch_date date").distinct()
-    return RestoredLanding(landing, sorted(row.batch_date for row in written.collect()))
+    return RestoredLanding(landing, sorted(row.batch_date for row in written.collect()), archive)

@@ -48,6 +48,13 @@ class Location:
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this folder, unless it is gone or the target is taken."""
+        if self.exists() and not target.exists():
+            self._files.mkdirs(target._path.getParent())
+            if not self._files.rename(self._path, target._path):
+                raise OSError(f"Could not move {self.path} to {target.path}")
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         return OwnFolder(self, prefix)
 

@@ -17,7 +17,7 @@ from tallyhouse.errors import HeaderError, HiddenFileError, NoCsvFilesError
 from tallyhouse.functions.parsing import matches_wholly
 from tallyhouse.session import OPEN_COST_BYTES
 from tallyhouse.sources.filesystem import Location, literal_path
-from tallyhouse.sources.tables import MICRO_BATCH_BYTES, local_table
+from tallyhouse.sources.tables import MICRO_BATCH_BYTES
 
 # The header that senders must deliver, in order, and the column that each field is stored in.
 HEADER_FIELDS = {
@@ -35,8 +35,6 @@ CSV_SCHEMA = ", ".join(f"{name} string" for name in HEADER_FIELDS)
 CSV_SUFFIX = ".csv"
 
 _BYTES_PER_TASK = 64 * 2**20
-# Reading fewer headers than this takes less time than starting a Python task does.
-_HEADERS_PER_TASK = 200
 
 # Files and folders that Spark's readers skip without a word.
 _HIDDEN_NAME = r"/(\.[^/]*|_[^/=]*)(/|\z)"
@@ -65,17 +63,36 @@ class Landing:
     def files(self) -> DataFrame:
         """The qualified ``source_file`` and the ``size`` of each file that is there now, empty ones included.
 
-        No file is opened for this, and the list is no longer than the one that Spark's reader keeps itself.
+        Executors do the listing, anew each time the rows are computed. One task descends until it has enough
+        subfolders to share out, and those are then searched side by side.
         """
         files, top = open_file_system(self.path)
-        if self._is_folder:
-            everything = files.get_file_info(arrow_fs.FileSelector(top, recursive=True))
-            found = [entry for entry in everything if entry.is_file and entry.path.endswith(CSV_SUFFIX)]
-        else:
-            found = [files.get_file_info(top)]
-        listed = sorted((self.path + entry.path.removeprefix(top), entry.size) for entry in found)
-        tasks = len(listed) // _HEADERS_PER_TASK + 1
-        return local_table(self.spark, listed, "source_file string, size bigint").coalesce(tasks)
+        qualified, tasks = self.path, self.spark.sparkContext.defaultParallelism
+
+        def as_batch(entries: list[arrow_fs.FileInfo]) -> pa.RecordBatch:
+            """Folders have no size."""
+            names = pa.array([qualified + entry.path.removeprefix(top) for entry in entries], pa.string())
+            sizes = pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64())
+            return pa.record_batch({"source_file": names, "size": sizes})
+
+        def descend(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            level = [files.get_file_info(top)]
+            while 0 < len(folders := [entry for entry in level if not entry.is_file]) < tasks:
+                yield as_batch([entry for entry in level if entry.is_file])
+                level = [entry for each in folders for entry in files.get_file_info(arrow_fs.FileSelector(each.path))]
+            yield as_batch(level)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.drop_null()
+                for folder in batch["source_file"].filter(batch["size"].is_null()).to_pylist():
+                    below = arrow_fs.FileSelector(top + folder.removeprefix(qualified), recursive=True)
+                    yield as_batch(files.get_file_info(below)).drop_null()
+
+        schema = "source_file string, size bigint"
+        shared_out = self.spark.range(1, numPartitions=1).mapInArrow(descend, schema).repartition(tasks)
+        found = shared_out.mapInArrow(search, schema)
+        return found.where(F.col("source_file").endswith(CSV_SUFFIX)) if self._is_folder else found
 
     def with_headers(self, listed: DataFrame) -> DataFrame:
         """Add ``received_header``, ``is_valid`` and ``is_hidden``. Executors read one line of each file."""
@@ -94,7 +111,8 @@ class Landing:
 
         each_field_in_optional_quotes = ",".join(f'({name}|"{name}")' for name in HEADER_FIELDS)
         top = len(self.path) if self._is_folder else self.path.rindex("/")
-        return listed.mapInArrow(read_first_lines, "source_file string, size bigint, line string").select(
+        evenly = listed.hint("rebalance")
+        return evenly.mapInArrow(read_first_lines, "source_file string, size bigint, line string").select(
             "source_file",
             "size",
             F.regexp_replace("line", r'(\A|,)"([^"]*)"(?=,|\z)', "$1$2").alias("received_header"),

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.operators.joins import with_match, without_match
 from tallyhouse.sources.store import Snapshot, Transaction
@@ -15,13 +15,14 @@ class MergedTable:
 
     Upserts are appended to a table of pending changes, so each costs as much as its own rows. Readers merge only
     the keys that have changed; while those are few enough to broadcast, the others are not shuffled at all. Every
-    ``max_pending`` upserts, the changes are written into the table itself.
+    ``max_pending`` upserts, the changes are written into the table itself. ``internal`` columns are not for readers.
     """
 
     name: str
     keys: Sequence[str]
     fold: Callable[[DataFrame, Sequence[str]], DataFrame]
     max_pending: int = 10
+    internal: Sequence[str] = ()
 
     @property
     def pending_name(self) -> str:
@@ -34,10 +35,22 @@ class MergedTable:
         """Insert new keys and update known ones. ``changes`` has one row per key."""
         transaction.append(self.pending_name if transaction.has(self.name) else self.name, changes)
         if len(transaction.folders(self.pending_name)) >= self.max_pending:
-            transaction.replace(self.name, self.read(transaction))
+            self.rewrite(transaction, self.read_with_internals(transaction))
+
+    def rewrite(self, transaction: Transaction, rows: DataFrame) -> None:
+        transaction.replace(self.name, rows)
+        if transaction.has(self.pending_name):
             transaction.clear(self.pending_name)
 
+    def may_have(self, snapshot: Snapshot, condition: Column) -> bool:
+        """Whether any stored row meets the condition, even an outdated one. This needs no merging."""
+        stored = (snapshot.read(name) for name in (self.name, self.pending_name) if snapshot.has(name))
+        return any(not rows.where(condition).isEmpty() for rows in stored)
+
     def read(self, snapshot: Snapshot) -> DataFrame:
+        return self.read_with_internals(snapshot).drop(*self.internal)
+
+    def read_with_internals(self, snapshot: Snapshot) -> DataFrame:
         settled = snapshot.read(self.name)
         if not snapshot.folders(self.pending_name):
             return settled

@@ -15,8 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ParameterError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -26,12 +25,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.location.path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and continue from a Parquet copy.
+def materialize(rows: DataFrame, label: str, *folders_by: str) -> DataFrame:
+    """Compute the rows once and continue from a Parquet copy, which has a folder per value of any named columns.
 
     This cuts the lineage like a checkpoint. Later steps also read only the columns they need, and Spark
     plans their joins from the true size.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, partitionBy=list(folders_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

@@ -10,6 +10,7 @@ from tallyhouse.operators.history import history_of
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.sources.merged import MergedTable
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.streaming.sinks import LiveTable, StreamJob
 from tallyhouse.warehouse.dimensions import DIM_PRODUCT
@@ -19,8 +20,8 @@ from tallyhouse.warehouse.staging import valid_lines, with_std_category, with_st
 CURRENT_ORDERS = MergedTable(
     "current_orders", ["order_id"], partial(keep_latest, order_by="extract_ts", earliest=["first_extract_ts"])
 )
-PRODUCT_OBSERVATIONS = LiveTable("product_observations", ["product_id", "extract_ts"])
-PRODUCT_HISTORY = LiveTable("product_history", ["product_id", "version_no"])
+PRODUCT_OBSERVATIONS = "product_observations"
+PRODUCT_HISTORY = LiveTable("product_history", ["product_id", "version_no"], internal=["opened_at", "observed_until"])
 ORDER_TOTALS = LiveTable("order_totals", ["order_id", "extract_ts"])
 
 
@@ -45,21 +46,38 @@ def keep_current_orders(orders: DataFrame, store: TableStore) -> StreamJob:
 def keep_product_history(products: DataFrame, store: TableStore) -> StreamJob:
     """Keep the product versions current.
 
-    A late row can fall between two known ones, so valid rows are stored and the history of each product that
-    a micro-batch touches is derived again. Another row never makes a history shorter, which is why upserting
-    by version number leaves no outdated version behind.
+    A row that is newer than all that is known of its product extends the stored versions. A late row can fall
+    between two known ones, so valid rows are also stored, and read again only for products that get such a row.
+    Another row never makes a history shorter, which is why upserting by version number leaves no outdated version.
     """
     valid = with_std_category(products).where(F.col("std_category").isNotNull())
     observations = valid.withColumn("category", F.col("std_category")).drop("std_category")
 
     def write(transaction: Transaction, arrived: DataFrame) -> None:
-        PRODUCT_OBSERVATIONS.upsert(transaction, arrived)
-        touched = PRODUCT_OBSERVATIONS.read(transaction).join(arrived, "product_id", "left_semi")
-        PRODUCT_HISTORY.upsert(transaction, history_of(touched, DIM_PRODUCT, "extract_ts").drop("opened_at"))
+        arrived = transaction.append(PRODUCT_OBSERVATIONS, arrived)
+        observed = _with_their_past(transaction, arrived) if transaction.has(PRODUCT_HISTORY.name) else arrived
+        versions = history_of(observed, DIM_PRODUCT, "extract_ts", last_time_as="observed_until")
+        PRODUCT_HISTORY.upsert(transaction, versions)
 
     return StreamJob(observations, store, PRODUCT_HISTORY.name, write)
 
 
+def _with_their_past(transaction: Transaction, arrived: DataFrame) -> DataFrame:
+    """The arrived rows with enough earlier ones of their products to derive the whole history from."""
+    versions = PRODUCT_HISTORY.read_with_internals(transaction)
+    earliest = arrived.groupBy("product_id").agg(F.min("extract_ts").alias("earliest"))
+    versions = materialize(versions.join(earliest, "product_id"), "versions")
+    late = versions.where("earliest <= observed_until").select("product_id")
+
+    # A stored version stands in for the row that opened it. The first one still knows the creation date of that row.
+    openers = versions.withColumns({"extract_ts": F.col("opened_at"), DIM_PRODUCT.born: F.col("effective_from")})
+    in_order = arrived.unionByName(openers.select(*arrived.columns))
+    if late.isEmpty():
+        return in_order
+    all_rows = transaction.read(PRODUCT_OBSERVATIONS).join(late, "product_id", "left_semi")
+    return in_order.join(late, "product_id", "left_anti").unionByName(all_rows.distinct())
+
+
 def keep_order_totals(orders: DataFrame, order_items: DataFrame, store: TableStore) -> StreamJob:
     """Keep the total of each order in each extract current, whether the order or its lines come first.
 

@@ -22,7 +22,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = restore_deliveries(read_table(spark, data_dir, "transaction_files"))
     job = files.ingest_continuously(Landing(spark, landing.path), TableStore.temporary(spark, "stream"))
     report = files.file_report(job.drain())
-    return report.select(landing.archived_path("source_file").alias("file_path"), "*").drop("source_file")
+    return landing.with_file_path(report).select("file_path", *report.drop("source_file").columns)
 
 
 def stream_silver_validate(spark: SparkSession, data_dir: str) -> DataFrame:

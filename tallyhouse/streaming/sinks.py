@@ -92,9 +92,10 @@ class StreamJob:
 class LiveTable:
     """A stored table with the row that was last written for each key, kept current by a stream."""
 
-    def __init__(self, name: str, keys: Sequence[str]):
+    def __init__(self, name: str, keys: Sequence[str], internal: Sequence[str] = ()):
         self.name = name
-        self._table = MergedTable(name, keys, partial(keep_latest, order_by="store_version"))
+        last_written = partial(keep_latest, order_by="store_version")
+        self._table = MergedTable(name, keys, last_written, internal=[*internal, "store_version"])
 
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
         self._table.upsert(transaction, rows.withColumn("store_version", F.lit(transaction.version).cast("bigint")))
@@ -104,4 +105,7 @@ class LiveTable:
         return StreamJob(aggregated, store, self.name, self.upsert, "update")
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        return self._table.read(snapshot).drop("store_version")
+        return self._table.read(snapshot)
+
+    def read_with_internals(self, snapshot: Snapshot) -> DataFrame:
+        return self._table.read_with_internals(snapshot)

@@ -1,6 +1,6 @@
 """The warehouse that a stack of extracts leads to, computed in one pass instead of one run per extract.
 
-Running n extracts one by one rewrites every table n times. A first load, or a look at the history before
+Running n extracts one by one merges every table n times. A first load, or a look at the history before
 anything is published, only needs the outcome. The rules are those of the single runs, and so are the tables,
 except that facts are keyed in the order of their lines.
 """
@@ -22,7 +22,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, calendar_days, load_calendar
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DimensionTable
-from tallyhouse.warehouse.facts import FACT_COLUMNS, FACT_SALES, as_facts, with_date_key
+from tallyhouse.warehouse.facts import FACT_SALES, as_facts, with_date_key
 from tallyhouse.warehouse.loading import LoadContext
 from tallyhouse.warehouse.model import Extracts, WarehouseTables
 from tallyhouse.warehouse.staging import STAGING_TABLES, StagingTable
@@ -73,8 +73,15 @@ def _replay(
     spark = extracts.orders.sparkSession
     calendar = calendar_days(spark, start_date, end_date)
     customers, products, orders, items = (_staged_over_time(table, extracts, text) for table in STAGING_TABLES)
-    customer_versions, product_versions = run_together(
-        spark, [partial(versions_of, DIM_CUSTOMER, customers), partial(versions_of, DIM_PRODUCT, products)]
+    # Facts and reports each use these several times, so they are derived once and stored.
+    customer_versions, product_versions, orders, items = run_together(
+        spark,
+        [
+            partial(versions_of, DIM_CUSTOMER, customers),
+            partial(versions_of, DIM_PRODUCT, products),
+            partial(materialize, orders, "staged-orders"),
+            partial(materialize, items, "staged-items"),
+        ],
     )
     facts = _facts(items, orders, customer_versions, product_versions, calendar)
     return WarehouseTables(
@@ -118,7 +125,8 @@ def _facts(
     )
     lines = _with_version_as_known(periods, customers, DIM_CUSTOMER)
     lines = _with_version_as_known(lines, products, DIM_PRODUCT)
-    return as_facts(keep_latest(lines.select(*FACT_COLUMNS, "since"), ["order_item_id"], "since"))
+    # Every period is narrowed, not only the last, so that an overflow fails here as it would in its own run.
+    return keep_latest(as_facts(lines, "since"), ["order_item_id"], "since").drop("since")
 
 
 def _with_version_as_known(periods: DataFrame, versions: DataFrame, dimension: DimensionTable) -> DataFrame:

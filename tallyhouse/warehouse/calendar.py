@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
 from tallyhouse.functions.moments import date_key, day_literal
+from tallyhouse.operators.constraints import enforce, unique
 from tallyhouse.operators.upsert import INSERTED, UNCHANGED, UPDATED
 from tallyhouse.sources.store import Transaction
 from tallyhouse.warehouse.loading import LoadContext
@@ -50,4 +51,6 @@ def extend_calendar(transaction: Transaction, start_date: date, end_date: date)
 
 
 def load_calendar(run: LoadContext) -> None:
+    """A repeated day would double facts, so it fails the run before they are loaded."""
     run.counts[DIM_DATE] = extend_calendar(run.transaction, run.start_date, run.end_date)
+    enforce(DIM_DATE, *(unique(run.read(DIM_DATE), key) for key in ("date_key", "full_date")))

@@ -9,10 +9,14 @@ from tallyhouse.errors import ParameterError
 from tallyhouse.operators.constraints import enforce, one_current, unique
 from tallyhouse.operators.groups import MAX_GROUP_ROWS
 from tallyhouse.operators.history import Dimension, merge_history, repair_history, start_history
-from tallyhouse.sources.store import Snapshot, TableStore
-from tallyhouse.warehouse.loading import LoadContext, write_changes
+from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+from tallyhouse.sources.tables import local_table
+from tallyhouse.warehouse.loading import LoadContext, rewrite, write_changes
+from tallyhouse.warehouse.model import stored_table
 from tallyhouse.warehouse.staging import STG_CUSTOMERS, STG_PRODUCTS, StagingTable
 
+PLACEHOLDER_KEY = -1
+
 
 @dataclass(frozen=True)
 class DimensionTable(Dimension):
@@ -32,13 +36,23 @@ class DimensionTable(Dimension):
         """Apply the valid staged rows. Invalid and missing entities stay as they are."""
         incoming = self.attributes_of(run.read(self.staging.name))
         max_rows = MAX_GROUP_ROWS if run.transaction.mark(self._inherited) else None
-        merged = merge_history(run.read(self.name), incoming, self, run.now, run.text, max_rows)
+        versions = run.read(self.name).where(f"{self.business_key} IS NOT NULL")
+        merged = merge_history(versions, incoming, self, run.now, run.text, max_rows)
         run.write(self.name, merged, self.business_key, self.surrogate_key)
 
     def check(self, tables: Snapshot) -> None:
         """Fail unless the keys are unique and every entity has exactly one current version."""
-        versions = tables.read(self.name)
-        enforce(self.name, unique(versions, self.surrogate_key), one_current(versions, self.business_key))
+        keys, versions = tables.read(self.name), stored_table(tables, self.name)
+        enforce(self.name, unique(keys, self.surrogate_key), one_current(versions, self.business_key))
+
+    def ensure_placeholder(self, transaction: Transaction) -> None:
+        """Add the row for facts whose version is unknown. It has no business key, so no load ever matches it."""
+        versions = transaction.read(self.name)
+        if versions.where(f"{self.surrogate_key} = {PLACEHOLDER_KEY}").isEmpty():
+            values = dict.fromkeys(self.versioned, "Unknown")
+            values |= {self.surrogate_key: PLACEHOLDER_KEY, "is_current": True}
+            row = [values.get(column) for column in versions.columns]
+            transaction.append(self.name, local_table(transaction.spark, [row], versions.schema))
 
     def migrate(self, store: TableStore, flat: DataFrame) -> DataFrame:
         """Publish a flat dimension as one with history. Its keys stay, so existing facts remain valid."""
@@ -55,11 +69,12 @@ class DimensionTable(Dimension):
 
         Faults in the inherited history are carried along, not raised; the interval audit lists them.
         """
-        merged = merge_history(inherited, self.attributes_of(staged), self, now)
         with store.transaction() as transaction:
+            rewrite(transaction, self.name, inherited)
+            merged = merge_history(transaction.read(self.name), self.attributes_of(staged), self, now)
             write_changes(transaction, self.name, merged, self.business_key, self.surrogate_key)
             transaction.set_mark(self._inherited, True)
-        return transaction.read(self.name)
+        return stored_table(transaction, self.name)
 
     @property
     def _inherited(self) -> str:

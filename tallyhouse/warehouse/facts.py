@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, cast_or_fail, total
 from tallyhouse.functions.text import first_label
-from tallyhouse.operators.constraints import enforce, foreign_key
+from tallyhouse.operators.constraints import enforce, foreign_key, unique
 from tallyhouse.operators.intervals import join_as_of
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.sources.store import Snapshot
 from tallyhouse.warehouse.calendar import DIM_DATE
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from tallyhouse.warehouse.loading import LoadContext
-from tallyhouse.warehouse.model import WarehouseTables
+from tallyhouse.warehouse.model import WarehouseTables, updates_of
 from tallyhouse.warehouse.staging import STG_ORDER_ITEMS, STG_ORDERS
 
 FACT_SALES = "fact_sales"
@@ -24,9 +24,9 @@ def line_amount() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
-def as_facts(lines: DataFrame) -> DataFrame:
+def as_facts(lines: DataFrame, *more_columns: str) -> DataFrame:
     sales_amount = cast_or_fail(line_amount(), "decimal(12,2)", "sales_amount")
-    return lines.select(*FACT_COLUMNS, sales_amount.alias("sales_amount"))
+    return lines.select(*FACT_COLUMNS, sales_amount.alias("sales_amount"), *more_columns)
 
 
 def with_date_key(orders: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
@@ -52,27 +52,36 @@ def _resolve_keys(
     return join_as_of(lines, products, "product_id", "order_date", how)
 
 
+def valid_lines_with_keys(run: LoadContext, how: str) -> DataFrame:
+    """The run's valid staged lines with the keys that their order finds, if it is valid too."""
+    items, orders = (run.read(table.name).where("is_valid") for table in (STG_ORDER_ITEMS, STG_ORDERS))
+    return _resolve_keys(items, orders, *map(run.read, (DIM_CUSTOMER.name, DIM_PRODUCT.name, DIM_DATE)), how=how)
+
+
 def load_facts(run: LoadContext) -> None:
     """Insert or overwrite the fact of every qualifying line, whatever the status of its order.
 
     A line that no longer qualifies leaves its fact as it was. One that matches two overlapping versions comes
     in twice, which fails the run. A fact keeps its ``sales_key`` for good.
     """
-    items, orders = (run.read(table.name).where("is_valid") for table in (STG_ORDER_ITEMS, STG_ORDERS))
-    dimensions = map(run.read, (DIM_CUSTOMER.name, DIM_PRODUCT.name, DIM_DATE))
-    incoming = as_facts(_resolve_keys(items, orders, *dimensions, how="inner"))
+    incoming = as_facts(valid_lines_with_keys(run, "inner"))
     run.write(FACT_SALES, upsert(run.read(FACT_SALES), incoming, "order_item_id"), "order_item_id", "sales_key")
 
 
-def check_facts(tables: Snapshot) -> None:
-    """Fail unless every fact finds its customer, its product and its day."""
-    facts = tables.read(FACT_SALES)
-    enforce(
-        FACT_SALES,
-        foreign_key(facts, tables.read(DIM_CUSTOMER.name), "customer_key"),
-        foreign_key(facts, tables.read(DIM_PRODUCT.name), "product_key"),
-        foreign_key(facts, tables.read(DIM_DATE), "date_key"),
-    )
+def check_facts(tables: Snapshot, name: str = FACT_SALES) -> None:
+    """Fail if a line or a ``sales_key`` has two facts, or a fact points nowhere. No update changes those two keys."""
+    facts = tables.read(name)
+    require_dimensions(tables, name, unique(facts, "order_item_id"), unique(facts, "sales_key"))
+
+
+def require_dimensions(tables: Snapshot, name: str, *more_violations: DataFrame) -> None:
+    """Fail unless every row finds its customer, its product and its day.
+
+    Dimensions never lose a key, so updates need not be applied for this: outdated rows have to pass as well.
+    """
+    rows = union_all(tables.read(part) for part in (name, updates_of(name)) if tables.has(part))
+    parents = {"customer_key": DIM_CUSTOMER.name, "product_key": DIM_PRODUCT.name, "date_key": DIM_DATE}
+    enforce(name, *(foreign_key(rows, tables.read(parent), key) for key, parent in parents.items()), *more_violations)
 
 
 def _diagnose_lines(tables: WarehouseTables) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConstraintError
 from tallyhouse.functions.text import TextComparison
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.upsert import CHANGE, CHANGES, INSERTED, REPEATED
+from tallyhouse.operators.upsert import CHANGE, CHANGED_COLUMNS, CHANGES, INSERTED, REPEATED, UNCHANGED, UPDATED
 from tallyhouse.sources.store import Transaction
-from tallyhouse.warehouse.model import OPTIONAL_COLUMNS, Extracts, stored_table
+from tallyhouse.warehouse.model import OPTIONAL_COLUMNS, UPDATE_NO, Extracts, stored_table, updates_of
 
 
 @dataclass(frozen=True)
@@ -41,27 +41,38 @@ class LoadContext:
 def write_changes(
     transaction: Transaction, table: str, merged: DataFrame, key: str, surrogate_key: str | None = None
 ) -> dict[str, int]:
-    """Replace a table by rows with a ``change`` column, and count each kind of change.
+    """Store the inserted and the updated ones of rows with a ``change`` column, and count each kind of change.
 
-    A repeated key or a missing value fails the load. Rows without a ``surrogate_key`` get the next free ones,
-    in the order of ``key``. Counts, checks and the greatest key so far are all taken on the rows' way to the
-    writer, so the merge runs once, and only the new rows are sorted.
+    Unchanged rows are not written again. A repeated key or a missing value fails the load. New rows get the next
+    free ``surrogate_key``, in the order of ``key``. Counts, checks and the greatest key so far are all taken on the
+    rows' way to the writer, so the merge runs once, and only the new rows are sorted.
     """
-    observation = Observation()
-    rows = merged.observe(observation, *map(F.expr, _measures(merged.columns, key, surrogate_key))).drop(CHANGE)
-    if surrogate_key is None:
-        transaction.replace(table, rows)
-        return _checked_counts(table, observation.get)
-
-    with transaction.replace_holding_back(table, rows, F.isnull(surrogate_key)) as new_rows:
-        observed = observation.get
-        counts = _checked_counts(table, observed)
-        if inserted := counts[INSERTED]:
-            keyed = number_rows(new_rows.drop(surrogate_key), [key], surrogate_key, observed["next_key"], inserted)
-            transaction.append(table, keyed.selectExpr(*rows.columns))
+    schema, observation = merged.drop(CHANGE, CHANGED_COLUMNS).schema, Observation()
+    rows = merged.observe(observation, *map(F.expr, _measures(schema.names, key, surrogate_key)))
+    changes = rows.where(F.col(CHANGE) != UNCHANGED).withColumn(UPDATE_NO, F.lit(transaction.version).cast("bigint"))
+    inserted, updated = transaction.draft(table, changes, CHANGE, [INSERTED, UPDATED])
+    observed = observation.get
+    counts = _checked_counts(table, observed)
+
+    if counts[UPDATED]:
+        transaction.append_draft(updates_of(table), updated, changes.drop(CHANGE).schema)
+    if counts[INSERTED] and surrogate_key:
+        new_rows = inserted.read(schema).drop(surrogate_key)
+        keyed = number_rows(new_rows, [key], surrogate_key, observed["next_key"], counts[INSERTED])
+        transaction.append(table, keyed.selectExpr(*schema.names))
+        inserted.remove()
+    elif counts[INSERTED] or not transaction.has(table):
+        transaction.append_draft(table, inserted, schema)
     return counts
 
 
+def rewrite(transaction: Transaction, table: str, rows: DataFrame) -> None:
+    """Make these rows the whole table, with no updates pending."""
+    transaction.replace(table, rows)
+    if transaction.has(updates_of(table)):
+        transaction.clear(updates_of(table))
+
+
 def _measures(columns: list[str], key: str, surrogate_key: str | None) -> list[str]:
     required = [column for column in columns if column not in {*OPTIONAL_COLUMNS, surrogate_key}]
     lacking = " ".join(f"WHEN {column} IS NULL THEN 'a row lacks {column}'" for column in required)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.moments import moment
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.snapshots import latest_snapshot, load_times
+from tallyhouse.operators.upsert import keep_latest
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot
@@ -21,6 +22,8 @@ _STAGED = "staged_date timestamp_ntz, is_valid boolean, validation_message strin
 _HISTORY = "effective_from timestamp_ntz, effective_to timestamp_ntz, is_current boolean"
 _CUSTOMER = "customer_id bigint, first_name string, last_name string, email string, created_date timestamp_ntz"
 _PRODUCT = "product_id bigint, product_name string, category string, price decimal(10,2), creation_date timestamp_ntz"
+_FACT = """order_item_id bigint, order_id bigint, customer_key bigint, product_key bigint, date_key int, quantity int,
+    unit_price decimal(10,2), sales_amount decimal(12,2)"""
 
 SCHEMAS = {
     "stg_customers": f"{_CUSTOMER}, {_STAGED}",
@@ -36,13 +39,45 @@ SCHEMAS = {
     "dim_date": """
         date_key int, full_date date, calendar_year int, calendar_month int, month_name string,
         calendar_quarter int, load_no int""",
-    "fact_sales": """
-        sales_key bigint, order_item_id bigint, order_id bigint, customer_key bigint, product_key bigint,
-        date_key int, quantity int, unit_price decimal(10,2), sales_amount decimal(12,2)""",
+    "fact_sales": f"sales_key bigint, {_FACT}",
+    "fact_sales_complete": f"""
+        sales_key bigint, {_FACT}, customer_id bigint, product_id bigint, first_extract_ts timestamp_ntz,
+        rekeyed_extract_ts timestamp_ntz""",
+    "sales_journal": f"{_FACT}, entry_no int, extract_ts timestamp_ntz, entry_type string, reason string",
+}
+
+# What names a row for good: its id in the source, and its surrogate key if it has one.
+ROW_KEYS = {
+    "stg_customers": ["customer_id"],
+    "stg_products": ["product_id"],
+    "stg_orders": ["order_id"],
+    "stg_order_items": ["order_item_id"],
+    "dim_customer": ["customer_id", "customer_key"],
+    "dim_product": ["product_id", "product_key"],
+    "dim_date": ["date_key"],
+    "fact_sales": ["order_item_id", "sales_key"],
+    "fact_sales_complete": ["order_item_id", "sales_key"],
+}
+# Of two updates of a row, the one with the greater number is the later.
+UPDATE_NO = "update_no"
+
+# The declared lengths of the text columns, in code points.
+MAX_LENGTHS = {
+    "customers": {"first_name": 100, "last_name": 100, "email": 255},
+    "products": {"product_name": 255, "category": 100},
+    "orders": {"order_status": 100},
 }
 
 # Every other column of every table is required.
-OPTIONAL_COLUMNS = {"first_name", "email", "std_category", "std_order_status", "validation_message", "effective_to"}
+OPTIONAL_COLUMNS = {
+    "first_name",
+    "email",
+    "std_category",
+    "std_order_status",
+    "validation_message",
+    "effective_to",
+    "rekeyed_extract_ts",
+}
 
 
 def latest_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -50,9 +85,22 @@ def latest_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return latest_snapshot(read_table(spark, data_dir, table), "extract_ts")
 
 
+def updates_of(table: str) -> str:
+    """A run appends its new rows to a table, and the rows that it changes to this one beside it."""
+    return f"{table}_updates"
+
+
 def stored_table(snapshot: Snapshot, name: str) -> DataFrame:
-    """A warehouse table, which is empty until its first load."""
-    return snapshot.read_or_empty(name, SCHEMAS[name])
+    """A warehouse table with its updates applied. It is empty until its first load.
+
+    While the updates are few enough to broadcast, the other rows are not shuffled.
+    """
+    rows = snapshot.read_or_empty(name, SCHEMAS[name])
+    if not (runs := len(snapshot.folders(updates_of(name)))):
+        return rows
+    updates = snapshot.read(updates_of(name)).select(*rows.columns, UPDATE_NO)
+    latest = updates if runs == 1 else keep_latest(updates, ROW_KEYS[name], UPDATE_NO)
+    return latest.drop(UPDATE_NO).unionByName(rows.join(updates, ROW_KEYS[name], "left_anti"))
 
 
 class Extracts(NamedTuple):
@@ -68,21 +116,38 @@ class Extracts(NamedTuple):
         return cls(*(read_table(spark, data_dir, f"src_{name}") for name in cls._fields))
 
     @classmethod
-    def take(cls, spark: SparkSession, namespace: str, extract_ts: datetime) -> "Extracts":
+    def take(cls, spark: SparkSession, namespace: str, extract_ts: datetime, connections: int = 16) -> "Extracts":
         """One extract of the order system's own tables in a schema of a Spark catalog, which may be a JDBC one.
 
         There, names have no underscores, as in ``OrderItems.UnitPrice``. The rows are copied first, so that every
-        step of a run sees the same ones while the system goes on taking orders.
+        step of a run sees the same ones while the system goes on taking orders. A JDBC table is read in ranges of its
+        id over so many ``connections``.
         """
 
         def copy(name: str) -> DataFrame:
             fields = [field for field in StructType.fromDDL(INPUT_SCHEMAS[f"src_{name}"]) if field.name != "extract_ts"]
             columns = [F.col(field.name.replace("_", "")).cast(field.dataType).alias(field.name) for field in fields]
-            table = spark.table(f"{namespace}.{name.title().replace('_', '')}")
+            source, key = f"{namespace}.{name.title().replace('_', '')}", fields[0].name.title().replace("_", "")
+            low, high = (int(bound or 0) for bound in spark.table(source).agg(F.min(key), F.max(key)).first())
+            reader = spark.read.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=connections)
+            table = reader.table(source)
             return materialize(table.select(*columns, moment(extract_ts).alias("extract_ts")), "extract")
 
         return cls(*run_together(spark, [partial(copy, name) for name in cls._fields]))
 
+    def split(self, *sources: str, after: datetime | None = None) -> "Extracts":
+        """The extracts after a time, with all tables or the named ones copied into a folder per extract.
+
+        Spark cannot skip parts of a Parquet file by a timestamp without a zone. So the stack is scanned once here,
+        instead of once by every run.
+        """
+
+        def copy(name: str) -> DataFrame:
+            rows = getattr(self, name).where(F.col("extract_ts") > moment(after) if after else F.lit(True))
+            return materialize(rows, name, "extract_ts") if not sources or name in sources else rows
+
+        return Extracts(*run_together(self.orders.sparkSession, [partial(copy, name) for name in self._fields]))
+
     def times(self, *sources: str) -> list[datetime]:
         """When extracts were taken, oldest first, of any table or of the named ones."""
         tables = (getattr(self, source) for source in sources or self._fields)

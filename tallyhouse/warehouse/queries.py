@@ -15,13 +15,34 @@ from tallyhouse.operators.intervals import match_versions
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.snapshots import load_times
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse import behaviour, calendar, changes, facts, reports, staging
 from tallyhouse.warehouse.backfill import replay_extracts
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT, DimensionTable
+from tallyhouse.warehouse.journal import SALES_JOURNAL
 from tallyhouse.warehouse.key_map import KeyMap
 from tallyhouse.warehouse.model import Extracts, WarehouseTables, latest_extract
+from tallyhouse.warehouse.unknown_members import FACT_SALES_COMPLETE
+
+_NAMED_FACT = [
+    "order_id",
+    *("customer_key", "customer_id", "customer_version_no"),
+    *("product_key", "product_id", "product_version_no"),
+    *("date_key", "quantity", "unit_price", "sales_amount"),
+]
+
+
+def _with_version_numbers(warehouse: Warehouse, table: str) -> DataFrame:
+    """A table of facts with the id and version number behind each key. A placeholder has no version number."""
+    rows = warehouse.read(table)
+    for dimension in DIM_CUSTOMER, DIM_PRODUCT:
+        key, entity = dimension.surrogate_key, dimension.business_key
+        versions = with_version_no(warehouse.read(dimension.name).where(F.col(entity).isNotNull()), dimension)
+        version_no = F.col("version_no").alias(entity.replace("_id", "_version_no"))
+        rows = lookup_join(rows, versions.select(key, version_no, *{entity} - {*rows.columns}), [key], "left")
+    return rows
 
 
 def _staged(spark: SparkSession, data_dir: str, table: staging.StagingTable) -> DataFrame:
@@ -91,17 +112,23 @@ def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all extracts, naming the customer and product version behind each key."""
-    tables = Warehouse.loaded_from(spark, data_dir).tables()
-    sales, version_columns = tables.fact_sales, []
-    for dimension, versions in ((DIM_CUSTOMER, tables.dim_customer), (DIM_PRODUCT, tables.dim_product)):
-        key, entity = dimension.surrogate_key, dimension.business_key
-        named = with_version_no(versions, dimension).select(
-            key, entity, F.col("version_no").alias(entity.replace("_id", "_version_no"))
-        )
-        sales = lookup_join(sales, named, [key])
-        version_columns += named.columns
-    measures = ["date_key", "quantity", "unit_price", "sales_amount"]
-    return sales.select("sales_key", "order_item_id", "order_id", *version_columns, *measures)
+    sales = _with_version_numbers(Warehouse.loaded_from(spark, data_dir), facts.FACT_SALES)
+    return sales.select("sales_key", "order_item_id", *_NAMED_FACT)
+
+
+def fact_sales_retract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales journal after all extracts, in which a sale that the source takes back or changes is reversed."""
+    warehouse = Warehouse.loaded_from(spark, data_dir, *WarehouseTables._fields, SALES_JOURNAL)
+    entries = _with_version_numbers(warehouse, SALES_JOURNAL)
+    return entries.select("order_item_id", "extract_ts", "entry_type", "reason", *_NAMED_FACT)
+
+
+def fact_sales_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after all extracts, including the lines that still wait for a customer or product version."""
+    inputs = [table for table in WarehouseTables._fields if table != facts.FACT_SALES]
+    warehouse = Warehouse.loaded_from(spark, data_dir, *inputs, FACT_SALES_COMPLETE)
+    sales = _with_version_numbers(warehouse, FACT_SALES_COMPLETE)
+    return sales.select("sales_key", "order_item_id", *_NAMED_FACT, "first_extract_ts", "rekeyed_extract_ts")
 
 
 def migrate_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +165,8 @@ def asof_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense keys for the order lines, handed out extract by extract."""
-    items = read_table(spark, data_dir, "src_order_items")
+    items = read_table(spark, data_dir, "src_order_items").select("order_item_id", "extract_ts")
+    items = materialize(items, "ids", "extract_ts")
     key_map = KeyMap(TableStore.temporary(spark, "keys"), "order_item_id")
     for extract_ts in load_times(items, "extract_ts"):
         key_map.extend(items.where(F.col("extract_ts") == moment(extract_ts)), extract_ts)

@@ -3,7 +3,7 @@
 Lookups stay within an extract, so the same rules serve one extract or a whole stack of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold, joined_labels, standardize
+from tallyhouse.operators.constraints import enforce, within_lengths
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.warehouse.loading import LoadContext
-from tallyhouse.warehouse.model import Extracts
+from tallyhouse.warehouse.model import MAX_LENGTHS, Extracts
 
 COMPLETED, PENDING, CANCELLED = "Completed", "Pending", "Cancelled"
 
@@ -35,7 +36,8 @@ class Rule(NamedTuple):
 class StagingTable:
     """The staged copy of one ``source`` among the ``Extracts``.
 
-    ``prepare`` yields the key, the ``columns``, ``extract_ts`` and whatever else the rules look at.
+    ``prepare`` yields the key, the ``columns``, ``extract_ts`` and whatever else the rules look at. For that it may
+    consult the sources ``looks_up``.
     """
 
     source: str
@@ -43,6 +45,7 @@ class StagingTable:
     columns: tuple[str, ...]
     prepare: Callable[[Extracts], DataFrame]
     rules: tuple[Rule, ...]
+    looks_up: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -111,6 +114,7 @@ STG_CUSTOMERS = StagingTable(
     key="customer_id",
     columns=("first_name", "last_name", "email", "created_date"),
     prepare=_prepare_customers,
+    looks_up=("orders",),
     rules=(
         Rule("EMAIL_MISSING", "Email is missing", "email IS NULL"),
         Rule(
@@ -134,6 +138,7 @@ STG_ORDERS = StagingTable(
     key="order_id",
     columns=("customer_id", "order_date", "order_status", "std_order_status"),
     prepare=_prepare_orders,
+    looks_up=("customers",),
     rules=(
         Rule("UNKNOWN_STATUS", "Unknown Order Status", "std_order_status IS NULL"),
         Rule(
@@ -158,6 +163,13 @@ STG_ORDER_ITEMS = StagingTable(
 STAGING_TABLES = (STG_CUSTOMERS, STG_PRODUCTS, STG_ORDERS, STG_ORDER_ITEMS)
 
 
+def require_lengths(extracts: Extracts, tables: Iterable[StagingTable]) -> None:
+    """Fail if any text, as it would be staged, exceeds its declared length. Text is never cut to fit."""
+    limited = [table for table in tables if table.source in MAX_LENGTHS]
+    if checks := [within_lengths(t.validate(extracts), t.name, t.key, MAX_LENGTHS[t.source]) for t in limited]:
+        enforce("staging", *checks)
+
+
 def validation_summary(extracts: Extracts) -> DataFrame:
     """Per extract, how many rows break each rule. Every table is counted in one pass."""
 

@@ -136,6 +136,7 @@ def _files() -> list[tuple]:
         "F7,NULL,null,\\N,€,Dépôt",
     ]
     odd_names = ["a b.csv", "100%.csv", "a+b.csv", "[x]*.csv", "_x/.y.csv", "k=v/é.csv", "a:b.csv", "dir.csv/in.csv"]
+    odd_names += [f"{'выписка ' * 15}.csv", "../outside.csv"]
     batches = {
         date(2026, 9, 2): {
             "lf.csv": "\n".join([EXPECTED_HEADER, *odd_lines]) + "\n",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.landing import EXPECTED_HEADER
 from tallyhouse.sources.tables import SCHEMAS, local_table
 
@@ -29,6 +30,11 @@ def values_of(table: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(table, column)]
 
 
+def plain_read(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """What a reader sees who knows nothing but the folder."""
+    return spark.read.parquet(literal_path(f"{root}/{folder}"))
+
+
 def record(
     transaction_id: str | None,
     account: str | None = "AC1",

@@ -12,9 +12,9 @@ from tallyhouse.errors import (
 )
 from tallyhouse.functions.moments import strict_date, utc_now
 from tallyhouse.lakehouse.bronze import BRONZE, ingest_batch, ingest_batches, read_batches, write_bronze
-from tallyhouse.sources.landing import EXPECTED_HEADER, RECORD_COLUMNS, Delivery
+from tallyhouse.sources.landing import EXPECTED_HEADER, RECORD_COLUMNS, Delivery, Landing
 from tests.faults import lossy_store
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, deliver, rows_of, values_of, write_file
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, deliver, plain_read, rows_of, values_of, write_file
 
 SWAPPED_HEADER = EXPECTED_HEADER.replace("TransactionId,AccountId", "AccountId,TransactionId")
 
@@ -26,7 +26,7 @@ def test_values_are_stored_as_received_with_their_lineage(spark, tmp_path, root,
 
     stored = store.read(BRONZE)
     assert (ingested.source_rows, ingested.written_rows) == (2, 2)
-    assert ingested.output_path.endswith("batch=2026-06-01")
+    assert ingested.output_path.endswith("/bronze/BatchDate=2026-06-01")
     assert stored.dtypes[:6] == [(column, "string") for column in RECORD_COLUMNS]
     assert rows_of(stored, *RECORD_COLUMNS) == [
         (" T1 ", "AC1", "someday", " ", "usd", None),
@@ -46,11 +46,14 @@ def test_a_folder_is_searched_at_any_depth_for_csv_files_only(spark, tmp_path, r
 
 @pytest.mark.parametrize("redelivered", [["T9"], []])
 def test_a_rerun_replaces_its_own_batch_and_no_other(spark, tmp_path, root, store, redelivered):
-    ingest_batch(spark, deliver(tmp_path / "monday.csv", "T1", "T2"), root, MONDAY)
+    first = ingest_batch(spark, deliver(tmp_path / "monday.csv", "T1", "T2"), root, MONDAY)
     ingest_batch(spark, deliver(tmp_path / "tuesday.csv", "T3"), root, TUESDAY)
 
-    ingest_batch(spark, deliver(tmp_path / "again.csv", *redelivered), root, MONDAY)
+    rerun = ingest_batch(spark, deliver(tmp_path / "again.csv", *redelivered), root, MONDAY)
 
+    assert rerun.output_path == first.output_path
+    assert values_of(plain_read(spark, root, BRONZE), "transaction_id") == ["T3", *redelivered]
+    assert values_of(store.snapshot(2).read(BRONZE), "transaction_id") == ["T1", "T2", "T3"]
     assert values_of(store.read(BRONZE, [MONDAY]), "transaction_id") == redelivered
     assert values_of(store.read(BRONZE), "transaction_id") == ["T3", *redelivered]
 
@@ -63,6 +66,17 @@ def test_a_wrong_header_is_named_and_leaves_the_stored_batch_alone(spark, tmp_pa
     with pytest.raises(HeaderError, match=f"swapped.csv.*'{EXPECTED_HEADER}'.*'{SWAPPED_HEADER}'"):
         ingest_batch(spark, str(tmp_path / "in"), root, MONDAY)
     assert values_of(store.read(BRONZE), "transaction_id") == ["T1"]
+    assert values_of(plain_read(spark, root, BRONZE), "transaction_id") == ["T1"]
+
+
+def test_executors_find_the_files_of_a_wide_and_deep_folder_also_empty_ones(spark, tmp_path, capsys):
+    names = ["top.csv", *(f"a/{branch}/b/c/{branch}.csv" for branch in range(70)), "a/0/folder.csv/inner.csv"]
+    for name in [*names, "a/1/notes.txt"]:
+        write_file(tmp_path / name, "")
+    listed = Landing(spark, str(tmp_path)).files()
+    listed.explain()
+    assert "LocalTableScan" not in capsys.readouterr().out
+    assert rows_of(listed) == sorted((f"file:{tmp_path}/{name}", 0) for name in names)
 
 
 @pytest.mark.parametrize(

@@ -1,17 +1,26 @@
 """Stored Silver and Gold, and the run that takes a delivery through all three layers."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import ReconciliationError
-from tallyhouse.lakehouse import gold, reconciliation, silver
+from tallyhouse.lakehouse import audit, current, gold, reconciliation, release, silver
 from tallyhouse.lakehouse.bronze import ingest_batch
 from tallyhouse.lakehouse.validation import accept, validate, with_dataset
-from tallyhouse.plans.lakehouse import Lakehouse
+from tallyhouse.plans.lakehouse import Lakehouse, gold_beside_current
+from tallyhouse.sources.tables import SCHEMAS, local_table
 from tests.faults import lossy_store
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, bronze_table, deliver, record, rows_of, values_of
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, bronze_table, deliver, plain_read, record, rows_of, values_of
+
+
+def current_rows(store) -> list[tuple]:
+    return rows_of(current.CURRENT.read(store.snapshot()), "transaction_id", "amount", "batch_date", "first_batch_date")
 
 
 def test_a_rerun_replaces_both_datasets_of_its_batch_and_no_other(spark, store):
@@ -26,6 +35,8 @@ def test_a_rerun_replaces_both_datasets_of_its_batch_and_no_other(spark, store):
     assert values_of(silver.read_accepted(store.snapshot()), "transaction_id") == ["T2", "T3"]
     assert silver.read_rejected(store.snapshot()).isEmpty()
     assert silver.load_unpublished(store, first) == []
+    assert values_of(plain_read(spark, store.root.path, "silver"), "transaction_id") == ["T2", "T3"]
+    assert plain_read(spark, store.root.path, "silver/BatchDate=2026-06-01/accepted").count() == 1
 
 
 def test_silver_catches_up_with_a_redelivered_bronze_batch(spark, tmp_path, root, store):
@@ -47,6 +58,63 @@ def test_a_lost_row_fails_the_batch_with_all_three_counts(spark, root):
     assert store.snapshot().tables() == []
 
 
+def test_a_batch_that_loses_a_row_keeps_its_old_rows_and_holds_back_no_other(spark, root, store):
+    silver.load_unpublished(store, bronze_table(spark, record("old", batch=TUESDAY)))
+    bronze = bronze_table(spark, record("T1"), record("T2", batch=TUESDAY), record("T3", batch=WEDNESDAY))
+    lossy = lossy_store(spark, root, silver.SILVER, "transaction_id = 'T2'")
+    with pytest.raises(ReconciliationError, match="2026-06-02"):
+        silver.load_batches(lossy, bronze, [MONDAY, TUESDAY, WEDNESDAY])
+    for stored in store.read(silver.SILVER), plain_read(spark, root, silver.SILVER):
+        assert values_of(stored, "transaction_id") == ["T1", "T3", "old"]
+
+
+def test_a_batch_that_cannot_be_read_holds_back_no_other(spark, store):
+    stored = store.replace("delivered", bronze_table(spark, record("T1"), record("T2", batch=TUESDAY)))
+    unreadable = stored.withColumn("currency", F.expr("if(transaction_id = 'T1', raise_error('bad block'), currency)"))
+    with pytest.raises(PySparkException, match="bad block"):
+        silver.load_unpublished(store, unreadable)
+    assert store.snapshot().batch_dates(silver.SILVER) == [TUESDAY]
+
+
+def test_the_audit_rebuilds_lost_folders_and_leaves_sound_batches_alone(spark, tmp_path, root, store):
+    for day in MONDAY, TUESDAY, WEDNESDAY:
+        ingest_batch(spark, deliver(tmp_path / f"{day}.csv", "T1", "T2", "T2"), root, day)
+    silver.catch_up(store)
+    sound = store.snapshot().last_write(silver.SILVER, WEDNESDAY)
+    Path(root, "silver/BatchDate=2026-06-01/rejected").rename(tmp_path / "mislaid dataset")
+    Path(root, "silver/BatchDate=2026-06-02").rename(tmp_path / "mislaid batch")
+
+    assert rows_of(audit.repair_silver(store)) == [
+        (MONDAY, "accepted", 1, 1, 0, 0, True, 1),
+        (MONDAY, "rejected", 2, 0, 2, 0, True, 2),
+        (TUESDAY, "accepted", 1, 0, 1, 0, True, 1),
+        (TUESDAY, "rejected", 2, 0, 2, 0, True, 2),
+        (WEDNESDAY, "accepted", 1, 1, 0, 0, False, 1),
+        (WEDNESDAY, "rejected", 2, 2, 0, 0, False, 2),
+    ]
+    assert store.snapshot().last_write(silver.SILVER, WEDNESDAY) == sound
+
+
+def test_an_id_is_released_once_and_a_held_one_can_be_repaired(spark, store):
+    known = [
+        local_table(spark, [("AC1", 1, "Checking")] * 2, SCHEMAS["accounts"]),
+        local_table(spark, [(1,)], "customer_id bigint"),
+        local_table(spark, [("USD", True, Decimal(1))], SCHEMAS["currencies"]),
+    ]
+    monday = [record("T1"), record("T2", "AC9", currency="eur")]
+    tuesday = [record("T1", batch=TUESDAY), record("T2", batch=TUESDAY)]
+    for delivery in monday + tuesday, monday:
+        release.release_batches(store, bronze_table(spark, *delivery), *known)
+        assert rows_of(store.read(release.RELEASES), "transaction_id", "dataset", "reasons", "released_in") == [
+            ("T1", "held", "ALREADY_RELEASED", MONDAY),
+            ("T1", "released", "", None),
+            ("T2", "held", "UNKNOWN_ACCOUNT|UNKNOWN_CURRENCY", None),
+            ("T2", "released", "", None),
+        ]
+    with pytest.raises(ReconciliationError, match="a later batch has released T2"):
+        release.release_batches(store, bronze_table(spark, record("T2")), *known)
+
+
 def test_lost_money_is_reported_with_its_batch_and_currency(spark):
     bronze = bronze_table(spark, record("T1"), record("T2", currency=" eur"))
     altered = with_dataset(validate(bronze_table(spark, record("T1"), record("T2", amount="9.99", currency="EUR"))))
@@ -57,15 +125,45 @@ def test_lost_money_is_reported_with_its_batch_and_currency(spark):
 def test_the_newest_batch_wins_in_whatever_order_batches_are_merged(spark, store):
     amounts = {MONDAY: "1", TUESDAY: "2", WEDNESDAY: "3"}
     for batch in (TUESDAY, WEDNESDAY, MONDAY, TUESDAY):
-        silver.merge_batch(store, accept(bronze_table(spark, record("T1", amount=amounts[batch], batch=batch))))
-    current = silver.CURRENT.read(store.snapshot())
-    assert rows_of(current, "amount", "batch_date", "first_batch_date") == [(3, WEDNESDAY, MONDAY)]
+        current.merge_batch(store, accept(bronze_table(spark, record("T1", amount=amounts[batch], batch=batch))))
+    assert current_rows(store) == [("T1", 3, WEDNESDAY, MONDAY)]
+
+
+@pytest.mark.parametrize("max_pending", [2, 10])
+@pytest.mark.parametrize("more_rows", [(0, 200), (200, 0)])
+def test_of_two_deliveries_of_a_batch_the_later_wins(spark, store, monkeypatch, max_pending, more_rows):
+    monkeypatch.setattr(current, "CURRENT", replace(current.CURRENT, max_pending=max_pending))
+    current.merge_batch(store, accept(bronze_table(spark, record("T0", batch=TUESDAY))))
+    for amount, more in zip(["3", "2"], more_rows):
+        others = (record(f"U{number}") for number in range(more))
+        current.merge_batch(store, accept(bronze_table(spark, record("T1", amount=amount), *others)))
+    assert ("T1", 2, MONDAY, MONDAY) in current_rows(store)
+
+
+def test_a_redelivery_takes_back_the_ids_that_it_no_longer_holds(spark, root):
+    lakehouse = Lakehouse(spark, root)
+
+    def run(batch: date, amount: str, *ids: str) -> None:
+        lakehouse.run_batch(bronze_table(spark, *(record(id_, amount=amount, batch=batch) for id_ in ids)), batch, True)
+
+    run(MONDAY, "1", "earlier")
+    run(TUESDAY, "2", "earlier", "later", "only", "corrected")
+    run(WEDNESDAY, "3", "later")
+    for _ in ("redelivery", "repeat"):
+        run(TUESDAY, "5", "corrected")
+        assert current_rows(lakehouse.store) == [
+            ("corrected", 5, TUESDAY, TUESDAY),
+            ("earlier", 1, MONDAY, MONDAY),
+            ("later", 3, WEDNESDAY, WEDNESDAY),
+        ]
+    assert rows_of(gold_beside_current(lakehouse.store.snapshot())) == [(date(2026, 5, 20), "USD", 3, 9, 3, 9)]
 
 
 def test_a_redelivered_batch_replaces_its_own_share_of_the_running_totals(spark, store):
     def apply(batch: date, *days: str) -> None:
         rows = bronze_table(spark, *(record(day, created=day, batch=batch) for day in days))
-        gold.refresh_running_totals(store, accept(rows), batch)
+        with store.transaction() as transaction:
+            gold.refresh_running_totals(transaction, accept(rows), batch)
 
     apply(MONDAY, "2026-05-01", "2026-05-02")
     apply(TUESDAY, "2026-05-02")
@@ -87,6 +185,13 @@ def test_average_daily_balance_weights_each_balance_by_its_days(spark):
     ]
 
 
+def test_average_daily_balances_cover_every_month_of_the_data(spark):
+    bronze = bronze_table(spark, record("T1", created="2019-12-31", amount="31"), record("T2", "AC2", "2026-06-01"))
+    months = rows_of(gold.average_daily_balances(accept(bronze)), "account_id", "month_start", "average_balance")
+    assert len(months) == 79 + 1
+    assert [months[0], *months[-2:]] == [("AC1", date(2019, 12, 1), 1), ("AC1", MONDAY, 31), ("AC2", MONDAY, 10)]
+
+
 def test_a_restart_redoes_only_unfinished_batches(spark, tmp_path, root):
     deliveries = {
         MONDAY: deliver(tmp_path / "monday.csv", "T1", "T2", "T2"),

@@ -56,11 +56,11 @@ def test_an_upsert_touches_only_rows_that_differ(spark):
     stored = local_table(spark, [(1, "same", 1), (2, None, 1), (3, "old", 1), (4, "absent", 1)], schema)
     incoming = local_table(spark, [(1, "same", 2), (2, "", 2), (3, "Old", 2), (5, "new", 2)], schema)
     assert rows_of(upsert(stored, incoming, "id", not_compared=["stamp"])) == [
-        (1, "same", 1, "unchanged"),
-        (2, None, 1, "unchanged"),
-        (3, "Old", 2, "updated"),
-        (4, "absent", 1, "unchanged"),
-        (5, "new", 2, "inserted"),
+        (1, "same", 1, "unchanged", ""),
+        (2, None, 1, "unchanged", ""),
+        (3, "Old", 2, "updated", "name|stamp"),
+        (4, "absent", 1, "unchanged", ""),
+        (5, "new", 2, "inserted", ""),
     ]
 
 

@@ -1,6 +1,7 @@
 """What decides whether the jobs hold up on a cluster: their plans, hot keys and tasks that have to run twice."""
 
 import re
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -15,13 +16,18 @@ from tallyhouse.operators.history import merge_history
 from tallyhouse.operators.intervals import join_as_of
 from tallyhouse.operators.joins import with_match
 from tallyhouse.operators.upsert import add_up, upsert
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import RECOMMENDED_SETTINGS
 from tallyhouse.sources.merged import MergedTable
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.store import Snapshot
+from tallyhouse.sources.tables import SCHEMAS, local_table, read_table
+from tallyhouse.streaming import orders
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER
 from tallyhouse.warehouse.loading import write_changes
 from tallyhouse.warehouse.model import Extracts
 from tests.awkward import EXTRACTS
 from tests.rows import TUESDAY, bronze_table, record, rows_of
+from tests.shop import FEBRUARY, JANUARY, MARCH, OPENED
 
 ROWS = 90_000
 
@@ -70,6 +76,13 @@ def test_counting_the_copies_of_a_hot_id_does_not_gather_them(skewed):
     assert largest_share(with_group_size(skewed, ["key"], "size")) < 0.1
 
 
+def test_a_hot_key_is_also_split_in_a_session_with_sparks_own_defaults(cluster, skewed):
+    for setting in RECOMMENDED_SETTINGS:
+        if setting.startswith("spark.sql.adaptive."):
+            cluster.conf.unset(setting)
+    assert largest_share(with_group_size(skewed, ["key"], "size")) < 0.1
+
+
 def test_a_hot_key_is_split_when_it_is_checked_against_its_parents(cluster, skewed):
     assert largest_share(with_match(skewed, cluster.range(ROWS).toDF("key"), ["key"])) < 0.1
 
@@ -117,20 +130,42 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
 
 
 def test_stored_batches_and_datasets_are_pruned_by_folder(spark, store, plan_of):
-    silver.load_unpublished(store, bronze_table(spark, record("T1"), record("T2", batch=TUESDAY)))
-    plan = plan_of(silver.read_accepted(store.snapshot()).where(F.col("batch_date") == TUESDAY))
-    (folder_filters,) = re.findall("PartitionFilters: .*", plan)
-    assert "= accepted" in folder_filters and "= 2026-06-02" in folder_filters
+    silver.load_unpublished(store, bronze_table(spark, record("T1"), record(None), record("T2", batch=TUESDAY)))
+    accepted = silver.read_accepted(store.snapshot())
+    (folder_filters,) = re.findall("PartitionFilters: .*", plan_of(accepted.where(F.col("batch_date") == TUESDAY)))
+    assert "= 2026-06-02" in folder_filters and all("/accepted/" in path for path in accepted.inputFiles())
+
+
+def test_each_run_reads_only_the_folder_of_its_extract(spark, sample_dir, root, monkeypatch, plan_of):
+    monkeypatch.setattr(Warehouse, "run", lambda _, extracts, extract_ts, *calendar: extracts.at(extract_ts))
+    unpartitioned = Extracts.read(spark, sample_dir)
+    inputs = Warehouse(spark, root).catch_up(unpartitioned)
+    for extract_ts, extract in zip(unpartitioned.times(), inputs, strict=True):
+        assert all(re.search("PartitionFilters: .*extract_ts", plan_of(table)) for table in extract)
+        assert rows_of(extract.orders) == rows_of(unpartitioned.at(extract_ts).orders)
+
+
+@pytest.mark.parametrize("name", ["fact_control_totals", "fact_unmatched_items", "customer_lifetime_value"])
+def test_reports_do_not_stage_the_extracts_again(cluster, sample_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](cluster, sample_dir))
+    assert "src_" not in plan and count_steps(plan, "Window") == 0
+
 
+def test_the_product_stream_rereads_old_rows_only_for_a_late_one(spark, store, monkeypatch):
+    read, tables_read = Snapshot.read, []
 
-def test_a_run_reads_only_the_folder_of_its_extract(spark, sample_dir, tmp_path, plan_of):
-    for name, rows in Extracts.read(spark, sample_dir)._asdict().items():
-        rows.write.partitionBy("extract_ts").parquet(str(tmp_path / f"src_{name}.parquet"))
-    extracts = Extracts.read(spark, str(tmp_path))
-    first = extracts.times()[0]
+    def noting(snapshot: Snapshot, table: str, *arguments) -> DataFrame:
+        tables_read.append(table)
+        return read(snapshot, table, *arguments)
 
-    assert re.search("PartitionFilters: .*extract_ts", plan_of(extracts.at(first).orders))
-    assert rows_of(extracts.at(first).orders) == rows_of(Extracts.read(spark, sample_dir).at(first).orders)
+    monkeypatch.setattr(Snapshot, "read", noting)
+    for number, (name, extract_ts) in enumerate([("Pot", JANUARY), ("Urn", MARCH), ("Jug", FEBRUARY)]):
+        assert orders.PRODUCT_OBSERVATIONS not in tables_read
+        arrived = local_table(spark, [(1, name, "tech", Decimal(1), OPENED, extract_ts)], SCHEMAS["src_products"])
+        job = orders.keep_product_history(arrived, store)
+        job.apply(job.rows, number)
+    history = rows_of(orders.PRODUCT_HISTORY.read(store.snapshot()), "version_no", "product_name", "effective_from")
+    assert history == [(1, "Pot", OPENED), (2, "Jug", FEBRUARY), (3, "Urn", MARCH)]
 
 
 @pytest.mark.parametrize(
@@ -151,6 +186,7 @@ def test_counts_and_keys_are_right_when_tasks_die_after_writing(spark, store):
     merged = spark.range(1, known + new + 1, numPartitions=3).selectExpr(
         f"if(id <= {known}, id, NULL) AS key", "id", f"if(id <= {known}, 'unchanged', 'inserted') AS change"
     )
+    store.replace("a", merged.where("change = 'unchanged'").drop("change"))
 
     with store.transaction() as transaction:
         counts = write_changes(transaction, "a", merged.mapInArrow(die_on_first_attempt, merged.schema), "id", "key")

@@ -2,20 +2,21 @@
 
 from collections import Counter
 from functools import partial
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConcurrentWriteError, MissingTableError, ParameterError
 from tallyhouse.operators.upsert import add_up
 from tallyhouse.session import default_settings, run_together
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.run_log import RunLog
 from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import local_table
-from tests.rows import MONDAY, TUESDAY, WEDNESDAY, in_order, rows_of, values_of, write_file
+from tests.rows import MONDAY, TUESDAY, WEDNESDAY, in_order, plain_read, rows_of, values_of, write_file
 
 
 def batches(spark, *batch_dates):
@@ -59,7 +60,7 @@ def test_writers_of_different_batches_do_not_collide(spark, store, root):
 
     run_together(spark, [partial(write, day) for day in (MONDAY, TUESDAY, WEDNESDAY)])
     assert values_of(store.read("a"), "batch_date") == [MONDAY, TUESDAY, WEDNESDAY]
-    assert all("batch=2026-06-02" in path for path in store.read("a", [TUESDAY]).inputFiles())
+    assert all("BatchDate=2026-06-02" in path for path in store.read("a", [TUESDAY]).inputFiles())
 
 
 @pytest.mark.parametrize("stray", [TUESDAY, None])
@@ -68,12 +69,50 @@ def test_rows_cannot_be_written_under_another_batch_date(spark, store, stray):
         transaction.replace_batches("a", batches(spark, MONDAY, stray), [MONDAY])
 
 
-def test_rows_held_back_enter_the_table_only_as_the_block_appends_them(spark, store, tmp_path):
+def test_drafts_enter_a_table_only_as_they_are_appended(spark, store, tmp_path):
+    rows = spark.range(4)
     with store.transaction() as transaction:
-        with transaction.replace_holding_back("a", spark.range(4), F.col("id") >= 2) as held:
-            transaction.append("a", held.selectExpr("id * 10 AS id"))
+        low, high = transaction.draft("a", rows.selectExpr("id", "id DIV 2 AS half"), "half", ["0", "1"])
+        transaction.append_draft("a", low, rows.schema)
+        transaction.append("a", high.read(rows.schema).selectExpr("id * 10 AS id"))
+        high.remove()
     assert values_of(store.read("a"), "id") == [0, 1, 20, 30]
-    assert list(tmp_path.rglob("held=true")) == []
+    assert list(tmp_path.rglob("half=1")) == []
+
+
+def test_appends_and_replacements_show_once_in_a_batch_folder_and_in_their_own_versions(spark, store, root):
+    expected = [[0], [0, 1], [2], [2, 3], [4]]
+    for number, ids in enumerate(expected):
+        rows = local_table(spark, [(number, MONDAY)], "id int, batch_date date")
+        with store.transaction() as transaction:
+            if number in (2, 4):
+                transaction.replace_batches("a", rows, [MONDAY])
+            else:
+                transaction.append("a", rows, by_batch=True)
+        assert values_of(plain_read(spark, root, "a"), "id") == ids
+    assert [values_of(store.snapshot(version).read("a"), "id") for version in range(1, 6)] == expected
+
+
+@pytest.mark.parametrize("moves_made", [0, 1])
+def test_a_swap_of_folders_that_is_cut_off_is_finished_by_the_next_writer(spark, store, root, monkeypatch, moves_made):
+    def deliver(size: int) -> None:
+        with store.transaction() as transaction:
+            transaction.replace_batches("a", batches(spark, *[MONDAY] * size), [MONDAY])
+
+    def move_until_killed(source: Location, target: Location) -> None:
+        if next(moves) == moves_made:
+            raise RuntimeError("killed")
+        move_to(source, target)
+
+    deliver(1)
+    moves, move_to = count(), Location.move_to
+    monkeypatch.setattr(Location, "move_to", move_until_killed)
+    with pytest.raises(RuntimeError, match="killed"):
+        deliver(2)
+    assert [store.snapshot(version).read("a").count() for version in (1, 2)] == [1, 2]
+
+    TableStore(spark, root).begin()
+    assert plain_read(spark, root, "a").count() == 2
 
 
 def test_what_was_never_published_cannot_be_read(store):

@@ -2,9 +2,12 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from tallyhouse.errors import ConstraintError, ParameterError
 from tallyhouse.functions.text import TextComparison
@@ -179,6 +182,84 @@ def test_a_fact_that_points_nowhere_fails_the_run(spark, root, store, shop):
         load(Warehouse(spark, root), shop, JANUARY)
 
 
+@pytest.mark.parametrize("second, column", [((1, 6), "sales_key"), ((2, 5), "order_item_id")])
+def test_a_key_that_stored_facts_repeat_fails_the_run(spark, root, store, shop, second, column):
+    stored = [(*keys, 100, 1, 1, 20250105, 1, Decimal(1), Decimal(1)) for keys in ((1, 5), second)]
+    store.replace("fact_sales", local_table(spark, stored, SCHEMAS["fact_sales"]))
+    with pytest.raises(ConstraintError, match=f"fact_sales: more than one row has {column}") as failure:
+        load(Warehouse(spark, root), shop, JANUARY)
+    assert failure.value.rows == 2 and store.snapshot().tables() == ["fact_sales"]
+
+
+def test_a_day_that_the_calendar_repeats_fails_the_run(spark, root, store, shop):
+    day = calendar_days(spark, date(2025, 1, 5), date(2025, 1, 5))
+    store.replace("dim_date", day.union(day))
+    with pytest.raises(ConstraintError, match="dim_date: more than one row has date_key 20250105"):
+        load(Warehouse(spark, root, ["dim_date"]), shop, JANUARY)
+
+
+def test_overlong_text_fails_a_run_only_if_lengths_are_enforced(spark, root, shop):
+    shop.customers[1] = ("\N{GRINNING FACE}" * 100, "x" * 100, f" {'x' * 255} ", OPENED)
+    load(Warehouse(spark, root, ["stg_customers"], enforce_lengths=True), shop, JANUARY)
+    shop.customers[2] = ("x" * 101, "Tanaka", None, OPENED)
+    with pytest.raises(ConstraintError, match="stg_customers.first_name is longer than 100 for customer_id 2"):
+        load(Warehouse(spark, root, ["stg_customers"], enforce_lengths=True), shop, FEBRUARY)
+    assert load(Warehouse(spark, root, ["stg_customers"]), shop, FEBRUARY).counts["stg_customers"]["updated"] == 1
+
+
+def test_an_overflow_that_a_later_extract_corrects_fails_a_backfill_too(spark, root, shop):
+    corrected = shop.extract(FEBRUARY)
+    shop.order_items[1000] = (100, 10, 1000, Decimal("99999999.99"))
+    extracts = Extracts(*map(DataFrame.union, shop.extract(JANUARY), corrected))
+    with pytest.raises(PySparkException, match="sales_amount does not fit"):
+        Warehouse(spark, root).backfill(extracts)
+
+
+def test_a_run_writes_only_what_it_changes_and_compacting_changes_nothing(spark, root, shop):
+    warehouse = Warehouse(spark, root, ["stg_products"])
+    load(warehouse, shop, JANUARY)
+    for price, extract_ts in (31, FEBRUARY), (32, MARCH), (32, MARCH):
+        shop.products[10] = ("Kettle", " APPLIANCE", Decimal(price), OPENED)
+        load(warehouse, shop, extract_ts)
+    assert sum(pq.read_metadata(path).num_rows for path in Path(root).rglob("*.parquet")) == 3 + 1 + 1
+
+    warehouse.compact()
+
+    assert rows_of(warehouse.read("stg_products"), "product_id", "price") == [(10, 32), (11, 12), (12, 8)]
+    assert rows_of(warehouse.changes("stg_products", 1), "extract_ts", "price", "change_type", "changed_columns") == [
+        (FEBRUARY, 31, "UPDATE", "price|staged_date"),
+        (MARCH, 32, "UPDATE", "price|staged_date"),
+    ]
+
+
+def test_the_journal_reverses_sales_and_placeholders_give_way_to_late_versions(spark, root, shop):
+    warehouse = Warehouse(spark, root, list(SCHEMAS))
+    load(warehouse, shop, JANUARY)
+    shop.order_items[1000] = (100, 10, 3, Decimal(30))
+    del shop.order_items[1001]
+    shop.products[12] = ("Kite", "tech", Decimal(8), OPENED)
+    for _ in ("run", "repeat"):
+        load(warehouse, shop, FEBRUARY)
+
+    journal = warehouse.read("sales_journal")
+    assert rows_of(journal, "order_item_id", "entry_no", "extract_ts", "reason", "sales_amount") == [
+        (1000, 1, JANUARY, None, 59),
+        (1000, 2, FEBRUARY, "CHANGED", -59),
+        (1000, 3, FEBRUARY, None, 90),
+        (1001, 1, JANUARY, None, 12),
+        (1001, 2, FEBRUARY, "GONE_FROM_SOURCE", -12),
+        (1002, 1, FEBRUARY, None, 8),
+    ]
+    complete = warehouse.read("fact_sales_complete")
+    assert rows_of(complete, "sales_key", "order_item_id", "customer_key", "product_key", "rekeyed_extract_ts") == [
+        (1, 1000, 1, 1, None),
+        (2, 1001, 2, 2, None),
+        (3, 1002, 1, 3, FEBRUARY),
+        (4, 1003, -1, 1, None),
+    ]
+    assert values_of(warehouse.read("dim_customer"), "customer_key") == [-1, 1, 2]
+
+
 def test_an_amount_that_overflows_fails_even_in_a_lenient_session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", "false")
@@ -210,9 +291,10 @@ def test_runs_continue_from_a_migrated_dimension_and_its_keys(spark, root, store
         with pytest.raises(ParameterError, match="already"):
             DIM_PRODUCT.migrate(store, already_migrated)
 
-    load(Warehouse(spark, root, ["stg_products", "dim_product"]), shop, JANUARY)
+    warehouse = Warehouse(spark, root, ["stg_products", "dim_product"])
+    load(warehouse, shop, JANUARY)
 
-    assert rows_of(store.read("dim_product"), "product_key", "product_name", "price", *HISTORY) == [
+    assert rows_of(warehouse.read("dim_product"), "product_key", "product_name", "price", *HISTORY) == [
         (40, "Pot", 30, OPENED, JANUARY, False),
         (41, "Kettle", 30, JANUARY, None, True),
         (42, "Scarf", 12, OPENED, None, True),
