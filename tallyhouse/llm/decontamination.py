@@ -5,7 +5,7 @@ the longest common subsequence with the item decides: by itself if it is most of
 item's answer stands there too. Its share of the item is measured both in terms and in their IDF weight, and the smaller
 counts, so that a string of common words proves nothing. Case and punctuation are ignored.
 
-The corpus is scanned twice and not shuffled. A large benchmark is taken in blocks of bounded size, one after the other.
+The search shuffles no document. A large benchmark is taken in blocks of bounded size, one after the other.
 
 The benchmark has an integer ``item_id``, a ``text`` and, optionally, an ``answer``. Where it has none, the closing
 terms of the text serve as the answer. An item of under five terms, or a null, says too little to mark any document. A

@@ -32,8 +32,7 @@ from tallyhouse.llm.text import TEXT_END, Texts
 PSEUDO_COUNT = 0.5
 MAX_HOT_WORDS = 500_000
 
-# The passes over the corpus start from a model of so many openings of texts, instead of from a random one.
-_OPENINGS, _OPENING_SYMBOLS, _OPENING_PASSES = 1000, 192, 20
+_WARM_UP_SYMBOLS, _WARM_UP_PASSES = 192, 20
 _SYMBOL_TYPE = np.dtype("<u2")
 _RARE = 0
 
@@ -67,10 +66,13 @@ def train_language_model(
     documents: DataFrame,
     states: int = 16,
     passes: int = 3,
+    warm_up_texts: int = 1000,
     max_symbols: int = 16_384,
     max_hot_words: int = MAX_HOT_WORDS,
 ) -> LanguageModel:
-    """Count the tokens of all documents, then make so many passes of Baum-Welch over all of them."""
+    """Count the tokens of all documents, then make so many passes of Baum-Welch over all of them, whole.
+
+    Only the values that the first pass starts from come from a sample, of at most ``warm_up_texts`` stretches.
     texts = documents.select(readable().alias("text"))
     vocabulary = _count_vocabulary(texts, max_hot_words)
     masses, hot = vocabulary.symbol_masses(min(max_symbols, np.iinfo(_SYMBOL_TYPE).max)), vocabulary.hot
@@ -82,7 +84,7 @@ def train_language_model(
 
     with Workspace(documents.sparkSession) as work:
         sequences = work.store(map_texts(texts, encode, "symbols binary"))
-        chain = _starting_point(sequences, states, background)
+        chain = _starting_point(sequences, states, background, warm_up_texts)
         for _ in range(passes):
             counts = sum_arrays(sequences, partial(_expected_counts, chain), chain.counts_shape)
             chain = HiddenMarkov.from_counts(counts, background)
@@ -157,10 +159,10 @@ def _expected_counts(chain: HiddenMarkov, batches: Iterator[pa.RecordBatch]) ->
     return (chain.expected_counts(Ragged.from_binary(batch["symbols"], _SYMBOL_TYPE)) for batch in batches)
 
 
-def _starting_point(sequences: DataFrame, states: int, background: np.ndarray) -> HiddenMarkov:
+def _starting_point(sequences: DataFrame, states: int, background: np.ndarray, max_texts: int) -> HiddenMarkov:
     """Random states are nearly alike, and take many passes to part. Those are made here, on a bounded sample."""
-    opening = F.substring("symbols", 1, _OPENING_SYMBOLS * _SYMBOL_TYPE.itemsize).alias("symbols")
-    sample = bounded_sample(sequences.select(opening), _OPENINGS).toArrow()["symbols"].combine_chunks()
+    opening = F.substring("symbols", 1, _WARM_UP_SYMBOLS * _SYMBOL_TYPE.itemsize).alias("symbols")
+    sample = bounded_sample(sequences.select(opening), max_texts).toArrow()["symbols"].combine_chunks()
     openings = Ragged.from_binary(sample, _SYMBOL_TYPE)
 
     draw = np.random.default_rng(0)
@@ -168,7 +170,7 @@ def _starting_point(sequences: DataFrame, states: int, background: np.ndarray) -
     def fitted(transitions: np.ndarray) -> HiddenMarkov:
         emissions = background[:, None] * draw.exponential(size=(len(background), states))
         chain = HiddenMarkov(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
-        for _ in range(_OPENING_PASSES):
+        for _ in range(_WARM_UP_PASSES):
             chain = HiddenMarkov.from_counts(chain.expected_counts(openings), background)
         return chain
 

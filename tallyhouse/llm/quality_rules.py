@@ -76,8 +76,10 @@ def keep_good_quality(documents: DataFrame, model: LinearModel, min_probability:
 
     @F.arrow_udf("boolean")
     def is_kept(strings: pa.Array) -> pa.Array:
-        parts = text_portions([pa.record_batch({"text": strings})])
-        verdicts = [kept for _, texts in parts for *_, kept, _ in [_judge(model, min_probability, texts)]]
+        verdicts = []
+        for _, texts in text_portions([pa.record_batch({"text": strings})]):
+            *_, kept, _ = _judge(model, min_probability, texts)
+            verdicts.append(kept)
         return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
 
     return documents.where(is_kept(readable()))
