@@ -23,7 +23,7 @@ from tallyhouse.llm.tasks import Columns, text_portions
 from tallyhouse.llm.text import TEXT_END, Texts
 
 SKETCH_SCHEMA = "n_shingles long, digest binary, sketch array<long>, parities binary"
-SCREENED_SCHEMA = "a long, b long, more boolean"
+SCREENED_SCHEMA = "a long, b long, unfinished_value long"
 
 _PARITY_BITS = 512
 _PAIRS_AT_ONCE = 100_000
@@ -83,10 +83,11 @@ class Similarity:
         digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
         return sets.sizes, digests, sketches.to_lists(), [row.tobytes() for row in parities]
 
-    def screen(self, max_partners: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """For rows of two blocks of one inverted list, ``ours`` and ``theirs``: the pairs that may be new links.
+    def screen(self, max_partners: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """For rows of two blocks, ``ours`` and ``theirs``, of the list of a ``value``: the pairs that may be new links.
 
-        If a document has more than ``max_partners`` in the other block, the closest are returned and marked ``more``.
+        If a document has more than ``max_partners`` in the other block, only the closest are returned, and a row
+        without a pair names the list as unfinished.
         """
         for batch in batches:
             ours, theirs = _Blocks(batch["ours"]), _Blocks(batch["theirs"])
@@ -107,9 +108,11 @@ class Similarity:
                 close = np.flatnonzero(close & (in_sketches <= 2 * (self.sketch_size - self.least_matches)))
                 close = close[np.lexsort((in_sketches[close], our[close]))]
                 rank = np.arange(len(close)) - np.searchsorted(our[close], our[close])
-                chosen = close if max_partners is None else close[rank < max_partners]
+                chosen, deferred = close[rank < max_partners], close[rank >= max_partners]
                 pairs = np.unique(np.sort([ours.ids.values[our[chosen]], theirs.ids.values[their[chosen]]], 0), axis=1)
-                yield *pairs, np.full(pairs.shape[1], len(chosen) < len(close))
+                yield *pairs, pa.nulls(pairs.shape[1])
+                unfinished = batch["value"].take(np.unique(row[our[deferred]]))
+                yield pa.nulls(len(unfinished)), pa.nulls(len(unfinished)), unfinished
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Of rows ``a``, ``b``, ``text`` and ``other_text``: the pairs whose whole sets are similar enough."""

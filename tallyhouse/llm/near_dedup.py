@@ -17,6 +17,7 @@ texts are compared whole. Rows that share an id are one document; if their texts
 digest stands for it. Rows without an id are linked with nothing.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,7 @@ from tallyhouse.llm.corpus import id_and_text, readable
 from tallyhouse.llm.link_groups import link_groups
 from tallyhouse.llm.lookups import boxed, sparse_join, split_by_presence
 from tallyhouse.llm.tasks import Workspace, map_partitions, map_texts, store
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, with_match
 
 # So many partners of a document are tried first. The others follow if it is still not in their group.
 FIRST_PARTNERS = 3
@@ -89,14 +90,16 @@ class _Search:
         postings = self.work.store(self._inverted_lists(distinct))
         links = self._links_among(self.work.store(self._pairs_with_leaders(postings)))
         groups = link_groups(links)
-        for max_partners in FIRST_PARTNERS, None:
+        for max_partners in FIRST_PARTNERS, math.inf:
             postings = self.work.store(self._unsettled_lists(postings, groups))
-            pairs = self.work.store(self._pairs_across_groups(postings, max_partners))
-            if not pairs.isEmpty() and not (found := self._links_among(pairs.drop("more"))).isEmpty():
+            screened = self.work.store(self._screen_across_groups(postings, max_partners))
+            pairs, unfinished = screened.select("a", "b").dropna(), screened.select("unfinished_value").dropna()
+            if not pairs.isEmpty() and not (found := self._links_among(pairs)).isEmpty():
                 links = links.union(found)
                 groups = link_groups(links)
-            if pairs.where("more").isEmpty():
+            if unfinished.isEmpty():
                 break
+            postings = with_match(postings, unfinished.toDF("value"), ["value"])
         return groups
 
     def _inverted_lists(self, distinct: DataFrame) -> DataFrame:
@@ -127,47 +130,56 @@ class _Search:
         return best.selectExpr("leader AS a", "doc_id AS b")
 
     def _unsettled_lists(self, postings: DataFrame, groups: DataFrame) -> DataFrame:
-        """The lists that span several groups, dealt into blocks. Those of a list's largest group come last."""
+        """The lists that span several groups, dealt into blocks.
+
+        In a list that needs more than one, the largest group has blocks of its own, which follow the mixed ones.
+        """
         postings = postings.select("value", "doc_id", "rarer").join(groups, "doc_id", "left")
         postings = postings.withColumn("component", F.coalesce("component", "doc_id"))
-        largest = F.max(F.struct("count", "component"))
+        largest = F.when(F.sum("count") > BLOCK_DOCUMENTS, F.max(F.struct("count", "component")))
+        set_apart = F.zeroifnull(largest["count"])
         lists = postings.groupBy("value", "component").count().groupBy("value")
         lists = lists.agg(
+            F.count("*").alias("n_groups"),
             largest.component.alias("largest"),
-            F.ceil(largest["count"] / BLOCK_DOCUMENTS).alias("uniform_blocks"),
-            F.ceil((F.sum("count") - largest["count"]) / BLOCK_DOCUMENTS).alias("mixed_blocks"),
+            F.ceil(set_apart / BLOCK_DOCUMENTS).alias("uniform_blocks"),
+            F.ceil((F.sum("count") - set_apart) / BLOCK_DOCUMENTS).alias("mixed_blocks"),
         )
         block = """if(component = largest, mixed_blocks + pmod(xxhash64(doc_id), uniform_blocks),
             pmod(xxhash64(doc_id), mixed_blocks))"""
-        return lookup_join(postings, lists.where("mixed_blocks > 0"), ["value"]).withColumn("block", F.expr(block))
+        return lookup_join(postings, lists.where("n_groups > 1"), ["value"]).withColumn("block", F.expr(block))
 
-    def _pairs_across_groups(self, postings: DataFrame, max_partners: int | None) -> DataFrame:
+    def _screen_across_groups(self, postings: DataFrame, max_partners: float) -> DataFrame:
         """Every mixed block meets itself and the blocks after it. Those of the largest group need not meet."""
         member = F.struct("doc_id", "component", "rarer", "details.n_shingles", "details.parities")
         members = postings.join(self._details(self.sketched, postings, "n_shingles", "parities"), "doc_id")
         blocks = members.groupBy("value", "block", "mixed_blocks", "uniform_blocks")
         blocks = blocks.agg(F.collect_list(member).alias("members"))
-        later = "explode(sequence(block, mixed_blocks + uniform_blocks - 1)) AS high"
-        earlier = "explode(sequence(0, least(block, mixed_blocks - 1))) AS low"
-        ours = blocks.where("block < mixed_blocks").selectExpr("value", "block AS low", later, "members AS ours")
-        theirs = blocks.selectExpr("value", earlier, "block AS high", "members AS theirs")
-        meetings = ours.join(theirs.hint("merge"), ["value", "low", "high"]).select("ours", "theirs")
-        screened = map_partitions(meetings, partial(self.similarity.screen, max_partners), SCREENED_SCHEMA)
-        return screened.groupBy("a", "b").agg(F.max("more").alias("more"))
+        mixed = blocks.where("block < mixed_blocks")
+
+        later = "explode(sequence(block + 1, mixed_blocks + uniform_blocks - 1)) AS high"
+        earlier = "explode(sequence(0, least(block, mixed_blocks) - 1)) AS low"
+        followed = mixed.where("block + 1 < mixed_blocks + uniform_blocks")
+        ours = followed.selectExpr("value", "block AS low", later, "members AS ours")
+        theirs = blocks.where("block > 0").selectExpr("value", earlier, "block AS high", "members AS theirs")
+        meetings = ours.join(theirs.hint("merge"), ["value", "low", "high"]).select("value", "ours", "theirs")
+        meetings = meetings.union(mixed.select("value", "members", "members"))
+        return map_partitions(meetings, partial(self.similarity.screen, max_partners), SCREENED_SCHEMA).distinct()
 
     def _links_among(self, pairs: DataFrame) -> DataFrame:
-        sketches = self._with_details(pairs, self.sketched, "sketch", "n_shingles")
-        likely = sketches.where(self.similarity.estimate_passes(F.col("of_a"), F.col("of_b")))
-        texts = self._with_details(self.work.store(likely.select("a", "b")), self.texts, "text")
-        texts = texts.selectExpr("a", "b", "of_a.text", "of_b.text AS other_text")
-        return self.work.store(map_partitions(texts, self.similarity.verify, "a long, b long"))
-
-    def _with_details(self, pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
-        details = self._details(table, pairs.selectExpr("stack(2, a, b) AS doc_id"), *columns)
-        details = self.work.store(details)
-        for side in "a", "b":
-            pairs = lookup_join(pairs, details.toDF(side, f"of_{side}"), [side])
-        return pairs
+        with Workspace(pairs.sparkSession) as work:
+
+            def with_details(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+                details = work.store(self._details(table, pairs.selectExpr("stack(2, a, b) AS doc_id"), *columns))
+                for side in "a", "b":
+                    pairs = lookup_join(pairs, details.toDF(side, f"of_{side}"), [side])
+                return pairs
+
+            sketches = with_details(pairs, self.sketched, "sketch", "n_shingles")
+            likely = sketches.where(self.similarity.estimate_passes(F.col("of_a"), F.col("of_b")))
+            texts = with_details(work.store(likely.select("a", "b")), self.texts, "text")
+            texts = texts.selectExpr("a", "b", "of_a.text", "of_b.text AS other_text")
+            return self.work.store(map_partitions(texts, self.similarity.verify, "a long, b long"))
 
     @staticmethod
     def _details(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
