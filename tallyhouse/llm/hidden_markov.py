@@ -73,6 +73,7 @@ def train_language_model(
     """Count the tokens of all documents, then make so many passes of Baum-Welch over all of them, whole.
 
     Only the values that the first pass starts from come from a sample, of at most ``warm_up_texts`` stretches.
+    """
     texts = documents.select(readable().alias("text"))
     vocabulary = _count_vocabulary(texts, max_hot_words)
     masses, hot = vocabulary.symbol_masses(min(max_symbols, np.iinfo(_SYMBOL_TYPE).max)), vocabulary.hot
