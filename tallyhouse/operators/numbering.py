@@ -1,15 +1,20 @@
 """Gapless row numbers and surrogate keys, without passing the table through one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import MAX_GROUP_ROWS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import local_table
 
+# Ranges are dealt to tasks by hash. With several for each, no task gets much more than its share.
+_RANGES_PER_TASK = 4
+
 
 def number_rows(
     rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1, row_count: int | None = None
@@ -33,3 +38,23 @@ def number_rows(
     shifts = [(number, first - lowest) for (number, lowest, _), first in zip(ranges, first_numbers)]
     offsets = local_table(rows.sparkSession, shifts, "_range int, _shift bigint")
     return stored.join(F.broadcast(offsets), "_range").selectExpr(*rows.columns, f"{name} + _shift AS {name}")
+
+
+def number_stored_rows(rows: DataFrame, key: str, name: str, start: int, row_count: int) -> DataFrame:
+    """``number_rows`` by a unique numeric key, for rows that are stored already and need not be stored again.
+
+    Here the ranges are fixed by their bounds, which are taken from a scan of the key alone.
+    """
+    if row_count <= MAX_GROUP_ROWS:
+        return number_rows(rows, [key], name, start, row_count)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(row_count // MAX_GROUP_ROWS + 1, _RANGES_PER_TASK * tasks)
+    bounds = rows.approxQuantile(key, [step / count for step in range(1, count)], 0.25 / count)
+    splits = [-math.inf, *sorted(set(bounds)), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol=key, outputCol="_range").transform(rows)
+
+    sizes = sorted(ranged.groupBy("_range").count().collect())
+    shifts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=start - 1))
+    offsets = local_table(rows.sparkSession, shifts, "_range double, _shift bigint")
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(key)) + F.col("_shift")
+    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))

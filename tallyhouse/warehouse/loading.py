@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ConstraintError
 from tallyhouse.functions.text import TextComparison
-from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.numbering import number_stored_rows
 from tallyhouse.operators.upsert import CHANGE, CHANGED_COLUMNS, CHANGES, INSERTED, REPEATED, UNCHANGED, UPDATED
 from tallyhouse.sources.store import Transaction
 from tallyhouse.warehouse.model import OPTIONAL_COLUMNS, UPDATE_NO, Extracts, stored_table, updates_of
@@ -58,7 +58,7 @@ def write_changes(
         transaction.append_draft(updates_of(table), updated, changes.drop(CHANGE).schema)
     if counts[INSERTED] and surrogate_key:
         new_rows = inserted.read(schema).drop(surrogate_key)
-        keyed = number_rows(new_rows, [key], surrogate_key, observed["next_key"], counts[INSERTED])
+        keyed = number_stored_rows(new_rows, key, surrogate_key, observed["next_key"], counts[INSERTED])
         transaction.append(table, keyed.selectExpr(*schema.names))
         inserted.remove()
     elif counts[INSERTED] or not transaction.has(table):
