@@ -20,7 +20,7 @@ from tallyhouse.functions.moments import strict_date, utc_now
 from tallyhouse.functions.text import TextComparison
 from tallyhouse.lakehouse import audit, bronze, gold, silver
 from tallyhouse.plans.lakehouse import Lakehouse, refresh_running_tables
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import LOADS, Warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.landing import Landing
@@ -159,7 +159,9 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the many small files that a stream has appended to a table."""
+    """Rewrite the many small files that streams or runs have appended to a table."""
+    if args.name in LOADS:
+        Warehouse(spark, args.root, [args.name]).compact()
     TableStore(spark, args.root).compact(args.name)
 
 

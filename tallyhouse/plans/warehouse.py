@@ -144,6 +144,8 @@ class Warehouse:
         with self.log.run(last.isoformat()) as run, self.store.transaction() as transaction:
             if transaction.version:
                 raise ParameterError("Only an empty warehouse can be backfilled.")
+            if further := sorted(set(self._maintained) - set(WarehouseTables._fields)):
+                raise ParameterError(f"{' and '.join(further)} can only be loaded run by run.")
             require_lengths(extracts, self._limited)
             load_all_at_once(LoadContext(transaction, extracts, last, start_date, end_date, self._text, run.counts))
             self._check(transaction)
@@ -153,7 +155,7 @@ class Warehouse:
     def compact(self, min_runs: int = 1) -> None:
         """Rewrite the tables that so many runs have updated, which spares their readers the merging."""
         published = self.store.snapshot()
-        if due := [table for table in LOADS if len(published.folders(updates_of(table))) >= min_runs]:
+        if due := [table for table in self._maintained if len(published.folders(updates_of(table))) >= min_runs]:
             with self.store.transaction() as transaction:
                 for table in due:
                     rewrite(transaction, table, stored_table(transaction, table))

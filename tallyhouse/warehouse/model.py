@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.moments import moment
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.snapshots import latest_snapshot, load_times
-from tallyhouse.operators.upsert import keep_latest
+from tallyhouse.operators.upsert import CHANGE, UPDATED, keep_latest
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot
@@ -96,10 +96,11 @@ def stored_table(snapshot: Snapshot, name: str) -> DataFrame:
     While the updates are few enough to broadcast, the other rows are not shuffled.
     """
     rows = snapshot.read_or_empty(name, SCHEMAS[name])
-    if not (runs := len(snapshot.folders(updates_of(name)))):
+    if not (folders := snapshot.folders(updates_of(name))):
         return rows
     updates = snapshot.read(updates_of(name)).select(*rows.columns, UPDATE_NO)
-    latest = updates if runs == 1 else keep_latest(updates, ROW_KEYS[name], UPDATE_NO)
+    from_one_run = len(folders) == 1 and folders[0].endswith(f"{CHANGE}={UPDATED}")
+    latest = updates if from_one_run else keep_latest(updates, ROW_KEYS[name], UPDATE_NO)
     return latest.drop(UPDATE_NO).unionByName(rows.join(updates, ROW_KEYS[name], "left_anti"))
 
 
