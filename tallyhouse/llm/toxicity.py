@@ -28,6 +28,8 @@ from tallyhouse.llm.toxicity_features import FEATURE_NAMES, TIERS, Lexicon, lexi
 
 MAX_LEXICON_ENTRIES = 50_000
 LEXICON_FOLDS = 7
+# One text is evidence of so many uses of an entry at most, however often it repeats it.
+MAX_USES_PER_TEXT = 3
 MIN_TOXIC_SCORE = 0.5
 
 _FEATURE_SCHEMA = ", ".join(f"{name} double" for name in FEATURE_NAMES)
@@ -87,27 +89,33 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _learn_lexicon(sample: DataFrame, toxic_share: float) -> Lexicon:
-    """An entry is as strong as the share of toxic texts among those that have it is surely above that of all."""
+    """An entry is as strong as the share of its uses that are in toxic texts is surely above the usual one."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, texts in text_portions(batches):
             classes = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-            for entries in map(Ragged.distinct, lexicon_entries(texts)):
-                yield entries.values.view(np.int64), classes[entries.owners]
+            for entries, uses in map(Ragged.tally, lexicon_entries(texts)):
+                yield entries.values.view(np.int64), classes[entries.owners], np.minimum(uses, MAX_USES_PER_TEXT)
 
     def strength(toxic: Column | np.ndarray, harmless: Column | np.ndarray) -> Column | np.ndarray:
-        texts = toxic + harmless
-        wilson_lower_bound = (toxic + 2 - 2 * (toxic * harmless / (texts + 1e-9) + 1) ** 0.5) / (texts + 4)
+        uses = toxic + harmless
+        wilson_lower_bound = (toxic + 2 - 2 * (toxic * harmless / (uses + 1e-9) + 1) ** 0.5) / (uses + 4)
         return (wilson_lower_bound - toxic_share) / (1 - toxic_share)
 
-    by_class = F.array(*(F.count_if(F.col("class") == number) for number in range(2 * LEXICON_FOLDS)))
-    toxic, harmless = (F.count_if(F.col("class") % 2 == label) for label in (1, 0))
-    counts = map_partitions(sample, count_texts, "key long, class int").groupBy("key")
-    counts = counts.agg(by_class.alias("texts"), strength(toxic, harmless).alias("strength"), toxic.alias("toxic"))
-    telling = counts.where("toxic > 1 AND strength > 0").orderBy(F.desc("strength"), "key")
+    def uses_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("uses")).otherwise(0))
+
+    is_toxic = F.col("class") % 2 == 1
+    counts = map_partitions(sample, count_texts, "key long, class int, uses int").groupBy("key")
+    counts = counts.agg(
+        F.array(*(uses_if(F.col("class") == number) for number in range(2 * LEXICON_FOLDS))).alias("uses"),
+        strength(uses_if(is_toxic), uses_if(~is_toxic)).alias("strength"),
+        F.count_if(is_toxic).alias("toxic_texts"),
+    )
+    telling = counts.where("toxic_texts > 1 AND strength > 0").orderBy(F.desc("strength"), "key")
     entries = telling.limit(MAX_LEXICON_ENTRIES).toArrow()
 
-    by_fold = Ragged.from_lists(entries["texts"].combine_chunks()).values.reshape(-1, LEXICON_FOLDS, 2)
+    by_fold = Ragged.from_lists(entries["uses"].combine_chunks()).values.reshape(-1, LEXICON_FOLDS, 2)
     others = by_fold.sum(axis=1, keepdims=True) - np.pad(by_fold, [(0, 0), (0, 1), (0, 0)])
     strengths = np.pad(strength(others[..., 1], others[..., 0]), [(0, 1), (0, 0)])
     strengths[strengths < TIERS[0]] = 0
