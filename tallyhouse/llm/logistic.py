@@ -35,9 +35,9 @@ class LinearModel:
     bias: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, ridge: float, max_steps: int = 40) -> "LinearModel":
+    def fit(cls, examples: DataFrame, penalty: float, lasso_share: float = 0.0, max_steps: int = 40) -> "LinearModel":
         """``examples`` has ``features``, a ``label`` of 0 or 1 and, if they count unequally, a ``weight``."""
-        regression = LogisticRegression(regParam=ridge, maxIter=max_steps, tol=1e-4, family="binomial")
+        regression = LogisticRegression(regParam=penalty, elasticNetParam=lasso_share, maxIter=max_steps, tol=1e-4)
         if "weight" in examples.columns:
             regression.setWeightCol("weight")
         fitted = regression.fit(examples)

@@ -62,7 +62,7 @@ def train_span_model(documents: DataFrame) -> SpanModel:
             tasks = sum(pattern[2] for pattern in patterns) // _EXAMPLES_PER_TASK + 1
             schema = StructType([FEATURES]).add("label", "double").add("weight", "double")
             examples = map_partitions(candidates.coalesce(tasks), partial(_soft_examples, vote_weights), schema)
-            classifier = LinearModel.fit(work.store(examples), ridge=1e-3)
+            classifier = LinearModel.fit(work.store(examples), penalty=1e-3)
         else:
             against_and_for = np.outer(vote_weights, [-1, 1]).ravel()
             classifier = LinearModel(np.pad(against_and_for, (0, FEATURE_COUNT - len(against_and_for))), 0.0)

@@ -41,7 +41,7 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def train_quality_model(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = 4000, ridge: float = 0.01
+    documents: DataFrame, labels: DataFrame, max_labelled: int = 4000, penalty: float = 0.01
 ) -> LinearModel:
     """Learn ``labels.quality`` (1 is good) from at most ``max_labelled`` documents."""
     with Workspace(documents.sparkSession) as work:
@@ -54,7 +54,9 @@ def train_quality_model(
             if sample.select("label").distinct().count() < 2:
                 return LinearModel(np.zeros(2**FEATURE_BITS), np.inf)
 
-        model = LinearModel.fit(work.store(map_texts(fitting, _feature_vectors, StructType([FEATURES]))), ridge)
+        # Without the lasso, the many n-grams that only one text has would let the model learn the texts by heart.
+        examples = work.store(map_texts(fitting, _feature_vectors, StructType([FEATURES])))
+        model = LinearModel.fit(examples, penalty, lasso_share=0.5)
         held_out = map_texts(sample.where(calibration_fold()), lambda texts: [_margins(model, texts)], "margin double")
         held_out = held_out.toArrow()
         return model.calibrated(held_out["margin"].to_numpy(), held_out["label"].to_numpy())
