@@ -1,6 +1,6 @@
 """The warehouse run: eight loads from one extract, checked, published together and logged."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, datetime
 from functools import partial
 from itertools import pairwise
@@ -18,7 +18,7 @@ from tallyhouse.sources.run_log import Run, RunLog, Status
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.warehouse.backfill import load_all_at_once
-from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, DIM_DATE, load_calendar
+from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, DIM_DATE, check_calendar, load_calendar
 from tallyhouse.warehouse.change_log import changed_rows, name_changes
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
 from tallyhouse.warehouse.facts import FACT_SALES, check_facts, load_facts
@@ -51,10 +51,13 @@ CHAINS = (
     (STG_ORDER_ITEMS.name,),
     (DIM_DATE,),
 )
+DIMENSIONS = (DIM_CUSTOMER.name, DIM_PRODUCT.name, DIM_DATE)
+FACTS = (FACT_SALES, FACT_SALES_COMPLETE, SALES_JOURNAL)
 # What is checked on a written table. Unique source ids and required values are checked while writing.
 CHECKS = {
     DIM_CUSTOMER.name: DIM_CUSTOMER.check,
     DIM_PRODUCT.name: DIM_PRODUCT.check,
+    DIM_DATE: check_calendar,
     FACT_SALES: check_facts,
     FACT_SALES_COMPLETE: partial(check_facts, name=FACT_SALES_COMPLETE),
     SALES_JOURNAL: check_journal,
@@ -125,8 +128,8 @@ class Warehouse:
             require_lengths(extract, self._limited)
             context = LoadContext(transaction, extract, extract_ts, start_date, end_date, self._text, run.counts)
             run_together(self.spark, [partial(self._load, context, *chain) for chain in CHAINS])
-            self._load(context, FACT_SALES, FACT_SALES_COMPLETE, SALES_JOURNAL)
-            self._check(transaction)
+            self._check(transaction, DIMENSIONS, meanwhile=[partial(self._load, context, *FACTS)])
+            self._check(transaction, FACTS)
             transaction.set_mark(_LOADED_EXTRACT, extract_ts.isoformat())
         self.compact(MAX_PENDING_RUNS)
         return run
@@ -148,7 +151,7 @@ class Warehouse:
                 raise ParameterError(f"{' and '.join(further)} can only be loaded run by run.")
             require_lengths(extracts, self._limited)
             load_all_at_once(LoadContext(transaction, extracts, last, start_date, end_date, self._text, run.counts))
-            self._check(transaction)
+            self._check(transaction, CHECKS)
             transaction.set_mark(_LOADED_EXTRACT, last.isoformat())
         return run
 
@@ -210,5 +213,7 @@ class Warehouse:
             if table in self._maintained:
                 LOADS[table](context)
 
-    def _check(self, tables: Snapshot) -> None:
-        run_together(self.spark, [partial(CHECKS[table], tables) for table in CHECKS if table in self._maintained])
+    def _check(self, tables: Snapshot, names: Iterable[str], meanwhile: Iterable[Callable] = ()) -> None:
+        """If a check fails, its error is the one raised, since it may well be why the other work failed."""
+        checks = [partial(CHECKS[name], tables) for name in names if name in self._maintained]
+        run_together(self.spark, [*checks, *meanwhile])

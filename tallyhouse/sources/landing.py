@@ -35,6 +35,8 @@ CSV_SCHEMA = ", ".join(f"{name} string" for name in HEADER_FIELDS)
 CSV_SUFFIX = ".csv"
 
 _BYTES_PER_TASK = 64 * 2**20
+# Listing so many folders takes less time than sharing them out does.
+_FOLDERS_IN_FIRST_TASK = 50
 
 # Files and folders that Spark's readers skip without a word.
 _HIDDEN_NAME = r"/(\.[^/]*|_[^/=]*)(/|\z)"
@@ -63,8 +65,8 @@ class Landing:
     def files(self) -> DataFrame:
         """The qualified ``source_file`` and the ``size`` of each file that is there now, empty ones included.
 
-        Executors do the listing, anew each time the rows are computed. One task descends until it has enough
-        subfolders to share out, and those are then searched side by side.
+        Executors do the listing, anew each time the rows are computed. One task opens the topmost folders, which is
+        all that a small delivery needs. The folders that it leaves are shared out and searched side by side.
         """
         files, top = open_file_system(self.path)
         qualified, tasks = self.path, self.spark.sparkContext.defaultParallelism
@@ -76,11 +78,12 @@ class Landing:
             return pa.record_batch({"source_file": names, "size": sizes})
 
         def descend(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            level = [files.get_file_info(top)]
-            while 0 < len(folders := [entry for entry in level if not entry.is_file]) < tasks:
+            level, allowance = [files.get_file_info(top)], _FOLDERS_IN_FIRST_TASK
+            while 0 < len(folders := [each for each in level if each.type == arrow_fs.FileType.Directory]) <= allowance:
+                allowance -= len(folders)
                 yield as_batch([entry for entry in level if entry.is_file])
                 level = [entry for each in folders for entry in files.get_file_info(arrow_fs.FileSelector(each.path))]
-            yield as_batch(level)
+            yield as_batch([entry for entry in level if entry.is_file] + folders)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -90,8 +93,8 @@ class Landing:
                     yield as_batch(files.get_file_info(below)).drop_null()
 
         schema = "source_file string, size bigint"
-        shared_out = self.spark.range(1, numPartitions=1).mapInArrow(descend, schema).repartition(tasks)
-        found = shared_out.mapInArrow(search, schema)
+        topmost = self.spark.range(1, numPartitions=1).mapInArrow(descend, schema)
+        found = topmost.repartition(tasks, F.expr("if(size IS NULL, source_file, NULL)")).mapInArrow(search, schema)
         return found.where(F.col("source_file").endswith(CSV_SUFFIX)) if self._is_folder else found
 
     def with_headers(self, listed: DataFrame) -> DataFrame:

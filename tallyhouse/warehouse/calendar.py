@@ -9,7 +9,7 @@ from tallyhouse.errors import ParameterError
 from tallyhouse.functions.moments import date_key, day_literal
 from tallyhouse.operators.constraints import enforce, unique
 from tallyhouse.operators.upsert import INSERTED, UNCHANGED, UPDATED
-from tallyhouse.sources.store import Transaction
+from tallyhouse.sources.store import Snapshot, Transaction
 from tallyhouse.warehouse.loading import LoadContext
 from tallyhouse.warehouse.model import stored_table
 
@@ -51,6 +51,10 @@ def extend_calendar(transaction: Transaction, start_date: date, end_date: date)
 
 
 def load_calendar(run: LoadContext) -> None:
-    """A repeated day would double facts, so it fails the run before they are loaded."""
     run.counts[DIM_DATE] = extend_calendar(run.transaction, run.start_date, run.end_date)
-    enforce(DIM_DATE, *(unique(run.read(DIM_DATE), key) for key in ("date_key", "full_date")))
+
+
+def check_calendar(tables: Snapshot) -> None:
+    """Fail if a day is there twice, which would double facts. All days there are fit one task."""
+    days = tables.read(DIM_DATE).coalesce(1)
+    enforce(DIM_DATE, unique(days, "date_key"), unique(days, "full_date"))
