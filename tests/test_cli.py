@@ -32,6 +32,7 @@ def test_a_delivery_goes_through_the_layers_command_by_command(tmp_path, root, r
     assert result_of("sql", "--root", root, "SELECT deposit_count, net_amount FROM gold_daily_summary") == [(1, 10)]
     verdicts = result_of("inspect", "--root", root, "--batch-date", "2026-06-01")
     assert [row[-1] for row in verdicts] == ["", "DUPLICATE_TRANSACTION_ID", "DUPLICATE_TRANSACTION_ID"]
+    assert [row[-2] for row in result_of("repair", "--root", root)] == [False, False]
 
 
 def test_a_refused_delivery_ends_with_status_one_and_is_logged(tmp_path, root, result_of, caplog):
@@ -56,6 +57,8 @@ def test_the_warehouse_loads_straight_from_the_order_systems_tables(spark, root,
 
     assert main(["warehouse", "--source-schema", "global_temp", "--root", root]) == 0
     assert ("ALL", "ALL", 2, 2, 3, 71) in result_of("sales", "by-period", "--root", root)
+    assert [row[-3] for row in result_of("changes", "fact_sales", "--root", root)] == ["INSERT", "INSERT"]
+    assert main(["compact", "fact_sales", "--root", root]) == 0
 
 
 def test_a_stream_leaves_the_table_that_its_query_returns(root, sample_dir, result_of):

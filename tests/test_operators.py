@@ -14,7 +14,7 @@ from tallyhouse.operators.groups import number_copies, unrepeated, with_group_si
 from tallyhouse.operators.intervals import match_versions, missing_ranges, with_next_value
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.medians import with_median_and_deviation
-from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.numbering import number_rows, number_stored_rows
 from tallyhouse.operators.sketches import BloomFilter
 from tallyhouse.operators.upsert import keep_latest, upsert
 from tallyhouse.sources.tables import local_table
@@ -51,6 +51,13 @@ def test_rows_are_numbered_without_gaps_across_ranges(spark, random, size, row_c
     assert rows_of(numbered, "number", "id") == list(enumerate(sorted(ids), 50))
 
 
+def test_stored_rows_are_numbered_exactly_even_where_doubles_cannot_tell_their_keys_apart(spark, random, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.numbering.MAX_GROUP_ROWS", 50)
+    ids = random.sample(range(-1000, 1000), 300) + random.sample(range(2**62, 2**62 + 5000), 300)
+    numbered = number_stored_rows(local_table(spark, zip(ids), "id bigint"), "id", "number", 50, len(ids))
+    assert rows_of(numbered, "number", "id") == list(enumerate(sorted(ids), 50))
+
+
 def test_an_upsert_touches_only_rows_that_differ(spark):
     schema = "id int, name string, stamp int"
     stored = local_table(spark, [(1, "same", 1), (2, None, 1), (3, "old", 1), (4, "absent", 1)], schema)
