@@ -34,9 +34,10 @@ STEM_BYTES = (4, 5, 7)
 TIERS = (0.2, 0.4, 0.65)
 NEARBY_WORDS = 3
 
+# Of features that separate the examples equally well, a tree takes the first. So the surest signs come first.
 FEATURE_NAMES = [
-    *(f"tier_{tier}_density" for tier in range(len(TIERS))),
     "lexicon_density",
+    *(f"tier_{tier}_density" for tier in reversed(range(len(TIERS)))),
     "lexicon_hits",
     "insult_density",
     "second_person_rate",
@@ -94,8 +95,8 @@ def toxicity_features(texts: Texts, lexicon: Lexicon, folds: np.ndarray | None =
     masking = (points == ord("*")) & np.roll(letter, -1) & ~np.roll(flags == 0, 1)
     stretching = letter & (points == np.roll(points, 1)) & (points == np.roll(points, 2))
     return [
-        *(terms.total(strength >= tier) / n_terms for tier in TIERS),
         terms.total(strength**3) / n_terms,
+        *(terms.total(strength >= tier) / n_terms for tier in reversed(TIERS)),
         terms.total(hit).astype(np.float64),
         *(terms.total(flag) / n_terms for flag in (insult, second_person, hit & addressed)),
         characters.total(flags & CAPITAL > 0) / np.maximum(characters.total(letter), 1),
