@@ -15,6 +15,7 @@ no documents knows only the unknown word, so all its scores are 0.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,16 @@ from tallyhouse.llm.baum_welch import HiddenMarkov
 from tallyhouse.llm.corpus import bounded_sample, id_and_text, readable
 from tallyhouse.llm.lookups import HotKeys, sum_cold_weights
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.tasks import Columns, Workspace, map_partitions, map_texts, store, sum_arrays, text_portions
+from tallyhouse.llm.tasks import (
+    Columns,
+    Workspace,
+    map_partitions,
+    map_texts,
+    merged_batches,
+    store,
+    sum_arrays,
+    text_portions,
+)
 from tallyhouse.llm.text import TEXT_END, Texts
 
 # Added to the count of every token, and of the unknown word.
@@ -33,6 +43,8 @@ PSEUDO_COUNT = 0.5
 MAX_HOT_WORDS = 500_000
 
 _WARM_UP_SYMBOLS, _WARM_UP_PASSES = 192, 20
+# Counting and the recursion both gain from taking many texts at once.
+_PORTIONS_TOGETHER, _SYMBOL_BYTES_TOGETHER = 32, 12 * 2**20
 _SYMBOL_TYPE = np.dtype("<u2")
 _RARE = 0
 
@@ -101,21 +113,20 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary, n_symbols = model.vocabulary, len(model.chain.emissions)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary.hot, model.chain))
 
-    def score(texts: Texts) -> Columns:
-        hot, chain = shared.value
+    def look_up(batch: pa.RecordBatch, texts: Texts) -> Columns:
+        hot, _ = shared.value
         tokens = _tokens(texts)
         places = hot.find(tokens.values)
         symbols, weights = _symbols(tokens, places, n_symbols), hot.weights[places]
         rare = symbols.values == _RARE
         totals = (tokens.total(amounts) for amounts in (places >= 0, rare, weights, weights * rare))
-        return tokens.sizes, *totals, tokens.where(places < 0).to_lists(), symbols.to_binary()
+        return batch["doc_id"], tokens.sizes, *totals, tokens.where(places < 0).to_lists(), symbols.to_binary()
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         _, chain = shared.value
-        for batch in batches:
-            parts = zip(*(score(texts) for _, texts in text_portions([batch])))
-            *columns, symbols = (pa.chunked_array(part).combine_chunks() for part in parts)
-            yield batch["doc_id"], *columns, chain.log10_likelihoods(Ragged.from_binary(symbols, _SYMBOL_TYPE))
+        for parts in batched(starmap(look_up, text_portions(batches)), _PORTIONS_TOGETHER):
+            *columns, symbols = (pa.chunked_array(column).combine_chunks() for column in zip(*parts))
+            yield *columns, chain.log10_likelihoods(Ragged.from_binary(symbols, _SYMBOL_TYPE))
 
     schema = """doc_id long, n_tokens long, hot_hits long, n_rare long, hot_weight double, hot_rare_weight double,
         cold_keys array<long>, log_symbols double"""
@@ -144,9 +155,8 @@ def _symbols(tokens: Ragged, places: np.ndarray, n_symbols: int) -> Ragged:
 
 def _count_vocabulary(texts: DataFrame, max_hot_words: int) -> Vocabulary:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            tokens = pa.chunked_array([_tokens(some).values.view(np.int64) for _, some in text_portions([batch])])
-            yield tokens.value_counts().flatten()
+        tokens = (_tokens(some).values.view(np.int64) for _, some in text_portions(batches))
+        return (pa.chunked_array(parts).value_counts().flatten() for parts in batched(tokens, _PORTIONS_TOGETHER))
 
     partial_counts = map_partitions(texts, count_batches, "key long, seen long")
     counts = store(partial_counts.groupBy("key").agg(F.sum("seen").alias("seen")))
@@ -157,7 +167,8 @@ def _count_vocabulary(texts: DataFrame, max_hot_words: int) -> Vocabulary:
 
 
 def _expected_counts(chain: HiddenMarkov, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (chain.expected_counts(Ragged.from_binary(batch["symbols"], _SYMBOL_TYPE)) for batch in batches)
+    for batch in merged_batches(batches, _SYMBOL_BYTES_TOGETHER):
+        yield chain.expected_counts(Ragged.from_binary(batch["symbols"], _SYMBOL_TYPE))
 
 
 def _starting_point(sequences: DataFrame, states: int, background: np.ndarray, max_texts: int) -> HiddenMarkov:

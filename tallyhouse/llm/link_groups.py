@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.tasks import Columns, map_partitions
+from tallyhouse.llm.tasks import Columns, map_partitions, merged_batches
 from tallyhouse.operators.components import connected_components
 
 LINKS_AT_ONCE = 1_000_000
+_BYTES_PER_LINK = 16
 
 
 def link_groups(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
@@ -20,14 +21,8 @@ def link_groups(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFra
     """
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            held.append(np.column_stack([batch["a"], batch["b"]]))
-            if sum(map(len, held)) >= links_at_once:
-                yield _stars(np.vstack(held))
-                held = []
-        if held:
-            yield _stars(np.vstack(held))
+        for batch in merged_batches(batches, links_at_once * _BYTES_PER_LINK):
+            yield _stars(np.column_stack([batch["a"], batch["b"]]))
 
     stars = map_partitions(links.coalesce(links.count() // links_at_once + 1), shrink, "a long, b long")
     return connected_components(stars).withColumnRenamed("node", "doc_id")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
 from tallyhouse.llm.lookups import flag_presence
-from tallyhouse.llm.tasks import ship_library, store
+from tallyhouse.llm.tasks import prepare_session, store
 
 PIECES_PER_SHARD = 20_000
 
@@ -45,7 +45,7 @@ def pack_pieces(
 
     A piece that does not fit even an empty sequence is an error.
     """
-    ship_library(pieces.sparkSession)
+    prepare_session(pieces.sparkSession)
     content = F.struct("*").alias("content")
     rows = pieces.drop("sequence_id", "offset").select("doc_id", "piece", "length", content)
     rows = store(rows.withColumn("row", F.monotonically_increasing_id()))

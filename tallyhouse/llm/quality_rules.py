@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.corpus import TRAINING_TASKS, calibration_fold, id_and_text, labelled_texts, readable
 from tallyhouse.llm.logistic import FEATURES, LinearModel, sigmoid, sparse_vectors
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.tasks import Columns, Workspace, map_texts, ship_library, text_portions
+from tallyhouse.llm.tasks import Columns, Workspace, map_texts, prepare_session, text_portions
 from tallyhouse.llm.text import Spans, Texts, byte_set
 
 MIN_WORDS = 50
@@ -74,7 +74,7 @@ def judge_quality(documents: DataFrame, model: LinearModel, min_probability: flo
 
 def keep_good_quality(documents: DataFrame, model: LinearModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    ship_library(documents.sparkSession)
+    prepare_session(documents.sparkSession)
 
     @F.arrow_udf("boolean")
     def is_kept(strings: pa.Array) -> pa.Array:

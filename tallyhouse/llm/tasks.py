@@ -1,6 +1,8 @@
 """Running array code over the Arrow batches of a table, and storing the steps of a job."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -34,15 +36,17 @@ _TASKS_PER_SUM = 1024
 
 # Once a step is stored, nothing reads its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHIPPING = Lock()
+_HAS_GLIBC = platform.libc_ver()[0] == "glibc"
 
 
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """``compute`` takes the batches of a partition and yields the columns of any number of result batches."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -50,6 +54,7 @@ def map_partitions(
         for columns in compute(batch for batch in batches if batch.num_rows):
             arrays = [_as_arrow(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -74,6 +79,18 @@ def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             yield batch[rows], Texts(batch["text"][rows])
 
 
+def merged_batches(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches joined until they have this size, for work that gains from many rows at once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= min_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def sum_arrays(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -95,8 +112,9 @@ def sum_arrays(
     sums = sums.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
     sums = sums.groupBy("block", "team").applyInArrow(add, schema).groupBy("block").applyInArrow(add, schema)
     result = np.zeros(size)
-    for block, numbers in sums.collect():
-        result[bounds[block] : bounds[block + 1]] = np.frombuffer(numbers)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        for block, numbers in sums.collect():
+            result[bounds[block] : bounds[block + 1]] = np.frombuffer(numbers)
     return result.reshape(shape)
 
 
@@ -129,8 +147,14 @@ def store(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).store(rows)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this library, whether or not it is installed there, and keep Arrow batches small.
+
+    A batch is held several times over on its way to Python, all of that outside the executor's heap. Results are
+    lazy, so the size has to stay set. A session that has chosen one itself keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * PORTION_BYTES))
     with _SHIPPING:
         _ship_once(spark.sparkContext)
 
@@ -150,5 +174,12 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(target.path)
 
 
+def _return_free_memory() -> None:
+    """Spark keeps a Python worker for later tasks, whose own needs would come on top of what this one has freed."""
+    pa.default_memory_pool().release_unused()
+    if _HAS_GLIBC:
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _as_arrow(column: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
