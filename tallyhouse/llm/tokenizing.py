@@ -1,8 +1,9 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
-from itertools import batched, chain
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,17 +13,20 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.corpus import id_and_text
-from tallyhouse.llm.ragged import Ragged, portions, ranges
+from tallyhouse.llm.ragged import Ragged, ranges
 from tallyhouse.llm.tasks import Columns, map_partitions, text_portions
 from tallyhouse.llm.text import Texts, byte_set
 
-# Within this much text, each distinct word is tokenized only once.
-SHARED_WORDS_BYTES = 48 * 2**20
+# A task remembers the ids of so many words, in about 20 MB.
+MAX_KNOWN_WORDS = 500_000
 
 _STOPS = ".,;:!?"
 _IS_STOP = byte_set(_STOPS)
-# How a byte-level vocabulary writes the space.
-_SPACE = "Ġ"
+# Latin and Cyrillic letters, on which all versions of Unicode agree.
+_ONLY_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-žА-я]+")
+# A byte-level vocabulary writes the bytes that are no visible Latin-1 character as the code points from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -36,13 +40,14 @@ def cut_into_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch, ids in Encoder(definition).encode(batches):
-            ids = ids.padded(np.uint32(end_id), after=1)
+        encoder = Encoder(definition)
+        for batch, texts in text_portions(batches):
+            ids = encoder.encode(texts).padded(np.uint32(end_id), after=1)
             counts = -(-ids.sizes // max_tokens)
             document, piece = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
             end = ids.sizes[document] - (counts[document] - 1 - piece) * max_tokens
             start = np.maximum(end - max_tokens, 0)
-            pieces = Ragged.of_sizes(ids.values, end - start)
+            pieces = Ragged.of_sizes(ids.values.astype("<u4", copy=False), end - start)
             yield batch["doc_id"].take(document), piece, start, pieces.sizes, pieces.to_binary()
 
     return map_partitions(id_and_text(documents), cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -52,48 +57,52 @@ class Encoder:
     """A tokenizer that spares itself repeated words where that provably gives the same ids."""
 
     def __init__(self, definition: str):
+        self.word_by_word = _never_merges_across_words(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.word_by_word = _never_merges_across_words(json.loads(definition))
+        self._merge = self.tokenizer.model.tokenize
+        self._forget()
 
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-        """Portions of the batches, each with the ids of its column ``text``."""
+    def encode(self, texts: Texts) -> Ragged:
         if not self.word_by_word:
-            for batch, texts in text_portions(batches):
-                yield batch, _ragged([self._ids(text) for text in texts.strings.to_pylist()])
-            return
-        for batch in batches:
-            for rows in portions(pc.binary_length(batch["text"]).to_numpy(), SHARED_WORDS_BYTES):
-                yield from self._encode_distinct_words(batch[rows])
-
-    def _encode_distinct_words(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-        parts = [(part, *_cut_at_word_ends(texts)) for part, texts in text_portions([batch])]
-        coded = pa.chunked_array([words for _, words, _ in parts]).dictionary_encode().combine_chunks()
-        ids_of_word = self._word_ids(coded.dictionary)
-        codes = Ragged.of_sizes(coded.indices.to_numpy(), np.array([len(words) for _, words, _ in parts]))
-        for (part, _, first_words), words in zip(parts, codes):
-            ids = ids_of_word.take(words)
-            yield part, Ragged(ids.values, ids.bounds[first_words])
-
-    def _word_ids(self, words: pa.Array) -> Ragged:
+            return Ragged.from_binary(_packed(map(self._ids, texts.strings.to_pylist())), "u4")
+        words, first_words = _cut_at_word_ends(texts)
+        coded = words.dictionary_encode()
+        ids = Ragged.from_binary(self._recall(coded.dictionary).take(coded.indices), "u4")
+        return Ragged(ids.values, ids.bounds[first_words])
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each word. Only words that are not remembered yet are tokenized."""
+        if len(self._known_words) > MAX_KNOWN_WORDS:
+            self._forget()
+        asked_as = pc.index_in(self._known_words, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null()] = np.flatnonzero(asked_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        learned = _packed(map(self._word_ids, new.to_numpy(zero_copy_only=False)))
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, learned])
+        # The outgrown arrays are too small to be of use again, but the pool would keep them.
+        pa.default_memory_pool().release_unused()
+        return self._known_ids.take(places)
+
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.string()), _packed([])
+
+    def _word_ids(self, word: str) -> list[int]:
         """A run of letters is one piece for the pre-tokenizer, so it can go straight to the merges."""
-        merge = self.tokenizer.model.tokenize
-        only_letters = pc.match_substring_regex(words, "^ ?[A-Za-z]+$").to_pylist()
-        ids = (
-            [token.id for token in merge(word.replace(" ", _SPACE))] if plain else self._ids(word)
-            for word, plain in zip(words.to_numpy(zero_copy_only=False), only_letters)
-        )
-        parts = [_ragged([]), *map(_ragged, batched(ids, 10_000))]
-        values, sizes = zip(*((part.values, part.sizes) for part in parts))
-        return Ragged.of_sizes(np.concatenate(values), np.concatenate(sizes))
+        if _ONLY_LETTERS.fullmatch(word):
+            return [token.id for token in self._merge(word.encode().decode("latin-1").translate(_STAND_INS))]
+        return self._ids(word)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _ragged(lists: list[list[int]]) -> Ragged:
-    return Ragged.of_sizes(np.fromiter(chain.from_iterable(lists), "<u4"), np.fromiter(map(len, lists), np.int64))
+def _packed(lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("I", ids).tobytes() for ids in lists], pa.large_binary())
 
 
 def _never_merges_across_words(definition: dict) -> bool:

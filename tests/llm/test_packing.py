@@ -11,13 +11,15 @@ from tokenizers import Tokenizer
 
 from tallyhouse.errors import ParameterError
 from tallyhouse.llm.packing import Capacity, assemble_sequences, best_fit, pack_pieces
+from tallyhouse.llm.text import Texts
 from tallyhouse.llm.tokenizing import Encoder, cut_into_pieces
 from tallyhouse.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 from tests.rows import rows_of
 
 PIECES = "doc_id long, piece int, length long"
-FRAGMENTS = [*"aZ9 .,!'\n\t\r\x0b\x1c\x85\xa0é漢’ ́", "  ", "'s", "the", "<|endoftext|>", "\N{GRINNING FACE}"]
+SIGNS = "aZ9 .,!'\n\t\r\x0b\x1c\x85\xa0éàíя×漢’\u2028\u0301\N{GRINNING FACE}"
+FRAGMENTS = [*SIGNS, "  ", "'s", "the", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -32,7 +34,7 @@ def encoder(request) -> Encoder:
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=4))
 def test_tokenizing_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
-    encoded = [ids.tolist() for _, part in encoder.encode([pa.record_batch({"text": texts})]) for ids in part]
+    encoded = [ids.tolist() for ids in encoder.encode(Texts(pa.array(texts)))]
     assert encoded == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
