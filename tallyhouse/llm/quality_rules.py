@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.corpus import TRAINING_TASKS, calibration_fold, id_and_text, labelled_texts, readable
 from tallyhouse.llm.logistic import FEATURES, LinearModel, sigmoid, sparse_vectors
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.tasks import Columns, Workspace, map_texts, prepare_session, text_portions
+from tallyhouse.llm.tasks import Columns, Workspace, map_texts, prepare_session, sum_arrays, text_portions
 from tallyhouse.llm.text import Spans, Texts, byte_set
 
 MIN_WORDS = 50
@@ -33,6 +33,8 @@ MIN_PROBABILITY = 0.5
 WORD_NGRAMS = (1, 2)
 CHARACTER_NGRAMS = (2, 4)
 FEATURE_BITS = 17
+# The lasso gives a weight to a few hundred features. It chooses them among so many.
+CANDIDATE_FEATURES = 8192
 
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean"""
@@ -55,8 +57,10 @@ def train_quality_model(
                 return LinearModel(np.zeros(2**FEATURE_BITS), np.inf)
 
         # Without the lasso, the many n-grams that only one text has would let the model learn the texts by heart.
-        examples = work.store(map_texts(fitting, _feature_vectors, StructType([FEATURES])))
-        model = LinearModel.fit(examples, penalty, lasso_share=0.5)
+        candidates = _most_correlated_features(fitting)
+        examples = work.store(map_texts(fitting, partial(_feature_vectors, candidates), StructType([FEATURES])))
+        fitted = LinearModel.fit(examples, penalty, lasso_share=0.5)
+        model = LinearModel(np.bincount(candidates, fitted.weights, 2**FEATURE_BITS), fitted.bias)
         held_out = map_texts(sample.where(calibration_fold()), lambda texts: [_margins(model, texts)], "margin double")
         held_out = held_out.toArrow()
         return model.calibrated(held_out["margin"].to_numpy(), held_out["label"].to_numpy())
@@ -138,7 +142,8 @@ def _margins(model: LinearModel, texts: Texts) -> np.ndarray:
     return model.bias + sum(means)
 
 
-def _feature_vectors(texts: Texts) -> Columns:
+def _frequencies(texts: Texts) -> tuple[Ragged, np.ndarray]:
+    """The features that each text has, ascending, and their values."""
     cells, frequencies = [], []
     for grams in _hashed_ngrams(texts):
         features, counts = grams.tally()
@@ -146,4 +151,26 @@ def _feature_vectors(texts: Texts) -> Columns:
         frequencies.append(counts / grams.sizes[features.owners])
     cells, which = np.unique(np.concatenate(cells), return_inverse=True)
     indices = Ragged(cells % 2**FEATURE_BITS, np.searchsorted(cells, np.arange(len(texts) + 1) << FEATURE_BITS))
-    return [sparse_vectors(indices, np.bincount(which, np.concatenate(frequencies)), 2**FEATURE_BITS)]
+    return indices, np.bincount(which, np.concatenate(frequencies))
+
+
+def _most_correlated_features(labelled: DataFrame) -> np.ndarray:
+    """Sure independence screening (Fan and Lv, 2008), so that each step of the fit exchanges only short vectors."""
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch, texts in text_portions(batches):
+            features, values = _frequencies(texts)
+            terms = values, values**2, values * batch["label"].to_numpy()[features.owners]
+            yield np.stack([np.bincount(features.values, term, 2**FEATURE_BITS) for term in terms])
+
+    count, good_share = labelled.agg(F.count("*"), F.avg("label")).first()
+    mean, mean_square, mean_if_good = sum_arrays(labelled, moments, (3, 2**FEATURE_BITS)) / count
+    explained = (mean_if_good - mean * good_share) ** 2 / (mean_square - mean**2 + 1e-18)
+    return np.sort(np.argsort(-explained, kind="stable")[:CANDIDATE_FEATURES])
+
+
+def _feature_vectors(candidates: np.ndarray, texts: Texts) -> Columns:
+    features, values = _frequencies(texts)
+    wanted = np.isin(features.values, candidates)
+    places = features.with_values(np.searchsorted(candidates, features.values))
+    return [sparse_vectors(places.where(wanted), values[wanted], len(candidates))]
