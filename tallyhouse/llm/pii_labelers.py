@@ -104,7 +104,7 @@ class Candidate:
     @cached_property
     def certain(self) -> bool:
         """Whether it has a strict form, which needs no vote."""
-        return self.strict and well_formed(self) == FOR and checksum(self) != AGAINST
+        return self.strict and AGAINST not in (well_formed(self), checksum(self))
 
     @cached_property
     def votes(self) -> list[int]:
@@ -158,14 +158,15 @@ def _either(condition: object) -> int:
 
 
 def well_formed(span: Candidate) -> int:
+    """The number of digits can only speak against a candidate: any order number may have the right one."""
     match span.kind:
         case "email":
             return FOR
         case "ip":
             parts = [part.lstrip("0") for part in span.value.split(".")]
             return _either(all(len(part) <= 3 and int(part or 0) <= 255 for part in parts))
-        case "card":
-            return _either(12 <= len(span.digits) <= 19)
+        case "card" if not 12 <= len(span.digits) <= 19:
+            return AGAINST
         case "phone" if not 9 <= len(span.digits) <= 15:
             return AGAINST
         case "phone" if span.strict or _NATIONAL_PHONE.fullmatch(span.value):
