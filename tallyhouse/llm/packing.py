@@ -57,7 +57,7 @@ def pack_pieces(
     repeated = rows.groupBy("doc_id", "piece").count().where("count > 1")
     rows = flag_presence(rows, repeated, "doc_id", "repeated")
     shard = F.pmod(F.xxhash64("doc_id", "piece", F.when(F.col("repeated"), F.col("row"))), F.lit(shards))
-    rows = rows.select(shard.alias("shard"), "doc_id", "piece", "length", "content")
+    rows = rows.select(shard.cast("int").alias("shard"), "doc_id", "piece", "length", "content")
 
     def pack(shard_rows: pa.Table) -> pa.Table:
         ordered = shard_rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
@@ -66,8 +66,8 @@ def pack_pieces(
         return pa.table({"content": ordered["content"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = rows.select("content").schema.add("sequence_id", "long").add("offset", "long")
-    # Packing takes long for its few bytes, so the number of tasks is not left to be chosen by size.
-    packed = rows.repartition(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+    # Packing takes long for its few bytes, so every shard gets a task of its own.
+    packed = rows.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
     return packed.select("content.*", "sequence_id", "offset")
 
 
