@@ -49,9 +49,11 @@ def write_datasets(transaction: Transaction, validated: DataFrame, batch_dates:
     return transaction.replace_batches(SILVER, with_dataset(validated), batch_dates, DATASETS)
 
 
-def write_from_stored_bronze(transaction: Transaction, batch_dates: Sequence[date]) -> None:
+def write_from_stored_bronze(
+    transaction: Transaction, batch_dates: Sequence[date], sizes: Mapping[date, int] | None = None
+) -> None:
     """Replace batches from the same store's Bronze, and fail unless they hold every Bronze row when read back."""
-    _raise_any(_write_from_stored_bronze(transaction, batch_dates))
+    _raise_any(_write_from_stored_bronze(transaction, batch_dates, sizes))
 
 
 def rebuild(store: TableStore, batch_dates: Sequence[date]) -> None:
@@ -124,10 +126,12 @@ def _write(
     return problems
 
 
-def _write_from_stored_bronze(transaction: Transaction, batch_dates: Sequence[date]) -> dict[date, str]:
-    """``_write``, noting which state of each Bronze batch was validated."""
+def _write_from_stored_bronze(
+    transaction: Transaction, batch_dates: Sequence[date], sizes: Mapping[date, int] | None = None
+) -> dict[date, str]:
+    """``_write``, noting which state of each Bronze batch was validated. Its rows are counted unless they just were."""
     bronze = read_batches(transaction, batch_dates)
-    problems = _write(transaction, bronze, batch_dates, batch_sizes(bronze))
+    problems = _write(transaction, bronze, batch_dates, sizes or batch_sizes(bronze))
     for batch_date in set(batch_dates) - set(problems):
         transaction.set_mark(_validated(batch_date), transaction.last_write(BRONZE, batch_date))
     return problems

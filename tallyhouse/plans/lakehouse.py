@@ -67,7 +67,7 @@ class Lakehouse:
                 run.counts["delivery"] = {"csv_files": delivery.file_count}
                 ingested = write_bronze(transaction, delivery, batch_date)
             run.counts[BRONZE] = {"rows": ingested.written_rows}
-            write_from_stored_bronze(transaction, [batch_date])
+            write_from_stored_bronze(transaction, [batch_date], {batch_date: ingested.written_rows})
             steps = [_write_summary, refresh_running_tables] if refresh else [_write_summary]
             run_together(self.spark, [partial(step, transaction, batch_date) for step in steps])
         return run

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.operators.joins import with_match, without_match
+from tallyhouse.operators.joins import union_all, with_match, without_match
 from tallyhouse.sources.store import Snapshot, Transaction
 
 
@@ -45,7 +45,7 @@ class MergedTable:
     def may_have(self, snapshot: Snapshot, condition: Column) -> bool:
         """Whether any stored row meets the condition, even an outdated one. This needs no merging."""
         stored = (snapshot.read(name) for name in (self.name, self.pending_name) if snapshot.has(name))
-        return any(not rows.where(condition).isEmpty() for rows in stored)
+        return snapshot.has(self.name) and union_all(stored).where(condition).count() > 0
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         return self.read_with_internals(snapshot).drop(*self.internal)
