@@ -4,7 +4,7 @@
    it, so a line in a million documents gives a million pairs and not their square.
 2. Two documents overlap if such a line is rare. A common line, such as a footer, is no evidence by itself. Common
    lines do count where they add up to a passage or to the whole text, so groups of copies may have any size.
-3. The line hashes of each pair are aligned by patience diff.
+3. The line hashes of each pair are aligned by patience diff. What that leaves is searched for moved blocks.
 4. Common blocks of some length are deleted from the later document. Only documents that lose lines are shuffled.
 
 Earlier means a smaller ``doc_id``, so the first occurrence of a line always stays. Null and empty texts, and rows
@@ -16,13 +16,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import id_and_text, readable
 from tallyhouse.llm.lookups import boxed, sparse_join
-from tallyhouse.llm.patience import common_blocks
+from tallyhouse.llm.patience import common_blocks, moved_blocks
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.tasks import Columns, Workspace, map_partitions, store
 from tallyhouse.operators.joins import lookup_join
@@ -99,16 +100,21 @@ def _overlapping_pairs(lined: DataFrame, rules: OverlapRules) -> DataFrame:
 
 def _align(rules: OverlapRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        removed = []
-        columns = (Ragged.from_lists(batch[name]) for name in ("source_lines", "lines", "lengths"))
-        for earlier, later, lengths in zip(*columns):
-            blocks = common_blocks(earlier.tolist(), later.tolist())
-            if not (blocks and len(blocks[0]) == len(earlier) == len(later)):
-                blocks = [block for block in blocks if lengths[block.start : block.stop].sum() >= rules.min_block_chars]
-            removed.append([line for block in blocks for line in block])
+        pairs = zip(*(Ragged.from_lists(batch[name]) for name in ("source_lines", "lines", "lengths")))
+        removed = [_borrowed_lines(rules, *map(np.ndarray.tolist, pair)) for pair in pairs]
         yield batch["doc_id"], batch["text_hash"], removed
 
 
+def _borrowed_lines(rules: OverlapRules, earlier: list[int], later: list[int], lengths: list[int]) -> list[int]:
+    def long_ones(blocks: list[range]) -> list[range]:
+        return [block for block in blocks if sum(lengths[block.start : block.stop]) >= rules.min_block_chars]
+
+    if earlier == later:
+        return list(range(len(later)))
+    aligned = long_ones(common_blocks(earlier, later))
+    return [line for block in aligned + long_ones(moved_blocks(earlier, later, aligned)) for line in block]
+
+
 def _clean(documents: DataFrame, rules: OverlapRules) -> DataFrame:
     rows = boxed(documents, text_hash=F.xxhash64(readable()))
     rows = sparse_join(rows, find_shared_blocks(documents, rules), ["doc_id", "text_hash"])

@@ -1,7 +1,7 @@
 """Patience diff (Bram Cohen): aligning two sequences of lines on those that each of them has exactly once."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from itertools import pairwise
 
 Match = tuple[int, int]
@@ -18,6 +18,30 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
     return blocks
 
 
+def moved_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable], aligned: Iterable[range]) -> list[range]:
+    """The stretches of ``later`` outside the aligned ones that ``earlier`` has too, in another order or fewer times.
+
+    An alignment cannot cross itself or use a line twice. These blocks are grown both ways from the lines that
+    ``earlier`` has once, and then from the first place of the others. Each line joins one block, so the work is linear.
+    """
+    first = {earlier[place]: place for place in reversed(range(len(earlier)))}
+    free = {place for place, line in enumerate(later) if line in first}.difference(*aligned)
+
+    def claim(place: int, shift: int, step: int) -> int:
+        while place in free and 0 <= place + shift < len(earlier) and later[place] == earlier[place + shift]:
+            free.remove(place)
+            place += step
+        return place
+
+    blocks = []
+    for anchors in (_unique_lines(earlier, range(len(earlier))), first) if free else ():
+        for place in sorted(free):
+            if place in free and later[place] in anchors:
+                shift = anchors[later[place]] - place
+                blocks.append(range(claim(place - 1, shift, -1) + 1, claim(place, shift, 1)))
+    return blocks
+
+
 def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     """The places of equal lines, ascending on both sides."""
     matches: list[Match] = []

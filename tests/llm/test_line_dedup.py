@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.line_dedup import OverlapRules, remove_shared_blocks, without_shared_blocks
-from tallyhouse.llm.patience import align, common_blocks
+from tallyhouse.llm.patience import align, common_blocks, moved_blocks
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table, with_clashing_columns
 from tests.rows import in_order, rows_of
 
@@ -25,6 +25,28 @@ def test_unique_lines_anchor_the_alignment_and_repeated_ones_extend_it():
     assert common_blocks("ABCDE", "DEABC") == [range(2, 5)]
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(LINES, LINES)
+def test_aligned_and_moved_blocks_cover_each_shared_line_once(earlier, later):
+    aligned = common_blocks(earlier, later)
+    blocks = aligned + moved_blocks(earlier, later, aligned)
+    shared = [place for place, line in enumerate(later) if line in earlier]
+    assert sorted(place for block in blocks for place in block) == shared
+    assert all(bytes(later[block.start : block.stop]) in bytes(earlier) for block in blocks)
+
+
+def test_a_block_goes_also_if_it_was_moved_or_stands_twice_in_either_document(spark, random):
+    a, b, c, twice, own = (prose(random, 15) for _ in range(5))
+    texts = [
+        f"{a}\nShort.\n{twice}\n{b}\n{c}\n{twice}\nEnd.",
+        f"{b}\n{c}\n{own}\n{a}\nShort.",
+        f"one\n{b}\ntwo\n{b}\nthree",
+        f"four\n{twice}\nfive\nShort.",
+    ]
+    cleaned = [text for _, text in rows_of(remove_shared_blocks(numbered(spark, texts)), "doc_id", "text")]
+    assert cleaned == [texts[0], own, "one\ntwo\nthree", "four\nfive\nShort."]
+
+
 def test_shared_blocks_leave_the_later_document_and_all_else_stays(spark, random):
     a, b, c, d, e, f, g = (prose(random, 15) for _ in range(7))
     texts = [
