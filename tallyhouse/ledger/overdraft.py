@@ -5,11 +5,10 @@ transaction by transaction. An account that is too large for one task is cut int
 summarized in parallel, as its deposits and its withdrawals by power of two, and the summaries are folded instead.
 
 Deposits come first in a day, and from then on the balance only falls. So a class of withdrawals whose smallest is
-above the balance is declined whole, and if the balance covers all other classes, they are posted whole. Only where
-it does not is a chunk opened, which takes a pass. Either the money runs out there, or the balance has fallen among
-the amounts of one class, and the first of them that is posted halves it. The passes therefore follow the days on
-which the account runs dry and the logarithm of its balance, not its number of transactions. The exception is a day
-on which chunk after chunk has a withdrawal that misses the falling balance by less than that chunk's other ones.
+above the balance is declined whole. So is the highest of the other classes, if the smaller withdrawals before each of
+its own leave too little for it. If the balance covers all remaining classes, they are posted whole. Only where it does
+not is a chunk opened, which takes a pass, and there the balance is sure to fall below the next power of two. The passes
+therefore follow the days on which the account runs dry and the logarithm of its balance, not its number of rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -83,8 +82,13 @@ def _after_summary(state: Column, day: Column) -> Column:
         return F.aggregate(classes, F.lit(0).cast(kind), lambda so_far, each: (so_far + each[field]).cast(kind))
 
     credited = state["balance"] + day["deposited"]
-    too_large = F.filter(day["classes"], lambda each: each["smallest"] > credited)
-    posted = summed(F.filter(day["classes"], lambda each: each["smallest"] <= credited), "amount", TOTAL)
+    highest = F.array_max(F.filter(day["classes"]["smallest"], lambda smallest: smallest <= credited))
+
+    def is_declined(each: Column) -> Column:
+        return (each["smallest"] > credited) | (each["smallest"] == highest) & (each["needed"] > credited)
+
+    too_large = F.filter(day["classes"], is_declined)
+    posted = summed(F.filter(day["classes"], lambda each: ~is_declined(each)), "amount", TOTAL)
     declined = summed(too_large, "row_count", "bigint"), summed(too_large, "amount", TOTAL)
     return (
         F.when(state["stuck_at"].isNotNull(), state)
@@ -126,12 +130,27 @@ def _summarize(rows: DataFrame) -> DataFrame:
         total("amount").alias("amount"),
         F.min("amount").alias("smallest"),
     )
-    return classes.groupBy(*day).agg(
+    days = classes.groupBy(*day).agg(
         F.collect_list(F.when(is_withdrawal, F.struct("smallest", "row_count", "amount"))).alias("classes"),
         F.sum("row_count").alias("row_count"),
         F.min("position").alias("position"),
         total_if(~is_withdrawal, "amount").alias("deposited"),
     )
+    withdrawals = rows.where(is_withdrawal).groupBy(*day).agg(_in_order("position", "amount").amount.alias("amounts"))
+    with_needs = F.transform("classes", lambda each: each.withField("needed", _least_balance(each["smallest"])))
+    return days.join(withdrawals, day, "left").withColumn("classes", with_needs).drop("amounts")
+
+
+def _least_balance(smallest: Column) -> Column:
+    """The least balance at which one of the ``amounts`` of this size or more is posted, if all smaller ones are."""
+
+    def step(so_far: Column, amount: Column) -> Column:
+        spent = (so_far["spent"] + amount).cast(TOTAL)
+        reached = so_far.withField("needed", F.least(so_far["needed"], spent))
+        return F.when(amount < smallest, so_far.withField("spent", spent)).otherwise(reached)
+
+    start = F.expr(f"named_struct('spent', CAST(0 AS {TOTAL}), 'needed', CAST(NULL AS {TOTAL}))")
+    return F.aggregate("amounts", start, step)["needed"]
 
 
 def _resume(accounts: DataFrame, rows: DataFrame, summaries: DataFrame, chunk_rows: int) -> DataFrame:

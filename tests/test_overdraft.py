@@ -78,3 +78,14 @@ def test_a_huge_withdrawal_in_every_chunk_does_not_cost_a_pass_each(spark, monke
 
     assert rows_of(replay_without_overdraft(accepted, max_rows=10)) == replayed_one_by_one(accepted)
     assert resume.call_count <= 3
+
+
+def test_withdrawals_that_just_miss_the_falling_balance_do_not_cost_a_pass_each(spark, monkeypatch):
+    resume = Mock(wraps=overdraft._resume)
+    monkeypatch.setattr(overdraft, "_resume", resume)
+    amounts = [amount for left in range(999, 799, -1) for amount in ("1", f"{left}.01")] + ["1", "799", "0.01"]
+    withdrawals = (record(f"W{number:04}", amount=amount, kind="Withdrawal") for number, amount in enumerate(amounts))
+    accepted = accept(bronze_table(spark, record("D", amount="1000"), *withdrawals))
+
+    assert rows_of(replay_without_overdraft(accepted, max_rows=10)) == replayed_one_by_one(accepted)
+    assert resume.call_count == 2
