@@ -25,7 +25,7 @@ def ingest_continuously(landing: Landing, store: TableStore, max_bytes: int = MI
     def write(transaction: Transaction, records: DataFrame) -> None:
         registered = transaction.read_or_empty(FILE_REGISTER, "source_file string")
         new_files = landing.files().join(registered, "source_file", "left_anti")
-        transaction.append(FILE_REGISTER, _register_entries(landing, new_files))
+        transaction.append_merging(FILE_REGISTER, _register_entries(landing, new_files))
 
         quarantined = transaction.read(FILE_REGISTER).where("quarantine_reason IS NOT NULL")
         sound = lookup_join(records, quarantined.select("source_file"), ["source_file"], "left_anti")

@@ -54,7 +54,7 @@ def keep_product_history(products: DataFrame, store: TableStore) -> StreamJob:
     observations = valid.withColumn("category", F.col("std_category")).drop("std_category")
 
     def write(transaction: Transaction, arrived: DataFrame) -> None:
-        arrived = transaction.append(PRODUCT_OBSERVATIONS, arrived)
+        arrived = transaction.append_merging(PRODUCT_OBSERVATIONS, arrived)
         observed = _with_their_past(transaction, arrived) if transaction.has(PRODUCT_HISTORY.name) else arrived
         versions = history_of(observed, DIM_PRODUCT, "extract_ts", last_time_as="observed_until")
         PRODUCT_HISTORY.upsert(transaction, versions)

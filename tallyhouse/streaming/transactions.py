@@ -92,7 +92,7 @@ def drop_resends(bronze: DataFrame, store: TableStore) -> StreamJob:
     records = identified(bronze).withColumn("transaction_type", F.trim("transaction_type")).select(*RECORD_COLUMNS)
 
     def write(transaction: Transaction, new_records: DataFrame) -> None:
-        transaction.append(FIRST_SENDS, new_records)
+        transaction.append_merging(FIRST_SENDS, new_records)
 
     return StreamJob(_first_sightings(records), store, FIRST_SENDS, write, "update")
 

@@ -122,6 +122,21 @@ def test_what_was_never_published_cannot_be_read(store):
         store.snapshot(3)
 
 
+def test_endless_appends_are_merged_in_tiers_and_older_versions_stay_readable(spark, store):
+    folders = []
+    for number in range(7):
+        with store.transaction() as transaction:
+            appended = transaction.append_merging("a", spark.range(number, number + 1, numPartitions=1), fan_in=2)
+        folders.append(store.snapshot().folders("a"))
+
+    assert [len(each) for each in folders] == [1, 2, 2, 3, 2, 3, 3]
+    assert folders[-1][0] == folders[4][0]
+    assert rows_of(appended) == [(6,)]
+    assert rows_of(store.read("a")) == [(number,) for number in range(7)]
+    assert rows_of(store.snapshot(2).read("a")) == [(0,), (1,)]
+    assert len(store.superseded_folders()) + len(folders[-1]) == len((store.root / "a").names())
+
+
 def test_compacting_keeps_the_rows_and_supersedes_only_scattered_folders(spark, store):
     for batch_dates in ([MONDAY, TUESDAY], [MONDAY]):
         with store.transaction() as transaction:
