@@ -2,8 +2,7 @@
 
 1. Lines are hashed, without the white space around them. Each shared line points to the earliest document that has
    it, so a line in a million documents gives a million pairs and not their square.
-2. Two documents overlap if such a line is rare. A common line, such as a footer, is no evidence by itself. Common
-   lines do count where they add up to a passage or to the whole text, so groups of copies may have any size.
+2. Every such pair counts, however many documents have the line.
 3. The line hashes of each pair are aligned by patience diff. What that leaves is searched for moved blocks.
 4. Common blocks of some length are deleted from the later document. Only documents that lose lines are shuffled.
 
@@ -31,10 +30,6 @@ from tallyhouse.operators.joins import lookup_join
 
 @dataclass(frozen=True)
 class OverlapRules:
-    # A line is rare if at most so many documents have it.
-    max_rare_documents: int = 100
-    # Common lines make two documents overlap if they have so many characters together.
-    passage_chars: int = 200
     # Shorter blocks may be alike by chance and stay, unless they are the whole of both documents.
     min_block_chars: int = 40
 
@@ -92,10 +87,7 @@ def _overlapping_pairs(lined: DataFrame, rules: OverlapRules) -> DataFrame:
     lines = lines.where("chars > 0").distinct()
     spread = lines.groupBy("line").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("documents"))
     borrowed = lookup_join(lines, spread.where("documents > 1"), ["line"]).where("source_id < doc_id")
-    rare = F.min("documents") <= rules.max_rare_documents
-    passage = F.sum("chars") >= F.least(F.max("text_chars"), F.lit(rules.passage_chars))
-    pairs = borrowed.groupBy("doc_id", "text_hash", "source_id").agg((rare | passage).alias("overlap"))
-    return pairs.where("overlap").drop("overlap")
+    return borrowed.select("doc_id", "text_hash", "source_id").distinct()
 
 
 def _align(rules: OverlapRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

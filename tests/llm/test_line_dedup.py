@@ -1,9 +1,10 @@
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.line_dedup import OverlapRules, remove_shared_blocks, without_shared_blocks
+from tallyhouse.llm.line_dedup import remove_shared_blocks, without_shared_blocks
 from tallyhouse.llm.patience import align, common_blocks, moved_blocks
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table, with_clashing_columns
 from tests.rows import in_order, rows_of
@@ -65,12 +66,21 @@ def test_shared_blocks_leave_the_later_document_and_all_else_stays(spark, random
     ]
 
 
-def test_a_common_footer_stays_but_a_common_passage_and_a_large_group_of_copies_do_not(spark, random):
+def test_a_common_footer_a_common_passage_and_a_large_group_of_copies_stay_only_once(spark, random):
     footer, passage, copied = prose(random, 12), prose(random, 55), prose(random, 4)
     own = [prose(random, 20) for _ in range(60)]
     texts = [f"{text}\n{footer}" for text in own[:30]] + [f"{passage}\n{text}" for text in own[30:]] + [copied] * 30
-    cleaned = remove_shared_blocks(numbered(spark, texts), OverlapRules(max_rare_documents=5))
-    assert [text for _, text in rows_of(cleaned, "doc_id", "text")] == [*texts[:31], *own[31:], copied, *[""] * 29]
+    cleaned = remove_shared_blocks(numbered(spark, texts))
+    expected = [texts[0], *own[1:30], texts[30], *own[31:], copied, *[""] * 29]
+    assert [text for _, text in rows_of(cleaned, "doc_id", "text")] == expected
+
+
+@pytest.mark.parametrize("n_documents", [50, 5000])
+def test_a_block_goes_however_many_documents_have_it(spark, n_documents):
+    block, too_short = "b" * 40, "s" * 39
+    texts = [f"{block}\nown {number}\n{too_short}" for number in range(n_documents)]
+    cleaned = [text for _, text in rows_of(remove_shared_blocks(numbered(spark, texts)), "doc_id", "text")]
+    assert cleaned == [texts[0], *(text.removeprefix(f"{block}\n") for text in texts[1:])]
 
 
 def test_odd_rows_and_a_very_long_text(spark, random):
