@@ -1,10 +1,12 @@
 """Removing blocks of lines that an earlier document already has, by pairwise alignment.
 
-1. Lines are hashed, without the white space around them. Each shared line points to the earliest document that has
-   it, so a line in a million documents gives a million pairs and not their square.
-2. Every such pair counts, however many documents have the line.
+1. Lines are hashed, without the white space around them. From each line that is not blank, the shortest block that is
+   long enough is taken, forwards and backwards. These *seeds* cover every such line of any longer block.
+2. Each shared seed points to the earliest document that has all of it, however many have it and wherever its single
+   lines were first seen. A seed in a million documents gives a million pairs and not their square.
 3. The line hashes of each pair are aligned by patience diff. What that leaves is searched for moved blocks.
-4. Common blocks of some length are deleted from the later document. Only documents that lose lines are shuffled.
+4. Common blocks of some length are deleted from the later document, with their blank lines. So are the shared seeds,
+   which an alignment may split where lines repeat. Only documents that lose lines are shuffled.
 
 Earlier means a smaller ``doc_id``, so the first occurrence of a line always stays. Null and empty texts, and rows
 without an id, stay as they are. Rows that share an id are not earlier than each other, and each is cleaned by its
@@ -23,10 +25,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import id_and_text, readable
 from tallyhouse.llm.lookups import boxed, sparse_join
 from tallyhouse.llm.patience import common_blocks, moved_blocks
-from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.ragged import Ragged, portions, ranges, scramble
 from tallyhouse.llm.tasks import Columns, Workspace, map_partitions, store
 from tallyhouse.operators.joins import lookup_join
 
+_SEED_SCHEMA = "doc_id long, text_hash long, seed long, start int, stop int"
+_LINES_AT_ONCE = 2**18
+
 
 @dataclass(frozen=True)
 class OverlapRules:
@@ -55,11 +60,13 @@ def find_shared_blocks(documents: DataFrame, rules: OverlapRules = OverlapRules(
     """For each text that loses lines: ``doc_id``, ``text_hash`` and the lines ``removed``, counted from 0."""
     with Workspace(documents.sparkSession) as work:
         lined = work.store(_hash_lines(documents).dropDuplicates(["doc_id", "text_hash"]))
-        pairs = _overlapping_pairs(lined, rules)
+        seeds = work.store(_borrowed_seeds(lined, rules))
+        pairs = seeds.select("doc_id", "text_hash", "source_id").distinct()
         sources = lined.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source_lines"))
         both = lookup_join(lookup_join(pairs, sources, ["source_id"]), lined, ["doc_id", "text_hash"])
         aligned = map_partitions(both, partial(_align, rules), "doc_id long, text_hash long, removed array<int>")
-        lines = aligned.select("doc_id", "text_hash", F.explode("removed").alias("line"))
+        seeded = seeds.selectExpr("doc_id", "text_hash", "sequence(start, stop - 1) AS removed")
+        lines = aligned.union(seeded).select("doc_id", "text_hash", F.explode("removed").alias("line"))
         return store(lines.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("removed")))
 
 
@@ -79,15 +86,40 @@ def _hash_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping_pairs(lined: DataFrame, rules: OverlapRules) -> DataFrame:
-    """The whole text counts as one more line, which pairs a copy with its original wherever its lines came from."""
-    sized = lined.withColumn("text_chars", F.expr("aggregate(lengths, 0, (sum, length) -> sum + length)"))
-    with_whole = "arrays_zip(array_append(lines, text_hash), array_append(lengths, text_chars))"
-    lines = sized.selectExpr("doc_id", "text_hash", "text_chars", f"inline({with_whole}) AS (line, chars)")
-    lines = lines.where("chars > 0").distinct()
-    spread = lines.groupBy("line").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("documents"))
-    borrowed = lookup_join(lines, spread.where("documents > 1"), ["line"]).where("source_id < doc_id")
-    return borrowed.select("doc_id", "text_hash", "source_id").distinct()
+def _borrowed_seeds(lined: DataFrame, rules: OverlapRules) -> DataFrame:
+    """The seeds that an earlier document has, each with the earliest one as its ``source_id``."""
+    seeds = map_partitions(lined, partial(_hash_seeds, rules), _SEED_SCHEMA)
+    spread = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    shared = spread.where("source_id < last_id").drop("last_id")
+    return lookup_join(seeds, shared, ["seed"]).where("source_id < doc_id").drop("seed")
+
+
+def _hash_seeds(rules: OverlapRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        lines, lengths = (Ragged.from_lists(batch[name]) for name in ("lines", "lengths"))
+        owners, starts, stops = _seeds(lengths, max(rules.min_block_chars, 1))
+        for some in portions(stops - starts, _LINES_AT_ONCE):
+            rows, sizes = owners[some], stops[some] - starts[some]
+            blocks = Ragged.of_sizes(lines.values[ranges(starts[some], sizes)].view(np.uint64), sizes)
+            placed = scramble(blocks.values ^ scramble(blocks.places.view(np.uint64)))
+            hashes, first = blocks.total(placed.view(np.int64)), starts[some] - lines.bounds[rows]
+            yield batch["doc_id"].take(rows), batch["text_hash"].take(rows), hashes, first, first + sizes
+
+
+def _seeds(lengths: Ragged, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of each seed, and its start and stop among the lines of all texts.
+
+    A whole text that is not blank is one more seed, which pairs a copy with its original however short they are.
+    """
+    chars = np.concatenate([[0], np.cumsum(lengths.values, dtype=np.int64)])
+    filled, texts = np.flatnonzero(lengths.values), np.flatnonzero(np.diff(chars[lengths.bounds]))
+    short = filled[lengths.values[filled] < min_chars]
+    forwards = lengths.owners[filled], filled, np.searchsorted(chars, chars[filled] + min_chars)
+    backwards = lengths.owners[short], np.searchsorted(chars, chars[short + 1] - min_chars, "right") - 1, short + 1
+    whole = texts, lengths.bounds[texts], lengths.bounds[texts + 1]
+    owners, starts, stops = map(np.concatenate, zip(forwards, backwards, whole))
+    inside = (starts >= lengths.bounds[owners]) & (stops <= lengths.bounds[owners + 1])
+    return owners[inside], starts[inside], stops[inside]
 
 
 def _align(rules: OverlapRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.line_dedup import remove_shared_blocks, without_shared_blocks
+from tallyhouse.llm.line_dedup import OverlapRules, remove_shared_blocks, without_shared_blocks
 from tallyhouse.llm.patience import align, common_blocks, moved_blocks
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table, with_clashing_columns
 from tests.rows import in_order, rows_of
@@ -83,6 +83,29 @@ def test_a_block_goes_however_many_documents_have_it(spark, n_documents):
     assert cleaned == [texts[0], *(text.removeprefix(f"{block}\n") for text in texts[1:])]
 
 
+@pytest.mark.parametrize(("line_chars", "untouched"), [(25, 3), (170, 2)])
+def test_a_passage_goes_also_if_its_lines_were_first_seen_apart(spark, line_chars, untouched):
+    a, b = "a" * line_chars, "b" * line_chars
+    texts = [a, b, *(f"before {number}\n{a}\n{b}\nafter {number}" for number in range(5000))]
+    cleaned = [text for _, text in rows_of(remove_shared_blocks(numbered(spark, texts)), "doc_id", "text")]
+    assert cleaned == [*texts[:untouched], *(text.replace(f"{a}\n{b}\n", "") for text in texts[untouched:])]
+
+
+def test_the_remaining_lines_equal_those_of_a_search_of_all_blocks(spark, random):
+    choices = [letter * size for letter, size in zip("abcdefghijkl", [0, 1, 5, 9, 13, 15, 19, 20, 21, 39, 40, 60])]
+    documents = [(f"own {number}", *random.choices(choices, k=random.randrange(14))) for number in range(400)]
+    seen, expected, min_chars = set(), [], OverlapRules().min_block_chars
+    for lines in documents:
+        blocks = {range(start, stop): lines[start:stop] for stop in range(len(lines) + 1) for start in range(stop)}
+        shared = [places for places, block in blocks.items() if block in seen and len("".join(block)) >= min_chars]
+        expected.append([line for place, line in enumerate(lines) if line and place not in set().union(*shared)])
+        seen.update(blocks.values())
+
+    cleaned = remove_shared_blocks(numbered(spark, map("\n".join, documents)))
+
+    assert [list(filter(None, text.split("\n"))) for _, text in rows_of(cleaned, "doc_id", "text")] == expected
+
+
 def test_odd_rows_and_a_very_long_text(spark, random):
     lines = [f"{number} {prose(random, 12)}" for number in range(20_000)]
     shared = lines[0]
