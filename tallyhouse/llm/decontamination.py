@@ -5,6 +5,9 @@ the longest common subsequence with the item decides: by itself if it is most of
 item's answer stands there too. Its share of the item is measured both in terms and in their IDF weight, and the smaller
 counts, so that a string of common words proves nothing. Case and punctuation are ignored.
 
+A verbatim run of some length and IDF weight marks a document too, whatever share of the item it is. Such runs are looked
+up exactly, at every term of every document, so they do not depend on the latent search.
+
 The search shuffles no document. A large benchmark is taken in blocks of bounded size, one after the other.
 
 The benchmark has an integer ``item_id``, a ``text`` and, optionally, an ``answer``. Where it has none, the closing
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import id_and_text, readable
 from tallyhouse.llm.latent_index import PASSAGE_TERMS, LatentIndex, Passages, terms_of
 from tallyhouse.llm.lookups import boxed, sparse_join
-from tallyhouse.llm.ragged import portions
+from tallyhouse.llm.ragged import Ragged, portions
 from tallyhouse.llm.tasks import Columns, map_partitions, map_texts, store, text_portions
 from tallyhouse.llm.text import Texts
 from tallyhouse.operators.joins import union_all
@@ -48,6 +52,10 @@ class LeakRules:
     # The share of an item that the common subsequence must have, without and with the answer.
     min_share: float = 0.65
     min_share_with_answer: float = 0.45
+    # The length and IDF weight that a verbatim run must have. A term in 15% of all passages weighs 2, and none weighs
+    # under log 2, so a run of more common terms only has to be longer: 38 terms always suffice.
+    min_run_terms: int = 13
+    min_run_weight: float = 26.0
     # So many terms of the benchmark are held in memory and broadcast at once, or one item if it is longer.
     block_terms: int = 100_000
 
@@ -120,6 +128,39 @@ def _match_batches(matcher: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
             yield batch["doc_id"].take(rows), batch["text_hash"].take(rows), *evidence
 
 
+class _Runs:
+    """The shortest run of enough length and weight from each term of each item, by the key of its opening terms."""
+
+    def __init__(self, rules: LeakRules, items: Ragged, weights: np.ndarray):
+        self.items, self.opening_terms = items, rules.min_run_terms
+        openings = items.ngrams(self.opening_terms)
+        starts = items.bounds[openings.owners] + openings.places
+        before = np.concatenate([[0], np.cumsum(weights, dtype=np.float64)])
+        sizes = np.maximum(np.searchsorted(before, before[starts] + rules.min_run_weight) - starts, self.opening_terms)
+        distinct: dict[int, dict[tuple, tuple]] = {}
+        columns = openings.values, openings.owners, openings.places, sizes
+        for key, item, start, size in zip(*map(np.ndarray.tolist, columns)):
+            if len(run := items[item][start : start + size]) == size:
+                distinct.setdefault(key, {}).setdefault((item, run.tobytes()), (item, start, size))
+        self.keys = pd.Index(np.array(list(distinct), np.uint64))
+        self.runs = [tuple(runs.values()) for runs in distinct.values()]
+
+    def find(self, terms: Ragged) -> dict[tuple[int, int], tuple[int, int]]:
+        """For each text and item that share a run, where the first one starts in the text and in the item."""
+        openings = terms.ngrams(self.opening_terms)
+        entries = self.keys.get_indexer(openings.values)
+        hits = np.flatnonzero(entries >= 0)
+        texts = np.searchsorted(openings.bounds, hits, "right") - 1
+        found = {}
+        for text, place, entry in zip(*map(np.ndarray.tolist, (texts, hits - openings.bounds[texts], entries[hits]))):
+            for item, start, size in self.runs[entry]:
+                if (text, item) in found:
+                    continue
+                if np.array_equal(terms[text][place : place + size], self.items[item][start : start + size]):
+                    found[text, item] = place, start
+        return found
+
+
 class _Matcher:
     """Searches texts for the items of one block."""
 
@@ -128,6 +169,7 @@ class _Matcher:
         self.item_ids, texts, answers = zip(*items)
         texts, answers = (terms_of(Texts(pa.array(column))) for column in (texts, answers))
         self.answers = [answer if len(answer) else text[-CLOSING_TERMS:] for text, answer in zip(texts, answers)]
+        self.runs = _Runs(rules, texts, index.idf[index.queries.terms.values])
 
     def matches(self, texts: Texts) -> list[tuple]:
         terms = terms_of(texts)
@@ -137,16 +179,26 @@ class _Matcher:
             text, item = int(passages.text[passage]), int(self.index.queries.text[query])
             if (text, item) in found:
                 continue
-            wanted, answer = self.index.queries.terms[item], self.answers[item]
-            start = passages.start[passage] - self.index.queries.start[query]
-            slack = PASSAGE_TERMS + len(wanted) // 4
-            around = slice(max(start - slack, 0), start + len(wanted) + slack + len(answer))
-            share = subsequence_share(wanted, self.index.idf[wanted], passages.terms[text][around])
-            answer_found = answer.tobytes() in terms[text][around].tobytes()
+            share, answer_found = self._evidence(terms, passages, passage, query)
             if share >= (self.rules.min_share_with_answer if answer_found else self.rules.min_share):
                 found[text, item] = text, self.item_ids[item], float(cosine), share, answer_found
+        for (text, item), (place, start) in self.runs.find(terms).items():
+            if (text, item) not in found:
+                passage, query = passages.holding(text, place), self.index.queries.holding(item, start)
+                cosine = self.index.cosine(passages, passage, query)
+                found[text, item] = text, self.item_ids[item], cosine, *self._evidence(terms, passages, passage, query)
         return list(found.values())
 
+    def _evidence(self, terms: Ragged, passages: Passages, passage: int, query: int) -> tuple[float, bool]:
+        """The share of the item that stands around the passage, and whether its answer does."""
+        text, item = passages.text[passage], self.index.queries.text[query]
+        wanted, answer = self.index.queries.terms[item], self.answers[item]
+        start = passages.start[passage] - self.index.queries.start[query]
+        slack = PASSAGE_TERMS + len(wanted) // 4
+        around = slice(max(start - slack, 0), start + len(wanted) + slack + len(answer))
+        share = subsequence_share(wanted, self.index.idf[wanted], passages.terms[text][around])
+        return share, answer.tobytes() in terms[text][around].tobytes()
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Hits of the search whose shared terms weigh enough to be part of a match, the closest of each part first."""
         for hits in self.index.search(passages, self.rules.min_cosine):

@@ -55,6 +55,11 @@ class Passages:
         first = self._first_half[passages]
         return np.hstack([self._halves[first], self._halves[first + 1]])
 
+    def holding(self, text: int, place: int) -> int:
+        """The last passage of a text that starts at or before this term."""
+        first, stop = np.searchsorted(self.text, [text, text + 1])
+        return min(first + place // STRIDE, stop - 1)
+
     def project(self, term_vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The sum of the vectors of each passage's terms, some passages at a time. The last vector must be zero."""
         for some in portions(np.ones(len(self)), _PASSAGES_AT_ONCE):
@@ -103,6 +108,10 @@ class LatentIndex:
             passage, query = np.divmod(np.flatnonzero(cosines >= min_cosine), len(self.queries))
             yield some.start + passage, query, cosines[passage, query]
 
+    def cosine(self, passages: Passages, passage: int, query: int) -> float:
+        vectors = self.term_vectors[passages.rows(np.array([passage]))].sum(axis=1)
+        return float(_unit_rows(vectors)[0] @ self.query_vectors[:, query])
+
 
 def right_singular_vectors(rows: DataFrame, vocabulary: pd.Index, idf: np.ndarray, rank: int) -> np.ndarray:
     """The leading ones of the matrix of all passages, each scaled to the square root of its row's ``weight``."""

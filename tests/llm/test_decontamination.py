@@ -80,6 +80,24 @@ def test_half_of_an_item_counts_only_together_with_its_answer(spark, random):
     assert rows_of(flagged, "doc_id", "item_id", "answer_found") == [(0, 5, True)]
 
 
+def test_a_verbatim_run_counts_whatever_share_of_the_item_it_is(spark, random):
+    items = [prose(random, size).split() for size in (59, 200)]
+    runs = [items[0][:35], items[1][30:150], *(items[1][start : start + 13] for start in range(0, 188, 11))]
+    too_short = [items[1][start : start + 12] for start in range(0, 188, 11)]
+    texts = [hidden_in_prose(random, f"open {' '.join(run)} close") for run in runs + too_short]
+    benchmark = local_table(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = rows_of(find_leaks(numbered(spark, texts), benchmark), "doc_id", "item_id")
+    assert found == [(0, 0), *((number, 1) for number in range(1, len(runs)))]
+
+
+def test_a_verbatim_run_of_common_terms_has_to_be_longer(spark, random):
+    common = [f"term{number}" for number in range(6)]
+    opening = random.choices(common, k=38)
+    texts = map(" ".join, [opening, opening[:13], *(random.choices(common, k=100) for _ in range(30))])
+    benchmark = local_table(spark, [(1, f"{' '.join(opening)} {prose(random, 100)}")], ITEMS)
+    assert rows_of(find_leaks(numbered(spark, texts), benchmark), "doc_id") == [(0,)]
+
+
 def test_odd_rows_and_an_item_at_the_end_of_a_very_long_text(spark, random):
     item = prose(random, 20)
     clean = [*enumerate(ODD_TEXTS), (None, "harmless"), (40, "same id, other text")]
