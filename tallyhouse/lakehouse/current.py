@@ -1,27 +1,34 @@
 """One current row per transaction over all batches, so that re-sent and amended transactions count once."""
 
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import day_literal
+from tallyhouse.functions.text import TextComparison
 from tallyhouse.lakehouse.silver import SILVER, read_accepted
-from tallyhouse.operators.joins import with_match, without_match
-from tallyhouse.operators.upsert import keep_latest
+from tallyhouse.operators.joins import union_all, with_match
+from tallyhouse.operators.screening import screen
+from tallyhouse.operators.upsert import differs, keep_latest
 from tallyhouse.sources.landing import RECORD_COLUMNS
 from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 
-# The greatest batch date wins, and of two deliveries of one batch the one that was merged later.
-CURRENT = MergedTable(
-    "silver_current",
-    ["transaction_id"],
-    partial(keep_latest, order_by="struct(batch_date, merge_no)", earliest=["first_batch_date"]),
-    internal=["merge_no"],
-)
+
+def _latest_acceptance(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The greatest batch date wins, and of two deliveries of one batch the one that was merged later.
+
+    A row without a batch date withdraws all rows of its key that were merged before it.
+    """
+    withdrawn_at = F.max(F.expr("if(batch_date IS NULL, merge_no, 0)")).over(Window.partitionBy(*keys))
+    standing = rows.withColumn("_since", withdrawn_at).where("batch_date IS NOT NULL AND merge_no >= _since")
+    return keep_latest(standing.drop("_since"), keys, "struct(batch_date, merge_no)", earliest=["first_batch_date"])
+
+
+CURRENT = MergedTable("silver_current", ["transaction_id"], _latest_acceptance, internal=["merge_no"])
 
 
 def merge_batch(store: TableStore, accepted_batch: DataFrame) -> None:
@@ -34,20 +41,33 @@ def refresh_current(transaction: Transaction, batch_date: date) -> None:
     """Make ``CURRENT`` reflect a batch as Silver has it now, also if an earlier delivery of it was merged.
 
     An id that the batch no longer accepts falls back on its latest acceptance in another batch, or disappears.
-    Only batches in which such ids can be are read.
+    Only batches in which such ids can be are read, and only the ids that change are written.
     """
-    accepted = read_accepted(transaction, [batch_date])
+    changes = read_accepted(transaction, [batch_date])
     rests_on_batch = day_literal(batch_date).isin(F.col("batch_date"), F.col("first_batch_date"))
     if CURRENT.may_have(transaction, rests_on_batch):
-        current = CURRENT.read_with_internals(transaction)
-        withdrawn = materialize(without_match(current.where(rests_on_batch), accepted, CURRENT.keys), "withdrawn")
-        first, last = withdrawn.agg(F.min("first_batch_date"), F.max("batch_date")).first()
+        changes = materialize(_differences(CURRENT.read_where(transaction, rests_on_batch), changes), "differences")
+        withdrawn = changes.where("batch_date IS NULL")
+        first, last = withdrawn.agg(F.min("first_accepted"), F.max("last_accepted")).first()
         if first:
             others = [day for day in transaction.batch_dates(SILVER) if first <= day <= last and day != batch_date]
-            remaining = with_match(read_accepted(transaction, others), withdrawn, CURRENT.keys)
-            restored = CURRENT.merge(_as_current(remaining, transaction))
-            CURRENT.rewrite(transaction, without_match(current, withdrawn, CURRENT.keys).unionByName(restored))
-    CURRENT.upsert(transaction, _as_current(accepted, transaction))
+            candidates, _ = screen(read_accepted(transaction, others), withdrawn, CURRENT.keys)
+            changes = union_all([changes, with_match(candidates, withdrawn, CURRENT.keys)])
+    CURRENT.upsert(transaction, _as_current(changes, transaction))
+
+
+def _differences(current: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The accepted rows that add or alter a current one, and a row without a batch date for each id that is gone."""
+    values = [column for column in RECORD_COLUMNS if column not in CURRENT.keys]
+    is_altered = differs(accepted.schema, values, "stored.", "incoming.", TextComparison.EXACT)
+    paired = current.alias("stored").join(accepted.alias("incoming"), list(CURRENT.keys), "full")
+    is_unpaired = "stored.batch_date IS NULL OR incoming.batch_date IS NULL"
+    return paired.where(f"{is_unpaired} OR (stored.batch_date = incoming.batch_date AND {is_altered})").selectExpr(
+        *CURRENT.keys,
+        *(f"incoming.{column}" for column in (*values, "batch_date")),
+        "stored.first_batch_date AS first_accepted",
+        "stored.batch_date AS last_accepted",
+    )
 
 
 def _as_current(accepted: DataFrame, transaction: Transaction) -> DataFrame:

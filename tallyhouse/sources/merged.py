@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.operators.joins import union_all, with_match, without_match
+from tallyhouse.operators.groups import repeated_keys
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.screening import screen
 from tallyhouse.sources.store import Snapshot, Transaction
 
 
@@ -14,7 +16,7 @@ class MergedTable:
     """A stored table with one row per key. ``fold(rows, keys)`` makes one row of each key's rows, in any order.
 
     Upserts are appended to a table of pending changes, so each costs as much as its own rows. Readers merge only
-    the keys that have changed; while those are few enough to broadcast, the others are not shuffled at all. Every
+    the keys that have several rows; while a Bloom filter can tell those apart, no other row is shuffled. Every
     ``max_pending`` upserts, the changes are written into the table itself. ``internal`` columns are not for readers.
     """
 
@@ -32,7 +34,7 @@ class MergedTable:
         return self.fold(rows, self.keys)
 
     def upsert(self, transaction: Transaction, changes: DataFrame) -> None:
-        """Insert new keys and update known ones. ``changes`` has one row per key."""
+        """Insert new keys and update known ones. The first ``changes`` of a table must have one row per key."""
         transaction.append(self.pending_name if transaction.has(self.name) else self.name, changes)
         if len(transaction.folders(self.pending_name)) >= self.max_pending:
             self.rewrite(transaction, self.read_with_internals(transaction))
@@ -44,8 +46,7 @@ class MergedTable:
 
     def may_have(self, snapshot: Snapshot, condition: Column) -> bool:
         """Whether any stored row meets the condition, even an outdated one. This needs no merging."""
-        stored = (snapshot.read(name) for name in (self.name, self.pending_name) if snapshot.has(name))
-        return snapshot.has(self.name) and union_all(stored).where(condition).count() > 0
+        return snapshot.has(self.name) and self._stored(snapshot).where(condition).count() > 0
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         return self.read_with_internals(snapshot).drop(*self.internal)
@@ -55,5 +56,18 @@ class MergedTable:
         if not snapshot.folders(self.pending_name):
             return settled
         pending = snapshot.read(self.pending_name)
-        changed = self.merge(with_match(settled, pending, self.keys).unionByName(pending))
-        return without_match(settled, pending, self.keys).unionByName(changed)
+        touched, untouched = screen(settled, pending, self.keys)
+        return untouched.unionByName(self._merge_repeated(touched.unionByName(pending)))
+
+    def read_where(self, snapshot: Snapshot, condition: Column) -> DataFrame:
+        """The rows that meet the condition, among the keys of which some stored row does. No others are merged."""
+        stored = self._stored(snapshot)
+        related, _ = screen(stored, stored.where(condition), self.keys)
+        return self._merge_repeated(related).where(condition).drop(*self.internal)
+
+    def _stored(self, snapshot: Snapshot) -> DataFrame:
+        return union_all(snapshot.read(name) for name in (self.name, self.pending_name) if snapshot.has(name))
+
+    def _merge_repeated(self, rows: DataFrame) -> DataFrame:
+        repeated, single = screen(rows, repeated_keys(rows, self.keys), self.keys)
+        return single.unionByName(self.merge(repeated))
