@@ -11,6 +11,7 @@ from tallyhouse.lakehouse.postings import with_account_problem, with_currency_st
 from tallyhouse.lakehouse.silver import store_by_batch
 from tallyhouse.lakehouse.validation import REJECTED, parse_values, validate, with_joined_reasons
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.screening import screen
 from tallyhouse.sources.landing import RECORD_COLUMNS
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 from tallyhouse.sources.tables import local_table
@@ -50,10 +51,12 @@ def _judge(bronze: DataFrame, accounts: DataFrame, customers: DataFrame, currenc
 
 def _release(transaction: Transaction, judged: DataFrame, batch_date: date, delivered: tuple) -> None:
     published = transaction.batch_dates(RELEASES)
+    rows = judged.withColumn("valid_id", F.expr("if(is_valid_record, transaction_id, NULL)"))
     known = local_table(transaction.spark, [], "valid_id string, released_in date")
     if earlier := [day for day in published if day < batch_date]:
         known = read_released(transaction, earlier).select("transaction_id", "batch_date").toDF(*known.columns)
-    rows = judged.withColumn("valid_id", F.expr("if(is_valid_record, transaction_id, NULL)"))
+        # Otherwise every batch would shuffle all the ids that were ever released.
+        known, _ = screen(known, rows, ["valid_id"])
     repeat = F.expr("concat_ws('|', nullif(reasons, ''), nvl2(released_in, 'ALREADY_RELEASED', NULL))")
     rows = lookup_join(rows, known, ["valid_id"], "left").withColumn("reasons", repeat)
     dataset = f"CASE WHEN NOT is_valid_record THEN '{REJECTED}' WHEN reasons = '' THEN '{RELEASED}' ELSE '{HELD}' END"
