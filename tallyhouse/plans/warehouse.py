@@ -21,7 +21,7 @@ from tallyhouse.warehouse.backfill import load_all_at_once
 from tallyhouse.warehouse.calendar import DEFAULT_END, DEFAULT_START, DIM_DATE, check_calendar, load_calendar
 from tallyhouse.warehouse.change_log import changed_rows, name_changes
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIM_PRODUCT
-from tallyhouse.warehouse.facts import FACT_SALES, check_facts, load_facts
+from tallyhouse.warehouse.facts import FACT_SALES, check_fact_keys, check_facts, load_facts
 from tallyhouse.warehouse.journal import SALES_JOURNAL, check_journal, load_journal
 from tallyhouse.warehouse.loading import LoadContext, rewrite
 from tallyhouse.warehouse.model import Extracts, WarehouseTables, stored_table, updates_of
@@ -62,6 +62,12 @@ CHECKS = {
     FACT_SALES_COMPLETE: partial(check_facts, name=FACT_SALES_COMPLETE),
     SALES_JOURNAL: check_journal,
 }
+# No load mends a key that a stored table repeats, so a run looks for those before it loads anything.
+STORED_KEY_CHECKS = {
+    DIM_DATE: check_calendar,
+    FACT_SALES: check_fact_keys,
+    FACT_SALES_COMPLETE: partial(check_fact_keys, name=FACT_SALES_COMPLETE),
+}
 
 # Readers apply the updates of so many runs at most. Then they are written into their table.
 MAX_PENDING_RUNS = 20
@@ -126,6 +132,7 @@ class Warehouse:
                 raise ParameterError(f"The extract of {extract_ts} is older than the one loaded, {loaded}.")
             extract = extracts.at(extract_ts)
             require_lengths(extract, self._limited)
+            self._check_stored_keys(transaction)
             context = LoadContext(transaction, extract, extract_ts, start_date, end_date, self._text, run.counts)
             run_together(self.spark, [partial(self._load, context, *chain) for chain in CHAINS])
             self._check(transaction, DIMENSIONS, meanwhile=[partial(self._load, context, *FACTS)])
@@ -213,6 +220,10 @@ class Warehouse:
             if table in self._maintained:
                 LOADS[table](context)
 
+    def _check_stored_keys(self, tables: Snapshot) -> None:
+        stored = [name for name in STORED_KEY_CHECKS if name in self._maintained and tables.has(name)]
+        run_together(self.spark, [partial(STORED_KEY_CHECKS[name], tables) for name in stored])
+
     def _check(self, tables: Snapshot, names: Iterable[str], meanwhile: Iterable[Callable] = ()) -> None:
         """If a check fails, its error is the one raised, since it may well be why the other work failed."""
         checks = [partial(CHECKS[name], tables) for name in names if name in self._maintained]

@@ -70,8 +70,16 @@ def load_facts(run: LoadContext) -> None:
 
 def check_facts(tables: Snapshot, name: str = FACT_SALES) -> None:
     """Fail if a line or a ``sales_key`` has two facts, or a fact points nowhere. No update changes those two keys."""
-    facts = tables.read(name)
-    require_dimensions(tables, name, unique(facts, "order_item_id"), unique(facts, "sales_key"))
+    require_dimensions(tables, name, *_repeated_keys(tables.read(name)))
+
+
+def check_fact_keys(tables: Snapshot, name: str = FACT_SALES) -> None:
+    """Fail if a line or a ``sales_key`` has two facts. Only those two columns are read."""
+    enforce(name, *_repeated_keys(tables.read(name)))
+
+
+def _repeated_keys(facts: DataFrame) -> list[DataFrame]:
+    return [unique(facts, "order_item_id"), unique(facts, "sales_key")]
 
 
 def require_dimensions(tables: Snapshot, name: str, *more_violations: DataFrame) -> None:

@@ -198,6 +198,24 @@ def test_a_day_that_the_calendar_repeats_fails_the_run(spark, root, store, shop)
         load(Warehouse(spark, root, ["dim_date"]), shop, JANUARY)
 
 
+@pytest.mark.parametrize("table", ["dim_date", "fact_sales"])
+def test_a_repeated_stored_key_stops_the_run_before_any_load(spark, root, store, shop, monkeypatch, table):
+    rows = {
+        "dim_date": calendar_days(spark, date(2025, 1, 5), date(2025, 1, 5)),
+        "fact_sales": local_table(spark, [(1, 5, 5, 1, 1, 20250105, 1, Decimal(1), Decimal(1))], SCHEMAS["fact_sales"]),
+    }[table]
+    store.replace(table, rows.union(rows))
+    loads = []
+    monkeypatch.setattr(Warehouse, "_load", lambda _, context, *tables: loads.extend(tables))
+    warehouse = Warehouse(spark, root, [table])
+
+    with pytest.raises(ConstraintError, match=f"{table}: more than one row has") as failure:
+        load(warehouse, shop, JANUARY)
+
+    assert (loads, failure.value.rows) == ([], 2)
+    assert values_of(warehouse.log.read(), "run_status") == ["Failed"]
+
+
 def test_overlong_text_fails_a_run_only_if_lengths_are_enforced(spark, root, shop):
     shop.customers[1] = ("\N{GRINNING FACE}" * 100, "x" * 100, f" {'x' * 255} ", OPENED)
     load(Warehouse(spark, root, ["stg_customers"], enforce_lengths=True), shop, JANUARY)
