@@ -7,6 +7,8 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.functions.text import first_label
 from tallyhouse.lakehouse.validation import DEPOSIT
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.screening import screened_join
+from tallyhouse.sources.scratch import materialize
 
 
 def is_deposit() -> Column:
@@ -32,8 +34,21 @@ def account_postings(accepted: DataFrame) -> DataFrame:
     return normalize_currency(with_account(accepted))
 
 
-def with_account_problem(rows: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Trim the account id, and add an ``account_problem`` if it is missing, unknown or without a known holder."""
+def with_account_problem(
+    rows: DataFrame, accounts: DataFrame, customers: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
+    """Trim the account id, and add an ``account_problem`` if it is missing, unknown or without a known holder.
+
+    Each id is judged once and only the faulty ones are joined back, so a busy account's rows are not gathered.
+    If the rows are derived from a ``source`` that is cheaper to read, their ids are taken from there.
+    """
+    account_id = F.trim("account_id").alias("account_id")
+    named = (rows if source is None else source).select(account_id).distinct()
+    faulty = materialize(_faulty_accounts(named, accounts, customers), "faulty-accounts")
+    return screened_join(rows.withColumn("account_id", account_id), faulty, ["account_id"])
+
+
+def _faulty_accounts(named: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     known_customers = customers.select("customer_id").distinct().withColumn("is_known", F.lit(True))
     known_accounts = (
         lookup_join(accounts, known_customers, ["customer_id"], "left")
@@ -47,8 +62,8 @@ def with_account_problem(rows: DataFrame, accounts: DataFrame, customers: DataFr
             "UNKNOWN_CUSTOMER": ~F.col("has_known_holder"),
         }
     )
-    matched = lookup_join(rows.withColumn("account_id", F.trim("account_id")), known_accounts, ["account_id"], "left")
-    return matched.withColumn("account_problem", problem).drop("has_known_holder")
+    matched = lookup_join(named, known_accounts, ["account_id"], "left")
+    return matched.select("account_id", problem.alias("account_problem")).where("account_problem IS NOT NULL")
 
 
 def with_currency_status(rows: DataFrame, currencies: DataFrame) -> DataFrame:

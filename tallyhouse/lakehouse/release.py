@@ -42,7 +42,7 @@ def read_released(snapshot: Snapshot, batch_dates: list[date] | None = None) ->
 
 
 def _judge(bronze: DataFrame, accounts: DataFrame, customers: DataFrame, currencies: DataFrame) -> DataFrame:
-    rows = with_account_problem(with_joined_reasons(validate(bronze)), accounts, customers)
+    rows = with_account_problem(with_joined_reasons(validate(bronze)), accounts, customers, source=bronze)
     currency_problem = F.expr("nullif(currency_status, 'SUPPORTED') || '_CURRENCY'")
     problems = F.concat_ws("|", "account_problem", currency_problem)
     reasons = F.when(F.col("is_valid_record"), problems).otherwise(F.col("rejection_reasons")).alias("reasons")
