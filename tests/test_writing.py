@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.lakehouse import silver
 from tallyhouse.session import OPEN_WRITERS_SETTING
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tests.rows import MONDAY, TUESDAY, values_of
 
@@ -40,3 +41,9 @@ def test_batches_and_datasets_are_written_without_sorting_a_tasks_rows(spark, tm
     with store.transaction() as transaction:
         transaction.replace_batches(silver.SILVER, rows, [MONDAY, TUESDAY], silver.DATASETS)
     assert values_of(store.read(silver.SILVER).groupBy("batch_date", "dataset").count(), "count") == [ROWS // 4] * 4
+
+
+def test_a_working_copy_by_batch_is_written_without_sorting_a_tasks_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    copy = materialize(rows_that_await_files(spark, tmp_path, 2), "batches", "batch_date")
+    assert values_of(copy.groupBy("batch_date").count(), "count") == [ROWS // 2] * 2
