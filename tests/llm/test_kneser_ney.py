@@ -12,6 +12,7 @@ from tallyhouse.llm.kneser_ney import (
     score_perplexity,
     threshold_by_language,
     train_ngram_model,
+    trusted_texts,
 )
 from tallyhouse.llm.text import Texts
 from tallyhouse.sources.tables import local_table
@@ -87,6 +88,13 @@ def test_a_trusted_text_and_its_copies_are_scored_by_a_model_that_has_not_seen_i
     assert perplexities[-1] == pytest.approx(perplexities[0])
 
 
+def test_every_good_text_is_trusted_once_however_many_there_are(spark):
+    documents = spark.range(12_000).selectExpr("id AS doc_id", "concat('text ', id DIV 2) AS text")
+    labels = spark.range(11_000).selectExpr("id AS doc_id", "int(id < 10000) AS quality")
+    trusted = trusted_texts(documents, labels.union(labels))
+    assert rows_of(trusted) == in_order((f"text {number}",) for number in range(5000))
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx((0.5, 1.4, 2.0))
     assert estimate_discounts({1: 100, 2: 1, 3: 20, 4: 10}) == estimate_discounts({1: 5}) == FALLBACK_DISCOUNTS
