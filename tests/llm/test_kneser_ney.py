@@ -1,6 +1,9 @@
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -14,6 +17,8 @@ from tallyhouse.llm.kneser_ney import (
     train_ngram_model,
     trusted_texts,
 )
+from tallyhouse.llm.ngram_shards import pack, unpack
+from tallyhouse.llm.tasks import Workspace
 from tallyhouse.llm.text import Texts
 from tallyhouse.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, with_clashing_columns, words_of
@@ -88,6 +93,48 @@ def test_a_trusted_text_and_its_copies_are_scored_by_a_model_that_has_not_seen_i
     assert perplexities[-1] == pytest.approx(perplexities[0])
 
 
+@pytest.mark.parametrize(("order", "passes", "max_hot"), [(2, 1, 20), (3, 3, 20), (4, 2, 0)])
+def test_perplexities_equal_the_definition_when_frequent_words_span_shards(spark, random, order, passes, max_hot):
+    # Made-up texts of a few very frequent words and many rare ones.
+    words, weights = [f"w{rank}" for rank in range(400)], [1 / (rank + 1) ** 1.3 for rank in range(400)]
+    texts = [" ".join(random.choices(words, weights, k=random.randrange(80))) for _ in range(60)]
+    trusted, folds = texts[:40], _fold_of(_tokens(Texts(pa.array(texts))), 3)
+    textbooks = [TextbookModel([text for text, own in zip(trusted, folds) if own != fold], order) for fold in range(3)]
+
+    model = train_ngram_model(numbered(spark, trusted), order, folds=3, passes=passes, shard_tokens=25)
+    documents = table(spark, [(doc_id, text, "x") for doc_id, text in enumerate(texts)], "lang string")
+    scored = score_perplexity(documents, model, max_hot, passes)
+
+    assert model.sharding.frequent > 4
+    expected = [textbooks[fold].perplexity(text) for text, fold in zip(texts, folds)]
+    assert [value for _, value in rows_of(scored, "doc_id", "perplexity")] == pytest.approx(expected, rel=1e-9)
+
+
+def test_stored_steps_never_take_much_more_room_than_the_text(spark, random, monkeypatch):
+    # Made-up texts in which nearly all pairs and triples of words differ.
+    words = [f"word{number}" for number in range(1000)]
+    texts = [" ".join(random.choices(words, k=2000)) for _ in range(100)]
+    files, sizes, store = [], [], Workspace.store
+
+    def measured(work, rows):
+        stored = store(work, rows)
+        files.extend(Path(unquote(urlparse(name).path)) for name in stored.inputFiles())
+        sizes.append(sum(file.stat().st_size for file in files if file.exists()))
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", measured)
+    documents = table(spark, [(doc_id, text, "x") for doc_id, text in enumerate(texts)], "lang string")
+    scored = score_perplexity(documents, train_ngram_model(documents))
+
+    assert rows_of(scored, "doc_id", "n_tokens") == [(doc_id, 2001) for doc_id in range(100)]
+    assert 0 < max(sizes) < 1.5 * sum(map(len, texts))
+
+
+def test_packed_numbers_of_any_size_come_back():
+    numbers = np.array([[0, 255, 256, 0xFEFFFF], [0xFF0000, 0xFF0001, 2**32, 2**64 - 1]], np.uint64)
+    assert unpack(pack(numbers), numbers.shape).tolist() == numbers.tolist()
+
+
 def test_every_good_text_is_trusted_once_however_many_there_are(spark):
     documents = spark.range(12_000).selectExpr("id AS doc_id", "concat('text ', id DIV 2) AS text")
     labels = spark.range(11_000).selectExpr("id AS doc_id", "int(id < 10000) AS quality")
