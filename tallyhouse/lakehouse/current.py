lakehouse_redelivery: stop rescanning the current table for every batch

Symptom: Every delivery read the whole table of current transactions and a redelivery read it five times, so one batch cost more the longer the history was.
Evidence: On 3 million input rows the query read 186.7 million: 29.3 million to ask whether a batch had been merged, with a filter that Parquet cannot use, and 66.5 million to compare six redeliveries.
Fix: The batch filter now reaches Parquet. A redelivery searches the other batches once, for ids and dates only, and merges in the shuffle that its join needs anyway. Readers of a merged table make one pass less, and daily totals are added up from the stored batch summary.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3661 -> 3300 s, shuffle 2.12 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 6.85 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 15067 -> 13522 s, shuffle 13.23 -> 12.52 GB, spill 0.50 -> 0.50 GB, read 65.46 -> 40.53 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 847 -> 839 MB; with hot keys, at 1 GB of input CPU 3684 -> 3271 s, shuffle 2.29 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 6.98 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,6 +29,7 @@ def _latest_acceptance(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 CURRENT = MergedTable("silver_current", ["transaction_id"], _latest_acceptance, internal=["merge_no"])
+_VALUES = [column for column in RECORD_COLUMNS if column not in CURRENT.keys]
 
 
 def merge_batch(store: TableStore, accepted_batch: DataFrame) -> None:
@@ -44,9 +45,12 @@ def refresh_current(transaction: Transaction, batch_date: date) -> None:
     Only batches in which such ids can be are read, and only the ids that change are written.
     """
     changes = read_accepted(transaction, [batch_date])
-    rests_on_batch = day_literal(batch_date).isin(F.col("batch_date"), F.col("first_batch_date"))
+    # Parquet skips the other batches only if each column is compared with the date by itself.
+    batch = day_literal(batch_date)
+    rests_on_batch = (F.col("batch_date") == batch) | (F.col("first_batch_date") == batch)
     if CURRENT.may_have(transaction, rests_on_batch):
-        changes = materialize(_differences(CURRENT.read_where(transaction, rests_on_batch), changes), "differences")
+        merged = CURRENT.read_where(transaction, rests_on_batch, unread=_VALUES)
+        changes = materialize(_differences(merged, changes), "differences")
         withdrawn = changes.where("batch_date IS NULL")
         first, last = withdrawn.agg(F.min("first_accepted"), F.max("last_accepted")).first()
         if first:
@@ -57,14 +61,16 @@ def refresh_current(transaction: Transaction, batch_date: date) -> None:
 
 
 def _differences(current: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The accepted rows that add or alter a current one, and a row without a batch date for each id that is gone."""
-    values = [column for column in RECORD_COLUMNS if column not in CURRENT.keys]
-    is_altered = differs(accepted.schema, values, "stored.", "incoming.", TextComparison.EXACT)
+    """The accepted rows that add or alter a current one, and a row without a batch date for each id that is gone.
+
+    Values are compared only between rows of the same batch.
+    """
+    is_altered = differs(accepted.schema, _VALUES, "stored.", "incoming.", TextComparison.EXACT)
     paired = current.alias("stored").join(accepted.alias("incoming"), list(CURRENT.keys), "full")
     is_unpaired = "stored.batch_date IS NULL OR incoming.batch_date IS NULL"
     return paired.where(f"{is_unpaired} OR (stored.batch_date = incoming.batch_date AND {is_altered})").selectExpr(
         *CURRENT.keys,
-        *(f"incoming.{column}" for column in (*values, "batch_date")),
+        *(f"incoming.{column}" for column in (*_VALUES, "batch_date")),
         "stored.first_batch_date AS first_accepted",
         "stored.batch_date AS last_accepted",
     )

@@ -215,16 +215,21 @@ def write_reports(transaction: Transaction) -> None:
     run_together(transaction.spark, [partial(transaction.replace, name, rows) for name, rows in reports.items()])
 
 
-def refresh_running_totals(transaction: Transaction, accepted_batch: DataFrame, batch_date: date) -> None:
+def refresh_running_totals(
+    transaction: Transaction, accepted_batch: DataFrame, batch_date: date, summary: DataFrame | None = None
+) -> None:
     """Apply one batch to the stored daily totals, without reading any earlier transaction.
 
     Each day keeps the share of every batch that touched it. The batch's old shares are taken out before its
-    new ones go in, so neither a repeat nor the order of the batches changes the totals.
+    new ones go in, so neither a repeat nor the order of the batches changes the totals. Given the batch's stored
+    ``batch_summary``, the shares are added up from that, and its transactions are not read again.
     """
-    shares = (
-        normalize_currency(accepted_batch)
-        .groupBy("created_date", "currency", day_literal(batch_date).alias("batch_date"))
-        .agg(F.count("*").alias("transaction_count"), total(signed_amount()).alias("net_amount"))
+    if summary is None:
+        counted = normalize_currency(accepted_batch).withColumn("transaction_count", F.lit(1))
+    else:
+        counted = summary.withColumnRenamed("total_amount", "amount")
+    shares = counted.groupBy("created_date", "currency", day_literal(batch_date).alias("batch_date")).agg(
+        F.sum("transaction_count").alias("transaction_count"), total(signed_amount()).alias("net_amount")
     )
     if transaction.has(RUNNING_TOTALS):
         stored = transaction.read(RUNNING_TOTALS).select("created_date", "currency", F.inline("shares"))

@@ -23,15 +23,20 @@ from tallyhouse.sources.run_log import Run, RunLog
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 
-def refresh_running_tables(transaction: Transaction, batch_date: date) -> None:
-    """Apply a Silver batch to the daily totals and the current transactions, in place of any earlier delivery."""
-    totals = partial(refresh_running_totals, transaction, read_accepted(transaction, [batch_date]), batch_date)
+def refresh_running_tables(transaction: Transaction, batch_date: date, summary: DataFrame | None = None) -> None:
+    """Apply a Silver batch to the daily totals and the current transactions, in place of any earlier delivery.
+
+    A ``summary`` that was just made of the batch spares the totals a scan of it.
+    """
+    totals = partial(refresh_running_totals, transaction, read_accepted(transaction, [batch_date]), batch_date, summary)
     run_together(transaction.spark, [totals, partial(refresh_current, transaction, batch_date)])
 
 
-def _write_summary(transaction: Transaction, batch_date: date) -> None:
+def _write_summary(transaction: Transaction, batch_date: date) -> DataFrame:
     accepted = read_accepted(transaction, [batch_date])
-    require_summary_covers(accepted, transaction.replace_batches(BATCH_SUMMARY, batch_summary(accepted), [batch_date]))
+    summary = transaction.replace_batches(BATCH_SUMMARY, batch_summary(accepted), [batch_date])
+    require_summary_covers(accepted, summary)
+    return summary
 
 
 def gold_beside_current(snapshot: Snapshot) -> DataFrame:
@@ -68,8 +73,9 @@ class Lakehouse:
                 ingested = write_bronze(transaction, delivery, batch_date)
             run.counts[BRONZE] = {"rows": ingested.written_rows}
             write_from_stored_bronze(transaction, [batch_date], {batch_date: ingested.written_rows})
-            steps = [_write_summary, refresh_running_tables] if refresh else [_write_summary]
-            run_together(self.spark, [partial(step, transaction, batch_date) for step in steps])
+            summary = _write_summary(transaction, batch_date)
+            if refresh:
+                refresh_running_tables(transaction, batch_date, summary)
         return run
 
     def run_unfinished(self, deliveries: Mapping[date, str]) -> dict[date, DeliveryError]:

@@ -46,7 +46,7 @@ class MergedTable:
 
     def may_have(self, snapshot: Snapshot, condition: Column) -> bool:
         """Whether any stored row meets the condition, even an outdated one. This needs no merging."""
-        return snapshot.has(self.name) and self._stored(snapshot).where(condition).count() > 0
+        return snapshot.has(self.name) and self._stored(snapshot).where(condition).limit(1).count() > 0
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         return self.read_with_internals(snapshot).drop(*self.internal)
@@ -56,18 +56,24 @@ class MergedTable:
         if not snapshot.folders(self.pending_name):
             return settled
         pending = snapshot.read(self.pending_name)
-        touched, untouched = screen(settled, pending, self.keys)
-        return untouched.unionByName(self._merge_repeated(touched.unionByName(pending)))
+        touched, _ = screen(settled, pending, self.keys)
+        return self._merge_repeated(settled.unionByName(pending), among=touched.unionByName(pending))
 
-    def read_where(self, snapshot: Snapshot, condition: Column) -> DataFrame:
-        """The rows that meet the condition, among the keys of which some stored row does. No others are merged."""
+    def read_where(self, snapshot: Snapshot, condition: Column, unread: Sequence[str] = ()) -> DataFrame:
+        """The rows that meet the condition, among the keys of which some stored row does. No others are merged.
+
+        The rest of the table is searched once for further rows of those keys. It is read without the ``unread``
+        columns, which are merged as null. A join on the keys can use the shuffle of this merge.
+        """
         stored = self._stored(snapshot)
-        related, _ = screen(stored, stored.where(condition), self.keys)
-        return self._merge_repeated(related).where(condition).drop(*self.internal)
+        matching, rest = stored.where(condition), stored.where(~condition.eqNullSafe(True))
+        related, _ = screen(rest.drop(*unread), matching, self.keys)
+        return self.merge(union_all([matching, related])).where(condition).drop(*self.internal)
 
     def _stored(self, snapshot: Snapshot) -> DataFrame:
         return union_all(snapshot.read(name) for name in (self.name, self.pending_name) if snapshot.has(name))
 
-    def _merge_repeated(self, rows: DataFrame) -> DataFrame:
-        repeated, single = screen(rows, repeated_keys(rows, self.keys), self.keys)
+    def _merge_repeated(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        """Merge the keys that have several rows. ``among`` is the part of the rows in which they can be."""
+        repeated, single = screen(rows, repeated_keys(among, self.keys), self.keys)
         return single.unionByName(self.merge(repeated))

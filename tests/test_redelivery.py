@@ -6,14 +6,22 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.lakehouse import current, silver
+from tallyhouse.lakehouse import current, gold, silver
 from tallyhouse.operators.screening import screen, screened_join
+from tallyhouse.plans.lakehouse import Lakehouse, gold_beside_current
+from tests.costs import measured
 from tests.rows import MONDAY, TUESDAY, bronze_table, record, rows_of
 
+HISTORY = {f"T{number}": 1 for number in range(1000)}
 
-def merge_delivery(store, batch: date, amounts: dict[str, int]) -> list[tuple]:
+
+def load_delivery(store, batch: date, amounts: dict[str, int]) -> None:
     rows = bronze_table(store.spark, *(record(id_, amount=str(amount), batch=batch) for id_, amount in amounts.items()))
     silver.load_batches(store, rows.coalesce(1), [batch], {batch: len(amounts)})
+
+
+def merge_delivery(store, batch: date, amounts: dict[str, int]) -> list[tuple]:
+    load_delivery(store, batch, amounts)
     with store.transaction() as transaction:
         current.refresh_current(transaction, batch)
     return rows_of(current.CURRENT.read(store.snapshot()), "transaction_id", "amount", "batch_date", "first_batch_date")
@@ -37,6 +45,53 @@ def test_a_withdrawn_id_can_come_back(store, monkeypatch, max_pending):
     assert merge_delivery(store, MONDAY, {"B": 3}) == [("B", 3, MONDAY, MONDAY)]
 
 
+def test_other_batches_are_skipped_by_a_delivery_and_searched_once_by_a_redelivery(spark, store):
+    merge_delivery(store, MONDAY, HISTORY)
+    for searches in (0, 1):
+        load_delivery(store, TUESDAY, {"T0": 2, "new": 2 + searches})
+        with measured(spark) as cost, store.transaction() as transaction:
+            current.refresh_current(transaction, TUESDAY)
+        assert cost.rows_read // len(HISTORY) == searches
+
+
+def test_a_reader_passes_over_settled_rows_three_times_and_shuffles_few(spark, store):
+    merge_delivery(store, MONDAY, HISTORY)
+    merge_delivery(store, TUESDAY, {"T0": 2})
+    with measured(spark) as cost:
+        assert len(current.CURRENT.read(store.snapshot()).collect()) == len(HISTORY)
+    assert cost.rows_read // len(HISTORY) == 3 and cost.rows_shuffled < 20
+
+
+def test_daily_totals_come_from_a_stored_summary_without_reading_the_batch(spark, store):
+    load_delivery(store, MONDAY, HISTORY)
+    accepted = silver.read_accepted(store.snapshot())
+    summary = store.replace("summary", gold.batch_summary(accepted))
+    with measured(spark) as cost, store.transaction() as transaction:
+        gold.refresh_running_totals(transaction, accepted, MONDAY, summary)
+    assert cost.rows_read == 1
+    assert rows_of(gold.read_running_totals(store.snapshot())) == [(date(2026, 5, 20), "USD", 1000, 1000, 1, MONDAY)]
+
+
+def test_correcting_an_earlier_batch_keeps_the_values_of_a_later_one(store):
+    merge_delivery(store, MONDAY, {"A": 1, "B": 1})
+    merge_delivery(store, TUESDAY, {"A": 2, "B": 2})
+    assert merge_delivery(store, MONDAY, {"A": 3}) == [("A", 2, TUESDAY, MONDAY), ("B", 2, TUESDAY, TUESDAY)]
+    assert merge_delivery(store, MONDAY, {"B": 1}) == [("A", 2, TUESDAY, TUESDAY), ("B", 2, TUESDAY, MONDAY)]
+
+
+def test_a_redelivery_may_have_nulls_and_repeated_ids_or_no_rows(spark, root):
+    lakehouse, day = Lakehouse(spark, root), date(2026, 5, 20)
+
+    def deliver(*records: tuple) -> list[tuple]:
+        lakehouse.run_batch(bronze_table(spark, *records), MONDAY, refresh=True)
+        return rows_of(gold_beside_current(lakehouse.store.snapshot()))
+
+    bare, withdrawal = record("A", None, currency=None), record("B", amount="4", currency=" ", kind="Withdrawal")
+    assert deliver(bare, withdrawal, record(None), record("C"), record("C")) == [(day, "", 2, 6, 2, 6)]
+    assert deliver(bare, withdrawal, withdrawal, record("C", amount=None)) == [(day, "", 1, 10, 1, 10)]
+    assert deliver() == []
+
+
 def test_screening_loses_no_match_and_lets_few_other_rows_through(spark):
     rows = spark.range(10_000).selectExpr("id", "string(nullif(id % 5000, 0)) AS key")
     findings = rows.where("id < 50").selectExpr("key", "id AS found")
