@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Cost:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -32,3 +33,4 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
             stage = scheduler.statusStore().lastStageAttempt(stage_id)
             cost.rows_read += stage.inputRecords()
             cost.rows_shuffled += stage.shuffleWriteRecords()
+            cost.bytes_shuffled += stage.shuffleWriteBytes()
